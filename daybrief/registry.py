@@ -5,10 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from daybrief.analysis import queries as analyses
 from daybrief.plans import queries as reports
 from daybrief.plans import steps
 
-_MODULES = (reports, steps)
+_MODULES = (reports, steps, analyses)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
