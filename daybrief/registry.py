@@ -6,10 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from daybrief.analysis import queries as analyses
+from daybrief.jobs import queries as jobs
 from daybrief.plans import queries as reports
 from daybrief.plans import steps
+from daybrief.streaming import queries as streams
 
-_MODULES = (reports, steps, analyses)
+_MODULES = (reports, steps, jobs, analyses, streams)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -6,6 +6,8 @@ its true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +63,13 @@ class Scratch:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once for several later readers."""
     return Scratch(rows.sparkSession, label).save(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share ``rows`` among the actions of a ``with`` block; lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,5 +1,7 @@
 """Ways to store results so that a job can be run again safely."""
 
+import math
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
@@ -16,9 +18,14 @@ def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.hint("rebalance", *columns).write.partitionBy(*columns)
 
 
+def replace_table(rows: DataFrame, table: str, column: str) -> None:
+    """Make ``rows`` the whole content of a table partitioned by ``column``."""
+    _overwrite(partitioned_writer(rows, column), table, "static")
+
+
 def replace_partitions(rows: DataFrame, table: str, *columns: str) -> None:
     """Replace the partitions that ``rows`` fall in and leave all others as they are."""
-    _overwrite_dynamically(partitioned_writer(rows, *columns), table)
+    _overwrite(partitioned_writer(rows, *columns), table, "dynamic")
 
 
 def replace_summary_partitions(rows: DataFrame, table: str, column: str) -> None:
@@ -27,7 +34,7 @@ def replace_summary_partitions(rows: DataFrame, table: str, column: str) -> None
     The cost of such a write lies in opening files, so the partitions are dealt out to all cores.
     """
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    _overwrite_dynamically(rows.repartition(tasks, column).write.partitionBy(column), table)
+    _overwrite(rows.repartition(tasks, column).write.partitionBy(column), table, "dynamic")
 
 
 def replace_partition(rows: DataFrame, table: str, column: str, value: object) -> None:
@@ -50,15 +57,20 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
-def _overwrite_dynamically(writer: DataFrameWriter, table: str) -> None:
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+def is_complete(spark: SparkSession, table: str) -> bool:
+    """Whether a write of the whole table has finished, as Spark's ``_SUCCESS`` marker tells."""
+    return files.exists(spark, f"{table}/_SUCCESS")
+
+
+def _overwrite(writer: DataFrameWriter, table: str, mode: str) -> None:
+    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(table)
 
 
 class Snapshots:
     """A table that is rewritten whole, with each numbered version in a folder of its own.
 
-    A version counts once Spark has put its ``_SUCCESS`` marker there. A writer that stops halfway
-    therefore leaves readers on the version before.
+    A version counts only once it is complete, so a writer that stops halfway leaves readers on the
+    version before.
     """
 
     def __init__(self, spark: SparkSession, table: str, schema: Schema):
@@ -69,16 +81,20 @@ class Snapshots:
 
     def has(self, version: int) -> bool:
         """Whether ``version`` was written completely."""
-        return files.exists(self._spark, f"{self._path(version)}/_SUCCESS")
+        return is_complete(self._spark, self._path(version))
 
-    def latest(self) -> int | None:
-        """The highest complete version, or None before the first."""
+    def latest(self, before: float = math.inf) -> int | None:
+        """The highest complete version below ``before``, or None if there is none."""
         started = map(int, files.partition_values(self._spark, self._table, "version"))
-        return next(filter(self.has, sorted(started, reverse=True)), None)
+        earlier = sorted((version for version in started if version < before), reverse=True)
+        return next(filter(self.has, earlier), None)
+
+    def current(self) -> DataFrame:
+        """The rows of the latest version."""
+        return self.read(self.latest())
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of ``version``, by default the latest; no rows before the first."""
-        version = self.latest() if version is None else version
+    def read(self, version: int | None) -> DataFrame:
+        """The rows of ``version``; None stands for the empty table before the first."""
         if version is None:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(self._path(version))

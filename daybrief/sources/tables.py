@@ -16,6 +16,7 @@ from daybrief.sources.schemas import Table, conform
 
 FILE_FORMATS = ("parquet", "orc", "csv")
 FORMATS = (*FILE_FORMATS, "catalog", "activity")
+ACTIVITY_TABLE = "activity"
 
 _SERVICES = {schemas.FEED_ACTIONS.name: "feed", schemas.MESSAGE_ACTIONS.name: "message"}
 
@@ -28,7 +29,7 @@ class Location:
 
     - ``parquet``, ``orc`` or ``csv``: ``root`` holds a file or folder ``<table>.<format>``.
     - ``catalog``: ``root`` names a database of one of the session's catalogs.
-    - ``activity``: ``root`` is the date-partitioned table that ``store_activity`` writes.
+    - ``activity``: ``root`` is a folder that ``store_activity`` has written to.
 
     ``date_column`` names a partition column of the logs that holds the calendar date of ``time``.
     """
@@ -95,7 +96,8 @@ def load_as_stored(spark: SparkSession, location: Location, table: Table) -> Dat
     if location.format == "activity":
         if table.name not in _SERVICES:
             raise ValueError(f"an activity table holds the two logs only, not {table.name}")
-        return spark.read.parquet(location.root).where(f"service = '{_SERVICES[table.name]}'")
+        activity = spark.read.parquet(f"{location.root}/{ACTIVITY_TABLE}")
+        return activity.where(f"service = '{_SERVICES[table.name]}'")
     if location.format == "csv":
         return _load_csv(spark, location.path(table), table)
     return spark.read.format(location.format).load(location.path(table))

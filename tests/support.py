@@ -71,7 +71,7 @@ def fetch(location: str, sql: str) -> list[tuple]:
 
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows of a result as tuples, in a fixed order."""
-    return in_order(tuple(row) for row in result.collect())
+    return in_order(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
 def in_order(rows) -> list[tuple]:
