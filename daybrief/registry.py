@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 
 from daybrief.analysis import queries as analyses
 from daybrief.jobs import queries as jobs
+from daybrief.models import queries as models
+from daybrief.network import queries as network
 from daybrief.plans import queries as reports
 from daybrief.plans import steps
+from daybrief.sketches import queries as sketches
 from daybrief.streaming import queries as streams
 
-_MODULES = (reports, steps, jobs, analyses, streams)
+_MODULES = (reports, steps, jobs, analyses, network, sketches, models, streams)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -1,0 +1,15 @@
+"""Merging sketches in two levels."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MERGE_SHARDS = 256
+
+
+def merge_shard() -> Column:
+    """A ``shard`` column to aggregate by before the final merge.
+
+    Every scan task yields a sketch, and a large table has hundreds of thousands of tasks. Merging
+    by shard first leaves the last task at most ``MERGE_SHARDS`` sketches per group.
+    """
+    return (F.spark_partition_id() % MERGE_SHARDS).alias("shard")
