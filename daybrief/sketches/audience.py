@@ -20,14 +20,14 @@ POST_HLL_SIZE = 13
 WEEKLY_THETA_SIZE = 15
 
 
-def store_daily_sketches(activity: DataFrame, output: str, load: str = "all") -> None:
+def store_daily_sketches(activity: DataFrame, output: str, delivery: str = "all") -> None:
     """Store a HyperLogLog sketch of the users of each log and date.
 
-    Sketches of several loads combine, so newly arrived rows can be added under a new ``load`` name.
+    Sketches combine, so newly arrived rows can be added under a new ``delivery`` name.
     """
     sketch = F.hll_sketch_agg("user_id", DAILY_HLL_SIZE).alias("sketch")
     sketches = identified(activity).groupBy("service", "date").agg(sketch)
-    sketches.write.mode("overwrite").parquet(f"{output}/daily_users/load={load}")
+    sketches.write.mode("overwrite").parquet(f"{output}/daily_users/delivery={delivery}")
 
 
 def estimate_active_users(spark: SparkSession, output: str) -> DataFrame:
@@ -46,7 +46,7 @@ def estimate_active_users(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def store_weekly_sketches(activity: DataFrame, output: str, load: str = "all") -> None:
+def store_weekly_sketches(activity: DataFrame, output: str, delivery: str = "all") -> None:
     """Store a theta sketch of each week's users; unlike HyperLogLog, these can be intersected."""
     sketches = (
         identified(activity)
@@ -56,7 +56,7 @@ def store_weekly_sketches(activity: DataFrame, output: str, load: str = "all") -
         .groupBy("week")
         .agg(F.theta_union_agg("sketch", WEEKLY_THETA_SIZE).alias("sketch"))
     )
-    sketches.write.mode("overwrite").parquet(f"{output}/weekly_users/load={load}")
+    sketches.write.mode("overwrite").parquet(f"{output}/weekly_users/delivery={delivery}")
 
 
 def estimate_shared_users(spark: SparkSession, output: str) -> DataFrame:

@@ -10,54 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.defaults import RUN_DATE
-from daybrief.jobs.ingest import FEED_LINES
-from daybrief.sources.schemas import FEED_ACTIONS, FEED_EXPORT, MESSAGE_ACTIONS
 from daybrief.sources.scratch import scratch_folder
 from daybrief.sources.tables import Source
-from daybrief.streaming import content, daily, loading, users
-from daybrief.streaming.source import stream_activity, stream_table
+from daybrief.streaming.jobs import StreamSetup
 
 
 def stream_feed_summary(spark: SparkSession, location: Source) -> DataFrame:
     """The live daily feed metrics, today's unfinished ones included."""
-    feed = stream_table(spark, location, FEED_ACTIONS, "loaded_at")
-    return daily.keep_feed_summary(feed, scratch_folder(spark, "live-feed")).finish()
+    return _dry_run(spark, location).feed_summary().finish()
 
 
 def stream_app_active_users(spark: SparkSession, location: Source) -> DataFrame:
     """The live exact count of each day's users, overall and per service."""
-    activity = stream_activity(spark, location)
-    return daily.keep_active_users(activity, scratch_folder(spark, "live-users")).finish()
+    return _dry_run(spark, location).active_users().finish()
 
 
 def stream_message_scorecard(spark: SparkSession, location: Source) -> DataFrame:
     """The live messenger scorecard of every day."""
-    messages = stream_table(spark, location, MESSAGE_ACTIONS)
-    return daily.keep_message_scorecard(messages, scratch_folder(spark, "live-messages")).finish()
+    return _dry_run(spark, location).message_scorecard().finish()
 
 
 def stream_new_users(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
     """The live list of first appearances in a run's lookback."""
-    activity, folder = stream_activity(spark, location), scratch_folder(spark, "live-newcomers")
-    return users.keep_first_appearances(activity, run_date, folder).finish()
+    return _dry_run(spark, location, run_date).new_users().finish()
 
 
 def stream_user_sessions(spark: SparkSession, location: Source) -> DataFrame:
     """The live table of sessions across both services."""
-    activity = stream_activity(spark, location, "loaded_at")
-    return users.keep_sessions(activity, scratch_folder(spark, "live-sessions")).finish()
+    return _dry_run(spark, location).sessions().finish()
 
 
 def stream_feed_dedup(spark: SparkSession, location: Source) -> DataFrame:
     """The live feed log with one row for each action."""
-    feed = stream_table(spark, location, FEED_ACTIONS, "os", "loaded_at")
-    return loading.keep_distinct_actions(feed, scratch_folder(spark, "live-actions")).finish()
+    return _dry_run(spark, location).distinct_actions().finish()
 
 
 def stream_export_ingest(spark: SparkSession, location: Source) -> DataFrame:
     """What continuous loading made of each file of the feed export."""
-    lines, folder = stream_table(spark, location, FEED_EXPORT), scratch_folder(spark, "live-ingest")
-    stored = loading.keep_ingesting(lines, FEED_LINES, folder).finish()
+    stored = _dry_run(spark, location).feed_ingest().finish()
     return stored.groupBy("file_name", "status").agg(
         F.expr("count(*) AS line_count"),
         F.expr("min(time) AS first_time"),
@@ -67,11 +57,13 @@ def stream_export_ingest(spark: SparkSession, location: Source) -> DataFrame:
 
 def stream_view_conversion(spark: SparkSession, location: Source) -> DataFrame:
     """The live hourly share of views that were liked within ten minutes."""
-    feed = stream_table(spark, location, FEED_ACTIONS, "loaded_at")
-    return content.keep_view_conversion(feed, scratch_folder(spark, "live-conversion")).finish()
+    return _dry_run(spark, location).view_conversion().finish()
 
 
 def stream_trending_posts(spark: SparkSession, location: Source) -> DataFrame:
     """The live top five of posts for the hour that starts at each quarter hour."""
-    feed = stream_table(spark, location, FEED_ACTIONS, "loaded_at")
-    return content.keep_trending_posts(feed, scratch_folder(spark, "live-trending")).finish()
+    return _dry_run(spark, location).trending_posts().finish()
+
+
+def _dry_run(spark: SparkSession, location: Source, run_date: date | None = None) -> StreamSetup:
+    return StreamSetup(spark, location, scratch_folder(spark, "stream"), run_date=run_date)

@@ -1,10 +1,11 @@
 """The input tables as streams of files, and the rule for how late a row may be."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from daybrief.operators.activity import combine_logs
 from daybrief.sources import files
-from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, Table, conform
+from daybrief.sources.schemas import Table, conform
 from daybrief.sources.tables import FILE_FORMATS, Location, Source, load_as_stored
 
 # Eight days, the length of a report's window.
@@ -15,7 +16,7 @@ def stream_table(
     spark: SparkSession,
     location: Source,
     table: Table,
-    *extra: str,
+    extra: Sequence[str] = (),
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """A table's files as a stream, with its required and ``extra`` columns.
@@ -40,17 +41,6 @@ def stream_table(
     return conform(reader.load(path), table, extra)
 
 
-def stream_activity(
-    spark: SparkSession, location: Source, *extra: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Both logs as one stream. Either may lag behind the other."""
-    feed, messages = (
-        stream_table(spark, location, table, *extra, files_per_batch=files_per_batch)
-        for table in (FEED_ACTIONS, MESSAGE_ACTIONS)
-    )
-    return combine_logs(feed, messages, *extra)
-
-
 def timely(log: DataFrame) -> DataFrame:
     """The rows whose time is within ``LATENESS_HOURS`` of their loaded_at, in either direction.
 
