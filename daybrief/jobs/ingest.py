@@ -1,9 +1,9 @@
 """Loading the standby collector's raw lines into typed tables.
 
 Every line ends up in exactly one of three tables under the output folder: ``log`` (accepted
-records, by date), ``quarantine`` (rejected lines with their raw text) or ``headers``. All are also
-partitioned by ``delivery``, the caller's name for one load, so that loading a delivery again
-replaces its own rows and no others.
+records, by date), ``quarantine`` (rejected lines with their raw text) or ``headers``. All are first
+partitioned by ``delivery``, the caller's name for one load, so that loading a delivery again, even
+with corrected lines, replaces all of its own rows and no others.
 """
 
 from collections.abc import Callable
@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybrief.operators.activity import dated
 from daybrief.sources import exports, schemas
 from daybrief.sources.scratch import cached
-from daybrief.sources.sinks import read_stored, replace_partitions
+from daybrief.sources.sinks import partition_path, read_stored, replace_partition, replace_table
 
 _LINE_COLUMNS = "line_id bigint, file_name string"
 _SET_ASIDE = f"{_LINE_COLUMNS}, line string, status string, delivery string"
@@ -45,32 +46,28 @@ MESSAGE_LINES = Export(
 
 def ingest(lines: DataFrame, export: Export, output: str, delivery: str = "all") -> None:
     """Parse ``lines`` once and store each where its status says."""
-    with cached(checked_lines(lines, export, delivery)) as checked:
-        accepted = checked.where("status = 'ok'").drop("line", "status")
-        replace_partitions(
-            accepted.withColumn("date", F.to_date("time")), f"{output}/log", "date", "delivery"
-        )
-        quarantine(checked, output)
+    log = partition_path(f"{output}/log", "delivery", delivery)
+    with cached(checked_lines(lines, export)) as checked:
+        replace_table(dated(checked.where("status = 'ok'").drop("line", "status")), log, "date")
+        quarantine(checked, output, delivery)
         if export.has_headers:
-            _set_aside(checked.where("status = 'header'"), f"{output}/headers")
+            _set_aside(checked.where("status = 'header'"), f"{output}/headers", delivery)
 
 
-def checked_lines(lines: DataFrame, export: Export, delivery: str) -> DataFrame:
-    """Parsed lines of one delivery. The raw text of accepted lines is dropped to save memory."""
-    return export.parse(lines).withColumns(
-        {"line": F.expr("if(status = 'ok', NULL, line)"), "delivery": F.lit(delivery)}
-    )
+def checked_lines(lines: DataFrame, export: Export) -> DataFrame:
+    """Parsed lines. The raw text of the accepted ones is dropped to save memory."""
+    return export.parse(lines).withColumn("line", F.expr("if(status = 'ok', NULL, line)"))
 
 
-def quarantine(checked: DataFrame, output: str) -> None:
+def quarantine(checked: DataFrame, output: str, delivery: str) -> None:
     """Store the rejected ones among ``checked_lines``."""
-    _set_aside(checked.where("status NOT IN ('ok', 'header')"), f"{output}/quarantine")
+    _set_aside(checked.where("status NOT IN ('ok', 'header')"), f"{output}/quarantine", delivery)
 
 
 def stored_lines(spark: SparkSession, export: Export, output: str) -> DataFrame:
     """Every loaded line, from all three tables: line_id, file_name, status and the typed fields."""
     typed = ", ".join(f"{name} {export.log.columns[name].simpleString()}" for name in export.fields)
-    log = read_stored(spark, f"{output}/log", f"{_LINE_COLUMNS}, {typed}, date date, delivery string")
+    log = read_stored(spark, f"{output}/log", f"{_LINE_COLUMNS}, {typed}, delivery string, date date")
     lines = log.withColumn("status", F.lit("ok"))
     for table in ("quarantine", "headers"):
         set_aside = read_stored(spark, f"{output}/{table}", _SET_ASIDE)
@@ -78,6 +75,6 @@ def stored_lines(spark: SparkSession, export: Export, output: str) -> DataFrame:
     return lines.select("line_id", "file_name", "status", *export.fields)
 
 
-def _set_aside(checked: DataFrame, table: str) -> None:
-    rows = checked.select("line_id", "file_name", "line", "status", "delivery")
-    replace_partitions(rows, table, "delivery")
+def _set_aside(checked: DataFrame, table: str, delivery: str) -> None:
+    rows = checked.select("line_id", "file_name", "line", "status").hint("rebalance")
+    replace_partition(rows, table, "delivery", delivery)

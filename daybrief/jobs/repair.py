@@ -27,8 +27,8 @@ def seed_log(feed: DataFrame, output: str) -> None:
 
 def merge_export(lines: DataFrame, output: str, delivery: str = "all") -> None:
     """Append each valid record of ``lines`` that the stored log lacks; quarantine invalid lines."""
-    with cached(checked_lines(lines, FEED_LINES, delivery)) as checked:
-        quarantine(checked, output)
+    with cached(checked_lines(lines, FEED_LINES)) as checked:
+        quarantine(checked, output, delivery)
         offered = dated(checked.where("status = 'ok'").select(*FEED_FIELDS))
         # One value per calendar day; only those partitions of the log are read.
         days = [day for (day,) in offered.selectExpr("string(date)").distinct().collect()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.operators.activity import user_days
-from daybrief.sources.scratch import Scratch
+from daybrief.sources.scratch import materialize
 
 SEGMENTS = 5
 COUNTS = ("active_days", "views", "likes", "messages")
@@ -19,22 +19,28 @@ def behaviour_segments(activity: DataFrame, segments: int = SEGMENTS, seed: int
     Many users have the same counts, so the model is fitted to the distinct points, weighted by
     their users.
     """
-    scratch = Scratch(activity.sparkSession, "behaviour")
-    users = scratch.save(
+    users = materialize(
         user_days(activity)
         .groupBy("user_id")
-        .agg(F.expr("count(*) AS active_days"), *m.sums(*COUNTS[1:]))
+        .agg(F.expr("count(*) AS active_days"), *m.sums(*COUNTS[1:])),
+        "behaviour",
     )
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-
     point = [F.log1p(name) for name in COUNTS]
-    points = users.groupBy(*COUNTS).count().withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, weightCol="count", maxIter=100, tol=5e-3, seed=seed).fit(points)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+    points = users.groupBy(*COUNTS).count().select("count", F.array(*point).alias("point"))
+    centres = sorted(_centres(points, segments, seed), key=lambda centre: (sum(centre), centre))
     distances = F.array(
         *(sum((axis - value) ** 2 for axis, value in zip(point, centre)) for centre in centres)
     )
     return users.withColumn("distances", distances).selectExpr(
         *users.columns, "int(array_position(distances, array_min(distances))) - 1 AS segment"
     )
+
+
+def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """At least one centre. With no more points than segments, each point is its own."""
+    few = [row.point for row in points.take(segments + 1)]
+    if len(few) <= segments:
+        return few or [[0.0] * len(COUNTS)]
+    means = KMeans(k=segments, weightCol="count", maxIter=100, tol=5e-3, seed=seed)
+    model = means.fit(points.withColumn("features", array_to_vector("point")))
+    return [centre.tolist() for centre in model.clusterCenters()]

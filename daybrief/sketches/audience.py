@@ -12,7 +12,7 @@ from daybrief.functions import measures as m
 from daybrief.functions.dates import week_start
 from daybrief.operators.activity import identified
 from daybrief.sketches.merging import merge_shard
-from daybrief.sources.sinks import read_stored
+from daybrief.sources.sinks import read_stored, replace_partition
 
 # Sizes as powers of two, with their standard errors: 0.8%, 1.2% and 0.6%.
 DAILY_HLL_SIZE = 14
@@ -27,7 +27,7 @@ def store_daily_sketches(activity: DataFrame, output: str, delivery: str = "all"
     """
     sketch = F.hll_sketch_agg("user_id", DAILY_HLL_SIZE).alias("sketch")
     sketches = identified(activity).groupBy("service", "date").agg(sketch)
-    sketches.write.mode("overwrite").parquet(f"{output}/daily_users/delivery={delivery}")
+    replace_partition(sketches, f"{output}/daily_users", "delivery", delivery)
 
 
 def estimate_active_users(spark: SparkSession, output: str) -> DataFrame:
@@ -56,7 +56,7 @@ def store_weekly_sketches(activity: DataFrame, output: str, delivery: str = "all
         .groupBy("week")
         .agg(F.theta_union_agg("sketch", WEEKLY_THETA_SIZE).alias("sketch"))
     )
-    sketches.write.mode("overwrite").parquet(f"{output}/weekly_users/delivery={delivery}")
+    replace_partition(sketches, f"{output}/weekly_users", "delivery", delivery)
 
 
 def estimate_shared_users(spark: SparkSession, output: str) -> DataFrame:

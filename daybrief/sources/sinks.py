@@ -1,6 +1,7 @@
 """Ways to store results so that a job can be run again safely."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
@@ -39,7 +40,14 @@ def replace_summary_partitions(rows: DataFrame, table: str, column: str) -> None
 
 def replace_partition(rows: DataFrame, table: str, column: str, value: object) -> None:
     """Make ``rows`` the whole content of one partition, even if there are none."""
-    rows.drop(column).write.mode("overwrite").parquet(f"{table}/{column}={value}")
+    rows.drop(column).write.mode("overwrite").parquet(partition_path(table, column, value))
+
+
+def partition_path(table: str, column: str, value: object) -> str:
+    """The folder of one partition. A value that could lead outside of it is refused."""
+    if not re.fullmatch(r"[\w.-]+", str(value)):
+        raise ValueError(f"a {column} may hold only letters, digits, '_', '.' and '-': {value!r}")
+    return f"{table}/{column}={value}"
 
 
 def read_stored(spark: SparkSession, table: str, schema: Schema) -> DataFrame:
@@ -112,4 +120,4 @@ class Snapshots:
             system.delete(resolved, True)
 
     def _path(self, version: int) -> str:
-        return f"{self._table}/version={version}"
+        return partition_path(self._table, "version", version)

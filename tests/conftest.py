@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from daybrief.session import build_session
+from tests import handmade
 from tests.awkward import write_awkward_tables
 from tests.support import write_tables
 
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The inputs are tiny, so compiling quickly pays more than compiling well.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -50,3 +53,14 @@ def awkward_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def handmade_tables(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("handmade")
+    return write_tables(folder, feed_actions=handmade.FEED, message_actions=handmade.MESSAGES)
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")

@@ -95,6 +95,11 @@ def assert_matches_sql(result: DataFrame, location: str, sql: str) -> int:
     return len(wanted)
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Spark names every file anew, so a rewrite shows."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; after an action on ``result`` it is the plan that ran."""
     return result._jdf.queryExecution().executedPlan().toString()
