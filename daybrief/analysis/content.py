@@ -52,14 +52,8 @@ def age_curve(feed: DataFrame, posts: DataFrame) -> DataFrame:
 
 def attribute_likes(feed: DataFrame) -> DataFrame:
     """Each distinct like with the same user's latest view of that post up to then, if any."""
-    instants = (
-        _post_events(feed)
-        .groupBy("user_id", "post_id", to_micros().alias("at"))
-        .agg(m.rows_where(m.IS_LIKE, "copies"), F.expr(f"bool_or({m.IS_VIEW}) AS viewed"))
-    )
-    likes = latest_mark(
-        instants, ["user_id", "post_id"], marks=F.col("viewed"), asks=F.expr("copies > 0")
-    )
+    events = _post_events(feed).withColumn("at", to_micros())
+    likes = latest_mark(events, ["user_id", "post_id"], marks=m.IS_VIEW, asks=m.IS_LIKE)
     return likes.select(
         "user_id",
         "post_id",

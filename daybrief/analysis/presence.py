@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.functions.clock import DAY, MINUTE, SECOND, floor_to, from_micros
+from daybrief.functions.clock import DAY, MINUTE, floor_to, from_micros
 from daybrief.operators.sessions import SESSION_GAP, activity_spans, as_sessions, merge_spans
 
 ONLINE_FOR = 5 * MINUTE
@@ -19,26 +19,26 @@ def sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def daily_peaks(activity: DataFrame) -> DataFrame:
     """Per date: the most users online at once, and the first time of a row when that was so.
 
-    The running sum of arrivals and departures is taken in two levels, within each second and then
-    across the seconds of a day, so that no task has to sort a whole day.
+    The running sum of arrivals and departures is taken in two levels, within each minute and then
+    across the minutes of a day, so that no task has to sort a whole day.
     """
     instants = (
         _arrivals_and_departures(activity)
         .groupBy("at")
         .agg(F.expr("sum(change) AS change"), F.expr("bool_or(is_row) AS is_row"))
-        .withColumn("second", floor_to("at", SECOND))
+        .withColumn("minute", floor_to("at", MINUTE))
     )
-    seconds = (
-        instants.withColumn("rise", F.sum("change").over(Window.partitionBy("second").orderBy("at")))
-        .groupBy("second")
+    minutes = (
+        instants.withColumn("rise", F.sum("change").over(Window.partitionBy("minute").orderBy("at")))
+        .groupBy("minute")
         .agg(
             F.expr("sum(change) AS change"),
             F.expr("max(if(is_row, struct(rise, -at AS earliness), NULL)) AS best"),
         )
-        .withColumn("day", floor_to("second", DAY))
+        .withColumn("day", floor_to("minute", DAY))
     )
     return (
-        seconds.withColumn("after", F.sum("change").over(Window.partitionBy("day").orderBy("second")))
+        minutes.withColumn("after", F.sum("change").over(Window.partitionBy("day").orderBy("minute")))
         .where("best IS NOT NULL")
         .groupBy("day")
         .agg(F.expr("max(struct(after - change + best.rise AS users, best.earliness)) AS peak"))
@@ -50,16 +50,29 @@ def daily_peaks(activity: DataFrame) -> DataFrame:
 def _arrivals_and_departures(activity: DataFrame) -> DataFrame:
     """Rows of ``at``, a ``change`` of +1 or -1, and whether a log row has that time.
 
-    Each day stands alone: a stay that crosses midnight arrives again at midnight.
+    A user who stays online from one span into the next neither leaves nor arrives, except that each
+    day stands alone: a stay that crosses midnight arrives again at midnight.
     """
-    next_first = F.lead("first_at").over(Window.partitionBy("user_id").orderBy("first_at"))
+    in_order = Window.partitionBy("user_id").orderBy("first_at")
     stays = (
         activity_spans(activity, ONLINE_FOR)
-        .withColumn("leaves_at", F.least(F.col("last_at") + ONLINE_FOR, next_first))
-        .withColumn("midnight", floor_to("leaves_at", DAY))
+        .withColumns(
+            {
+                "previous_last": F.lag("last_at").over(in_order),
+                "next_first": F.lead("first_at").over(in_order),
+                "day": floor_to("first_at", DAY),
+            }
+        )
+        .selectExpr(
+            "first_at",
+            f"day + {DAY} AS midnight",
+            f"least(last_at + {ONLINE_FOR}, next_first) AS leaves_at",
+            f"previous_last >= greatest(day, first_at - {ONLINE_FOR}) AS was_online",
+            "next_first = leaves_at AND next_first < midnight AS stays_online",
+        )
     )
     return stays.selectExpr(
-        """stack(3, first_at, 1, true,
-                    if(midnight > first_at, midnight, NULL), 1, false,
-                    leaves_at, -1, false) AS (at, change, is_row)"""
+        """stack(3, if(was_online, NULL, first_at), 1, true,
+                    if(leaves_at < midnight, NULL, midnight), 1, false,
+                    if(stays_online, NULL, leaves_at), -1, false) AS (at, change, is_row)"""
     ).where("at IS NOT NULL")

@@ -53,42 +53,21 @@ def _audit(log: DataFrame, service: str, unknown_action: str) -> DataFrame:
 def restate_runs(activity: DataFrame, runs: DataFrame) -> DataFrame:
     """Per report run: the users and events of its day that it saw, and those known by now.
 
-    Each row is labelled with the first start that saw it, so it is handled once however many
-    attempts its day had. A running sum over a day's starts then gives every attempt's view.
+    Users and events are counted once, under the first start that saw them, however many attempts
+    their day had. A running sum over a day's starts then gives every attempt's view.
     """
     attempts = runs.where("report IN ('feed', 'app')").selectExpr(
         "run_id", "report", "run_date - 1 AS date", "started_at"
     )
-    starts = attempts.groupBy("date").agg(F.expr("collect_set(started_at) AS starts"))
-    rows = (
-        identified(activity)
-        .join(broadcast_if_small(starts, derived_from=attempts), "date")
-        .selectExpr("*", "array_min(filter(starts, start -> start > loaded_at)) AS seen_from")
-    )
-    users = (
-        rows.groupBy("date", "user_id")
-        .agg(
-            F.expr(f"bigint(bool_or({m.IS_FEED})) AS in_feed"),
-            F.expr(f"min(if({m.IS_FEED}, seen_from, NULL)) AS feed_from"),
-            F.expr("min(seen_from) AS app_from"),
-        )
-        .selectExpr(
-            "date",
-            "stack(2, 'feed', feed_from, in_feed, 'app', app_from, 1L) AS (report, started_at, users)",
-        )
-    )
-    events = (
-        rows.groupBy("date", F.expr("seen_from AS started_at"))
-        .agg(m.rows_where(m.IS_VIEW_OR_LIKE, "in_feed"), m.messages())
-        .selectExpr(
-            "date",
-            "started_at",
-            "stack(2, 'feed', in_feed, 'app', in_feed + messages) AS (report, events)",
-        )
+    starts = broadcast_if_small(
+        attempts.groupBy("date").agg(F.expr("sort_array(collect_set(started_at)) AS starts")),
+        derived_from=attempts,
     )
+    first_to_see = F.expr("array_min(filter(starts, start -> start > loaded_at)) AS started_at")
     arrivals = (
-        users.unionByName(events, allowMissingColumns=True)
-        .groupBy("report", "date", "started_at")
+        _arrivals(identified(activity).join(starts, "date"))
+        .join(starts, "date")
+        .groupBy("report", "date", first_to_see)
         .agg(*m.sums("users", "events"))
     )
     day = Window.partitionBy("report", "date")
@@ -106,6 +85,33 @@ def restate_runs(activity: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _arrivals(rows: DataFrame) -> DataFrame:
+    """Per report, date and loaded_at: the users and the events that became known then."""
+    users = (
+        rows.groupBy("date", "user_id")
+        .agg(
+            F.expr(f"min(if({m.IS_FEED}, loaded_at, NULL)) AS in_feed"),
+            F.expr("min(loaded_at) AS in_app"),
+        )
+        .selectExpr(
+            "date", "stack(2, 'feed', in_feed, 'app', in_app) AS (report, loaded_at)", "1L AS users"
+        )
+        .where("loaded_at IS NOT NULL")
+    )
+    # Most rows are there before their day's first start, and can be counted as one arrival.
+    arrived = F.expr("greatest(loaded_at, starts[0] - INTERVAL 1 SECOND) AS loaded_at")
+    events = (
+        rows.groupBy("date", arrived)
+        .agg(m.rows_where(m.IS_VIEW_OR_LIKE, "in_feed"), m.messages())
+        .selectExpr(
+            "date",
+            "loaded_at",
+            "stack(2, 'feed', in_feed, 'app', in_feed + messages) AS (report, events)",
+        )
+    )
+    return users.unionByName(events, allowMissingColumns=True)
+
+
 def bursts(feed: DataFrame, min_actions: int = BURST_ACTIONS) -> DataFrame:
     """Accounts with at least ``min_actions`` distinct actions within sixty seconds.
 

@@ -53,7 +53,7 @@ class ReportRun:
 
     def publish(self, output: str) -> None:
         """Write the outbox as one file, so that its items appear together and in order."""
-        self._store(self.outbox.repartition("report").sortWithinPartitions("seq"), output, "outbox")
+        self._store(self.outbox.coalesce(1).sortWithinPartitions("seq"), output, "outbox")
 
     def _store(self, rows: DataFrame, output: str, table: str) -> None:
         replace_partition(rows, table_path(output, self.report, table), "run_date", self.run_date)
@@ -72,7 +72,7 @@ def run_report(
     run = prepare_report(spark, report, run_date, location, strict, loaded_before)
     run.store_tables(output)
     run.publish(output)
-    return read_report_table(spark, output, report, "outbox", run_date).orderBy("seq")
+    return read_report_table(spark, output, report, "outbox", run_date)
 
 
 def prepare_report(
@@ -101,8 +101,8 @@ def prepare_report(
     days = planned.toArrow()
     if strict:
         _require_compared_days(days.to_pylist(), report, run_date)
-    daily = spark.createDataFrame(days, planned.schema)
-    metrics = series.complete_days(daily, report).hint("rebalance")
+    daily = spark.createDataFrame(days, planned.schema).coalesce(1)
+    metrics = series.complete_days(daily, report)
     return ReportRun(
         report,
         run_date,

@@ -7,7 +7,7 @@ a fifth of the history that the rates leave out, so that no example sees its own
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
@@ -19,7 +19,7 @@ from daybrief.operators.skew import Salting, salted_join
 from daybrief.sources.scratch import Scratch
 
 # How many views at the overall rate are added to each estimate.
-PRIOR_VIEWS = {"user_id": 20, "topic": 200, "post_id": 100}
+PRIOR_VIEWS = {"user": 20, "topic": 200, "post": 100}
 FOLDS = 5
 
 
@@ -30,19 +30,25 @@ def predict_likes(feed: DataFrame, posts: DataFrame, run_date: date) -> DataFram
     """
     scratch = Scratch(feed.sparkSession, "likes")
     pairs = scratch.save(_viewed_pairs(feed, run_date))
+    by_user, by_post = (scratch.save(_tallies(pairs, key)) for key in ("user_id", "post_id"))
+    (overall,) = by_post.agg(F.expr("coalesce((sum(likes) + 1) / (sum(views) + 2), 0.5)")).first()
+
     topics = posts.selectExpr("post_id", "lower(trim(topic)) AS topic")
-    with_topic = scratch.advance(
-        pairs, salted_join(pairs, topics, "post_id", "left").fillna(UNKNOWN, "topic")
-    )
+    with_topic = by_post.join(topics, "post_id", "left").fillna(UNKNOWN, "topic")
+    by_topic = with_topic.groupBy("topic").agg(*m.sums("views", "likes"))
+    post_lifts = salted_join(
+        with_topic.select("post_id", "topic", _lift("post", overall)),
+        by_topic.select("topic", _lift("topic", overall)),
+        "topic",
+    ).drop("topic")
+    user_lifts = by_user.select("user_id", _lift("user", overall))
 
-    history, examples = with_topic.where("role = 'rates'"), with_topic.where("role <> 'rates'")
-    (overall,) = history.agg(F.expr("(count_if(liked) + 1) / (count(*) + 2)")).first()
-    scored = examples
-    for key in PRIOR_VIEWS:
-        scored = Salting.measure(examples, key).join(scored, _lifts(history, key, overall), "left")
-    features = [f"{key}_lift" for key in PRIOR_VIEWS]
-    scored = scratch.advance(with_topic, scored.fillna(0.0, features))
+    scored = pairs.where("role <> 'rates'")
+    for key, tallies, lifts in (("user_id", by_user, user_lifts), ("post_id", by_post, post_lifts)):
+        scored = Salting.measure(tallies, key, F.col("examples")).join(scored, lifts)
+    scored = scratch.advance(pairs, scored)
 
+    features = [f"{kind}_lift" for kind in PRIOR_VIEWS]
     probability = fit_probability(scored.where("role = 'train'"), features, "liked")
     return scored.where("role = 'predict'").select(
         "user_id", "post_id", "liked", probability.alias("probability")
@@ -74,9 +80,16 @@ def _viewed_pairs(feed: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def _lifts(history: DataFrame, key: str, overall: float) -> DataFrame:
-    """Per ``key``: the log odds of its shrunk like rate against those of the ``overall`` rate."""
-    prior = PRIOR_VIEWS[key]
-    likes = F.count_if("liked") / overall + prior
-    passes = F.expr("count_if(NOT liked)") / (1 - overall) + prior
-    return history.groupBy(key).agg(F.log(likes / passes).alias(f"{key}_lift"))
+def _tallies(pairs: DataFrame, key: str) -> DataFrame:
+    return pairs.groupBy(key).agg(
+        m.rows_where("role = 'rates'", "views"),
+        m.rows_where("role = 'rates' AND liked", "likes"),
+        m.rows_where("role <> 'rates'", "examples"),
+    )
+
+
+def _lift(kind: str, overall: float) -> Column:
+    """The log odds of a shrunk like rate against those of the ``overall`` rate."""
+    likes = F.col("likes") / overall + PRIOR_VIEWS[kind]
+    passes = F.expr("views - likes") / (1 - overall) + PRIOR_VIEWS[kind]
+    return F.log(likes / passes).alias(f"{kind}_lift")

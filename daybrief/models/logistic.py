@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,8 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    model = LogisticRegression(regParam=RIDGE, tol=1e-5).fit(
+    # With so few features, Newton steps need about five passes where gradient steps need fifty.
+    model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3).fit(
         examples.selectExpr("features", f"double({label}) AS label")
     )
     log_odds = F.lit(round(model.intercept, _DECIMALS))

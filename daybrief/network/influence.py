@@ -53,20 +53,27 @@ def influence(messages: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 
 def _iterate(scores: DataFrame, edges: DataFrame, senders: Salting, base: float) -> DataFrame:
-    """The scores some steps on, with the last step's ``change`` as a fraction of ``base``."""
-    inflow = scores.select("user_id", (F.col("score") - base).alias("inflow"))
-    score = base + F.coalesce("inflow", F.lit(0.0))
+    """The scores some steps on, and the last step's ``change``, both in units of ``base``.
+
+    In those units every step of every checkpoint is the same formula, so Spark compiles it once.
+    """
+    inflow = scores.select("user_id", (F.col("score") / base - 1).alias("inflow"))
+    score = "(1 + coalesce(inflow, 0))"
     for _ in range(STEPS_PER_CHECKPOINT):
         earlier = inflow
         inflow = (
             senders.join(edges, earlier, "left")
-            .groupBy(F.col("receiver_id").alias("user_id"))
-            .agg((DAMPING * F.sum(score * F.col("share"))).alias("inflow"))
+            .groupBy(F.expr("receiver_id AS user_id"))
+            .agg(F.expr(f"{DAMPING}D * sum({score} * share) AS inflow"))
         )
-    change = F.expr("abs(coalesce(inflow, 0) - coalesce(earlier, 0))") / base
     return (
         scores.join(inflow, "user_id", "left")
         .join(earlier.withColumnRenamed("inflow", "earlier"), "user_id", "left")
-        .withColumns({"score": score, "change": change})
-        .drop("inflow", "earlier")
+        .selectExpr(
+            "user_id",
+            "in_degree",
+            "out_degree",
+            f"{score} AS score",
+            "abs(coalesce(inflow, 0) - coalesce(earlier, 0)) AS change",
+        )
     )

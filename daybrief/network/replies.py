@@ -18,13 +18,11 @@ def reply_times(messages: DataFrame) -> DataFrame:
 
     A reply is a message that directly follows one from the other side, however much later.
     """
-    distinct = (
-        between_users(identified(messages))
-        .select("low", "high", "user_id", "date", to_micros().alias("at"))
-        .distinct()
+    sent = between_users(identified(messages)).select(
+        "low", "high", "user_id", "date", to_micros().alias("at")
     )
     delays = materialize(
-        with_previous(distinct, ["low", "high"], tiebreak=["user_id"]).selectExpr(
+        with_previous(sent, ["low", "high"], tiebreak=["user_id"]).selectExpr(
             "date", "low", "high", "if(previous.user_id <> user_id, at - previous.at, NULL) AS delay"
         ),
         "replies",

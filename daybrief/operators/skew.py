@@ -41,6 +41,10 @@ class Salting:
         hot = (value for value, size in heaviest if value is not None and size * pieces > total)
         return cls(key, tuple(hot), pieces, total)
 
+    def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The facts of the hot keys, and those of all other non-null keys."""
+        return facts.where(self._is_hot()), facts.where(~self._is_hot())
+
     def spread(self, facts: DataFrame) -> DataFrame:
         """Add the salt to the facts.
 

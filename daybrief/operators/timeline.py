@@ -1,57 +1,93 @@
-"""Looking back along each key's rows in time order, without gathering a key in one task.
+"""Looking back along each key's rows in time order, without gathering a hot key in one task.
 
-A window partitioned by user would put a shared account's whole history on one core. These operators
-cut every key's timeline into slots, work inside the slots in parallel, and then pass only a row or
-two per slot along the key. Time is the column ``at``, in microseconds.
+Ordinary keys take one shuffle and a plain window. That would put a shared account's whole history
+on one core, so hot keys go another way: their copies are folded before the shuffle, their timeline
+is cut into slots that are worked on in parallel, and only a row or two per slot is passed along the
+key. Time is the column ``at``, in microseconds, and keys are never null.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions.clock import MINUTE, floor_to
+from daybrief.operators.skew import Salting
 
 SLOT = 10 * MINUTE
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Add ``previous``: ``at`` and ``tiebreak`` of the same key's row before, or null.
+    """The distinct rows, each with ``previous``: ``at`` and ``tiebreak`` of its key's row before.
 
-    The rows must be unique on ``keys``, ``at`` and ``tiebreak``.
+    ``keys``, ``at`` and ``tiebreak`` together must determine all other columns.
     """
     order = ["at", *tiebreak]
-    inside = Window.partitionBy(*keys, "_slot").orderBy(*order)
-    marked = rows.withColumn("_slot", floor_to("at", SLOT)).withColumns(
-        {"previous": F.lag(F.struct(*order)).over(inside), "_next": F.lead("at").over(inside)}
+    before = F.lag(F.struct(*order))
+    salting = Salting.measure(rows, keys[0])
+    hot, ordinary = salting.split(rows)
+    plain = (
+        ordinary.repartition(*keys)
+        .distinct()
+        .withColumn("previous", before.over(Window.partitionBy(*keys).orderBy(*order)))
     )
+    if not salting.hot:
+        return plain
+
+    inside = Window.partitionBy(*keys, "_slot").orderBy(*order)
     # The first and last rows of a key's slots meet in one group; the others stay with their slot.
     inner_slot = F.expr("if(previous IS NULL OR _next IS NULL, NULL, _slot)")
     across = Window.partitionBy(*keys, inner_slot).orderBy(*order)
-    previous = F.coalesce("previous", F.lag(F.struct(*order)).over(across))
-    return marked.withColumn("previous", previous).drop("_slot", "_next")
+    return plain.unionByName(
+        hot.distinct()
+        .withColumn("_slot", floor_to("at", SLOT))
+        .withColumns({"previous": before.over(inside), "_next": F.lead("at").over(inside)})
+        .withColumn("previous", F.coalesce("previous", before.over(across)))
+        .drop("_slot", "_next")
+    )
 
 
-def latest_mark(rows: DataFrame, keys: Sequence[str], marks: Column, asks: Column) -> DataFrame:
-    """An as-of match: the rows where ``asks`` holds, with the column ``marked_at`` added.
+def latest_mark(rows: DataFrame, keys: Sequence[str], marks: str, asks: str) -> DataFrame:
+    """An as-of match between the rows that meet the SQL conditions ``asks`` and ``marks``.
 
-    That is the latest ``at``, up to and including the row's own, at which ``marks`` holds for the
-    same key, however long ago; null if there is none.
+    There is one result per key and ``at`` of asking rows. ``copies`` is their number, and
+    ``marked_at`` the latest ``at`` of a marking row up to then, however long ago, or null.
     """
-    inside = Window.partitionBy(*keys, "_slot").orderBy("at")
-    local = rows.withColumns({"_slot": floor_to("at", SLOT), "_asks": asks}).withColumn(
-        "_local", F.max(F.when(marks, F.col("at"))).over(inside)
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+
+    def instants(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys, "at").agg(
+            F.expr("count_if(asks) AS copies"), F.expr("if(bool_or(marks), at, NULL) AS mark")
+        )
+
+    flagged = rows.selectExpr(*keys, "at", f"{marks} AS marks", f"{asks} AS asks")
+    salting = Salting.measure(flagged, keys[0])
+    hot, ordinary = salting.split(flagged)
+    matched = _marked_so_far(instants(ordinary.repartition(*keys)), keys).where("copies > 0")
+    if salting.hot:
+        matched = matched.unionByName(_marked_in_slots(instants(hot), keys))
+    return matched
+
+
+def _marked_so_far(instants: DataFrame, within: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*within).orderBy("at")
+    return instants.withColumn("marked_at", F.max("mark").over(so_far)).drop("mark")
+
+
+def _marked_in_slots(instants: DataFrame, keys: Sequence[str]) -> DataFrame:
+    slot = [*keys, "slot"]
+    local = _marked_so_far(instants.withColumn("slot", floor_to("at", SLOT)), slot)
+    earlier = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        local.groupBy(*keys, "_slot")
-        .agg(F.expr("max(_local) AS last"), F.expr("bool_or(_asks AND _local IS NULL) AS open"))
-        .withColumn("_carried", F.max("last").over(earlier))
-        .where("open AND _carried IS NOT NULL")
-        .select(*keys, "_slot", "_carried")
+        local.groupBy(slot)
+        .agg(
+            F.expr("max(marked_at) AS last_mark"),
+            F.expr("bool_or(copies > 0 AND marked_at IS NULL) AS is_needed"),
+        )
+        .withColumn("carried", F.max("last_mark").over(earlier))
+        .where("is_needed AND carried IS NOT NULL")
     )
     return (
-        local.where("_asks")
-        .join(carried, [*keys, "_slot"], "left")
-        .selectExpr(*rows.columns, "coalesce(_local, _carried) AS marked_at")
+        local.where("copies > 0")
+        .join(carried, slot, "left")
+        .selectExpr(*keys, "at", "copies", "coalesce(marked_at, carried) AS marked_at")
     )

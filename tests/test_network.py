@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from daybrief.network import queries
+from daybrief.network import groups, queries
 from tests.support import fetch, message_row, rows_of, settings, write_tables
 
 EDGES = "SELECT DISTINCT user_id, receiver_id FROM message_actions WHERE user_id <> receiver_id"
@@ -34,12 +34,18 @@ def groups_by_search(location: str) -> list[tuple]:
     return sorted((user, min(members), len(members)) for user, members in group.items())
 
 
-def test_groups_of_a_long_chain_a_star_and_loners(spark, tmp_path):
+@pytest.mark.parametrize("links_in_memory", [7, 10_000])
+def test_groups_of_a_long_chain_a_star_and_loners(spark, tmp_path, monkeypatch, links_in_memory):
+    monkeypatch.setattr(groups, "BATCHES_IN_MEMORY", 1)
     chain = random.Random(2).sample(range(-150, 150), 300)
     star = [(2**63 - 1, leaf) for leaf in range(1000, 1200)]
     one_way = [(chain[0], 1000), (5000, 5001), (-(2**63), 5000)]
     location = with_edges(tmp_path, mutual(zip(chain, chain[1:])) + mutual(star) + one_way)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(links_in_memory),
+    }
+    with settings(spark, as_if_large):
         found = rows_of(queries.messenger_groups(spark, location))
     assert found == groups_by_search(location)
     assert Counter(size for _, _, size in found) == {300: 300, 201: 201, 1: 3}

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -42,7 +43,7 @@ def test_micros_ignore_the_time_zone_and_floor_before_1970(spark):
 
 def test_previous_row_across_slots(spark):
     rows = instants(600)
-    frame = spark.createDataFrame(rows, "key bigint, at bigint, kind int")
+    frame = spark.createDataFrame(rows + rows[::7], "key bigint, at bigint, kind int")
     found = with_previous(frame, ["key"], ["kind"]).select(*frame.columns, "previous.*")
     expected = [
         (*row, *(before[1:] if before and before[0] == row[0] else (None, None)))
@@ -54,12 +55,12 @@ def test_previous_row_across_slots(spark):
 def test_latest_mark_across_slots(spark):
     rows = instants(400)
     frame = spark.createDataFrame(rows, "key bigint, at bigint, kind int")
-    found = latest_mark(frame, ["key"], marks=F.expr("kind = 0"), asks=F.expr("kind > 0"))
+    found = latest_mark(frame, ["key"], marks="kind = 0", asks="kind > 0")
     marks = [(key, at) for key, at, kind in rows if kind == 0]
+    asks = Counter((key, at) for key, at, kind in rows if kind > 0)
     assert rows_of(found) == [
-        (key, at, kind, max((t for k, t in marks if k == key and t <= at), default=None))
-        for key, at, kind in rows
-        if kind > 0
+        (key, at, copies, max((t for k, t in marks if k == key and t <= at), default=None))
+        for (key, at), copies in asks.items()
     ]
 
 
