@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.functions.clock import DAY, MINUTE, floor_to, from_micros
+from daybrief.functions.clock import DAY, MINUTE, SECOND, floor_to, from_micros
+from daybrief.operators.ranking import exact_percentiles
 from daybrief.operators.sessions import SESSION_GAP, activity_spans, as_sessions, merge_spans
+from daybrief.sources.scratch import materialize
 
 ONLINE_FOR = 5 * MINUTE
 
@@ -16,6 +18,27 @@ def sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return as_sessions(merge_spans(activity_spans(activity, gap, *counts), gap))
 
 
+def session_summary(activity: DataFrame) -> DataFrame:
+    """Per date on which sessions began: how many, by how many users, and how long they lasted."""
+    visits = materialize(
+        merge_spans(activity_spans(activity, SESSION_GAP), SESSION_GAP).select(
+            F.to_date(from_micros("first_at")).alias("date"),
+            "user_id",
+            F.expr("last_at - first_at AS length"),
+        ),
+        "sessions",
+    )
+    lengths = exact_percentiles(visits, ["date"], "length", (50, 90)).selectExpr(
+        "date", f"p50 / {SECOND} AS p50_seconds", f"p90 / {SECOND} AS p90_seconds"
+    )
+    return (
+        visits.groupBy("date")
+        .agg(F.expr("count(*) AS sessions"), m.users())
+        .withColumn("sessions_per_user", m.ratio("sessions", "users"))
+        .join(lengths, "date")
+    )
+
+
 def daily_peaks(activity: DataFrame) -> DataFrame:
     """Per date: the most users online at once, and the first time of a row when that was so.
 

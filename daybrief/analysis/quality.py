@@ -7,7 +7,7 @@ from daybrief.functions import measures as m
 from daybrief.functions.clock import MINUTE, floor_to, from_micros, to_micros
 from daybrief.functions.dates import RUN_HOUR
 from daybrief.operators.activity import identified
-from daybrief.operators.skew import broadcast_if_small
+from daybrief.operators.skew import Salting, broadcast_if_small
 from daybrief.sources.scratch import materialize
 
 BURST_ACTIONS = 20
@@ -50,6 +50,27 @@ def _audit(log: DataFrame, service: str, unknown_action: str) -> DataFrame:
     )
 
 
+def cleaned_feed_summary(feed: DataFrame) -> DataFrame:
+    """Per date: views, likes and ctr as reported, and as they would be from a clean log.
+
+    In the clean figures an action's case and padding do not matter, and one that was delivered
+    several times counts once.
+    """
+    actions = (
+        identified(feed)
+        .groupBy("date", "user_id", "post_id", "time", F.expr("lower(trim(action)) AS meant"))
+        .agg(m.views(), m.likes())
+    )
+    daily = actions.groupBy("date").agg(
+        *m.sums("views", "likes"),
+        m.rows_where("meant = 'view'", "clean_views"),
+        m.rows_where("meant = 'like'", "clean_likes"),
+    )
+    return daily.withColumns(
+        {"ctr": m.feed_ctr(), "clean_ctr": m.ratio("clean_likes", "clean_views") * 100}
+    )
+
+
 def restate_runs(activity: DataFrame, runs: DataFrame) -> DataFrame:
     """Per report run: the users and events of its day that it saw, and those known by now.
 
@@ -118,18 +139,20 @@ def bursts(feed: DataFrame, min_actions: int = BURST_ACTIONS) -> DataFrame:
     Such a stretch touches two clock minutes, one of which holds half of it. A cheap count finds
     those minutes, and only they and their neighbours are examined instant by instant.
     """
-    timed = identified(feed).withColumn("at", to_micros()).withColumn("minute", floor_to("at", MINUTE))
-    suspect_minutes = materialize(
-        timed.groupBy("user_id", "minute")
-        .count()
-        .where(f"2 * count >= {min_actions}")
-        .selectExpr(
-            "user_id", f"explode(array(minute - {MINUTE}, minute, minute + {MINUTE})) AS minute"
-        ),
-        "bursts",
+    timed = (
+        identified(feed)
+        .select("user_id", "post_id", "action", to_micros().alias("at"))
+        .withColumn("minute", floor_to("at", MINUTE))
+    )
+    busy_minutes = materialize(
+        timed.groupBy("user_id", "minute").count().where(f"2 * count >= {min_actions}"), "bursts"
+    )
+    suspect_minutes = busy_minutes.selectExpr(
+        "user_id", f"explode(array(minute - {MINUTE}, minute, minute + {MINUTE})) AS minute"
     )
     instants = (
-        timed.join(suspect_minutes, ["user_id", "minute"], "left_semi")
+        Salting.measure(busy_minutes, "minute", F.col("count"))
+        .join(timed, suspect_minutes, "left_semi", also=["user_id"])
         .groupBy("user_id", "minute", "at")
         .agg(F.expr("count(DISTINCT struct(post_id, action)) AS actions"))
     )

@@ -81,6 +81,11 @@ def user_sessions(spark: SparkSession, location: Source) -> DataFrame:
     return presence.sessions(read_activity(spark, location))
 
 
+def session_metrics_daily(spark: SparkSession, location: Source) -> DataFrame:
+    """Whether people come more often or stay longer: each day's sessions and their length."""
+    return presence.session_summary(read_activity(spark, location))
+
+
 def peak_concurrent_users(spark: SparkSession, location: Source) -> DataFrame:
     """Each day's peak load, counting a user as online for five minutes after they act."""
     return presence.daily_peaks(read_activity(spark, location))
@@ -147,6 +152,11 @@ def log_quality_daily(spark: SparkSession, location: Source) -> DataFrame:
     )
 
 
+def feed_summary_cleaned(spark: SparkSession, location: Source) -> DataFrame:
+    """How far redelivered rows and misspelt actions bend each day's published feed metrics."""
+    return quality.cleaned_feed_summary(read_feed(spark, location))
+
+
 def late_row_restatement(spark: SparkSession, location: Source) -> DataFrame:
     """How much of its day each published report missed because rows came late."""
     activity = read_activity(spark, location, "loaded_at")

@@ -3,8 +3,8 @@
 A segment fixes any subset of device system, country, acquisition source and topic. It scores by how
 many standard errors its own change lies beyond the change of everything outside it. That score
 peaks at the segment that was really hit: a wider one is diluted by unaffected rows, and a narrower
-one leaves affected rows outside. The score ranks segments; it is not a significance test, because
-one user's events are not independent.
+one leaves affected rows outside. Users are the units of the standard error, so a few heavy users who
+happen to stay away do not make a cause.
 """
 
 from datetime import date
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daybrief.analysis.segments import ALL, EVENT_COUNTS, cube_within
 from daybrief.functions import measures as m
-from daybrief.functions.dates import days_before, report_day
+from daybrief.functions.dates import days_before, in_dates, report_day
 from daybrief.operators.activity import identified
 from daybrief.operators.comparison import LAG_DAYS
 from daybrief.operators.profiles import UNKNOWN, latest_version, with_attributes
@@ -25,6 +25,8 @@ from daybrief.sources.scratch import Scratch
 
 DIMENSIONS = ("os", "country", "source", "topic")
 MESSAGE_TOPIC = "(messenger)"
+# Among thousands of segments, chance alone brings the best score close to this.
+NOTABLE_SCORE = 4.0
 _COUNTS = ("users", *EVENT_COUNTS)
 _MOVE = ["metric", "comparison"]
 
@@ -36,67 +38,76 @@ def explain_moves(
 
     ``base``, ``value`` and ``change`` describe the segment, ``rest_change`` everything outside it
     and ``total_change`` the whole app. ``explained`` is the share of the total move that would be
-    gone had the segment stayed at its base; above 1, the rest moved the other way.
+    gone had the segment stayed at its base; above 1, the rest moved the other way. Where no segment
+    ``stands_out``, the move was broad or within noise.
     """
     scratch = Scratch(activity.sparkSession, "root-cause")
-    segments = scratch.save(_segment_counts(activity, profiles, posts, run_date))
-    candidates = scratch.advance(segments, _scored(_moves(segments, report_day(run_date))))
+    day = report_day(run_date)
+    compared = [day, *(days_before(day, lag) for lag in LAG_DAYS.values())]
+    tallies = scratch.save(
+        identified(activity)
+        .where(in_dates(min(compared), day) & F.col("date").isin(compared))
+        .groupBy("date", "user_id", "os", "service", "post_id")
+        .agg(m.views(), m.likes(), m.messages())
+    )
+    segments = scratch.advance(tallies, _segment_counts(tallies, profiles, posts, day))
+    candidates = scratch.advance(segments, _scored(_moves(segments, day)))
     return (
         _best_disjoint(candidates, places)
         .fillna(ALL, list(DIMENSIONS))
-        .withColumn("date", F.lit(report_day(run_date)))
+        .withColumn("date", F.lit(day))
         .select(
             "date",
             *_MOVE,
             "place",
             *DIMENSIONS,
             *("base", "value", "change", "rest_change", "total_change", "explained", "score"),
+            F.expr(f"score >= {NOTABLE_SCORE} AS stands_out"),
         )
     )
 
 
 def _segment_counts(
-    activity: DataFrame, profiles: DataFrame, posts: DataFrame, run_date: date
+    tallies: DataFrame, profiles: DataFrame, posts: DataFrame, day: date
 ) -> DataFrame:
     """Counts per compared date and segment; a dimension that a segment leaves open is null.
 
     Users keep the profile that they had at the end of the reported day, so a move is never just
     somebody changing segment.
     """
-    day = report_day(run_date)
-    compared = [day, *(days_before(day, lag) for lag in LAG_DAYS.values())]
-    rows = identified(activity).where(F.col("date").isin(compared))
-    with_topic = salted_join(
-        rows.where("post_id IS NOT NULL"), posts.select("post_id", "topic"), "post_id", "left"
-    ).unionByName(
-        rows.where("post_id IS NULL").selectExpr(
-            "*", f"if({m.IS_MESSAGE}, '{MESSAGE_TOPIC}', NULL) AS topic"
-        )
+    topics = posts.select("post_id", "topic")
+    on_posts = salted_join(tallies.where("post_id IS NOT NULL"), topics, "post_id", "left")
+    without_post = tallies.where("post_id IS NULL").selectExpr(
+        "*", f"if({m.IS_MESSAGE}, '{MESSAGE_TOPIC}', NULL) AS topic"
     )
-    per_user = cube_within(
-        with_topic.fillna(UNKNOWN, ["os", "topic"]), ["date", "user_id"], ["os", "topic"]
-    ).agg(m.views(), m.likes(), m.messages())
+    labelled = on_posts.unionByName(without_post).fillna(UNKNOWN, ["os", "topic"])
+    by_user = cube_within(labelled, ["date", "user_id"], ["os", "topic"])
+    per_user = by_user.agg(*m.sums(*EVENT_COUNTS))
     known = latest_version(profiles.where(F.to_date("valid_from") <= day), "country", "source")
-    return cube_within(
-        with_attributes(per_user, known), ["date", "os", "topic"], ["country", "source"]
-    ).agg(F.expr("count(*) AS users"), *m.sums(*EVENT_COUNTS))
+    described = with_attributes(per_user, known).withColumn("users", F.lit(1))
+    squares = (F.expr(f"sum(pow({name}, 2)) AS {name}_squared") for name in _COUNTS)
+    by_segment = cube_within(described, ["date", "os", "topic"], ["country", "source"])
+    return by_segment.agg(*m.sums(*_COUNTS), *squares)
 
 
 def _moves(segments: DataFrame, day: date) -> DataFrame:
     """Per segment, metric and comparison: the count ``n`` now and ``n0`` at the base.
 
     For ctr these count likes, and ``per`` and ``per0`` are the views that they are divided by.
+    ``squares`` sums the squared counts of single users over both days.
     """
-    metrics = [f"'{name}', {name}, NULL" for name in _COUNTS] + ["'ctr', likes, views"]
+    metrics = [f"'{name}', {name}, {name}_squared, NULL" for name in _COUNTS]
+    metrics.append("'ctr', likes, likes_squared, views")
     lags = [f"'{name}', {lag}" for name, lag in LAG_DAYS.items()]
     return (
         segments.withColumn("age", F.datediff(F.lit(day), "date"))
-        .selectExpr("*", f"stack({len(metrics)}, {', '.join(metrics)}) AS (metric, n, per)")
+        .selectExpr("*", f"stack({len(metrics)}, {', '.join(metrics)}) AS (metric, n, squared, per)")
         .selectExpr("*", f"stack({len(lags)}, {', '.join(lags)}) AS (comparison, lag)")
         .groupBy(*_MOVE, *DIMENSIONS)
         .agg(
             *(F.expr(f"double(sum(if(age = 0, {c}, 0))) AS {c}") for c in ("n", "per")),
             *(F.expr(f"double(sum(if(age = lag, {c}, 0))) AS {c}0") for c in ("n", "per")),
+            F.expr("sum(if(age IN (0, lag), squared, 0)) AS squares"),
         )
         .withColumn("depth", F.size(F.array_compact(F.array(*DIMENSIONS))))
     )
@@ -131,7 +142,8 @@ def _scored(moves: DataFrame) -> DataFrame:
         "try_divide(total - total_if_unmoved, total - total_base) AS explained",
         "(1 + total_change) * if(metric = 'ctr', try_divide(per, per0), 1) AS odds",
         "1 - try_divide(n + n0, all_n + all_n0) AS rest_share",
-        "sign(total_change) * try_divide(n - odds * n0, sqrt(odds * (n + n0) * rest_share)) AS score",
+        "sqrt(odds * squares * rest_share) AS std_error",
+        "sign(total_change) * try_divide(n - odds * n0, std_error) AS score",
     ).where("score > 0 AND explained > 0")
 
 

@@ -55,7 +55,13 @@ def ingest(lines: DataFrame, export: Export, output: str, delivery: str = "all")
 
 
 def checked_lines(lines: DataFrame, export: Export) -> DataFrame:
-    """Parsed lines. The raw text of the accepted ones is dropped to save memory."""
+    """Parsed lines. The raw text of the accepted ones is dropped to save memory.
+
+    Parsing costs far more than reading, so a delivery of few files is first dealt out to all cores.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores, "line_id")
     return export.parse(lines).withColumn("line", F.expr("if(status = 'ok', NULL, line)"))
 
 

@@ -1,4 +1,4 @@
-"""A week's forecast of the daily metrics: a weekday pattern on a steady rate of growth."""
+"""A week's forecast of the daily metrics: a weekday pattern on a damped trend."""
 
 from datetime import date
 
@@ -11,8 +11,10 @@ from daybrief.operators.activity import identified
 from daybrief.operators.comparison import daily_timeline, value_at
 
 HISTORY_WEEKS = 6
-# Each week counts this much less than the one after it.
-DECAY = 0.7
+# The weight of each week relative to the one after it.
+DECAY = 0.5
+# Growth tends to slow, so only this share of the measured rate is carried forward.
+GROWTH_DAMPING = 0.7
 # How far, on the log scale, a past day may pull the forecast from its weekday's median.
 MAX_PULL = 0.25
 
@@ -52,7 +54,7 @@ def forecast_week(activity: DataFrame, first_day: date) -> DataFrame:
                 "slope": (F.col("level") - value_at("level", timeline, 14)) / 2,
             }
         )
-        .withColumn("growth", F.median("slope").over(metric))
+        .withColumn("growth", GROWTH_DAMPING * F.median("slope").over(metric))
         .withColumn("grown", F.expr("level + weeks_back * coalesce(growth, 0)"))
         .withColumn("typical", F.median("grown").over(weekday))
         .withColumn("forecast", F.coalesce(F.exp(F.col("typical") + mean_pull), F.lit(0.0)))

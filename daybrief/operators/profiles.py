@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daybrief.functions.clock import HOUR, floor_to, to_micros
 from daybrief.operators.activity import identified
+from daybrief.operators.skew import Salting
 
 UNKNOWN = "unknown"
 
@@ -32,7 +33,7 @@ def with_attributes(rows: DataFrame, chosen: DataFrame) -> DataFrame:
 def count_by_attribute_in_force(
     log: DataFrame, profiles: DataFrame, attribute: str, *counts: Column
 ) -> DataFrame:
-    """Partial ``counts`` by user_id, date and the ``attribute`` that held when each row happened.
+    """Partial ``counts`` of actions by user_id, date and the ``attribute`` that held at the time.
 
     Profiles rarely change, so an hour of a user's rows is combined into one unless a version takes
     effect within it. The combined hours are matched along the user's timeline, which the calendar
@@ -51,11 +52,11 @@ def count_by_attribute_in_force(
             "before", F.lag("after", 1, UNKNOWN).over(Window.partitionBy("user_id").orderBy("hour"))
         )
     )
+    rows = identified(log).select("user_id", "date", "action", to_micros().alias("at"))
+    in_hours = rows.withColumn("hour", floor_to("at", HOUR))
     moments = (
-        identified(log)
-        .withColumn("at", to_micros())
-        .withColumn("hour", floor_to("at", HOUR))
-        .join(changed_hours.drop("after"), ["user_id", "hour"], "left")
+        Salting.measure(log, "user_id")
+        .join(in_hours, changed_hours.drop("after"), "left", also=["hour"])
         .groupBy(
             "user_id",
             "date",

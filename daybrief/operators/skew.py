@@ -1,11 +1,14 @@
 """Joins that stay balanced when a few keys hold most of one side."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 1000
+MIN_HOT_ROWS = 10_000
 MAX_BROADCAST_ROWS = 100_000
 SALT = "_salt"
 
@@ -16,6 +19,7 @@ class Salting:
 
     The facts of each ``hot`` key are dealt into ``pieces`` parts, and its dimension row is copied
     to every part. All other keys join as usual. ``rows`` is the number of facts that were measured.
+    Facts whose key is null should be set aside first.
     """
 
     key: str
@@ -30,19 +34,20 @@ class Salting:
         ``weight`` is the number of facts that each given row stands for, by default one. Beyond the
         heaviest ``MAX_HOT_KEYS`` no key can hold a thousandth of the facts.
         """
-        pieces = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counts = (
             facts.where(F.col(key).isNotNull())
             .rollup(key)
             .agg(F.sum(F.lit(1) if weight is None else weight).alias("size"))
         )
-        heaviest = counts.orderBy(F.desc("size")).take(MAX_HOT_KEYS + 1)
-        total = heaviest[0]["size"] if heaviest else 0
-        hot = (value for value, size in heaviest if value is not None and size * pieces > total)
-        return cls(key, tuple(hot), pieces, total)
+        heaviest = dict(counts.orderBy(F.desc("size")).take(MAX_HOT_KEYS + 1))
+        total = heaviest.pop(None, 0)
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limit = max(total / (4 * partitions), MIN_HOT_ROWS)
+        hot = {value: size for value, size in heaviest.items() if size > limit}
+        return cls(key, tuple(hot), math.ceil(4 * max(hot.values(), default=1) / limit), total)
 
     def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The facts of the hot keys, and those of all other non-null keys."""
+        """The facts of the hot keys, and all the others."""
         return facts.where(self._is_hot()), facts.where(~self._is_hot())
 
     def spread(self, facts: DataFrame) -> DataFrame:
@@ -59,13 +64,16 @@ class Salting:
         last = F.when(self._is_hot(), self.pieces - 1).otherwise(0)
         return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
-    def join(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        """``facts.join(dimension, key, how)`` for an inner or left join."""
-        if how not in ("inner", "left"):
-            raise ValueError(f"a salted join is inner or left, not {how}")
+    def join(
+        self, facts: DataFrame, dimension: DataFrame, how: str = "inner", also: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner, left or left semi join on the key and any columns named in ``also``."""
+        if how not in ("inner", "left", "left_semi"):
+            raise ValueError(f"a {how} join cannot be salted")
+        on = [self.key, *also]
         if not self.hot:
-            return facts.join(dimension, self.key, how)
-        return self.spread(facts).join(self.replicate(dimension), [self.key, SALT], how).drop(SALT)
+            return facts.join(dimension, on, how)
+        return self.spread(facts).join(self.replicate(dimension), [*on, SALT], how).drop(SALT)
 
     def _is_hot(self) -> Column:
         return F.col(self.key).isin(list(self.hot))

@@ -56,7 +56,11 @@ def start(
 ) -> StreamingQuery:
     """Start or resume a job: once ``every`` interval, or, if None, until it has caught up."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with _session_defaults(spark, _STREAMING_DEFAULTS):
+    defaults, context = dict(_STREAMING_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Every shuffle partition opens a state store, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _session_defaults(spark, defaults):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 

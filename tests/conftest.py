@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from daybrief.operators import skew
 from daybrief.session import build_session
 from tests import handmade
 from tests.awkward import write_awkward_tables
@@ -30,6 +31,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def small_keys_can_be_hot(monkeypatch):
+    """Let a key's share alone make it hot, so that small inputs take the paths of large ones."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

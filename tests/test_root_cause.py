@@ -69,6 +69,12 @@ def test_segments_are_disjoint_and_counted_exactly(spark, medium_tables):
         assert fetch(medium_tables, sql) == [(row.value,)]
 
 
+def test_only_a_real_incident_stands_out_from_the_noise(spark, large_tables):
+    notable = metric_change_root_cause(spark, large_tables).where("stands_out").collect()
+    assert {row.metric for row in notable} >= {"users", "views"}
+    assert {(row.place, row.country) for row in notable} == {(1, "Ostrekia")}
+
+
 def test_awkward_and_empty_logs(spark, awkward_tables, empty_tables):
     found = metric_change_root_cause(spark, awkward_tables).collect()
     assert found and all(row.score > 0 and row.explained > 0 for row in found)
