@@ -1 +1 @@
-"""Questions that the daily reports raise: who the users are, what they read and why numbers move."""
+"""Questions that the reports raise: who the users are, what they read and why numbers move."""

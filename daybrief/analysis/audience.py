@@ -85,7 +85,7 @@ def period_totals(activity: DataFrame) -> DataFrame:
 
 
 def growth_accounting(activity: DataFrame) -> DataFrame:
-    """Per active week: its users as new, retained or resurrected, and last week's users now lost."""
+    """Per active week: its users as new, retained or resurrected, and those lost since the last."""
     user_weeks = identified(activity).select("user_id", week_start().alias("week")).distinct()
     previous = F.lag("week").over(Window.partitionBy("user_id").orderBy("week"))
     weekly = (

@@ -42,8 +42,10 @@ def ctr_with_error(feed: DataFrame) -> DataFrame:
             "users",
             "likes / views AS rate",
             "100 * rate AS ctr",
-            "(double(ll * views - vl * likes) - rate * double(vl * views - vv * likes)) / views AS ss",
-            "100 * sqrt(try_divide(users, users - 1) * greatest(ss, 0)) / views AS std_error",
+            "double(ll * views - vl * likes) / views AS residuals_by_likes",
+            "double(vl * views - vv * likes) / views AS residuals_by_views",
+            "greatest(residuals_by_likes - rate * residuals_by_views, 0) AS squared_residuals",
+            "100 * sqrt(try_divide(users, users - 1) * squared_residuals) / views AS std_error",
         )
         .withColumn("std_error", m.without_noise(F.col("std_error")))
     )

@@ -21,10 +21,11 @@ def post_changes(feed: DataFrame) -> DataFrame:
 
 def top_posts(feed: DataFrame, posts: DataFrame, places: int = 10) -> DataFrame:
     """Each date's most viewed posts; a deleted post keeps its place, without topic and title."""
+    viewers = F.expr(f"count(DISTINCT if({m.IS_VIEW}, user_id, NULL)) AS viewers")
     daily = (
         _post_events(feed)
         .groupBy("date", "post_id")
-        .agg(m.views(), m.likes(), F.expr(f"count(DISTINCT if({m.IS_VIEW}, user_id, NULL)) viewers"))
+        .agg(m.views(), m.likes(), viewers)
         .where("views > 0")
     )
     return (

@@ -51,8 +51,10 @@ def daily_peaks(activity: DataFrame) -> DataFrame:
         .agg(F.expr("sum(change) AS change"), F.expr("bool_or(is_row) AS is_row"))
         .withColumn("minute", floor_to("at", MINUTE))
     )
+    within_minute = Window.partitionBy("minute").orderBy("at")
+    within_day = Window.partitionBy("day").orderBy("minute")
     minutes = (
-        instants.withColumn("rise", F.sum("change").over(Window.partitionBy("minute").orderBy("at")))
+        instants.withColumn("rise", F.sum("change").over(within_minute))
         .groupBy("minute")
         .agg(
             F.expr("sum(change) AS change"),
@@ -61,7 +63,7 @@ def daily_peaks(activity: DataFrame) -> DataFrame:
         .withColumn("day", floor_to("minute", DAY))
     )
     return (
-        minutes.withColumn("after", F.sum("change").over(Window.partitionBy("day").orderBy("minute")))
+        minutes.withColumn("after", F.sum("change").over(within_day))
         .where("best IS NOT NULL")
         .groupBy("day")
         .agg(F.expr("max(struct(after - change + best.rise AS users, best.earliness)) AS peak"))

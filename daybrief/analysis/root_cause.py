@@ -3,8 +3,8 @@
 A segment fixes any subset of device system, country, acquisition source and topic. It scores by how
 many standard errors its own change lies beyond the change of everything outside it. That score
 peaks at the segment that was really hit: a wider one is diluted by unaffected rows, and a narrower
-one leaves affected rows outside. Users are the units of the standard error, so a few heavy users who
-happen to stay away do not make a cause.
+one leaves affected rows outside. Users are the units of the standard error, so a few heavy users
+who happen to stay away do not make a cause.
 """
 
 from datetime import date
@@ -101,8 +101,8 @@ def _moves(segments: DataFrame, day: date) -> DataFrame:
     lags = [f"'{name}', {lag}" for name, lag in LAG_DAYS.items()]
     return (
         segments.withColumn("age", F.datediff(F.lit(day), "date"))
-        .selectExpr("*", f"stack({len(metrics)}, {', '.join(metrics)}) AS (metric, n, squared, per)")
-        .selectExpr("*", f"stack({len(lags)}, {', '.join(lags)}) AS (comparison, lag)")
+        .selectExpr("*", f"{_stack(metrics)} AS (metric, n, squared, per)")
+        .selectExpr("*", f"{_stack(lags)} AS (comparison, lag)")
         .groupBy(*_MOVE, *DIMENSIONS)
         .agg(
             *(F.expr(f"double(sum(if(age = 0, {c}, 0))) AS {c}") for c in ("n", "per")),
@@ -113,6 +113,10 @@ def _moves(segments: DataFrame, day: date) -> DataFrame:
     )
 
 
+def _stack(rows: list[str]) -> str:
+    return f"stack({len(rows)}, {', '.join(rows)})"
+
+
 def _scored(moves: DataFrame) -> DataFrame:
     """The segments that moved with the total and further than the rest, with their scores."""
 

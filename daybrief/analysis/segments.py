@@ -48,9 +48,10 @@ def daily_cube(activity: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("user_id", "date", "os")
         .agg(m.views(), m.likes(), m.messages())
     )
+    in_order = Window.partitionBy("user_id").orderBy("date", "os")
     cells = (
         with_attributes(per_system, latest_version(profiles, "country", "source"))
-        .withColumn("previous", F.lag("date").over(Window.partitionBy("user_id").orderBy("date", "os")))
+        .withColumn("previous", F.lag("date").over(in_order))
         .groupBy("date", *DIMENSIONS)
         .agg(
             F.expr("count(*) AS on_system"),

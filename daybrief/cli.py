@@ -144,12 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.")
 
     def command(run: Callable, stores: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.lstrip("_")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         added.add_argument("--input", required=True, help="folder or database of the tables")
         added.add_argument("--format", choices=FORMATS, default="parquet")
         added.add_argument("--date-column", help="partition column that holds the date of time")
-        target = "folder of the stored tables" if stores else "new folder to write; else it is shown"
+        target = "folder of the stored tables" if stores else "new folder; by default, show rows"
         added.add_argument("--output", required=stores, help=target)
         return added
 

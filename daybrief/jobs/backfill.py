@@ -31,15 +31,17 @@ def backfill_feed(feed: DataFrame, first_run: date, last_run: date, output: str)
             report_text(scorecard(daily, FEED, first_run, last_run), FEED)
             .withColumn("run_date", F.date_add("date", 1))
             .join(compared_days_found, "run_date", "left")
-            .selectExpr("run_date", "date", "text", f"count <=> {len(COMPARED_OFFSETS)} AS complete")
+            .withColumn("complete", F.col("count").eqNullSafe(len(COMPARED_OFFSETS)))
+            .select("run_date", "date", "text", "complete")
         )
         return _store_runs(texts, table_path(output, FEED, "text"), first_run, last_run)
 
 
 def backfill_app(activity: DataFrame, first_run: date, last_run: date, output: str) -> DataFrame:
     """Store and return each run's app scorecard, in the same table that the daily job writes."""
-    scorecards = app_scorecards(activity, first_run, last_run).selectExpr("date + 1 AS run_date", "*")
-    return _store_runs(scorecards, table_path(output, APP, "scorecard"), first_run, last_run)
+    scorecards = app_scorecards(activity, first_run, last_run)
+    by_run = scorecards.selectExpr("date + 1 AS run_date", "*")
+    return _store_runs(by_run, table_path(output, APP, "scorecard"), first_run, last_run)
 
 
 def _store_runs(rows: DataFrame, table: str, first_run: date, last_run: date) -> DataFrame:

@@ -73,8 +73,8 @@ def quarantine(checked: DataFrame, output: str, delivery: str) -> None:
 def stored_lines(spark: SparkSession, export: Export, output: str) -> DataFrame:
     """Every loaded line, from all three tables: line_id, file_name, status and the typed fields."""
     typed = ", ".join(f"{name} {export.log.columns[name].simpleString()}" for name in export.fields)
-    log = read_stored(spark, f"{output}/log", f"{_LINE_COLUMNS}, {typed}, delivery string, date date")
-    lines = log.withColumn("status", F.lit("ok"))
+    schema = f"{_LINE_COLUMNS}, {typed}, delivery string, date date"
+    lines = read_stored(spark, f"{output}/log", schema).withColumn("status", F.lit("ok"))
     for table in ("quarantine", "headers"):
         set_aside = read_stored(spark, f"{output}/{table}", _SET_ASIDE)
         lines = lines.unionByName(set_aside, allowMissingColumns=True)

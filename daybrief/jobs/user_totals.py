@@ -1,7 +1,7 @@
 """Each user's lifetime totals, kept by merging numbered batches of newly loaded rows.
 
-The table's version is the number of the last batch in it. Applying a batch and recording that it was
-applied are thus one step, and no stop can separate them.
+The table's version is the number of the last batch in it. Applying a batch and recording that it
+was applied are thus one step, and no stop can separate them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

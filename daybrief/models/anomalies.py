@@ -1,8 +1,8 @@
 """Days on which a segment's metrics break their usual relation to each other.
 
 For each segment, a trend and a weekday pattern are fitted to its four daily counts, and the
-covariance of what remains is learned. A day's score is its Mahalanobis distance. A busy day on which
-everything rises together scores low; one with the usual views and no likes scores high.
+covariance of what remains is learned. A day's score is its Mahalanobis distance. A busy day on
+which everything rises together scores low; one with the usual views and no likes scores high.
 """
 
 from datetime import date
@@ -41,16 +41,13 @@ def score_days(
     they suggest for it. Days without activity after a segment's first are scored as zeros. A
     segment younger than ``MIN_DAYS`` has null scores.
     """
-    per_user = with_attributes(
-        user_days(last_days(activity, run_date, days)), latest_version(profiles, "country", "source")
-    )
+    attributes = latest_version(profiles, "country", "source")
+    per_user = with_attributes(user_days(last_days(activity, run_date, days)), attributes)
+    segments = f"stack(3, 'app', '{ALL}', 'country', country, 'source', source)"
     daily = (
         per_user.groupBy("date", "country", "source")
         .agg(F.expr("count(*) AS users"), *m.sums(*METRICS[1:]))
-        .selectExpr(
-            "*",
-            f"stack(3, 'app', '{ALL}', 'country', country, 'source', source) AS (dimension, segment)",
-        )
+        .selectExpr("*", f"{segments} AS (dimension, segment)")
         .groupBy("dimension", "segment", F.datediff(F.lit(run_date), "date").alias("age"))
         .agg(*m.sums(*METRICS))
     )

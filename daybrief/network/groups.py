@@ -52,10 +52,11 @@ def _components(pairs: DataFrame, scratch: Scratch, step: int = 0) -> DataFrame:
     if salting.rows == 0:
         return edges.selectExpr("node", "node AS component")
 
+    leader = f"if({_rank('best', step)} < {_rank('node', step)}, best, node) AS leader"
     leaders = scratch.save(
         edges.groupBy("node")
         .agg(F.expr(f"min_by(neighbour, {_rank('neighbour', step)}) AS best"))
-        .selectExpr("node", f"if({_rank('best', step)} < {_rank('node', step)}, best, node) AS leader")
+        .selectExpr("node", leader)
     )
     for end in ("low", "high"):
         links = replace(salting, key=end).join(links, leaders.toDF(end, f"{end}_leader"))
@@ -98,5 +99,5 @@ def _as_stars(pairs: DataFrame, step: int) -> DataFrame:
             stars = {"low": positions[centre[spokes]], "high": positions[spokes]}
             yield from pa.table({end: nodes.take(at) for end, at in stars.items()}).to_batches()
 
-    ranked = pairs.selectExpr("*", *(f"{_rank(end, step)} AS {end}_rank" for end in ("low", "high")))
+    ranked = pairs.withColumns({f"{end}_rank": F.expr(_rank(end, step)) for end in ("low", "high")})
     return ranked.mapInArrow(reshape, pairs.schema)

@@ -30,7 +30,8 @@ def messenger_influence_rank(spark: SparkSession, location: Source) -> DataFrame
 
 def new_user_referral_chains(spark: SparkSession, location: Source) -> DataFrame:
     """Who brought each user in, and with whom that line of invitations began."""
-    return referral_chains(read_feed(spark, location), read_messages(spark, location, "receiver_id"))
+    messages = read_messages(spark, location, "receiver_id")
+    return referral_chains(read_feed(spark, location), messages)
 
 
 def messenger_communities(

@@ -43,14 +43,18 @@ def referral_chains(feed: DataFrame, messages: DataFrame) -> DataFrame:
             "user_id AS root_id", "root_id AS further", "depth AS further_depth", "settled"
         )
         jumped = salting.join(unsettled, ancestors).selectExpr(
-            "user_id", "referrer_id", "further AS root_id", "depth + further_depth AS depth", "settled"
+            "user_id",
+            "referrer_id",
+            "further AS root_id",
+            "depth + further_depth AS depth",
+            "settled",
         )
         chains = scratch.advance(chains, chains.where("settled").unionByName(jumped))
 
 
 def _referrers(messages: DataFrame, starts: DataFrame) -> DataFrame:
     received = identified(messages).select(
-        F.col("receiver_id").alias("user_id"), F.col("user_id").alias("sender"), to_micros().alias("at")
+        F.expr("receiver_id AS user_id"), F.expr("user_id AS sender"), to_micros().alias("at")
     )
     return (
         salted_join(received, starts, "user_id")

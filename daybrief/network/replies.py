@@ -21,12 +21,9 @@ def reply_times(messages: DataFrame) -> DataFrame:
     sent = between_users(identified(messages)).select(
         "low", "high", "user_id", "date", to_micros().alias("at")
     )
-    delays = materialize(
-        with_previous(sent, ["low", "high"], tiebreak=["user_id"]).selectExpr(
-            "date", "low", "high", "if(previous.user_id <> user_id, at - previous.at, NULL) AS delay"
-        ),
-        "replies",
-    )
+    in_turn = with_previous(sent, ["low", "high"], tiebreak=["user_id"])
+    delay = "if(previous.user_id <> user_id, at - previous.at, NULL) AS delay"
+    delays = materialize(in_turn.selectExpr("date", "low", "high", delay), "replies")
     counts = delays.groupBy("date").agg(
         F.expr("count(*) AS messages"),
         F.expr("count(DISTINCT low, high) AS conversations"),

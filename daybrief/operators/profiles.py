@@ -25,7 +25,7 @@ def latest_version(profiles: DataFrame, *attributes: str) -> DataFrame:
 
 
 def with_attributes(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Add each user's ``chosen`` attributes to ``rows``, which should be aggregated by user first."""
+    """Add each user's ``chosen`` attributes to ``rows``, which have few rows per user."""
     attributes = [name for name in chosen.columns if name != "user_id"]
     return rows.join(chosen, "user_id", "left").fillna(UNKNOWN, attributes)
 
@@ -67,7 +67,8 @@ def count_by_attribute_in_force(
         .agg(*counts)
     )
     changes = versions.withColumnRenamed("hour", "changed_hour").unionByName(
-        changed_hours.selectExpr("user_id", "hour AS at", "after AS becomes", "NULL AS changed_hour")
+        changed_hours.selectExpr("user_id", "hour AS at", "after AS becomes"),
+        allowMissingColumns=True,
     )
     timeline = Window.partitionBy("user_id", "changed_hour").orderBy("at")
     in_force = F.coalesce(F.last("becomes", ignorenulls=True).over(timeline), "before")

@@ -31,19 +31,19 @@ def exact_percentiles(
     No group is sorted whole. A histogram finds the narrow bin that holds each wanted position, and
     only the distinct values of that bin are put in order. Nulls are ignored.
     """
+    log_bin = F.expr(f"floor(sign({value}) * log1p(abs({value})) * {_BINS_PER_LOG_UNIT})")
     counts = (
         rows.dropna(subset=[*by, value])
         .groupBy(*by, value)
         .agg(F.expr("count(*) AS n"))
-        .selectExpr("*", f"floor(sign({value}) * log1p(abs({value})) * {_BINS_PER_LOG_UNIT}) AS bin")
+        .withColumn("bin", log_bin)
     )
     group = Window.partitionBy(*by)
     wanted_bins = (
         counts.groupBy(*by, "bin")
         .agg(F.expr("sum(n) AS size"))
-        .withColumns(
-            {"through": F.sum("size").over(group.orderBy("bin")), "total": F.sum("size").over(group)}
-        )
+        .withColumn("through", F.sum("size").over(group.orderBy("bin")))
+        .withColumn("total", F.sum("size").over(group))
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .selectExpr("*", f"{percentile_position('percent', 'total')} - (through - size) AS offset")
         .where("offset BETWEEN 1 AND size")

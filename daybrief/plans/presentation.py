@@ -13,7 +13,9 @@ from daybrief.plans.catalog import COMPARISON, METRIC_LINE, Report
 _LINE_TYPE = (
     "struct<position: int, lead: string, label: string, is_ratio: boolean, is_compared: boolean>"
 )
-_PANELS_TYPE = "array<struct<figure: string, figure_title: string, panel: int, panel_title: string>>"
+_PANELS_TYPE = (
+    "array<struct<figure: string, figure_title: string, panel: int, panel_title: string>>"
+)
 _ITEMS_TYPE = "array<struct<seq: int, kind: string, name: string, title: string>>"
 
 

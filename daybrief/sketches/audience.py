@@ -53,10 +53,8 @@ def store_weekly_sketches(activity: DataFrame, output: str, delivery: str = "all
         .select("user_id", week_start().alias("week"), merge_shard())
         .groupBy("week", "shard")
         .agg(F.theta_sketch_agg("user_id", WEEKLY_THETA_SIZE).alias("sketch"))
-        .groupBy("week")
-        .agg(F.theta_union_agg("sketch", WEEKLY_THETA_SIZE).alias("sketch"))
     )
-    replace_partition(sketches, f"{output}/weekly_users", "delivery", delivery)
+    replace_partition(_one_per_week(sketches), f"{output}/weekly_users", "delivery", delivery)
 
 
 def estimate_shared_users(spark: SparkSession, output: str) -> DataFrame:
@@ -65,7 +63,7 @@ def estimate_shared_users(spark: SparkSession, output: str) -> DataFrame:
     The result, and so the work, depends on the number of weeks alone.
     """
     stored = read_stored(spark, f"{output}/weekly_users", "week date, sketch binary")
-    weekly = stored.groupBy("week").agg(F.theta_union_agg("sketch", WEEKLY_THETA_SIZE).alias("sketch"))
+    weekly = _one_per_week(stored)
     week_pairs = (
         stored.agg(F.expr("sort_array(collect_set(week)) AS weeks"))
         .selectExpr("weeks", "posexplode(weeks) AS (position, first_week)")
@@ -91,3 +89,8 @@ def estimate_post_reach(feed: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS views"), viewers.alias("reach"))
         .withColumn("reach", F.least("reach", "views"))
     )
+
+
+def _one_per_week(sketches: DataFrame) -> DataFrame:
+    union = F.theta_union_agg("sketch", WEEKLY_THETA_SIZE)
+    return sketches.groupBy("week").agg(union.alias("sketch"))

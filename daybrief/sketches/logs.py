@@ -53,10 +53,11 @@ def estimate_heavy_hitters(feed: DataFrame) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(post_id, {TRACKED_IDS}) AS posts"),
         )
     )
+    combined = F.expr(f"approx_top_k_combine(sketch, {TRACKED_IDS}) AS sketch")
     return (
-        per_shard.selectExpr("total_rows", "stack(2, 'user', users, 'post', posts) AS (kind, sketch)")
+        per_shard.selectExpr("*", "stack(2, 'user', users, 'post', posts) AS (kind, sketch)")
         .groupBy("kind")
-        .agg(*m.sums("total_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_IDS}) AS sketch"))
+        .agg(*m.sums("total_rows"), combined)
         .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {most_possible}))")
         .where(f"item IS NOT NULL AND count >= {HEAVY_SHARE} * total_rows")
         .selectExpr("kind", "item AS id", "count AS estimated_rows", "total_rows")

@@ -19,7 +19,7 @@ def in_panel(seed: int, one_in: int = ONE_IN) -> Column:
 def store_panel(
     spark: SparkSession, location: Source, output: str, seed: int = 0, one_in: int = ONE_IN
 ) -> Location:
-    """Copy the panel's rows of both logs, unchanged, and return a location that any job can read."""
+    """Copy the panel's rows of both logs, unchanged, and return the location of the copies."""
     panel = Location(f"{output}/panel")
     for table in (FEED_ACTIONS, MESSAGE_ACTIONS):
         log = load_as_stored(spark, Location.of(location), table)

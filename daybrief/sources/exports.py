@@ -75,10 +75,10 @@ def _validated(texts: DataFrame, shape: Column, fields: tuple[str, ...]) -> Data
     values = {name: F.col(name) for name in fields}
     values |= {name: parse_id(F.col(name)) for name in ids} | {"time": parse_time(F.col("time"))}
     bad_id = " OR ".join(f"({name} IS NOT NULL AND typed.{name} IS NULL)" for name in ids)
-    content = f"CASE WHEN {bad_id} THEN 'bad_id' WHEN typed.time IS NULL THEN 'bad_time' ELSE 'ok' END"
+    content = F.when(F.expr(bad_id), "bad_id").when(F.isnull("typed.time"), "bad_time")
     return (
         texts.withColumn("typed", F.struct(*(value.alias(name) for name, value in values.items())))
-        .withColumn("status", F.coalesce(shape, F.expr(content)))
+        .withColumn("status", F.coalesce(shape, content, F.lit("ok")))
         .selectExpr(
             "line_id",
             "file_name",

@@ -38,11 +38,8 @@ def keep_trending_posts(
     views = _post_actions(feed, m.IS_VIEW).select(
         "user_id", "post_id", floor_to("at", TRENDING_STEP).alias("step")
     )
-    in_windows = combine_repeats(views).selectExpr(
-        "user_id",
-        "post_id",
-        f"explode(sequence(step - {TRENDING_WINDOW - TRENDING_STEP}, step, {TRENDING_STEP})) AS start",
-    )
+    starts = f"sequence(step - {TRENDING_WINDOW - TRENDING_STEP}, step, {TRENDING_STEP})"
+    in_windows = combine_repeats(views).withColumn("start", F.explode(F.expr(starts))).drop("step")
     counts = (
         expiring(in_windows, F.col("start"), disorder_hours)
         .dropDuplicates(["event_time", "post_id", "user_id"])
@@ -59,7 +56,8 @@ def keep_trending_posts(
             .groupBy("window_start", "post_id")
             .agg(F.expr("max(viewers) AS viewers"))
         )
-        return top_rows(contenders, ["window_start"], order, TRENDING_PLACES).select(leaders.columns)
+        winners = top_rows(contenders, ["window_start"], order, TRENDING_PLACES)
+        return winners.select(leaders.columns)
 
     return keep_snapshots(counts, "update", _TRENDING, revise, folder, every)
 
@@ -69,7 +67,7 @@ def keep_view_conversion(feed: DataFrame, folder: str, every: str | None = None)
 
     A stream-to-stream join would pair every view with every like of a busy user and post. Instead
     views and likes are journalled by date, and a batch looks up only the journal rows next to its
-    own. What those rows yield with the batch, less what they yield without it, is added to the hours.
+    own. The hours gain what those rows yield with the batch, less what they yield without it.
     """
     spark, journal = feed.sparkSession, f"{folder}/journal"
     actions = _post_actions(feed, m.IS_VIEW_OR_LIKE).select(

@@ -47,7 +47,8 @@ class StreamSetup:
     def new_users(self) -> LiveTable:
         if self.run_date is None:
             raise ValueError("who is new depends on a run date, and none was given")
-        return users.keep_first_appearances(self._activity(), self.run_date, self.folder, self.every)
+        activity = self._activity()
+        return users.keep_first_appearances(activity, self.run_date, self.folder, self.every)
 
     def sessions(self) -> LiveTable:
         return users.keep_sessions(self._activity("loaded_at"), self.folder, self.every)

@@ -1,7 +1,7 @@
 """Starting streaming jobs and storing what their micro-batches produce.
 
-A job owns one folder, with its progress in ``checkpoint`` and its result in ``table``. Spark runs an
-unfinished micro-batch again after a restart, so every write here is safe to repeat.
+A job owns one folder, with its progress in ``checkpoint`` and its result in ``table``. Spark runs
+an unfinished micro-batch again after a restart, so every write here is safe to repeat.
 """
 
 from collections.abc import Callable, Iterator
@@ -44,12 +44,18 @@ class LiveTable:
         ended = False
         while not ended:
             ended = self.query.awaitTermination(timeout=10)
-            states = (state for batch in self.query.recentProgress for state in batch.stateOperators)
-            if any(state.numRowsDroppedByWatermark for state in states):
+            if self._has_dropped_rows():
                 self.query.stop()
                 raise LateRowsError("replay these files into a new folder with disorder_hours=None")
         return self.read()
 
+    def _has_dropped_rows(self) -> bool:
+        return any(
+            state.numRowsDroppedByWatermark
+            for batch in self.query.recentProgress
+            for state in batch.stateOperators
+        )
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
@@ -61,7 +67,7 @@ def start(
         # Every shuffle partition opens a state store, and one machine has no use for 200.
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _session_defaults(spark, defaults):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def for_each_batch(

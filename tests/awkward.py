@@ -2,7 +2,7 @@
 
 Times come from a coarse grid, give or take a microsecond, so that ties and exact limits (one
 minute, five, ten, thirty, midnight, a week, eight days, ninety) occur all the time. One user and
-one post hold a third of the rows, ids reach both ends of 64 bits, and any nullable column has nulls.
+one post hold a third of the rows, ids reach both ends of 64 bits, and nulls are everywhere.
 """
 
 import json
@@ -92,7 +92,8 @@ def _messages(pick: random.Random) -> list[tuple]:
         rows.append((user, time, user + 1, "ios", time))
         if user % 11:
             rows.append((user, time, user - 1, "ios", time))
-        time += pick.choice([TICK, timedelta(hours=2), timedelta(hours=168)]) + TICK * (user % 9 == 0)
+        time += pick.choice([TICK, timedelta(hours=2), timedelta(hours=168)])
+        time += TICK * (user % 9 == 0)
     only_messages = datetime(2024, 1, 27, 12)
     return [*rows, (500, only_messages, 501, "web", only_messages)]
 
@@ -119,7 +120,8 @@ def _feed_export(pick: random.Random, feed: list[tuple]) -> list[tuple]:
             "time": str(time),
         }
         line = json.dumps(record, ensure_ascii=pick.random() < 0.5)
-        lines.append(pick.choices([line, line[:-3], f"[{line}]", line * 2, None], [20, 1, 1, 1, 1])[0])
+        variants = [line, line[:-3], f"[{line}]", line * 2, None]
+        lines += pick.choices(variants, [20, 1, 1, 1, 1])
     return _numbered(pick, [*lines, '{"time": "2022-02-22 22:22:22"}'])
 
 

@@ -45,7 +45,7 @@ def test_the_process_fails_and_names_the_missing_day(handmade_tables, output):
 @pytest.mark.parametrize(
     ("command", "table"),
     [
-        ("report feed --run-date 2024-01-30 --allow-gaps --loaded-before 2024-01-29", "feed/outbox"),
+        ("report app --run-date 2024-01-30 --allow-gaps --loaded-before 2024-01-29", "app/outbox"),
         ("backfill feed --first 2024-01-30 --last 2024-01-31", "feed/text"),
         ("backfill app --first 2024-01-30 --last 2024-01-31", "app/scorecard"),
         ("ingest message --delivery monday", "quarantine/delivery=monday"),
@@ -65,7 +65,8 @@ def test_each_command_stores_its_table(awkward_tables, output, command, table):
 
 
 def test_sql_is_shown(handmade_tables, capsys):
-    assert main(["sql", "SELECT count(*) AS n FROM message_actions", "--input", handmade_tables]) == 0
+    sql = "SELECT count(*) AS n FROM message_actions"
+    assert main(["sql", sql, "--input", handmade_tables]) == 0
     assert "|8  |" in capsys.readouterr().out
 
 

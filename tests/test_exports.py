@@ -30,7 +30,9 @@ BAD_TIMES = [
     "0000-01-01 00:00:00",
 ]
 # The last of these does not exist in the time zone of the test session.
-GOOD_TIMES = [f"{WHEN}.5", "2024-02-29 23:59:59.999999", "1582-10-10 00:00:00", "2024-03-10 02:30:00"]
+GOOD_TIMES = [
+    f"{WHEN}.5", "2024-02-29 23:59:59.999999", "1582-10-10 00:00:00", "2024-03-10 02:30:00"
+]
 
 
 def record(members: str = "", time: str = f'"{WHEN}"') -> str:
@@ -83,7 +85,9 @@ def test_json_times(spark):
 def test_json_actions_spacing_and_extra_members(spark):
     actions = {'" View"': " View", '""': "", '"v\\u0069ew\\n"': "view\n", '"null"': "null"}
     actions |= dict.fromkeys(["7", "true", "null", '["view"]', '{"a":1}'])
-    expected = {record(f'"action":{raw}'): (None, None, text, TIME) for raw, text in actions.items()}
+    expected = {
+        record(f'"action":{raw}'): (None, None, text, TIME) for raw, text in actions.items()
+    }
     long_extra = '"debug":{"time":"n/a","user_id":"x","log":"' + "z" * 100_000 + '"},"user_id":1'
     expected[record(long_extra)] = (1, None, None, TIME)
     expected[f' \t{{ "time" : "{WHEN}" , "user\\u005fid" : 2 }}\r\n'] = (2, None, None, TIME)
@@ -91,8 +95,12 @@ def test_json_actions_spacing_and_extra_members(spark):
 
 
 def test_tab_separated_lines(spark):
-    expected = dict.fromkeys([None, "", "\r", f"1\t{WHEN}", f"1\t{WHEN}\t2\t", "\t" * 500], "malformed")
-    expected |= dict.fromkeys(["user_id\ttime\treceiver_id", "user_id\ttime\treceiver_id\r"], "header")
+    expected = dict.fromkeys(
+        [None, "", "\r", f"1\t{WHEN}", f"1\t{WHEN}\t2\t", "\t" * 500], "malformed"
+    )
+    expected |= dict.fromkeys(
+        ["user_id\ttime\treceiver_id", "user_id\ttime\treceiver_id\r"], "header"
+    )
     expected |= {f"{text}\t{WHEN}\t2": "bad_id" for text in BAD_IDS}
     expected |= {f"1\tnever\t{text}": "bad_id" for text in [*BAD_IDS, "2\r\r", "2\n", "\\n"]}
     expected |= {f"1\t{text}\t2": "bad_time" for text in [*BAD_TIMES, "\\N"]}

@@ -38,7 +38,9 @@ def test_a_report_stores_its_tables_and_an_ordered_outbox(spark, handmade_tables
         assert rows_of(stored) == rows_of(query(spark, handmade_tables))
 
 
-def test_a_rerun_replaces_only_its_own_report_and_date(spark, handmade_tables, empty_tables, output):
+def test_a_rerun_replaces_only_its_own_report_and_date(
+    spark, handmade_tables, empty_tables, output
+):
     run_report(spark, APP, RUN_DATE, handmade_tables, output)
     run_report(spark, FEED, YESTERDAY, handmade_tables, output, strict=False)
     others = data_files(output)
@@ -54,7 +56,9 @@ def test_a_rerun_replaces_only_its_own_report_and_date(spark, handmade_tables, e
 def test_a_report_with_gaps_names_them_and_writes_nothing(spark, tmp_path, output):
     messages = [row for row in handmade.MESSAGES if row[1].day != 29]
     location = write_tables(tmp_path, feed_actions=handmade.FEED, message_actions=messages)
-    with pytest.raises(MissingDaysError, match="series message has no row for 2024-01-29") as raised:
+    with pytest.raises(
+        MissingDaysError, match="series message has no row for 2024-01-29"
+    ) as raised:
         run_report(spark, APP, RUN_DATE, location, output)
     assert raised.value.missing == [(name, date(2024, 1, 29)) for name in ("message", "new_users")]
     assert not Path(output).exists()
@@ -70,7 +74,9 @@ def test_a_stopped_report_publishes_nothing_and_its_retry_leaves_no_trace(
     for folder in (output, clean):
         run_report(spark, FEED, RUN_DATE, handmade_tables, folder)
     for table in ("metrics", "scorecard", "chart_series", "outbox"):
-        retried, expected = (read_report_table(spark, each, FEED, table) for each in (output, clean))
+        retried, expected = (
+            read_report_table(spark, each, FEED, table) for each in (output, clean)
+        )
         assert rows_of(retried) == rows_of(expected)
 
 
@@ -116,7 +122,9 @@ def test_a_corrected_delivery_replaces_all_that_it_stored_before(spark, tmp_path
     ]
     for number, lines in enumerate(attempts):
         location = write_tables(tmp_path / str(number), feed_export=lines)
-        ingest.ingest(read_table(spark, location, ingest.FEED_LINES.lines), ingest.FEED_LINES, output)
+        ingest.ingest(
+            read_table(spark, location, ingest.FEED_LINES.lines), ingest.FEED_LINES, output
+        )
     stored = ingest.stored_lines(spark, ingest.FEED_LINES, output).select("line_id", "time")
     assert rows_of(stored) == [(1, datetime(2024, 1, 1)), (2, datetime(2024, 1, 2))]
 
@@ -136,7 +144,9 @@ def test_a_merge_that_is_resumed_or_repeated_adds_nothing_twice(spark, awkward_t
     fields = ingest.FEED_LINES.fields
     offered = ingest.FEED_LINES.parse(lines).where("status = 'ok'").select(*fields)
     added = repair.read_log(spark, output).where("added").select(*fields)
-    assert_same_rows(rows_of(added), list(set(rows_of(offered)) - set(rows_of(feed.select(*fields)))))
+    assert_same_rows(
+        rows_of(added), list(set(rows_of(offered)) - set(rows_of(feed.select(*fields))))
+    )
     assert spark.read.parquet(f"{output}/quarantine").count() == lines.count() - offered.count()
 
 
@@ -156,7 +166,9 @@ def test_incremental_counts_need_only_the_new_arrivals(spark, awkward_tables, tm
     activity = read_activity(spark, awkward_tables, "loaded_at")
     first_run, first_start = date(2024, 1, 24), datetime(2024, 1, 24, 11)
     incremental.count_users_incrementally(activity, first_run, output)
-    incremental.count_users_incrementally(loaded_between(activity, first_start, None), RUN_DATE, output)
+    incremental.count_users_incrementally(
+        loaded_between(activity, first_start, None), RUN_DATE, output
+    )
     both = rows_of(incremental.read_user_counts(spark, output))
 
     recount = str(tmp_path / "recount")

@@ -23,7 +23,8 @@ ACTIVITY = """(SELECT *, time::DATE AS date
 
 def area_under_curve(outcome: pd.Series, probability: pd.Series) -> float:
     positives, negatives = outcome.sum(), (~outcome).sum()
-    return (probability.rank()[outcome].sum() - positives * (positives + 1) / 2) / positives / negatives
+    wins = probability.rank()[outcome].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def test_forecast_is_about_as_good_as_last_week_or_better(spark, large_tables):
@@ -54,7 +55,9 @@ def test_forecast_ignores_the_week_that_it_predicts(spark, awkward_tables):
     whole = rows_of(forecast_week(activity, first_day))
     blind = rows_of(forecast_week(activity.where(F.col("date") < first_day), first_day))
     assert [row[4] for row in whole] == [row[4] for row in blind]
-    views = dict(fetch(awkward_tables, f"SELECT date, count_if(action = 'view') FROM {ACTIVITY} GROUP BY 1"))
+    views = dict(
+        fetch(awkward_tables, f"SELECT date, count_if(action = 'view') FROM {ACTIVITY} GROUP BY 1")
+    )
     for day, metric, actual, baseline, forecast in whole:
         assert 0 <= forecast < float("inf")
         if metric == "views":
@@ -75,7 +78,8 @@ def test_churn_rows_and_outcomes(spark, awkward_tables):
     expected = fetch(
         awkward_tables,
         f"""SELECT user_id,
-                   count(DISTINCT date) FILTER (date BETWEEN '2024-01-03' AND '2024-01-16') AS recent,
+                   count(DISTINCT date) FILTER (date BETWEEN '2024-01-03' AND '2024-01-16')
+                       AS recent,
                    NOT bool_or(date BETWEEN '2024-01-17' AND '2024-01-30')
             FROM {ACTIVITY} GROUP BY user_id HAVING recent > 0""",
     )
@@ -141,26 +145,29 @@ def test_an_anomaly_is_a_broken_relation_and_not_a_busy_day(spark, tmp_path):
     feed, messages = [], []
     for day in (datetime(2023, 11, 2) + timedelta(days=n) for n in range(90)):
         for first_user in (0, 1000):
-            size = 110 if day == broken else noise.integers(25, 120) * ((day, first_user) != (outage, 0))
+            size = 110 if day == broken else noise.integers(25, 120)
+            if (day, first_user) == (outage, 0):
+                continue
             for user in range(first_user, first_user + size):
                 feed += [feed_row(user, 1, "view", day)] * 2
                 # The broken day still has as many likes as an ordinary quiet day.
                 if day != broken or user < 1030:
                     feed.append(feed_row(user, 1, "like", day))
                 messages.append(message_row(user, day))
-    homes = [*((user, "Peru") for user in range(120)), *((user, "Fiji") for user in range(1000, 1120))]
+    homes = [(n, "Peru") for n in range(120)] + [(1000 + n, "Fiji") for n in range(120)]
     location = write_tables(
         tmp_path,
         feed_actions=[*feed, feed_row(5000, 1, "view", "2024-01-29"), feed_row(None, 1, "", None)],
         message_actions=messages,
         user_profiles=[(user, user, datetime(2023, 1, 1), home, "ads") for user, home in homes],
     )
-    days = queries.learned_metric_anomalies(spark, location).where("dimension = 'country'").collect()
+    scored = queries.learned_metric_anomalies(spark, location)
+    days = scored.where("dimension = 'country'").collect()
     flagged = {(day.segment, day.date): day for day in days if day.is_anomaly}
     assert set(flagged) == {("Fiji", broken.date())}
     assert flagged["Fiji", broken.date()].lead_metric == "likes"
     assert flagged["Fiji", broken.date()].expected == pytest.approx(110, rel=0.1)
-    assert max((d for d in days if d.segment == "Peru"), key=lambda d: d.score).date == outage.date()
+    assert max((day.score, day.date) for day in days if day.segment == "Peru")[1] == outage.date()
     assert [day.score for day in days if day.segment == "unknown"] == [None, None]
 
 

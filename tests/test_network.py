@@ -52,7 +52,8 @@ def test_groups_of_a_long_chain_a_star_and_loners(spark, tmp_path, monkeypatch,
 
 
 def test_groups_of_realistic_logs(spark, medium_tables):
-    assert rows_of(queries.messenger_groups(spark, medium_tables)) == groups_by_search(medium_tables)
+    found = rows_of(queries.messenger_groups(spark, medium_tables))
+    assert found == groups_by_search(medium_tables)
 
 
 def assert_scores_solve_the_equation(spark, location: str) -> None:
@@ -127,7 +128,8 @@ def test_activity_and_retention_per_circle(spark, planted_circles):
 
 def test_circles_of_realistic_logs_are_far_closer_than_chance(spark, medium_tables):
     members = queries.messenger_community_members(spark, medium_tables).toPandas()
-    shares = members.groupby("circle_id")[["messages_inside", "messages"]].sum() / members.messages.sum()
+    circles = members.groupby("circle_id")[["messages_inside", "messages"]].sum()
+    shares = circles / members.messages.sum()
     modularity = (shares.messages_inside - shares.messages**2).sum()
     assert modularity > 0.7
 

@@ -65,8 +65,12 @@ def test_latest_mark_across_slots(spark):
 
 
 def test_spans_merge_when_nested_or_exactly_a_gap_apart(spark):
-    spans = [(1, 0, 100, 1), (1, 5, 6, 1), (1, 5, 6, 1), (1, 110, 110, 1), (1, 121, 130, 1), (2, 7, 7, 1)]
-    frame = spark.createDataFrame(spans, "user_id bigint, first_at bigint, last_at bigint, n bigint")
+    spans = [
+        (1, 0, 100, 1), (1, 5, 6, 1), (1, 5, 6, 1), (1, 110, 110, 1), (1, 121, 130, 1), (2, 7, 7, 1)
+    ]
+    frame = spark.createDataFrame(
+        spans, "user_id bigint, first_at bigint, last_at bigint, n bigint"
+    )
     assert rows_of(merge_spans(frame, gap=10)) == [(1, 0, 110, 4), (1, 121, 130, 1), (2, 7, 7, 1)]
 
 

@@ -19,7 +19,10 @@ LAZY = {
 @pytest.fixture(autouse=True)
 def nothing_is_small(spark):
     """Plan as for inputs that are too large to broadcast."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(spark, large):
         yield
 

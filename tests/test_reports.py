@@ -99,7 +99,7 @@ def test_text_ids_and_zoned_times_give_the_same_report(spark, handmade_tables):
 def test_window_and_lookback_can_be_chosen(spark, handmade_tables):
     activity = read_activity(spark, handmade_tables)
     longer = series.new_users(activity, RUN_DATE, window_days=9, lookback_days=91)
-    assert [(day.day, count) for day, count in rows_of(longer)] == [(22, 1), (23, 1), (29, 1), (30, 2)]
+    assert {day.day: count for day, count in rows_of(longer)} == {22: 1, 23: 1, 29: 1, 30: 2}
 
 
 @pytest.mark.parametrize(

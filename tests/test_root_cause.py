@@ -18,7 +18,8 @@ def segment(row) -> dict:
 
 
 def test_planted_causes_come_first(spark, tmp_path):
-    kinds = list(product(["ios", "web", "android"], ["Peru", "Fiji", "Chad"], ["ads", "invite"])) * 4
+    systems, countries = ["ios", "web", "android"], ["Peru", "Fiji", "Chad"]
+    kinds = list(product(systems, countries, ["ads", "invite"])) * 4
     feed, messages = [], []
     for day, (user, (os, country, source)) in product((23, 29, 30), enumerate(kinds)):
         time, today = datetime(2024, 1, day, 12), day == 30
@@ -58,12 +59,15 @@ def test_segments_are_disjoint_and_counted_exactly(spark, medium_tables):
     about_users = [row for row in found if row.metric == "users"]
     assert about_users
     for row in about_users:
-        conditions = [f"coalesce({name}, 'unknown') = $${value}$$" for name, value in segment(row).items()]
+        conditions = [
+            f"coalesce({name}, 'unknown') = $${value}$$" for name, value in segment(row).items()
+        ]
         sql = f"""
             SELECT count(DISTINCT user_id)
             FROM (FROM feed_actions LEFT JOIN feed_posts USING (post_id)
                   UNION ALL BY NAME SELECT *, '(messenger)' AS topic FROM message_actions)
-            LEFT JOIN (SELECT DISTINCT ON (user_id) * FROM user_profiles WHERE valid_from < '2024-01-31'
+            LEFT JOIN (SELECT DISTINCT ON (user_id) * FROM user_profiles
+                       WHERE valid_from < '2024-01-31'
                        ORDER BY valid_from DESC, version_id DESC) USING (user_id)
             WHERE time::DATE = '2024-01-30' AND {" AND ".join(conditions)}"""
         assert fetch(medium_tables, sql) == [(row.value,)]

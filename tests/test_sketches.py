@@ -21,12 +21,14 @@ def crowded_tables(tmp_path_factory) -> str:
     """A made-up feed with far more users than any of the sketches can hold exactly."""
     location = write_tables(tmp_path_factory.mktemp("crowded"))
     duckdb.sql(
-        f"""COPY (SELECT if(n % 10 = 0, floor(sqrt(hash(-n) % 3600)), hash(n) % 150000)::BIGINT AS user_id,
+        f"""COPY (SELECT if(n % 10 = 0, floor(sqrt(hash(-n) % 3600)),
+                            hash(n) % 150000)::BIGINT AS user_id,
                          floor(exp((hash(n + 0.5) % 8000) / 1000))::BIGINT AS post_id,
                          'view' AS action,
                          TIMESTAMP '2024-01-01' + to_seconds(6 * n) AS time,
                          'web' AS os,
-                         time + to_milliseconds((hash(n + 0.25) % 9999999)::BIGINT - 5000) AS loaded_at
+                         time + to_milliseconds((hash(n + 0.25) % 9999999)::BIGINT - 5000)
+                             AS loaded_at
                   FROM range(300000) AS numbers (n))
             TO '{location}/feed_actions.parquet' (ROW_GROUP_SIZE 30000)"""
     )
@@ -86,7 +88,8 @@ def test_post_reach(spark, location):
 def test_load_delay_quantiles(spark, location):
     exact = fetch(
         location,
-        f"""SELECT service, time::DATE, list_sort(list((epoch_us(loaded_at) - epoch_us(time)) / 1e6))
+        f"""SELECT service, time::DATE,
+                   list_sort(list((epoch_us(loaded_at) - epoch_us(time)) / 1e6))
             FROM {BOTH_LOGS} WHERE time IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""",
     )
     estimated = rows_of(queries.approx_load_delay_quantiles(spark, location))
@@ -107,7 +110,8 @@ def test_heavy_hitters(spark, location):
         if key is not None
     }
     reported = rows_of(queries.approx_heavy_hitters(spark, location))
-    assert {key for key, rows in counts.items() if rows >= 0.002 * total} <= {r[:2] for r in reported}
+    heavy = {key for key, rows in counts.items() if rows >= 0.002 * total}
+    assert heavy <= {row[:2] for row in reported}
     for kind, key, estimate, total_rows in reported:
         assert total_rows == total and counts[kind, key] >= 0.001 * total
         assert abs(estimate - counts[kind, key]) <= 0.001 * total
@@ -116,7 +120,8 @@ def test_heavy_hitters(spark, location):
 def test_panel_holds_a_tenth_of_the_users_with_all_their_rows(spark, location):
     everyone = fetch(
         location,
-        f"""SELECT user_id, count(*) FILTER (service = 'feed'), count(*) FILTER (service = 'message')
+        f"""SELECT user_id, count(*) FILTER (service = 'feed'),
+                   count(*) FILTER (service = 'message')
             FROM {BOTH_LOGS} WHERE user_id IS NOT NULL GROUP BY 1""",
     )
     chosen = rows_of(queries.sampled_user_panel(spark, location))
@@ -136,6 +141,8 @@ def test_panel_membership_depends_on_id_and_seed_alone(spark):
 def test_panel_logs_keep_their_schemas(spark, small_tables, output):
     stored = panel.store_panel(spark, small_tables, output)
     for name in ("feed_actions.parquet", "message_actions.parquet"):
-        copy, original = (spark.read.parquet(f"{root}/{name}") for root in (stored.root, small_tables))
+        copy, original = (
+            spark.read.parquet(f"{root}/{name}") for root in (stored.root, small_tables)
+        )
         assert copy.schema == original.schema
         assert not copy.isEmpty() and copy.exceptAll(original).isEmpty()

@@ -49,7 +49,9 @@ def test_extra_columns_are_ignored_even_if_called_date(spark, feed, output):
 
 
 def test_types_are_widened_but_never_guessed(feed):
-    narrow = feed.withColumns({"user_id": feed.user_id.cast("int"), "time": feed.time.cast("timestamp")})
+    narrow = feed.withColumns(
+        {"user_id": feed.user_id.cast("int"), "time": feed.time.cast("timestamp")}
+    )
     assert conform(narrow, FEED_ACTIONS).dtypes == conform(feed, FEED_ACTIONS).dtypes
     with pytest.raises(SchemaError, match="time is string"):
         conform(feed.withColumn("time", feed.time.cast("string")), FEED_ACTIONS)
@@ -91,7 +93,8 @@ def test_reports_on_the_activity_table_skip_other_days_and_the_time(spark, handm
 
 def test_own_sql_takes_parameters_and_its_own_with_clause(spark, handmade_tables):
     sql = """WITH liked AS (SELECT * FROM feed_actions WHERE action = :action)
-             SELECT '{ids}', count(DISTINCT user_id) FROM liked JOIN message_actions USING (user_id)"""
+             SELECT '{ids}', count(DISTINCT user_id)
+             FROM liked JOIN message_actions USING (user_id)"""
     assert rows_of(query_logs(spark, handmade_tables, sql, {"action": "like"})) == [("{ids}", 3)]
 
 

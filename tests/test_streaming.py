@@ -129,7 +129,8 @@ def test_a_late_row_joins_sessions_across_midnight_and_spares_older_ones(setup):
 def test_an_earlier_row_takes_back_a_new_user(setup):
     land(setup, "message_actions", [message_row(1, "2024-01-30"), message_row(2, "2024-01-24")])
     assert [row.is_new for row in setup.new_users().finish().collect()] == [True, True]
-    land(setup, "feed_actions", [feed_row(1, 1, "hide", "2023-12-01"), feed_row(2, 1, "", "2024-01-24")])
+    late = [feed_row(1, 1, "hide", "2023-12-01"), feed_row(2, 1, "", "2024-01-24")]
+    land(setup, "feed_actions", late)
     assert rows_of(setup.new_users().finish()) == [
         (1, datetime(2023, 12, 1), "feed", False),
         (2, datetime(2024, 1, 24), "feed", True),
@@ -158,5 +159,6 @@ def test_a_stream_checks_its_schema_and_leaves_the_session_settings_alone(setup)
 
 
 def test_copies_are_combined_before_the_shuffle(spark):
-    copies = spark.range(0, 5000, numPartitions=2).selectExpr("nullif(id % 2, 0) AS user_id", "'' AS os")
+    numbers = spark.range(0, 5000, numPartitions=2)
+    copies = numbers.selectExpr("nullif(id % 2, 0) AS user_id", "'' AS os")
     assert rows_of(combine_repeats(copies)) == [(1, "")] * 2 + [(None, "")] * 2
