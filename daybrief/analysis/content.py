@@ -9,8 +9,9 @@ from daybrief.operators.activity import identified
 from daybrief.operators.comparison import with_changes
 from daybrief.operators.profiles import UNKNOWN
 from daybrief.operators.ranking import top_rows
-from daybrief.operators.skew import salted_join
+from daybrief.operators.skew import broadcast_if_small, salted_join
 from daybrief.operators.timeline import latest_mark
+from daybrief.sources.scratch import materialize
 
 
 def post_changes(feed: DataFrame) -> DataFrame:
@@ -20,7 +21,10 @@ def post_changes(feed: DataFrame) -> DataFrame:
 
 
 def top_posts(feed: DataFrame, posts: DataFrame, places: int = 10) -> DataFrame:
-    """Each date's most viewed posts; a deleted post keeps its place, without topic and title."""
+    """Each date's most viewed posts; a deleted post keeps its place, without topic and title.
+
+    The winners are stored first, so that only their own titles are taken from ``posts``.
+    """
     viewers = F.expr(f"count(DISTINCT if({m.IS_VIEW}, user_id, NULL)) AS viewers")
     daily = (
         _post_events(feed)
@@ -28,10 +32,12 @@ def top_posts(feed: DataFrame, posts: DataFrame, places: int = 10) -> DataFrame:
         .agg(m.views(), m.likes(), viewers)
         .where("views > 0")
     )
+    order = [F.desc("views"), F.asc("post_id")]
+    winners = materialize(top_rows(daily, ["date"], order, places), "top-posts")
+    details = posts.join(broadcast_if_small(winners.select("post_id")), "post_id", "left_semi")
     return (
-        top_rows(daily, ["date"], [F.desc("views"), F.asc("post_id")], places)
-        .withColumn("ctr", m.ctr())
-        .join(posts, "post_id", "left")
+        winners.withColumn("ctr", m.ctr())
+        .join(details, "post_id", "left")
         .select("date", "place", "post_id", "views", "likes", "viewers", "ctr", "topic", "title")
     )
 

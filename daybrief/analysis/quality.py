@@ -30,7 +30,7 @@ def _audit(log: DataFrame, service: str, unknown_action: str) -> DataFrame:
         m.rows_where("time > loaded_at", "future_times"),
         m.rows_where(f"loaded_at >= {report_due}", "missed_report"),
     )
-    content = [name for name in log.columns if name not in ("loaded_at", "date")]
+    content = [name for name in log.columns if name not in ("loaded_at", "load_date", "date")]
     originals = (
         log.groupBy(*content)
         .agg(F.expr("date(min(loaded_at)) AS load_date"))

@@ -33,7 +33,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
-    location = Location(arguments.input, arguments.format, arguments.date_column)
+    location = Location(
+        arguments.input, arguments.format, arguments.date_column, arguments.load_date_column
+    )
     try:
         arguments.run(build_session(f"daybrief {arguments.command}"), location, arguments)
     except (MissingDaysError, SchemaError) as error:
@@ -150,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--input", required=True, help="folder or database of the tables")
         added.add_argument("--format", choices=FORMATS, default="parquet")
         added.add_argument("--date-column", help="partition column that holds the date of time")
+        added.add_argument("--load-date-column", help="the same for the date of loaded_at")
         target = "folder of the stored tables" if stores else "new folder; by default, show rows"
         added.add_argument("--output", required=stores, help=target)
         return added

@@ -36,7 +36,7 @@ FEATURES = {
 def predict_churn(activity: DataFrame, cutoff: date) -> DataFrame:
     """Per user active in the two weeks before ``cutoff``: their chance of missing the next two.
 
-    ``churned`` is what the logs say really happened, for judging the prediction.
+    ``churned`` is what the logs say really happened, to check the prediction against.
     """
     examples = materialize(_examples(activity, cutoff), "churn")
     probability = fit_probability(examples.where("shift > 0"), list(FEATURES), "churned")

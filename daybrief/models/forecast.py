@@ -13,8 +13,8 @@ from daybrief.operators.comparison import daily_timeline, value_at
 HISTORY_WEEKS = 6
 # The weight of each week relative to the one after it.
 DECAY = 0.5
-# Growth tends to slow, so only this share of the measured rate is carried forward.
-GROWTH_DAMPING = 0.7
+# How strongly the scatter of past growth rates damps the rate that is carried forward.
+CAUTION = 0.5
 # How far, on the log scale, a past day may pull the forecast from its weekday's median.
 MAX_PULL = 0.25
 
@@ -23,9 +23,9 @@ def forecast_week(activity: DataFrame, first_day: date) -> DataFrame:
     """Per metric and date of the week from ``first_day``: actual, baseline and forecast.
 
     The baseline is the value a week earlier. For the forecast, weekly growth is the median of the
-    two-week changes. Past values of the same weekday are grown at that rate and averaged, recent
-    weeks counting most. Outages are left out and other odd days limited, so one incident does not
-    repeat itself in the forecast. Only days before ``first_day`` are used.
+    two-week changes, trusted less the more they scatter. Past values of the same weekday are grown
+    at that rate and averaged, recent weeks counting most. Outages are left out and other odd days
+    limited, so that an incident is not repeated. Only days before ``first_day`` are used.
     """
     span = days_before(first_day, 7 * HISTORY_WEEKS), days_before(first_day, -6)
     daily = (
@@ -54,7 +54,9 @@ def forecast_week(activity: DataFrame, first_day: date) -> DataFrame:
                 "slope": (F.col("level") - value_at("level", timeline, 14)) / 2,
             }
         )
-        .withColumn("growth", GROWTH_DAMPING * F.median("slope").over(metric))
+        .withColumn("trend", F.median("slope").over(metric))
+        .withColumn("scatter", F.expr("median(abs(slope - trend))").over(metric))
+        .withColumn("growth", m.ratio("trend * abs(trend)", f"abs(trend) + {CAUTION} * scatter"))
         .withColumn("grown", F.expr("level + weeks_back * coalesce(growth, 0)"))
         .withColumn("typical", F.median("grown").over(weekday))
         .withColumn("forecast", F.coalesce(F.exp(F.col("typical") + mean_pull), F.lit(0.0)))

@@ -24,7 +24,7 @@ def messenger_groups(spark: SparkSession, location: Source) -> DataFrame:
 
 
 def messenger_influence_rank(spark: SparkSession, location: Source) -> DataFrame:
-    """How central each user is, judged by who writes to them."""
+    """How central each user is, going by who writes to them."""
     return influence(read_messages(spark, location, "receiver_id"))
 
 

@@ -40,11 +40,17 @@ def identified(log: DataFrame) -> DataFrame:
 
 
 def loaded_between(log: DataFrame, since: datetime | None, before: datetime | None) -> DataFrame:
-    """The rows loaded at or after ``since`` and before ``before``; None leaves that end open."""
+    """The rows loaded at or after ``since`` and before ``before``; None leaves that end open.
+
+    A ``load_date`` partition column, if there is one, is filtered too.
+    """
+    by_day = "load_date" in log.columns
     if since is not None:
         log = log.where(F.col("loaded_at") >= wall_clock(since))
+        log = log.where(F.col("load_date") >= since.date()) if by_day else log
     if before is not None:
         log = log.where(F.col("loaded_at") < wall_clock(before))
+        log = log.where(F.col("load_date") <= before.date()) if by_day else log
     return log
 
 

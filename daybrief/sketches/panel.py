@@ -21,6 +21,8 @@ def store_panel(
 ) -> Location:
     """Copy the panel's rows of both logs, unchanged, and return the location of the copies."""
     panel = Location(f"{output}/panel")
+    if panel.root == Location.of(location).root.rstrip("/"):
+        raise ValueError("a panel cannot replace the logs that it is drawn from")
     for table in (FEED_ACTIONS, MESSAGE_ACTIONS):
         log = load_as_stored(spark, Location.of(location), table)
         conform(log, table)

@@ -21,7 +21,7 @@ def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
 
 def replace_table(rows: DataFrame, table: str, column: str) -> None:
     """Make ``rows`` the whole content of a table partitioned by ``column``."""
-    _overwrite(partitioned_writer(rows, column), table, "static")
+    _overwrite(partitioned_writer(rows, column), table)
 
 
 def replace_partitions(rows: DataFrame, table: str, *columns: str) -> None:
@@ -40,7 +40,7 @@ def replace_summary_partitions(rows: DataFrame, table: str, column: str) -> None
 
 def replace_partition(rows: DataFrame, table: str, column: str, value: object) -> None:
     """Make ``rows`` the whole content of one partition, even if there are none."""
-    rows.drop(column).write.mode("overwrite").parquet(partition_path(table, column, value))
+    _overwrite(rows.drop(column).write, partition_path(table, column, value))
 
 
 def partition_path(table: str, column: str, value: object) -> str:
@@ -70,8 +70,10 @@ def is_complete(spark: SparkSession, table: str) -> bool:
     return files.exists(spark, f"{table}/_SUCCESS")
 
 
-def _overwrite(writer: DataFrameWriter, table: str, mode: str) -> None:
-    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(table)
+def _overwrite(writer: DataFrameWriter, table: str, mode: str = "static") -> None:
+    """Both options are stated because a cluster may have other defaults."""
+    marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.option("partitionOverwriteMode", mode).mode("overwrite").parquet(table)
 
 
 class Snapshots:
@@ -109,7 +111,7 @@ class Snapshots:
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as ``version``, in place of any unfinished attempt at it."""
-        rows.write.mode("overwrite").parquet(self._path(version))
+        _overwrite(rows.write, self._path(version))
         if version not in self._written:
             self._written.append(version)
 

@@ -31,12 +31,14 @@ class Location:
     - ``catalog``: ``root`` names a database of one of the session's catalogs.
     - ``activity``: ``root`` is a folder that ``store_activity`` has written to.
 
-    ``date_column`` names a partition column of the logs that holds the calendar date of ``time``.
+    If the logs are partitioned by the calendar date of ``time`` or of ``loaded_at``, naming that
+    column as ``date_column`` or ``load_date_column`` lets jobs skip the partitions of other days.
     """
 
     root: str
     format: str = "parquet"
     date_column: str | None = None
+    load_date_column: str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
@@ -70,8 +72,9 @@ def read_messages(spark: SparkSession, location: Source, *extra: str) -> DataFra
 
 def read_activity(spark: SparkSession, location: Source, *extra: str) -> DataFrame:
     """Both logs as one table, with the ``extra`` columns that they share."""
-    feed = read_feed(spark, location, *extra)
-    return combine_logs(feed, read_messages(spark, location, *extra), *extra)
+    feed, messages = read_feed(spark, location, *extra), read_messages(spark, location, *extra)
+    shared = [name for name in (*extra, "load_date") if name in feed.columns]
+    return combine_logs(feed, messages, *shared)
 
 
 def read_profiles(spark: SparkSession, location: Source) -> DataFrame:
@@ -107,8 +110,10 @@ def _read_log(
     spark: SparkSession, location: Location, table: Table, extra: tuple[str, ...]
 ) -> DataFrame:
     dated_by = "date" if location.format == "activity" else location.date_column or "time"
-    stored = load_as_stored(spark, location, table)
-    return conform(stored, table, extra, keep=[f"CAST(`{dated_by}` AS DATE) AS date"])
+    dates = [f"CAST(`{dated_by}` AS DATE) AS date"]
+    if "loaded_at" in extra and location.load_date_column:
+        dates.append(f"CAST(`{location.load_date_column}` AS DATE) AS load_date")
+    return conform(load_as_stored(spark, location, table), table, extra, keep=dates)
 
 
 def _load_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:

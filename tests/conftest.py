@@ -25,6 +25,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -33,10 +36,12 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(autouse=True)
-def small_keys_can_be_hot(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def small_keys_can_be_hot():
     """Let a key's share alone make it hot, so that small inputs take the paths of large ones."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_HOT_ROWS", 1)
+        yield
 
 
 @pytest.fixture(scope="session")

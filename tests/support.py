@@ -1,6 +1,8 @@
 """Helpers for writing small input tables and comparing results."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -121,6 +123,21 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def side_by_side(request, test: Callable, check: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for the parameters of each selected case of ``test``, a few at a time.
+
+    A small Spark job mostly waits, so this makes long lists of cases several times faster. The
+    outcomes are keyed by the names of the cases.
+    """
+    cases = [item for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {case.name: pool.submit(check, **case.callspec.params) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -111,7 +111,7 @@ def test_ingest_keeps_one_copy_of_each_delivery(spark, awkward_tables, output):
     rejected = spark.read.parquet(f"{output}/quarantine")
     assert {row.status for row in rejected.collect()} == {"malformed", "bad_id", "bad_time"}
     assert rejected.select(*lines.columns).exceptAll(lines).isEmpty()
-    assert Path(output, "log", "date=2024-01-30").is_dir()
+    assert Path(output, "log", "delivery=half-0", "date=2024-01-30").is_dir()
 
 
 def test_a_corrected_delivery_replaces_all_that_it_stored_before(spark, tmp_path, output):

@@ -80,7 +80,9 @@ def test_exact_percentiles(spark):
         "one": [42],
         "same": [7] * 300,
         "one bin": [10**12 + n for n in range(333)],
-        "wide": [pick.choice([-1, 0, 1, 1]) * int(math.exp(pick.uniform(0, 40))) for _ in range(999)],
+        "wide": [
+            pick.choice([-1, 0, 1, 1]) * int(math.exp(pick.uniform(0, 40))) for _ in range(999)
+        ],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     percents = (1, 50, 90, 100)

@@ -1,6 +1,7 @@
 """Reading the tables from every kind of location, and the storage helpers."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,7 @@ from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
 
 from daybrief.jobs.layout import store_activity
+from daybrief.operators.activity import loaded_between
 from daybrief.plans import queries
 from daybrief.sources.adhoc import query_logs
 from daybrief.sources.schemas import FEED_ACTIONS, SchemaError, conform
@@ -91,6 +93,20 @@ def test_reports_on_the_activity_table_skip_other_days_and_the_time(spark, handm
     assert "time:timestamp_ntz" not in plan
 
 
+def test_arrivals_are_read_from_their_load_dates_alone(spark, handmade_tables, output):
+    for name in LOGS:
+        log = spark.read.parquet(f"{handmade_tables}/{name}.parquet")
+        by_load = log.withColumn("landed", F.to_date("loaded_at"))
+        by_load.write.parquet(f"{output}/{name}.parquet", partitionBy="landed")
+    span = datetime(2024, 1, 29, 11), datetime(2024, 1, 30, 11)
+    pruned, plain = (
+        loaded_between(read_activity(spark, location, "loaded_at"), *span)
+        for location in (Location(output, load_date_column="landed"), handmade_tables)
+    )
+    assert partition_ranges(plan_of(pruned)) == [("2024-01-29", "2024-01-30")] * 2
+    assert rows_of(pruned.drop("load_date")) == rows_of(plain)
+
+
 def test_own_sql_takes_parameters_and_its_own_with_clause(spark, handmade_tables):
     sql = """WITH liked AS (SELECT * FROM feed_actions WHERE action = :action)
              SELECT '{ids}', count(DISTINCT user_id)

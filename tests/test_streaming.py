@@ -25,6 +25,7 @@ from tests.support import (
     feed_row,
     message_row,
     rows_of,
+    side_by_side,
 )
 
 STREAMED = ("feed_actions", "message_actions", "feed_export", "message_export")
@@ -43,11 +44,15 @@ SAME_RESULT_AS = {
 EXPIRING = ("feed-summary", "distinct-actions", "trending-posts")
 
 
-@pytest.fixture
-def setup(spark, tmp_path, output) -> StreamSetup:
+def empty_setup(spark, folder: Path) -> StreamSetup:
     for name in STREAMED:
-        (tmp_path / f"{name}.parquet").mkdir()
-    return StreamSetup(spark, str(tmp_path), output, run_date=RUN_DATE)
+        (folder / f"{name}.parquet").mkdir(parents=True)
+    return StreamSetup(spark.newSession(), str(folder), str(folder / "output"), run_date=RUN_DATE)
+
+
+@pytest.fixture
+def setup(spark, tmp_path) -> StreamSetup:
+    return empty_setup(spark, tmp_path)
 
 
 def land(setup: StreamSetup, name: str, rows) -> None:
@@ -81,15 +86,26 @@ def assert_final(result, job: str, source: str) -> None:
     assert assert_matches_sql(result.drop("file_name"), source, sql) > 0
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def check(job: str) -> None:
+        setup = empty_setup(spark, folder / job).in_any_order()
+        for third in range(3):
+            land_third(setup, awkward_tables, third, in_load_order=False)
+            result = STREAMS[job](setup).finish()
+            if third == 1:
+                forget_last_commit(setup)
+        assert_final(result, job, awkward_tables)
+
+    with side_by_side(request, test_shuffled_batches_with_restarts_and_a_crash, check) as started:
+        yield started
+
+
 @pytest.mark.parametrize("job", STREAMS)
-def test_shuffled_batches_with_restarts_and_a_crash(setup, awkward_tables, job):
-    setup = setup.in_any_order()
-    for third in range(3):
-        land_third(setup, awkward_tables, third, in_load_order=False)
-        result = STREAMS[job](setup).finish()
-        if third == 1:
-            forget_last_commit(setup)
-    assert_final(result, job, awkward_tables)
+def test_shuffled_batches_with_restarts_and_a_crash(request, interrupted_runs, job):
+    interrupted_runs[request.node.name].result()
 
 
 @pytest.mark.parametrize("job", EXPIRING)
