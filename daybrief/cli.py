@@ -28,7 +28,10 @@ Arguments = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if problem := _run_date_problem(arguments):
+        parser.error(problem)
     if arguments.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -140,6 +143,15 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.write.parquet(output)
 
 
+def _run_date_problem(given: Arguments) -> str | None:
+    if given.command == "stream" and given.job == "new-users" and given.run_date is None:
+        return "new-users needs --run-date"
+    if given.command == "query" and given.run_date is not None:
+        if "run_date" not in inspect.signature(named_queries()[given.name]).parameters:
+            return f"{given.name} takes no --run-date"
+    return None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="daybrief", description="Daily product analytics.")
     commands = parser.add_subparsers(dest="command", required=True)

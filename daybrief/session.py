@@ -2,17 +2,18 @@
 
 from pyspark.sql import SparkSession
 
+# Results never depend on these. They cut the fixed cost of jobs made of many small stages.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column costs more than planning a whole report.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets the steps of iterative jobs and the batches of streams reuse their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
-def build_session(name: str = "daybrief", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session whose master, memory and checkpoint folder come from the deployment.
 
-    Results never depend on these settings. Recording the Python call site of every column is
-    switched off because it costs more than planning a whole report.
-    """
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
-    return builder.config(map=settings or {}).getOrCreate()
+def build_session(name: str = "daybrief", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session whose master, memory and checkpoint folder come from the deployment."""
+    return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()

@@ -15,7 +15,7 @@ from daybrief.sources import schemas
 from daybrief.sources.schemas import Table, conform
 
 FILE_FORMATS = ("parquet", "orc", "csv")
-FORMATS = (*FILE_FORMATS, "catalog", "activity")
+FORMATS = (*FILE_FORMATS, "catalog", "activity", "text")
 ACTIVITY_TABLE = "activity"
 
 _SERVICES = {schemas.FEED_ACTIONS.name: "feed", schemas.MESSAGE_ACTIONS.name: "message"}
@@ -30,6 +30,7 @@ class Location:
     - ``parquet``, ``orc`` or ``csv``: ``root`` holds a file or folder ``<table>.<format>``.
     - ``catalog``: ``root`` names a database of one of the session's catalogs.
     - ``activity``: ``root`` is a folder that ``store_activity`` has written to.
+    - ``text``: ``root`` is a folder of one export's raw files, as the collector left them.
 
     If the logs are partitioned by the calendar date of ``time`` or of ``loaded_at``, naming that
     column as ``date_column`` or ``load_date_column`` lets jobs skip the partitions of other days.
@@ -101,6 +102,10 @@ def load_as_stored(spark: SparkSession, location: Location, table: Table) -> Dat
             raise ValueError(f"an activity table holds the two logs only, not {table.name}")
         activity = spark.read.parquet(f"{location.root}/{ACTIVITY_TABLE}")
         return activity.where(f"service = '{_SERVICES[table.name]}'")
+    if location.format == "text":
+        return spark.read.text(location.root).selectExpr(
+            "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line"
+        )
     if location.format == "csv":
         return _load_csv(spark, location.path(table), table)
     return spark.read.format(location.format).load(location.path(table))

@@ -9,7 +9,7 @@ from daybrief.functions.dates import days_before, in_dates
 from daybrief.operators.activity import identified
 from daybrief.operators.ranking import top_rows
 from daybrief.sources.scratch import cached
-from daybrief.sources.sinks import read_stored, replace_partitions
+from daybrief.sources.sinks import no_rows, read_stored, replace_partitions
 from daybrief.streaming.distinct import DISORDER_HOURS, combine_repeats, expiring
 from daybrief.streaming.runtime import LiveTable, keep_snapshots
 from daybrief.streaming.source import timely
@@ -90,9 +90,9 @@ def keep_view_conversion(feed: DataFrame, folder: str, every: str | None = None)
             in_dates(days_before(first, 1), days_before(last, -1))
         )
         arrived = nearby.where(f"batch = {number}").drop("batch")
-        adjacent = F.expr(f"array(slot - {CONVERSION_LIMIT}, slot, slot + {CONVERSION_LIMIT})")
-        touched = arrived.withColumn("slot", F.explode(adjacent)).select(_CELL).distinct()
-        known = nearby.where(f"batch < {number}").drop("batch").join(touched, _CELL, "left_semi")
+        known = _next_to(arrived, nearby.where(f"batch < {number}").drop("batch"))
+        if number == 0:
+            known = no_rows(spark, arrived.schema)
         return (
             hours.drop("conversion")
             .unionByName(_hourly_conversions(known.unionByName(arrived), sign=1))
@@ -110,6 +110,13 @@ def _post_actions(feed: DataFrame, condition: str) -> DataFrame:
     return rows.withColumn("at", to_micros())
 
 
+def _next_to(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``earlier`` actions of an arrived user and post, in the same or an adjacent slot."""
+    adjacent = F.expr(f"array(slot - {CONVERSION_LIMIT}, slot, slot + {CONVERSION_LIMIT})")
+    touched = arrived.withColumn("slot", F.explode(adjacent)).select(_CELL).distinct()
+    return earlier.join(touched, _CELL, "left_semi")
+
+
 def _hourly_conversions(actions: DataFrame, sign: int) -> DataFrame:
     """Views and converted views per hour, times ``sign``.
 

@@ -26,8 +26,6 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

@@ -1,5 +1,6 @@
 """The command line."""
 
+import gzip
 import subprocess
 import sys
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 
 from daybrief.cli import main
 from tests.handmade import APP_TEXT, FEED_TEXT
-from tests.support import data_files
+from tests.support import data_files, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -64,6 +65,28 @@ def test_each_command_stores_its_table(awkward_tables, output, command, table):
     assert data_files(f"{output}/{table}")
 
 
+def test_raw_files_are_ingested_as_the_collector_left_them(spark, tmp_path, output):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    # Made-up lines; the last is corrupt on purpose.
+    (raw / "a.tsv").write_bytes(b"user_id\ttime\treceiver_id\n1\t2024-01-05 09:30:00\t2\r\n")
+    (raw / "b.tsv.gz").write_bytes(gzip.compress(b"3\t2024-01-06 10:00:00\t\\N\n3\t2024-01-"))
+    assert run("ingest message --format text --delivery monday", str(raw), output) == 0
+    log = spark.read.parquet(f"{output}/log").select("user_id", "receiver_id")
+    rejected = spark.read.parquet(f"{output}/quarantine").select("file_name", "line", "status")
+    assert rows_of(log) == [(1, 2), (3, None)]
+    assert rows_of(rejected) == [("b.tsv.gz", "3\t2024-01-", "malformed")]
+
+
+@pytest.mark.parametrize(
+    "command", ["report feed", "stream new-users", "query user_sessions --run-date 2024-01-31"]
+)
+def test_a_missing_or_useless_run_date_is_refused(awkward_tables, output, command, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run(command, awkward_tables, output)
+    assert "--run-date" in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_sql_is_shown(handmade_tables, capsys):
     sql = "SELECT count(*) AS n FROM message_actions"
     assert main(["sql", sql, "--input", handmade_tables]) == 0

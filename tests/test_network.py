@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from daybrief.network import groups, queries
-from tests.support import fetch, message_row, rows_of, settings, write_tables
+from daybrief.sources.scratch import scratch_folder
+from tests.support import fetch, message_row, plan_of, rows_of, settings, write_tables
 
 EDGES = "SELECT DISTINCT user_id, receiver_id FROM message_actions WHERE user_id <> receiver_id"
 ODD_ROWS = [message_row(5, None, 5), message_row(None, None, 6), message_row(6, None, None)]
@@ -81,6 +82,22 @@ def test_influence_in_realistic_logs(spark, medium_tables):
     assert_scores_solve_the_equation(spark, medium_tables)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.messenger_groups,
+        queries.messenger_influence_rank,
+        queries.messenger_community_members,
+        queries.new_user_referral_chains,
+    ],
+)
+def test_iterated_results_rest_on_shared_storage_and_not_on_executors(spark, tmp_path, query):
+    result = query(spark, with_edges(tmp_path, mutual([(1, 2)])))
+    shared = scratch_folder(spark, "any").rpartition("/")[0].removeprefix("file:")
+    assert result.inputFiles() and all(shared in file for file in result.inputFiles())
+    assert "InMemoryTableScan" not in plan_of(result) and "ExistingRDD" not in plan_of(result)
+
+
 def test_a_very_long_referral_chain(spark, tmp_path):
     start = datetime(2023, 1, 1)
     rows = [message_row(user, start + timedelta(hours=168 * user), user + 1) for user in range(70)]
