@@ -80,13 +80,15 @@ def restate_runs(activity: DataFrame, runs: DataFrame) -> DataFrame:
     attempts = runs.where("report IN ('feed', 'app')").selectExpr(
         "run_id", "report", "run_date - 1 AS date", "started_at"
     )
+    first, last = attempts.agg(F.min("date"), F.max("date")).first()
+    reported = identified(activity).where(F.col("date").between(first, last))
     starts = broadcast_if_small(
         attempts.groupBy("date").agg(F.expr("sort_array(collect_set(started_at)) AS starts")),
         derived_from=attempts,
     )
     first_to_see = F.expr("array_min(filter(starts, start -> start > loaded_at)) AS started_at")
     arrivals = (
-        _arrivals(identified(activity).join(starts, "date"))
+        _arrivals(reported.join(starts, "date"))
         .join(starts, "date")
         .groupBy("report", "date", first_to_see)
         .agg(*m.sums("users", "events"))

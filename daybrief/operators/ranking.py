@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybrief.operators.skew import broadcast_if_small
+from daybrief.sources.scratch import materialize
+
 # Bins a thousandth of their value wide: all of 64 bits takes fewer than 45,000 of them.
 _BINS_PER_LOG_UNIT = 1000
 
@@ -28,30 +31,29 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group, a column ``p<percent>`` with each nearest-rank percentile of a numeric column.
 
-    No group is sorted whole. A histogram finds the narrow bin that holds each wanted position, and
-    only the distinct values of that bin are put in order. Nulls are ignored.
+    No group is sorted, or even shuffled, whole. A first pass over ``rows`` builds a histogram and
+    finds the narrow bin that holds each wanted position. A second puts the distinct values of just
+    those bins in order. Nulls are ignored.
     """
     log_bin = F.expr(f"floor(sign({value}) * log1p(abs({value})) * {_BINS_PER_LOG_UNIT})")
-    counts = (
-        rows.dropna(subset=[*by, value])
-        .groupBy(*by, value)
-        .agg(F.expr("count(*) AS n"))
-        .withColumn("bin", log_bin)
-    )
+    binned = rows.select(*by, value).dropna().withColumn("bin", log_bin)
     group = Window.partitionBy(*by)
-    wanted_bins = (
-        counts.groupBy(*by, "bin")
-        .agg(F.expr("sum(n) AS size"))
+    wanted_bins = materialize(
+        binned.groupBy(*by, "bin")
+        .agg(F.expr("count(*) AS size"))
         .withColumn("through", F.sum("size").over(group.orderBy("bin")))
         .withColumn("total", F.sum("size").over(group))
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .selectExpr("*", f"{percentile_position('percent', 'total')} - (through - size) AS offset")
         .where("offset BETWEEN 1 AND size")
-        .select(*by, "bin", "percent", "offset")
+        .select(*by, "bin", "percent", "offset"),
+        "percentiles",
     )
     in_bin = Window.partitionBy(*by, "bin", "percent").orderBy(value)
     return (
-        counts.join(wanted_bins, [*by, "bin"])
+        binned.join(broadcast_if_small(wanted_bins), [*by, "bin"])
+        .groupBy(*by, "bin", "percent", "offset", value)
+        .agg(F.expr("count(*) AS n"))
         .withColumn("through", F.sum("n").over(in_bin))
         .where("offset BETWEEN through - n + 1 AND through")
         .groupBy(*by)

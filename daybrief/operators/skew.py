@@ -15,9 +15,9 @@ SALT = "_salt"
 
 @dataclass(frozen=True)
 class Salting:
-    """How to join many rows per ``key`` (the facts) to at most one row per key (the dimension).
+    """How to join many rows per ``key`` (the facts) to one or a few per key (the dimension).
 
-    The facts of each ``hot`` key are dealt into ``pieces`` parts, and its dimension row is copied
+    The facts of each ``hot`` key are dealt into ``pieces`` parts, and its dimension rows are copied
     to every part. All other keys join as usual. ``rows`` is the number of facts that were measured.
     Facts whose key is null should be set aside first.
     """

@@ -90,9 +90,8 @@ def keep_view_conversion(feed: DataFrame, folder: str, every: str | None = None)
             in_dates(days_before(first, 1), days_before(last, -1))
         )
         arrived = nearby.where(f"batch = {number}").drop("batch")
-        known = _next_to(arrived, nearby.where(f"batch < {number}").drop("batch"))
-        if number == 0:
-            known = no_rows(spark, arrived.schema)
+        earlier = nearby.where(f"batch < {number}").drop("batch")
+        known = _next_to(arrived, earlier) if number > 0 else no_rows(spark, arrived.schema)
         return (
             hours.drop("conversion")
             .unionByName(_hourly_conversions(known.unionByName(arrived), sign=1))
