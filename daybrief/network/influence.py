@@ -1,5 +1,7 @@
 """PageRank over who writes to whom."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from daybrief.sources.scratch import Scratch
 
 DAMPING = 0.85
 # The steps between two checkpoints form one plan, in which they share one shuffle of the edges.
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 6
+# By this checkpoint the error lies mostly in closed pairs and triples, where it decays at exactly
+# the damping rate and can be subtracted once (power extrapolation, Haveliwala and others, 2003).
+EXTRAPOLATE_AT = 3
 
 
 def influence(messages: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -41,23 +46,33 @@ def influence(messages: DataFrame, tolerance: float = 0.01) -> DataFrame:
         senders.join(links, scores).selectExpr("user_id", "receiver_id", "1 / out_degree AS share"),
     )
 
-    while True:
-        mean, dangling, change = scores.agg(
-            F.avg("score"), F.expr("avg(if(out_degree = 0, score, 0))"), F.max("change")
-        ).first()
-        rescaled = scores.withColumn("score", F.col("score") / mean).drop("change")
+    for checkpoint in count():
+        mean, dangling, change = _summary(scores)
         if change <= tolerance / (2 + tolerance):
-            return rescaled
-        base = 1 - DAMPING + DAMPING * dangling / mean
-        scores = scratch.advance(scores, _iterate(rescaled, edges, senders, base))
+            break
+        current = scores
+        if checkpoint == EXTRAPOLATE_AT:
+            decayed = DAMPING**STEPS_PER_CHECKPOINT * F.col("start")
+            current = scores.withColumn("score", F.col("score") - decayed)
+            mean, dangling, _ = _summary(current)
+        base = (1 - DAMPING) * mean + DAMPING * dangling
+        start = current.withColumn("start", F.col("score") / base)
+        scores = scratch.advance(scores, _iterate(start, edges, senders))
+    return scores.withColumn("score", F.col("score") / mean).drop("start", "change")
+
+
+def _summary(scores: DataFrame) -> tuple[float, float, float]:
+    """The mean score, the part of it held by users who write to nobody, and the largest change."""
+    dangling = F.expr("avg(if(out_degree = 0, score, 0))")
+    return scores.agg(F.avg("score"), dangling, F.max("change")).first()
 
 
-def _iterate(scores: DataFrame, edges: DataFrame, senders: Salting, base: float) -> DataFrame:
-    """The scores some steps on, and the last step's ``change``, both in units of ``base``.
+def _iterate(scores: DataFrame, edges: DataFrame, senders: Salting) -> DataFrame:
+    """The scores some steps on from ``start``, and the last step's ``change``.
 
-    In those units every step of every checkpoint is the same formula, so Spark compiles it once.
+    All are in units of the base score. Every step is then the same formula, compiled only once.
     """
-    inflow = scores.select("user_id", (F.col("score") / base - 1).alias("inflow"))
+    inflow = scores.selectExpr("user_id", "start - 1 AS inflow")
     score = "(1 + coalesce(inflow, 0))"
     for _ in range(STEPS_PER_CHECKPOINT):
         earlier = inflow
@@ -73,6 +88,7 @@ def _iterate(scores: DataFrame, edges: DataFrame, senders: Salting, base: float)
             "user_id",
             "in_degree",
             "out_degree",
+            "start",
             f"{score} AS score",
             "abs(coalesce(inflow, 0) - coalesce(earlier, 0)) AS change",
         )

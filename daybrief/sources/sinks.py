@@ -95,9 +95,7 @@ class Snapshots:
 
     def latest(self, before: float = math.inf) -> int | None:
         """The highest complete version below ``before``, or None if there is none."""
-        started = map(int, files.partition_values(self._spark, self._table, "version"))
-        earlier = sorted((version for version in started if version < before), reverse=True)
-        return next(filter(self.has, earlier), None)
+        return _latest_version(self._spark, self._table, before)
 
     def current(self) -> DataFrame:
         """The rows of the latest version."""
@@ -123,3 +121,18 @@ class Snapshots:
 
     def _path(self, version: int) -> str:
         return partition_path(self._table, "version", version)
+
+
+def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a table that another process keeps as ``Snapshots``."""
+    version = _latest_version(spark, table, math.inf)
+    if version is None:
+        raise FileNotFoundError(f"{table} has no complete version yet")
+    return spark.read.parquet(partition_path(table, "version", version))
+
+
+def _latest_version(spark: SparkSession, table: str, before: float) -> int | None:
+    for version in sorted(map(int, files.partition_values(spark, table, "version")), reverse=True):
+        if version < before and is_complete(spark, partition_path(table, "version", version)):
+            return version
+    return None

@@ -78,6 +78,11 @@ def test_influence_with_a_hub_a_trap_and_dead_ends(spark, tmp_path):
     assert_scores_solve_the_equation(spark, with_edges(tmp_path, hub + [(1, 2), *mutual([(2, 3)])]))
 
 
+def test_influence_along_a_chain_that_ends_in_a_ring_of_four(spark, tmp_path):
+    chain = [(user, user + 1) for user in range(25)]
+    assert_scores_solve_the_equation(spark, with_edges(tmp_path, [*chain, (25, 22)]))
+
+
 def test_influence_in_realistic_logs(spark, medium_tables):
     assert_scores_solve_the_equation(spark, medium_tables)
 

@@ -15,7 +15,7 @@ from daybrief.plans import queries
 from daybrief.sources.adhoc import query_logs
 from daybrief.sources.schemas import FEED_ACTIONS, SchemaError, conform
 from daybrief.sources.scratch import Scratch, scratch_folder
-from daybrief.sources.sinks import Snapshots, replace_partition
+from daybrief.sources.sinks import Snapshots, read_snapshot, replace_partition
 from daybrief.sources.tables import Location, read_activity, read_feed
 from tests.handmade import APP_TEXT, FEED, FEED_TEXT, MESSAGES
 from tests.support import plan_of, rows_of
@@ -152,6 +152,7 @@ def test_snapshots_hide_an_unfinished_version_and_prune_only_their_own(spark, ou
     with pytest.raises(Exception, match="stopped"):
         table.write(spark.range(1).select(F.raise_error("stopped").cast("long").alias("id")), 11)
     assert (table.latest(), table.latest(before=10), table.current().count()) == (10, 9, 10)
+    assert read_snapshot(spark, output).count() == 10
     table.prune(keep=1)
     assert [version for version in range(12) if table.has(version)] == [1, 10]
 
