@@ -3,13 +3,14 @@
 import gzip
 import subprocess
 import sys
+import tempfile
 from pathlib import Path
 
 import pytest
 
 from daybrief.cli import main
 from tests.handmade import APP_TEXT, FEED_TEXT
-from tests.support import data_files, rows_of
+from tests.support import data_files, rows_of, side_by_side
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +44,19 @@ def test_the_process_fails_and_names_the_missing_day(handmade_tables, output):
     assert not Path(output).exists()
 
 
+@pytest.fixture(scope="module")
+def commands(request, spark, awkward_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("commands")
+
+    def check(command: str, table: str) -> None:
+        output = f"{tempfile.mkdtemp(dir=folder)}/output"
+        assert run(command, awkward_tables, output) == 0
+        assert data_files(f"{output}/{table}")
+
+    with side_by_side(request, test_each_command_stores_its_table, check) as started:
+        yield started
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [
@@ -60,9 +74,8 @@ def test_the_process_fails_and_names_the_missing_day(handmade_tables, output):
         ("query feed_scorecard --run-date 2024-01-30", ""),
     ],
 )
-def test_each_command_stores_its_table(awkward_tables, output, command, table):
-    assert run(command, awkward_tables, output) == 0
-    assert data_files(f"{output}/{table}")
+def test_each_command_stores_its_table(request, commands, command, table):
+    commands[request.node.name].result()
 
 
 def test_raw_files_are_ingested_as_the_collector_left_them(spark, tmp_path, output):

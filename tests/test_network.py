@@ -73,18 +73,29 @@ def assert_scores_solve_the_equation(spark, location: str) -> None:
     assert [row[3] for row in found] == pytest.approx(exact, rel=0.01)
 
 
-def test_influence_with_a_hub_a_trap_and_dead_ends(spark, tmp_path):
+@pytest.fixture(scope="module")
+def rankings(request, spark, medium_tables, tmp_path_factory):
     hub = [(fan, 1) for fan in range(100, 160)] + [(1, idol) for idol in range(150, 190)]
-    assert_scores_solve_the_equation(spark, with_edges(tmp_path, hub + [(1, 2), *mutual([(2, 3)])]))
+    chain = [(user, user + 1) for user in range(25)]
+    folder = tmp_path_factory.mktemp("graphs")
+    graphs = {
+        "hub, trap and dead ends": with_edges(folder / "hub", [*hub, (1, 2), *mutual([(2, 3)])]),
+        "chain into a ring of four": with_edges(folder / "chain", [*chain, (25, 22)]),
+        "realistic": medium_tables,
+    }
 
+    def check(graph: str) -> None:
+        assert_scores_solve_the_equation(spark.newSession(), graphs[graph])
 
-def test_influence_along_a_chain_that_ends_in_a_ring_of_four(spark, tmp_path):
-    chain = [(user, user + 1) for user in range(25)]
-    assert_scores_solve_the_equation(spark, with_edges(tmp_path, [*chain, (25, 22)]))
+    with side_by_side(request, test_influence_solves_its_equation, check) as started:
+        yield started
 
 
-def test_influence_in_realistic_logs(spark, medium_tables):
-    assert_scores_solve_the_equation(spark, medium_tables)
+@pytest.mark.parametrize(
+    "graph", ["hub, trap and dead ends", "chain into a ring of four", "realistic"]
+)
+def test_influence_solves_its_equation(request, rankings, graph):
+    rankings[request.node.name].result()
 
 
 @pytest.mark.parametrize(

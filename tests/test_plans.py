@@ -7,9 +7,10 @@ import pytest
 from daybrief.analysis import queries as analyses
 from daybrief.plans import queries as reports
 from daybrief.registry import named_queries
+from daybrief.sources.scratch import Scratch
 from tests.support import plan_of, settings
 
-LAZY = {
+READ_ONLY = {
     name: query
     for name, query in named_queries().items()
     if query.__module__ in (reports.__name__, analyses.__name__)
@@ -27,13 +28,26 @@ def nothing_is_small(spark):
         yield
 
 
+@pytest.fixture
+def all_plans(spark, small_tables, monkeypatch):
+    """A function that gives the plans of a query's stored intermediate tables and of its result."""
+    stored, save = [], Scratch.save
+
+    def record_and_save(scratch, rows):
+        stored.append(plan_of(rows))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", record_and_save)
+    return lambda query: "\n".join([plan_of(query(spark, small_tables)), *stored])
+
+
 def scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line]
 
 
-@pytest.mark.parametrize("name", LAZY)
-def test_no_cross_join_single_task_or_python(spark, small_tables, name):
-    plan = plan_of(LAZY[name](spark, small_tables))
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_no_cross_join_single_task_or_python(all_plans, name):
+    plan = all_plans(READ_ONLY[name])
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InPandas|InArrow", plan)
 
 
@@ -52,6 +66,6 @@ def test_the_lookback_reads_two_columns_and_shuffles_users_once(spark, small_tab
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, \d+\)", plan)) == 1
 
 
-def test_top_posts_are_cut_to_ten_before_a_day_is_gathered(spark, small_tables):
-    plan = plan_of(analyses.top_posts_daily(spark, small_tables))
+def test_top_posts_are_cut_to_ten_before_a_day_is_gathered(all_plans):
+    plan = all_plans(analyses.top_posts_daily)
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
