@@ -10,7 +10,7 @@ import pytest
 
 from daybrief.network import groups, queries
 from daybrief.sources.scratch import scratch_folder
-from tests.support import fetch, message_row, plan_of, rows_of, settings, write_tables
+from tests.support import fetch, message_row, plan_of, rows_of, settings, side_by_side, write_tables
 
 EDGES = "SELECT DISTINCT user_id, receiver_id FROM message_actions WHERE user_id <> receiver_id"
 ODD_ROWS = [message_row(5, None, 5), message_row(None, None, 6), message_row(6, None, None)]
