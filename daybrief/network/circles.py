@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.functions.dates import days_before, in_days_before
-from daybrief.network.edges import both_directions, conversations
+from daybrief.network.edges import conversations
+from daybrief.operators.components import both_directions
 from daybrief.operators.activity import identified, last_days
 from daybrief.operators.skew import Salting
 from daybrief.sources.scratch import Scratch

@@ -18,9 +18,3 @@ def conversations(messages: DataFrame) -> DataFrame:
         .groupBy("low", "high")
         .agg(F.expr("count(*) AS messages"), F.expr("min(user_id) <> max(user_id) AS is_mutual"))
     )
-
-
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair twice, as ``node`` and ``neighbour``, with its other columns."""
-    ends = "stack(2, low, high, high, low) AS (node, neighbour)"
-    return pairs.selectExpr(ends, *pairs.drop("low", "high").columns)

@@ -1,28 +1,13 @@
-"""Connected groups of users, by randomized contraction.
+"""Groups of users whom two-way conversations connect."""
 
-In each step every node merges into the one of its neighbourhood with the smallest hash. The graph
-loses a constant share of its nodes on average, so the steps get cheaper and their number grows with
-the logarithm of its size, also for one long chain (Boegeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020). Before a step, each task also reshapes the links that it
-happens to hold into stars, which that step then collapses whole.
-"""
-
-from collections.abc import Iterator
-from dataclasses import replace
-from itertools import islice
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.network.edges import both_directions, conversations
-from daybrief.operators.skew import Salting, salted_join
+from daybrief.network.edges import conversations
+from daybrief.operators.components import both_directions, connected_components
+from daybrief.operators.skew import salted_join
 from daybrief.sources.scratch import Scratch
 
-# Arrow batches, of 10,000 links by default, that a task holds in memory at a time.
-BATCHES_IN_MEMORY = 100
-
 
 def mutual_groups(messages: DataFrame) -> DataFrame:
     """Per sender or receiver: the group that two-way conversations link them to.
@@ -35,69 +20,10 @@ def mutual_groups(messages: DataFrame) -> DataFrame:
         both_directions(pairs)
         .select("node")
         .distinct()
-        .join(_components(pairs.where("is_mutual").drop("is_mutual"), scratch), "node", "left")
+        .join(connected_components(pairs.where("is_mutual"), scratch), "node", "left")
         .selectExpr("node AS user_id", "coalesce(component, node) AS component")
     )
     groups = members.groupBy("component").agg(
         F.expr("min(user_id) AS group_id"), F.expr("count(*) AS group_size")
     )
     return salted_join(members, groups, "component").drop("component")
-
-
-def _components(pairs: DataFrame, scratch: Scratch, step: int = 0) -> DataFrame:
-    """Per ``node`` of the links ``low``-``high``: a ``component`` that all linked nodes share."""
-    links = scratch.save(_as_stars(pairs, step))
-    edges = both_directions(links)
-    salting = Salting.measure(edges, "node")
-    if salting.rows == 0:
-        return edges.selectExpr("node", "node AS component")
-
-    leader = f"if({_rank('best', step)} < {_rank('node', step)}, best, node) AS leader"
-    leaders = scratch.save(
-        edges.groupBy("node")
-        .agg(F.expr(f"min_by(neighbour, {_rank('neighbour', step)}) AS best"))
-        .selectExpr("node", leader)
-    )
-    for end in ("low", "high"):
-        links = replace(salting, key=end).join(links, leaders.toDF(end, f"{end}_leader"))
-    between_leaders = (
-        links.where("low_leader <> high_leader")
-        .selectExpr(
-            "least(low_leader, high_leader) AS low", "greatest(low_leader, high_leader) AS high"
-        )
-        .distinct()
-    )
-    of_leaders = _components(between_leaders, scratch, step + 1).withColumnRenamed("node", "leader")
-    return (
-        replace(salting, key="leader")
-        .join(leaders, of_leaders, "left")
-        .selectExpr("node", "coalesce(component, leader) AS component")
-    )
-
-
-def _rank(node: str, step: int) -> str:
-    return f"xxhash64({step}, {node})"
-
-
-def _as_stars(pairs: DataFrame, step: int) -> DataFrame:
-    """No more links than ``pairs`` that connect the same nodes, centred on low-ranking ones."""
-    at_a_time = BATCHES_IN_MEMORY
-
-    def reshape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, at_a_time)):
-            links = pa.Table.from_batches(held)
-            nodes = pa.chunked_array(links["low"].chunks + links["high"].chunks)
-            ranks = np.concatenate([links["low_rank"], links["high_rank"]])
-            _, positions, ends = np.unique(ranks, return_index=True, return_inverse=True)
-            ends, centre = ends.reshape(2, -1), np.arange(len(positions))
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
-                while (centre != centre[centre]).any():
-                    centre = centre[centre]
-                ends = centre[ends]
-            spokes = np.flatnonzero(centre != np.arange(len(centre)))
-            stars = {"low": positions[centre[spokes]], "high": positions[spokes]}
-            yield from pa.table({end: nodes.take(at) for end, at in stars.items()}).to_batches()
-
-    ranked = pairs.withColumns({f"{end}_rank": F.expr(_rank(end, step)) for end in ("low", "high")})
-    return ranked.mapInArrow(reshape, pairs.schema)

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from daybrief.network import groups, queries
+from daybrief.network import queries
 from daybrief.sources.scratch import scratch_folder
 from tests.support import fetch, message_row, plan_of, rows_of, settings, side_by_side, write_tables
 
@@ -37,7 +37,7 @@ def groups_by_search(location: str) -> list[tuple]:
 
 @pytest.mark.parametrize("links_in_memory", [7, 10_000])
 def test_groups_of_a_long_chain_a_star_and_loners(spark, tmp_path, monkeypatch, links_in_memory):
-    monkeypatch.setattr(groups, "BATCHES_IN_MEMORY", 1)
+    monkeypatch.setattr(components, "BATCHES_IN_MEMORY", 1)
     chain = random.Random(2).sample(range(-150, 150), 300)
     star = [(2**63 - 1, leaf) for leaf in range(1000, 1200)]
     one_way = [(chain[0], 1000), (5000, 5001), (-(2**63), 5000)]
