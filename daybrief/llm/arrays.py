@@ -64,6 +64,13 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and how often each occurs. ``values`` is left sorted."""
+    values.sort()
+    runs = run_offsets(values)
+    return values[runs[:-1]], np.diff(runs)
+
+
 def even_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of like weight, each at most ``limit`` plus the weight of one element."""
     offsets = offsets_of(weights)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.operators.skew import broadcast_if_small
+from daybrief.sources.scratch import materialize
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -26,7 +27,21 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``documents``, with all their columns, whose id is not one of ``unwanted``."""
-    ids = broadcast_if_small(unwanted.select(F.col("doc_id").alias("unwanted_id")))
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["unwanted_id"]), "left_anti")
+def hash_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, those whose ``key`` hashes lowest, whatever the partitioning."""
+    position = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
+    likely = rows.where(position < 2 * max_rows / max(rows.count(), 1))
+    return likely.orderBy(position).limit(max_rows)
+
+
+def text_hash() -> Column:
+    """With ``doc_id``, what tells documents apart even if ids are null or used twice."""
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash")
+
+
+def matching(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of ``documents`` to those ``listed`` by ``doc_id`` and ``text_hash``."""
+    name = "listed_" + max(documents.columns, key=len)
+    keys = materialize(listed.select(F.struct("doc_id", "text_hash").alias(name)), "listed")
+    same = (F.col("doc_id").eqNullSafe(keys[name].doc_id)) & (text_hash() == keys[name].text_hash)
+    return documents.join(broadcast_if_small(keys), same, how)

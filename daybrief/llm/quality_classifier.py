@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybrief.llm.additive_model import AdditiveModel, fit_additive_model
 from daybrief.llm.arrays import from_rows, to_rows
-from daybrief.llm.corpus import id_and_text
+from daybrief.llm.corpus import hash_sample, id_and_text
 from daybrief.llm.tasks import Columns, chunks, map_chunks, ship_package
 from daybrief.llm.text_features import FEATURES, feature_matrix
 from daybrief.llm.texts import Texts
@@ -26,13 +26,12 @@ def fit_quality_model(
     ignored. An id counts once however often it occurs, with its lowest label. If no label is left,
     the model accepts every document.
     """
-    sample = (
+    usable = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.min("quality").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
     )
+    sample = hash_sample(usable, "doc_id", max_rows)
 
     def describe(chunk: pa.Table) -> Columns:
         features = to_rows(feature_matrix(Texts.of(chunk["text"])))

@@ -51,6 +51,21 @@ class Texts:
             row[:] = np.bincount(data[start:end], minlength=256)
         return counts
 
+    def windows(self, width: int) -> np.ndarray:
+        """For each byte and each text's end, the last ``width`` bytes (7 at most) as an integer.
+
+        The latest byte is the lowest. 0xFF, which UTF-8 never uses, stands for the end of a text
+        and for everything before its start.
+        """
+        padded = np.concatenate([np.full(7, 0xFF, np.uint8), self.values])
+        padded[self.offsets[1:] + 6] = 0xFF
+        all_bytes = (1 << 8 * width) - 1
+        windows = np.ndarray(len(self.data), ">i8", padded, strides=(1,)) & all_bytes
+        for own in range(1, width):
+            early = self.offsets[:-1][np.diff(self.offsets) >= own] + own - 1
+            windows[early] |= all_bytes >> 8 * own << 8 * own
+        return windows
+
     def split(self, separators: bytes = WHITE_SPACE) -> "Parts":
         """The non-empty stretches between ``separators``, which must include the line feed."""
         edges = np.flatnonzero(np.diff(self.is_any_of(separators), prepend=True))
