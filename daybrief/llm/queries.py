@@ -5,7 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.llm import packing, quality_classifier, tokens, urls
+from daybrief.llm import (
+    jaccard_join,
+    language_model,
+    licenses,
+    main_text,
+    neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+    tokens,
+    urls,
+)
 from daybrief.llm.corpus import in_fold, read
 
 TOKENIZER = "word_bpe_49k.json"
@@ -17,6 +28,46 @@ URL_RULES = (
 )
 
 
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, without its host's boilerplate."""
+    return main_text.extract_main_text(read(spark, folder, "pages"))
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names a licence, and the licences whose notices it holds."""
+
+    def labels(spans: str) -> str:
+        return f"array_join(array_sort(array_distinct({spans}.label)), ',')"
+
+    scanned = licenses.scan_licenses(read(spark, folder, "documents"))
+    return scanned.withColumn("phrases", F.filter("spans", lambda span: span.is_phrase)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "array_min(phrases.first_word) AS first_word",
+        "array_max(phrases.first_word) AS last_word",
+        f"{labels('phrases')} AS base_labels",
+        f"{labels('spans')} AS labels",
+        "coalesce(array_max(spans.score), 0) AS score",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under models that never saw the held-out seventh."""
+    documents, held_out = read(spark, folder, "documents"), in_fold(2, 7)
+    model = language_model.fit_language_model(documents.where(~held_out))
+    return language_model.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     encoded = tokens.encode(read(spark, folder, "documents"), tokenizer_file(), with_decoded=True)
@@ -28,6 +79,16 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share four fifths of their five-word shingles."""
+    return jaccard_join.near_duplicate_groups(read(spark, folder, "documents")).drop("text_hash")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is long enough, unrepetitive and of a usual perplexity."""
+    return quality_rules.judge_documents(read(spark, folder, "documents")).drop("text_hash")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, from a model that never saw the held-out quarter's labels."""
     documents = read(spark, folder, "documents")
@@ -42,6 +103,12 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_manifest(read(spark, folder, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is a multiple of a hundred."""
+    vectors = read(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for each page's url, by the rules or else by a model learnt from lists."""
     pages = read(spark, folder, "pages")
