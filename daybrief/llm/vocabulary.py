@@ -20,8 +20,8 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Latin, Cyrillic, Japanese, Chinese and Korean letters that are composed and lower-case one to one.
 _PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-įĲ-ſЀ-ѿぁ-ゖァ-ヺ一-龥가-힣"
 _ASCII_LETTERS = string.ascii_letters.encode()
-# Two-byte characters with these first bytes are letters, but for the signs × and ÷.
-_LETTER_LEADS, _SIGN_ENDS = b"\xc3\xc4\xc5\xd0\xd1", b"\x97\xb7"
+# Two-byte characters with these first bytes are letters in either case, but for ×, ÷ and İ.
+_LETTER_LEADS, _OTHER_ENDS = b"\xc3\xc4\xc5\xd0\xd1", b"\x97\xb7\xb0"
 # The last bytes of all white space characters.
 _SPACE_ENDS = bytes({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
 _SLOT_BITS = 19
@@ -122,7 +122,7 @@ class WordSplitter:
         That holds where white space begins, and between a letter and an ASCII non-letter.
         """
         ends_letter = texts.is_any_of(_ASCII_LETTERS).copy()
-        ends_letter[1:] |= texts.is_any_of(_LETTER_LEADS)[:-1] & ~texts.is_any_of(_SIGN_ENDS)[1:]
+        ends_letter[1:] |= texts.is_any_of(_LETTER_LEADS)[:-1] & ~texts.is_any_of(_OTHER_ENDS)[1:]
         before_gap = ~texts.is_any_of(_SPACE_ENDS)[:-1] & texts.is_any_of(self._gaps)[1:]
         return before_gap | ends_letter[:-1] & texts.is_any_of(self._non_letters)[1:]
 
