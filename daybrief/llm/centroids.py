@@ -54,20 +54,30 @@ def in_blocks(rows: np.ndarray, values_per_row: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids, each linked to its nearest and to the next in order, which connects them all."""
+    """Centroids, each linked to near ones in different directions and to the next in order.
+
+    A candidate comes last if one that is already linked lies closer to it, so links reach out of a
+    dense cluster too. The links in order connect all centroids.
+    """
 
     centroids: np.ndarray
     links: np.ndarray
 
     @classmethod
     def of(cls, centroids: np.ndarray) -> "CentroidGraph":
-        links = []
-        for own in in_blocks(np.arange(len(centroids)), len(centroids)):
-            distances = squared_distances(centroids[own], centroids)
-            distances[np.arange(len(own)), own] = np.inf
-            distances[np.arange(len(own)), (own + 1) % len(centroids)] = -np.inf
-            links.append(np.argsort(distances, axis=1)[:, :GRAPH_DEGREE].copy())
-        return cls(centroids, np.concatenate(links))
+        size = len(centroids)
+        links = np.zeros((size, min(GRAPH_DEGREE, size)), np.int64)
+        links[:, 0] = (np.arange(size) + 1) % size
+        for own in in_blocks(np.arange(size), size):
+            rows, distances = np.arange(len(own)), squared_distances(centroids[own], centroids)
+            costs, demoted = distances.copy(), distances + 2 * distances.max()
+            costs[rows, own], costs[rows, links[own, 0]] = np.finfo(float).max, np.inf
+            for place in range(1, links.shape[1]):
+                links[own, place] = chosen = costs.argmin(axis=1)
+                costs[rows, chosen] = np.inf
+                is_covered = squared_distances(centroids[chosen], centroids) < distances
+                np.maximum(costs, demoted, out=costs, where=is_covered)
+        return cls(centroids, links)
 
     def nearest(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """For each vector, the ``beam`` nearest centroids found, in order, and their distances."""
