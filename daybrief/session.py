@@ -1,7 +1,19 @@
-"""The Spark session of the command line."""
+"""The Spark session of the command line, and readying any session for Python tasks."""
+
+import io
+import zipfile
+from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+from daybrief.sources import files
+from daybrief.sources.scratch import scratch_folder
+
+_PACKAGE = Path(__file__).parent
+_ARCHIVE = "daybrief-code.zip"
+_shipping = Lock()
+
 # Results never depend on these. They cut the fixed cost of jobs made of many small stages.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -17,3 +29,23 @@ _DEFAULTS = {
 def build_session(name: str = "daybrief", settings: dict[str, str] | None = None) -> SparkSession:
     """A session whose master, memory and checkpoint folder come from the deployment."""
     return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors that do not have it installed."""
+    context = spark.sparkContext
+    with _shipping:
+        # A package that is itself an archive came through --py-files and is already there.
+        if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
+        system, path = files.resolve(spark, f"{scratch_folder(spark, 'code')}/{_ARCHIVE}")
+        stream = system.create(path)
+        try:
+            stream.write(content.getvalue())
+        finally:
+            stream.close()
+        context.addPyFile(system.makeQualified(path).toString())

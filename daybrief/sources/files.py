@@ -1,5 +1,7 @@
 """Questions about paths, answered by whichever Hadoop file system holds them."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(resolved))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that fit the glob ``pattern`` below ``folder``, itself taken literally."""
+    system, resolved = resolve(spark, re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder) + "/" + pattern)
+    return [status.getPath().toString() for status in system.globStatus(resolved) or ()]
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file whose presence records that a step is complete."""
+    system, resolved = resolve(spark, path)
+    system.create(resolved).close()
+
+
 def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
     """The values of a table's first partition column, as its folder names spell them."""
     prefix = f"{column}="

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,13 +24,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="daybrief-"))
-        root = context.getCheckpointDir()
+        root = f"file:{_local_root().name}"
     return f"{root.rstrip('/')}/daybrief-{label}-{uuid.uuid4().hex}"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session's tasks run inside its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="daybrief-", ignore_cleanup_errors=True)
+
+
 class Scratch:
     """The intermediate tables of one job, in a folder that belongs to that job alone."""
 
