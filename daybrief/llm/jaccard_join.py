@@ -155,7 +155,8 @@ def _spokes(entries: DataFrame, percent: int) -> DataFrame:
     return (
         entries.where(f"members > {CROWDED_BUCKET} AND set_id <> centre.set_id")
         .where(f"least(reach, centre.reach) * {100 + percent} >= (size + centre.size) * {percent}")
-        .selectExpr("least(set_id, centre.set_id) AS low", "greatest(set_id, centre.set_id) AS high")
+        .withColumn("hub", F.col("centre.set_id"))
+        .selectExpr("least(set_id, hub) AS low", "greatest(set_id, hub) AS high")
     )
 
 

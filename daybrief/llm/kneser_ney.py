@@ -96,7 +96,9 @@ def text_bits(chunk: pa.Table, entries: SortedEntries, order: int) -> np.ndarray
     return result
 
 
-def probabilities(language: int, size: int, grams: np.ndarray, entries: SortedEntries) -> np.ndarray:
+def probabilities(
+    language: int, size: int, grams: np.ndarray, entries: SortedEntries
+) -> np.ndarray:
     """The probability of each n-gram's last byte after the ``size`` - 1 before it."""
     if not size:
         return np.full(len(grams), 1 / BYTE_VALUES)

@@ -53,7 +53,7 @@ def fit_language_model(documents: DataFrame) -> LanguageModel:
     schema = "is_word boolean, key long, value long"
     partial = map_chunks(id_and_text(documents).select("text"), count, schema, COUNTING_BYTES)
     counts = materialize(_summed(partial, "is_word", "key"), "counts")
-    words, windows = (counts.where(F.col("is_word") == kind).drop("is_word") for kind in (True, False))
+    words, windows = (counts.where(kind).drop("is_word") for kind in ("is_word", "NOT is_word"))
     totals = counts.selectExpr(
         "sum(value) FILTER (WHERE is_word)",
         "sum(value) FILTER (WHERE NOT is_word AND key & 255 = 255)",

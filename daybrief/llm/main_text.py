@@ -160,9 +160,9 @@ def _article(layout: Layout, evidence: _Evidence) -> tuple[str, int]:
 
     def is_kept(block: int) -> bool:
         element = layout.elements[block]
-        is_body = layout.paths[element] == body_path
+        tag, is_body = layout.tags[element], layout.paths[element] == body_path
         is_link = 5 * layout.link_chars[block] > 3 * len(layout.texts[block])
-        if is_link and layout.tags[element] != "h1" and not (is_body and layout.tags[element] == "p"):
+        if is_link and tag != "h1" and not (is_body and tag == "p"):
             return False
         if is_body or layout.is_plain_prose[element]:
             return is_near_copy or not evidence.is_repeated_widely[block]

@@ -82,7 +82,9 @@ def nearest_neighbours(
     return search(index, queries, settings.neighbours)
 
 
-def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex | None:
+def build_index(
+    vectors: DataFrame, settings: IndexSettings = IndexSettings()
+) -> VectorIndex | None:
     """Index all usable ``vectors``; None if there are none."""
     dimension, count = _commonest_length(vectors)
     if not count:

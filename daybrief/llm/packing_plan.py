@@ -100,7 +100,8 @@ def best_configurations(
             direction = inverse @ entering
             limiting = np.flatnonzero(direction > 1e-7)
             leaving = limiting[((amounts[limiting] + 1e-13) / direction[limiting]).argmin()]
-            row, amount = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
+            pivot = direction[leaving]
+            row, amount = inverse[leaving] / pivot, amounts[leaving] / pivot
             inverse -= np.outer(direction, row)
             amounts = np.maximum(amounts - direction * amount, 0)
             basis[leaving], inverse[leaving], amounts[leaving] = entering, row, amount
@@ -167,7 +168,7 @@ class _Shelf:
             yield filled
 
     def best_fit(self, length: int) -> None:
-        """Put each unplaced piece of ``length`` where it leaves least room, or in a new sequence."""
+        """Put each unplaced piece of ``length`` where it leaves least room."""
         while left := self._total[length] - self._placed[length]:
             room = self._has_room.find(True, length)
             if room < 0:

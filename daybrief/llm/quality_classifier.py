@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from daybrief.llm.additive_model import AdditiveModel, fit_additive_model
 from daybrief.llm.arrays import from_rows, to_rows
 from daybrief.llm.corpus import hash_sample, id_and_text
-from daybrief.llm.tasks import Columns, chunks, map_chunks, ship_package
+from daybrief.llm.tasks import Columns, chunks, map_chunks
 from daybrief.llm.text_features import FEATURES, feature_matrix
 from daybrief.llm.texts import Texts
+from daybrief.session import ship_package
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 100_000

@@ -44,7 +44,9 @@ class Limits:
     settled_words: int = 400
 
 
-def judge_documents(documents: DataFrame, limits: Limits = Limits(), order: int = ORDER) -> DataFrame:
+def judge_documents(
+    documents: DataFrame, limits: Limits = Limits(), order: int = ORDER
+) -> DataFrame:
     """Per row: ``doc_id``, the counts of ``text_counts``, the verdicts and ``text_hash``.
 
     - ``base_failed``: it has too few words, or too many of them in repeated runs;

@@ -3,11 +3,7 @@
 The functions given here take Arrow tables and return their result as a dictionary of columns.
 """
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +13,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from daybrief.llm.arrays import even_slices
-from daybrief.sources import files
-from daybrief.sources.scratch import scratch_folder
+from daybrief.session import ship_package
 
 MEGABYTE = 1 << 20
 
 Columns = dict[str, object]
 
-_PACKAGE = Path(__file__).parents[1]
-_ARCHIVE = "daybrief-code.zip"
-_shipping = Lock()
-
 
 def map_chunks(
     rows: DataFrame,
@@ -78,26 +69,6 @@ def chunks(table: pa.Table, chunk_bytes: int = MEGABYTE) -> Iterator[pa.Table]:
     return (table[rows] for rows in even_slices(weights, chunk_bytes))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed."""
-    context = spark.sparkContext
-    with _shipping:
-        # A package that is itself an archive came through --py-files and is already there.
-        if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        system, path = files.resolve(spark, f"{scratch_folder(spark, 'code')}/{_ARCHIVE}")
-        stream = system.create(path)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
-        context.addPyFile(system.makeQualified(path).toString())
-
-
 def _prepare(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
     """Ready the executors, and give the conversion of a function's result to ``schema``."""
     ship_package(spark)

@@ -66,8 +66,8 @@ def similar_pairs(texts: dict[int, str | None], percent: int = 80) -> dict[tuple
     for doc_id in sorted(sets):
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
-    found = {}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    found, sharing = {}, set(map(tuple, holders.values()))
+    for a, b in {pair for ids in sharing for pair in combinations(ids, 2)}:
         common = len(sets[a] & sets[b])
         either = len(sets[a]) + len(sets[b]) - common
         if 100 * common >= percent * either:

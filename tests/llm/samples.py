@@ -65,7 +65,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def awkward_documents(spark: SparkSession) -> DataFrame:
     """A repeated row, a tie with it, nulls in every column, and extra columns."""
-    rows = [(1, prose(1), "xx")] * 2 + [(2, prose(1), "xx"), (None, prose(2), None), (3, None, None)]
+    rows = [(1, prose(1), "xx")] * 2
+    rows += [(2, prose(1), "xx"), (None, prose(2), None), (3, None, None)]
     return with_clashes(frame(spark, rows, "doc_id long, text string, lang string"))
 
 

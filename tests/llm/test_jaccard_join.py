@@ -49,7 +49,8 @@ def test_the_tree_returns_exactly_the_points_whose_bound_is_high_enough():
     found = [pair for part in Forest(points).search(points, 80) for pair in zip(*part)]
     overlap = np.minimum(counts[:, None], counts).sum(axis=2)
     overlap = np.minimum(overlap, np.minimum.outer(points.reach, points.reach))
-    expected = np.triu((180 * overlap >= 80 * np.add.outer(size, size)) & (tree[:, None] == tree), 1)
+    is_enough = 180 * overlap >= 80 * np.add.outer(size, size)
+    expected = np.triu(is_enough & (tree[:, None] == tree), 1)
     assert 0 < expected.sum() < 700**2 / 20 and sorted(found) == list(zip(*expected.nonzero()))
 
 
@@ -74,7 +75,8 @@ def test_a_large_group_of_near_copies_needs_about_one_link_each(spark):
 def test_odd_texts_and_the_exact_threshold(spark):
     words = prose(9, 104).split()
     at_and_below = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
-    texts = [*at_and_below, *ODD_TEXTS, *ODD_TEXTS[:4], " ONE\n", "one one", edited(ODD_TEXTS[-1], 7)]
+    texts = [*at_and_below, *ODD_TEXTS, *ODD_TEXTS[:4]]
+    texts += [" ONE\n", "one one", edited(ODD_TEXTS[-1], 7)]
     found = groups_of(spark, texts)
     assert found == plain.duplicate_groups(dict(enumerate(texts)))
     assert found[:3] == [(0, 100, 0), (1, 80, 0), (2, 79, 2)]

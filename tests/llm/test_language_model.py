@@ -65,14 +65,15 @@ def test_tables_too_large_to_broadcast_give_the_same_scores(spark, model, monkey
     distributed = fit_language_model(documents(spark, TRAINING).repartition(3))
     assert distributed.word_counts.shared is distributed.context_counts.shared is None
     texts = documents(spark, [*UNSEEN, None, "???"])
-    found, expected = (np.array(rows_of(score_documents(texts, each))) for each in (distributed, model))
-    assert found == pytest.approx(expected, rel=1e-5)
+    found, expected = (rows_of(score_documents(texts, each)) for each in (distributed, model))
+    assert np.array(found) == pytest.approx(np.array(expected), rel=1e-5)
 
 
 def test_awkward_rows_and_no_rows(spark, model):
     awkward = awkward_documents(spark)
     found = rows_of(score_documents(awkward, fit_language_model(awkward)))
-    assert [row[:3] for row in found] == [*[(n, 121, 121) for n in (1, 1, 2)], (3, 1, 1), (None, 121, 121)]
+    alike = [(doc_id, 121, 121) for doc_id in (1, 1, 2)]
+    assert [row[:3] for row in found] == [*alike, (3, 1, 1), (None, 121, 121)]
     assert found[0][3:] == pytest.approx(found[2][3:])
     assert score_documents(documents(spark, []), model).count() == 0
     ignorant = score_documents(documents(spark, ["ab"]), fit_language_model(documents(spark, [])))

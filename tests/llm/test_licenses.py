@@ -47,7 +47,7 @@ def test_each_notice_is_told_from_the_others(spark):
 def test_edits_shift_the_diagonal_but_keep_the_span(spark):
     words = PERMISSION.replace("and/or", "and or").split()
     changed = [*words[:12], "two", "more", *words[12:25], *words[26:40], "other", *words[41:]]
-    scattered = [word for start in range(0, 51, 3) for word in [*words[start : start + 3], "x", "y"]]
+    scattered = [word for at in range(0, 51, 3) for word in [*words[at : at + 3], "x", "y"]]
     (span,), *nothing = notices_in(spark, [" ".join(w) for w in (changed, scattered, words[:20])])
     assert (span.label, span.first_word, span.last_word) == ("mit", 0, len(changed) - 1)
     assert span.score == pytest.approx((len(words) - 2) / len(changed))
@@ -55,7 +55,8 @@ def test_edits_shift_the_diagonal_but_keep_the_span(spark):
 
 
 def test_repeats_are_separate_spans_and_key_words_are_required(spark):
-    repeats, other = notices_in(spark, ["All rights reserved. " * 3, "Released under the Zed License"])
+    texts = ["All rights reserved. " * 3, "Released under the Zed License"]
+    repeats, other = notices_in(spark, texts)
     assert [span.first_word for span in repeats] == [0, 3, 6] and other == []
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from daybrief.llm import neighbours, queries
 from daybrief.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from daybrief.llm.neighbours import build_index, exact_neighbours, nearest_neighbours, recall, search
+from daybrief.llm.neighbours import exact_neighbours, nearest_neighbours, recall, search
 from tests.llm.samples import frame, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -54,7 +54,7 @@ def test_clustered_vectors_are_replicated_and_need_few_lists(spark):
     matrix = clustered(6000)
     vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
     asking = vectors.where("vec_id % 20 = 0")
-    index, exact = build_index(vectors), exact_neighbours(vectors, asking)
+    index, exact = neighbours.build_index(vectors), exact_neighbours(vectors, asking)
     assert_same_rows(rows_of(exact), brute_force(matrix, range(0, 6000, 20)))
     assert index.postings.select("vec_id").distinct().count() == 6000 < index.list_sizes.sum()
     assert index.beam < len(index.list_sizes) / 5 and recall(search(index, asking), exact) >= 0.9
@@ -71,7 +71,7 @@ def test_a_third_of_the_vectors_being_equal_is_split_and_ties_go_to_smaller_ids(
 
 def test_unusable_rows_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (3, [-3.0, 0.0])]
-    broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
+    broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
     rows = [*usable, *enumerate(broken, 4), (None, [1.0, 1.0])]
     vectors = with_clashes(frame(spark, rows, VECTORS))
     found = rows_of(nearest_neighbours(vectors, vectors.where("NOT vec_id <=> 3")))

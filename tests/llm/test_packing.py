@@ -36,7 +36,9 @@ def sequences_planned(histogram: np.ndarray, small_length: int, groups: int) ->
     return max(each.first_sequence + each.pieces // each.per_sequence for each in plan)
 
 
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 60)), st.integers(0, 20), st.integers(1, 9))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 60)), st.integers(0, 20), st.integers(1, 9)
+)
 @settings(deadline=None, max_examples=300)
 def test_a_plan_places_every_piece_once(counts, small_length, groups):
     histogram = np.array([counts.get(length, 0) for length in range(41)])
@@ -59,7 +61,8 @@ def test_groups_have_equal_cardinality_and_round_up():
 def test_configurations_beat_best_fit_on_its_worst_case():
     histogram = np.zeros(101, np.int64)
     histogram[[51, 27, 26, 23]] = 600, 600, 600, 1200
-    assert (sequences_planned(histogram, 20, 5), sequences_planned(histogram, 100, 5)) == (900, 1100)
+    assert sequences_planned(histogram, small_length=20, groups=5) == 900
+    assert sequences_planned(histogram, small_length=100, groups=5) == 1100
 
 
 def test_billions_of_pieces_are_planned_within_a_percent_of_their_volume():
@@ -70,7 +73,8 @@ def test_billions_of_pieces_are_planned_within_a_percent_of_their_volume():
 
 def test_sequences_hold_exactly_the_documents_tokens(spark):
     texts = [*ODD_TEXTS, *(prose(seed, 7 * seed) for seed in range(60))]
-    packed = packing.pack_pieces(packing.cut_pieces(documents(spark, texts), tokenizer_file(), 512), 512)
+    pieces = packing.cut_pieces(documents(spark, texts), tokenizer_file(), 512)
+    packed = packing.pack_pieces(pieces, 512)
     sequences = {
         row.sequence_id: np.frombuffer(row.ids, "<u4").tolist()
         for row in packing.assemble_sequences(packed).collect()
@@ -101,6 +105,7 @@ def test_awkward_rows_misfits_and_no_rows(spark):
     packed = packing.pack_pieces(pieces).collect()
     assert Counter(row.doc_id for row in packed) == {1: 2, 2: 1, 3: 1, None: 1}
     assert count_valid_sequences([(r.sequence_id, r.offset, r.length) for r in packed], 2048) == 1
-    misfits = frame(spark, [(1, 0, 0), (2, 0, 11), (3, 0, None)], "doc_id int, piece int, length int")
+    rows = [(1, 0, 0), (2, 0, 11), (3, 0, None)]
+    misfits = frame(spark, rows, "doc_id int, piece int, length int")
     assert [row[3:] for row in rows_of(packing.pack_pieces(misfits, 10))] == [(None, None)] * 3
     assert packing.pack_pieces(packing.cut_pieces(documents(spark, []), tokenizer_file())).isEmpty()

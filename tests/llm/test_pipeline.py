@@ -24,7 +24,8 @@ def write_corpus(folder, rows: list[tuple], labels: list[tuple]) -> str:
 
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     clean = [(n, prose(n, 150 + 5 * n), "xx") for n in range(80)]
-    clean += [(80, prose(80, 30_000), "xx"), (None, prose(81, 200), "xx"), (82, prose(82, 200), None)]
+    clean += [(80, prose(80, 30_000), "xx")]
+    clean += [(None, prose(81, 200), "xx"), (82, prose(82, 200), None)]
     # Made-up junk, stubs and copies.
     junk = [(100 + n, prose(100 + n).upper().replace(" ", "!! "), "xx") for n in range(20)]
     stubs = [(200 + n, prose(200 + n, 12), "xx") for n in range(8)]

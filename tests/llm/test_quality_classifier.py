@@ -35,7 +35,8 @@ def test_only_a_pair_table_can_learn_an_interaction():
 
 def test_held_out_sample_documents_are_classified_well(spark, medium_tables):
     scores = queries.quality_scores(spark, medium_tables)
-    labelled = scores.join(read(spark, medium_tables, "labels"), "doc_id").where("held_out").toPandas()
+    labels = read(spark, medium_tables, "labels")
+    labelled = scores.join(labels, "doc_id").where("held_out").toPandas()
     assert scores.count() == 1000 and set(labelled.quality) == {0, 1}
     assert (labelled.predicted == labelled.quality).mean() > 0.97
 

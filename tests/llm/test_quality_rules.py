@@ -30,7 +30,8 @@ def textbook_probability(counts: Counter, gram: bytes) -> float:
     rivals = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     if not rivals:
         return lower
-    return (counts[gram] - discount(counts[gram]) + sum(map(discount, rivals)) * lower) / sum(rivals)
+    own = counts[gram] - discount(counts[gram])
+    return (own + sum(map(discount, rivals)) * lower) / sum(rivals)
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,8 @@ def test_probabilities_match_the_textbook_and_add_up_to_one(spark):
 def test_both_bands_reject_in_each_language_on_either_lookup_path(mixed, monkeypatch):
     judged = judge_documents(mixed)
     rejected = {row.doc_id: row for row in judged.collect() if not row.kept}
-    assert set(rejected) == {200, 201, 202} and not any(row.base_failed for row in rejected.values())
+    assert set(rejected) == {200, 201, 202}
+    assert not any(row.base_failed for row in rejected.values())
     assert rejected[200].perplexity > rejected[200].upper_band
     assert rejected[201].perplexity < rejected[201].lower_band
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ENTRIES", 10)

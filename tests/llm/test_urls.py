@@ -49,7 +49,8 @@ def test_ties_repeats_clashes_and_no_rows(spark, untrained):
 def test_features(spark):
     page = frame(spark, [(1, "ab://a-a.zzz/1/2.html?k=1&v")], PAGES)
     row = urls._with_features(urls._parsed(page)).first()
-    assert (row.path_depth, row.parameters, row.file_suffix_length, row.host_hyphens) == (2, 2, 4, 1)
+    assert (row.path_depth, row.parameters, row.file_suffix_length) == (2, 2, 4)
+    assert (row.host_depth, row.host_hyphens, row.host_suffix_is_common) == (1, 1, 0)
     assert (row.digit_ratio, row.host_entropy) == pytest.approx((3 / 27, 1.84237), rel=1e-5)
 
 
@@ -71,4 +72,5 @@ def test_sample_pages_are_judged_in_the_scan_without_python(spark, medium_tables
     assert not re.search("Python|Arrow|Pandas|Exchange|RDD", plan_of(judged))
     by_model = judged.where("rule IS NULL").collect()
     blocked = {row.host for row in by_model if row.verdict == "block"}
-    assert blocked == {row.host for row in by_model if re.search("|".join(urls.ABUSE_WORDS), row.host)}
+    abusive = re.compile("|".join(urls.ABUSE_WORDS))
+    assert blocked == {row.host for row in by_model if abusive.search(row.host)}
