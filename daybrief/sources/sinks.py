@@ -10,6 +10,9 @@ from daybrief.sources import files
 
 Schema = T.StructType | str
 
+# How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer of one folder per value of ``columns``, for tables that grow with the logs.
@@ -19,6 +22,11 @@ def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.hint("rebalance", *columns).write.partitionBy(*columns)
 
 
+def overwrite(rows: DataFrame, table: str) -> None:
+    """Make ``rows`` the whole content of a table without partitions."""
+    _overwrite(rows.write, table)
+
+
 def replace_table(rows: DataFrame, table: str, column: str) -> None:
     """Make ``rows`` the whole content of a table partitioned by ``column``."""
     _overwrite(partitioned_writer(rows, column), table)
@@ -45,6 +53,7 @@ def replace_partition(rows: DataFrame, table: str, column: str, value: object) -
 
 def partition_path(table: str, column: str, value: object) -> str:
     """The folder of one partition. A value that could lead outside of it is refused."""
+    value = NULL_PARTITION if value is None else value
     if not re.fullmatch(r"[\w.-]+", str(value)):
         raise ValueError(f"a {column} may hold only letters, digits, '_', '.' and '-': {value!r}")
     return f"{table}/{column}={value}"
@@ -77,62 +86,65 @@ def _overwrite(writer: DataFrameWriter, table: str, mode: str = "static") -> Non
 
 
 class Snapshots:
-    """A table that is rewritten whole, with each numbered version in a folder of its own.
+    """A table that is rewritten whole, of which the latest few numbered versions are kept.
 
-    A version counts only once it is complete, so a writer that stops halfway leaves readers on the
-    version before.
+    The versions take turns in a fixed number of ``slots``, so storage stays bounded however often
+    the job is restarted. A version counts only once its marker is written, so a writer that stops
+    halfway leaves readers on the version before.
     """
 
-    def __init__(self, spark: SparkSession, table: str, schema: Schema):
+    def __init__(self, spark: SparkSession, table: str, schema: Schema, slots: int = 3):
         self._spark = spark
         self._table = table
         self._schema = schema
-        self._written: list[int] = []
+        self._slots = slots
+
+    def versions(self) -> list[int]:
+        """The complete versions that are still kept, oldest first."""
+        return sorted(_version_slots(self._spark, self._table))
 
     def has(self, version: int) -> bool:
-        """Whether ``version`` was written completely."""
-        return is_complete(self._spark, self._path(version))
+        """Whether ``version`` was written completely and is still kept."""
+        return version in self.versions()
 
     def latest(self, before: float = math.inf) -> int | None:
         """The highest complete version below ``before``, or None if there is none."""
-        return _latest_version(self._spark, self._table, before)
+        return max((version for version in self.versions() if version < before), default=None)
 
     def current(self) -> DataFrame:
         """The rows of the latest version."""
         return self.read(self.latest())
 
-    def read(self, version: int | None) -> DataFrame:
-        """The rows of ``version``; None stands for the empty table before the first."""
-        if version is None:
+    def read(self, *versions: int | None) -> DataFrame:
+        """The rows of all these versions; None stands for the empty table before the first."""
+        slots = _version_slots(self._spark, self._table)
+        paths = [_slot_path(self._table, slots[each]) for each in versions if each is not None]
+        if not paths:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._path(version))
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def write(self, rows: DataFrame, version: int) -> None:
-        """Store ``rows`` as ``version``, in place of any unfinished attempt at it."""
-        _overwrite(rows.write, self._path(version))
-        if version not in self._written:
-            self._written.append(version)
-
-    def prune(self, keep: int = 3) -> None:
-        """Remove all but the newest ``keep`` of the versions that this object itself wrote."""
-        while len(self._written) > keep:
-            system, resolved = files.resolve(self._spark, self._path(self._written.pop(0)))
-            system.delete(resolved, True)
-
-    def _path(self, version: int) -> str:
-        return partition_path(self._table, "version", version)
+        """Store ``rows`` as ``version``, in its own slot, a free one, or that of the oldest."""
+        slots = _version_slots(self._spark, self._table)
+        free = set(range(self._slots)) - set(slots.values())
+        path = _slot_path(self._table, slots.get(version, min(free) if free else slots[min(slots)]))
+        overwrite(rows, path)
+        files.mark(self._spark, f"{path}/_VERSION-{version}")
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The current rows of a table that another process keeps as ``Snapshots``."""
-    version = _latest_version(spark, table, math.inf)
-    if version is None:
+    slots = _version_slots(spark, table)
+    if not slots:
         raise FileNotFoundError(f"{table} has no complete version yet")
-    return spark.read.parquet(partition_path(table, "version", version))
+    return spark.read.parquet(_slot_path(table, slots[max(slots)]))
+
+
+def _version_slots(spark: SparkSession, table: str) -> dict[int, int]:
+    markers = files.matching(spark, table, "slot-*/_VERSION-*")
+    found = (re.search(r"slot-(\d+)/_VERSION-(\d+)$", marker) for marker in markers)
+    return {int(marker[2]): int(marker[1]) for marker in found}
 
 
-def _latest_version(spark: SparkSession, table: str, before: float) -> int | None:
-    for version in sorted(map(int, files.partition_values(spark, table, "version")), reverse=True):
-        if version < before and is_complete(spark, partition_path(table, "version", version)):
-            return version
-    return None
+def _slot_path(table: str, slot: int) -> str:
+    return f"{table}/slot-{slot}"

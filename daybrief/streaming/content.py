@@ -1,17 +1,17 @@
 """What is being read right now: trending posts, and how often a view turns into a like."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.functions.clock import HOUR, MINUTE, floor_to, from_micros, to_micros
-from daybrief.functions.dates import days_before, in_dates
 from daybrief.operators.activity import identified
 from daybrief.operators.ranking import top_rows
+from daybrief.operators.skew import broadcast_if_small
 from daybrief.sources.scratch import cached
-from daybrief.sources.sinks import no_rows, read_stored, replace_partitions
-from daybrief.streaming.distinct import DISORDER_HOURS, combine_repeats, expiring
-from daybrief.streaming.runtime import LiveTable, keep_snapshots
+from daybrief.sources.sinks import Snapshots, no_rows
+from daybrief.streaming.distinct import combine_repeats, expiring
+from daybrief.streaming.runtime import LiveTable, Merge, MergedTable, for_each_batch, keep_merged
 from daybrief.streaming.source import timely
 
 TRENDING_PLACES = 5
@@ -19,7 +19,6 @@ TRENDING_WINDOW = HOUR
 TRENDING_STEP = 15 * MINUTE
 CONVERSION_LIMIT = 10 * MINUTE
 
-_TRENDING = "window_start timestamp_ntz, place int, post_id bigint, viewers bigint"
 _CONVERSION = "hour_start timestamp_ntz, views bigint, converted bigint, conversion double"
 _CELL = ["user_id", "post_id", "slot"]
 
@@ -28,12 +27,12 @@ def keep_trending_posts(
     feed: DataFrame,
     folder: str,
     every: str | None = None,
-    disorder_hours: int | None = DISORDER_HOURS,
+    disorder_hours: int | None = None,
 ) -> LiveTable:
     """Keep the posts with most distinct viewers in each sliding hour of the ``timely`` rows.
 
     Viewer counts only grow, so a window's new leaders are among its old leaders and the posts whose
-    count the batch changed.
+    count the batch changed. A batch stores just the best of those posts.
     """
     views = _post_actions(feed, m.IS_VIEW).select(
         "user_id", "post_id", floor_to("at", TRENDING_STEP).alias("step")
@@ -47,29 +46,25 @@ def keep_trending_posts(
         .agg(F.expr("count(*) AS viewers"))
         .select(from_micros("start").alias("window_start"), "post_id", "viewers")
     )
+    return keep_merged(counts, "update", _leaders, _TRENDING, folder, every)
 
-    def revise(leaders: DataFrame, changed: DataFrame, _number: int) -> DataFrame:
-        order = [F.desc("viewers"), F.asc("post_id")]
-        challengers = top_rows(changed, ["window_start"], order, TRENDING_PLACES)
-        contenders = (
-            leaders.unionByName(challengers)
-            .groupBy("window_start", "post_id")
-            .agg(F.expr("max(viewers) AS viewers"))
-        )
-        winners = top_rows(contenders, ["window_start"], order, TRENDING_PLACES)
-        return winners.select(leaders.columns)
 
-    return keep_snapshots(counts, "update", _TRENDING, revise, folder, every)
+def read_trending_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The current table of the trending job that writes to ``folder``."""
+    return MergedTable(spark, folder, _TRENDING).read()
 
 
 def keep_view_conversion(feed: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep, per hour, the distinct ``timely`` views and those liked within ten minutes.
 
     A stream-to-stream join would pair every view with every like of a busy user and post. Instead
-    views and likes are journalled by date, and a batch looks up only the journal rows next to its
-    own. The hours gain what those rows yield with the batch, less what they yield without it.
+    views and likes are journalled by date, and a batch looks up the journal rows next to its own,
+    on those dates alone. The hours gain what those rows yield with the batch, less what they yield
+    without it.
     """
-    spark, journal = feed.sparkSession, f"{folder}/journal"
+    spark = feed.sparkSession
+    journal = MergedTable(spark, f"{folder}/journal", _JOURNAL)
+    hours = Snapshots(spark, f"{folder}/table", _CONVERSION)
     actions = _post_actions(feed, m.IS_VIEW_OR_LIKE).select(
         "user_id",
         "post_id",
@@ -79,29 +74,46 @@ def keep_view_conversion(feed: DataFrame, folder: str, every: str | None = None)
         "date",
     )
 
-    def revise(hours: DataFrame, batch: DataFrame, number: int) -> DataFrame:
-        numbered = batch.distinct().withColumn("batch", F.lit(number).cast("bigint"))
-        with cached(numbered):
-            first, last = numbered.agg(F.min("date"), F.max("date")).first()
-            if first is None:
-                return hours
-            replace_partitions(numbered, journal, "date", "batch")
-        nearby = read_stored(spark, journal, numbered.schema).where(
-            in_dates(days_before(first, 1), days_before(last, -1))
-        )
-        arrived = nearby.where(f"batch = {number}").drop("batch")
-        earlier = nearby.where(f"batch < {number}").drop("batch")
-        known = _next_to(arrived, earlier) if number > 0 else no_rows(spark, arrived.schema)
-        return (
-            hours.drop("conversion")
-            .unionByName(_hourly_conversions(known.unionByName(arrived), sign=1))
-            .unionByName(_hourly_conversions(known, sign=-1))
-            .groupBy("hour_start")
-            .agg(*m.sums("views", "converted"))
-            .withColumn("conversion", m.ratio("converted", "views"))
-        )
+    def handle(batch: DataFrame, number: int) -> None:
+        with cached(batch.distinct()) as arrived:
+            # The hours come first, while the journal is sure to hold only the earlier batches.
+            if not hours.has(number):
+                known = _next_to(arrived, journal) if number else no_rows(spark, arrived.schema)
+                previous = hours.read(hours.latest(before=number))
+                hours.write(_revised_hours(previous, known, arrived), number)
+            journal.add(arrived, number)
+
+    return LiveTable(for_each_batch(actions, "append", handle, folder, every), hours.current)
+
+
+def _leaders(counts: DataFrame) -> DataFrame:
+    order = [F.desc("viewers"), F.asc("post_id")]
+    return top_rows(counts, ["window_start"], order, TRENDING_PLACES).selectExpr(
+        "window_start", "place", "post_id", "viewers", "date(window_start) AS date"
+    )
+
 
-    return keep_snapshots(actions, "append", _CONVERSION, revise, folder, every)
+def _new_leaders(leaders: DataFrame, challengers: DataFrame) -> DataFrame:
+    contenders = leaders.unionByName(challengers).groupBy("window_start", "post_id")
+    return _leaders(contenders.agg(F.expr("max(viewers) AS viewers")))
+
+
+def _own_dates(_stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return changes.select("date")
+
+
+_TRENDING = Merge(
+    "window_start timestamp_ntz, place int, post_id bigint, viewers bigint, date date",
+    "date",
+    _own_dates,
+    _new_leaders,
+)
+_JOURNAL = Merge(
+    "user_id bigint, post_id bigint, slot bigint, at bigint, is_like boolean, date date",
+    "date",
+    _own_dates,
+    lambda stored, arrived: stored.unionByName(arrived),
+)
 
 
 def _post_actions(feed: DataFrame, condition: str) -> DataFrame:
@@ -109,11 +121,25 @@ def _post_actions(feed: DataFrame, condition: str) -> DataFrame:
     return rows.withColumn("at", to_micros())
 
 
-def _next_to(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The ``earlier`` actions of an arrived user and post, in the same or an adjacent slot."""
+def _next_to(arrived: DataFrame, journal: MergedTable) -> DataFrame:
+    """The journalled actions of an arrived user and post, in the same or an adjacent slot."""
     adjacent = F.expr(f"array(slot - {CONVERSION_LIMIT}, slot, slot + {CONVERSION_LIMIT})")
     touched = arrived.withColumn("slot", F.explode(adjacent)).select(_CELL).distinct()
-    return earlier.join(touched, _CELL, "left_semi")
+    dates = touched.select(F.to_date(from_micros("slot"))).distinct().collect()
+    stored, pending = journal.parts()
+    nearby = stored.unionByName(pending).where(F.col("date").isin([day for (day,) in dates]))
+    return nearby.join(broadcast_if_small(touched), _CELL, "left_semi")
+
+
+def _revised_hours(hours: DataFrame, known: DataFrame, arrived: DataFrame) -> DataFrame:
+    return (
+        hours.drop("conversion")
+        .unionByName(_hourly_conversions(known.unionByName(arrived), sign=1))
+        .unionByName(_hourly_conversions(known, sign=-1))
+        .groupBy("hour_start")
+        .agg(*m.sums("views", "converted"))
+        .withColumn("conversion", m.ratio("converted", "views"))
+    )
 
 
 def _hourly_conversions(actions: DataFrame, sign: int) -> DataFrame:

@@ -12,7 +12,7 @@ from daybrief.functions.clock import DAY
 from daybrief.operators.activity import dated, identified
 from daybrief.operators.comparison import compare_metrics
 from daybrief.plans.series import MESSAGE_COLUMNS, with_message_ratio
-from daybrief.streaming.distinct import DISORDER_HOURS, combine_repeats, expiring
+from daybrief.streaming.distinct import combine_repeats, expiring
 from daybrief.streaming.runtime import LiveTable, keep_snapshots
 from daybrief.streaming.source import timely
 
@@ -23,7 +23,7 @@ def keep_feed_summary(
     feed: DataFrame,
     folder: str,
     every: str | None = None,
-    disorder_hours: int | None = DISORDER_HOURS,
+    disorder_hours: int | None = None,
 ) -> LiveTable:
     """Keep users, views, likes and ctr per date, over the ``timely`` rows of the feed."""
     rows = dated(timely(feed))

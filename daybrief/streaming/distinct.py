@@ -1,4 +1,4 @@
-"""Removing repeats from a stream, with bounded state and no hot task."""
+"""Removing repeats from a stream with no hot task, and letting old state expire on request."""
 
 from collections.abc import Iterator
 
@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from daybrief.functions.clock import DAY
 from daybrief.streaming.source import LATENESS_HOURS
 
-# How far files may land out of the order of their loaded_at. None keeps all state for ever, which
-# is what replaying old files in arbitrary order needs.
-DISORDER_HOURS = 48
-
 # A watermark starts at 1970 and would drop anything older. Only distances between event times
 # matter, so they are counted from before the year 1 instead.
 _EVENT_TIME_OFFSET = 2000 * 366 * DAY
@@ -34,10 +30,12 @@ def combine_repeats(rows: DataFrame) -> DataFrame:
 
 
 def expiring(rows: DataFrame, micros: Column, disorder_hours: int | None) -> DataFrame:
-    """Add ``event_time`` to ``timely`` rows, with a watermark that none of them can fall behind.
+    """Add ``event_time`` to ``timely`` rows, and a watermark if state is to expire.
 
-    ``micros`` must lie within the day before the row's time. The watermark follows a row that may
-    be eight days early, and must still admit one that is eight days late.
+    ``disorder_hours`` is the caller's promise of how far files may land out of the order of their
+    loaded_at. None promises nothing, and keeps all state. ``micros`` must lie within the day before
+    the row's time. The watermark follows a row that may be eight days early, and must still admit
+    one that is eight days late.
     """
     timed = rows.withColumn("event_time", F.timestamp_micros(micros + _EVENT_TIME_OFFSET))
     if disorder_hours is None:

@@ -1,6 +1,7 @@
 """The streaming jobs, each wired to the files that it reads."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,7 @@ from daybrief.operators.activity import combine_logs
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, Table
 from daybrief.sources.tables import Source
 from daybrief.streaming import content, daily, loading, users
-from daybrief.streaming.distinct import DISORDER_HOURS
-from daybrief.streaming.runtime import LiveTable
+from daybrief.streaming.runtime import LiveTable, refusing_loss
 from daybrief.streaming.source import stream_table
 
 
@@ -19,7 +19,9 @@ from daybrief.streaming.source import stream_table
 class StreamSetup:
     """Where one streaming job reads and writes, and at what pace.
 
-    Each method starts a job, or resumes it if ``folder`` already holds its progress.
+    Each method starts a job, or resumes it if ``folder`` already holds its progress. Files may land
+    in any order. If they are known to land within ``disorder_hours`` of their load order, saying so
+    lets the feed summary, the distinct actions and the trending posts release their old state.
     """
 
     spark: SparkSession
@@ -28,15 +30,10 @@ class StreamSetup:
     every: str | None = None
     files_per_batch: int | None = None
     run_date: date | None = None
-    disorder_hours: int | None = DISORDER_HOURS
-
-    def in_any_order(self) -> "StreamSetup":
-        """The same setup for files that may land in any order; no state ever expires."""
-        return replace(self, disorder_hours=None)
+    disorder_hours: int | None = None
 
     def feed_summary(self) -> LiveTable:
-        feed = self._stream(FEED_ACTIONS, "loaded_at")
-        return daily.keep_feed_summary(feed, self.folder, self.every, self.disorder_hours)
+        return self._expiring(daily.keep_feed_summary, "loaded_at")
 
     def active_users(self) -> LiveTable:
         return daily.keep_active_users(self._activity(), self.folder, self.every)
@@ -54,8 +51,7 @@ class StreamSetup:
         return users.keep_sessions(self._activity("loaded_at"), self.folder, self.every)
 
     def distinct_actions(self) -> LiveTable:
-        feed = self._stream(FEED_ACTIONS, "os", "loaded_at")
-        return loading.keep_distinct_actions(feed, self.folder, self.every, self.disorder_hours)
+        return self._expiring(loading.keep_distinct_actions, "os", "loaded_at")
 
     def feed_ingest(self) -> LiveTable:
         lines = self._stream(FEED_LINES.lines)
@@ -70,8 +66,13 @@ class StreamSetup:
         return content.keep_view_conversion(feed, self.folder, self.every)
 
     def trending_posts(self) -> LiveTable:
-        feed = self._stream(FEED_ACTIONS, "loaded_at")
-        return content.keep_trending_posts(feed, self.folder, self.every, self.disorder_hours)
+        return self._expiring(content.keep_trending_posts, "loaded_at")
+
+    def _expiring(self, job: Callable[..., LiveTable], *extra: str) -> LiveTable:
+        feed = self._stream(FEED_ACTIONS, *extra)
+        return refusing_loss(
+            self.spark, self.folder, lambda: job(feed, self.folder, self.every, self.disorder_hours)
+        )
 
     def _activity(self, *extra: str) -> DataFrame:
         feed, messages = self._stream(FEED_ACTIONS, *extra), self._stream(MESSAGE_ACTIONS, *extra)

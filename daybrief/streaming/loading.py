@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from daybrief.functions.clock import to_micros
 from daybrief.jobs.ingest import Export, ingest, stored_lines
 from daybrief.sources.sinks import read_stored
-from daybrief.streaming.distinct import DISORDER_HOURS, combine_repeats, expiring
+from daybrief.streaming.distinct import combine_repeats, expiring
 from daybrief.streaming.runtime import LiveTable, for_each_batch, start
 from daybrief.streaming.source import timely
 
@@ -14,7 +14,7 @@ def keep_distinct_actions(
     feed: DataFrame,
     folder: str,
     every: str | None = None,
-    disorder_hours: int | None = DISORDER_HOURS,
+    disorder_hours: int | None = None,
 ) -> LiveTable:
     """Append each ``timely`` row once, however often and whenever the loader delivered it."""
     spark, table = feed.sparkSession, f"{folder}/table"

@@ -6,16 +6,18 @@ an unfinished micro-batch again after a restart, so every write here is safe to
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from daybrief.sources import sinks
+from daybrief.sources import files, sinks
+from daybrief.sources.scratch import cached, is_single_machine
 from daybrief.sources.sinks import Schema, Snapshots
 
+COMPACT_EVERY = 24
+
 # Defaults for jobs started here; whatever the session has set itself wins. RocksDB keeps state off
 # the heap. No sink waits for the watermark, so old state can expire with the next batch of data.
 _STREAMING_DEFAULTS = {
@@ -38,23 +40,35 @@ class LiveTable:
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    inspect: Callable[[StreamingQuery], None] | None = None
 
     def finish(self) -> DataFrame:
-        """Wait until the job ends and return its table. Losing rows to a watermark is an error."""
+        """Wait until the job ends, inspecting it every few seconds, and return its table."""
         ended = False
         while not ended:
-            ended = self.query.awaitTermination(timeout=10)
-            if self._has_dropped_rows():
-                self.query.stop()
-                raise LateRowsError("replay these files into a new folder with disorder_hours=None")
+            try:
+                ended = self.query.awaitTermination(timeout=2)
+            finally:
+                if self.inspect:
+                    self.inspect(self.query)
         return self.read()
 
-    def _has_dropped_rows(self) -> bool:
-        return any(
-            state.numRowsDroppedByWatermark
-            for batch in self.query.recentProgress
-            for state in batch.stateOperators
-        )
+
+def refusing_loss(spark: SparkSession, folder: str, job: Callable[[], LiveTable]) -> LiveTable:
+    """Start a job whose state may expire. Once it has dropped a row it fails, on restarts too."""
+    marker = f"{folder}/_ROWS_LOST"
+    error = LateRowsError(f"{folder} lacks rows; replay into a new folder without disorder_hours")
+    if files.exists(spark, marker):
+        raise error
+
+    def inspect(query: StreamingQuery) -> None:
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if any(state.numRowsDroppedByWatermark for state in states):
+            files.mark(spark, marker)
+            query.stop()
+            raise error
+
+    return replace(job(), inspect=inspect)
 
 
 def start(
@@ -63,7 +77,7 @@ def start(
     """Start or resume a job: once ``every`` interval, or, if None, until it has caught up."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     defaults, context = dict(_STREAMING_DEFAULTS), spark.sparkContext
-    if context.master.startswith("local"):
+    if is_single_machine(spark):
         # Every shuffle partition opens a state store, and one machine has no use for 200.
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _session_defaults(spark, defaults):
@@ -95,43 +109,109 @@ def keep_snapshots(
 
     def handle(batch: DataFrame, number: int) -> None:
         table.write(revise(table.read(table.latest(before=number)), batch, number), number)
-        table.prune()
 
     return LiveTable(for_each_batch(stream, mode, handle, folder, every), table.current)
 
 
-class PartitionedTable:
-    """A table that grows with the logs, of which each micro-batch rewrites a few partitions.
+@dataclass(frozen=True)
+class Merge:
+    """How the changes that micro-batches bring are combined with a table's stored rows.
+
+    Each function takes stored rows and changes. ``news`` leaves out the changes that alter nothing,
+    ``affected`` gives the values of the partition ``column`` that the others may alter, and
+    ``combine`` the rows that result from just those partitions.
+    """
+
+    schema: str
+    column: str
+    affected: Callable[[DataFrame, DataFrame], DataFrame]
+    combine: Callable[[DataFrame, DataFrame], DataFrame]
+    news: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+
+    def apply(self, stored: DataFrame, changes: DataFrame) -> tuple[Column, DataFrame]:
+        """Which stored rows are to be replaced, and the rows that replace them."""
+        changes = self.news(stored, changes) if self.news else changes
+        values = self.affected(stored, changes).distinct().collect()
+        is_affected = F.col(self.column).isin([value for (value,) in values])
+        return is_affected, self.combine(stored.where(is_affected), changes)
+
+
+class MergedTable:
+    """A table that grows with the logs, to which a micro-batch only adds its own changes.
 
-    The new content is first staged under the batch's number. A batch that runs again publishes the
-    staged rows again rather than merging into partitions that it may already have changed.
+    A batch writes them to ``changes`` and reads nothing, and ``read`` combines them with the stored
+    rows. The first batch and every ``COMPACT_EVERY``-th one fold them into ``table``, rewriting
+    just the affected partitions. That new content is staged first, so a batch that runs again
+    publishes it again rather than merging into partitions that it may already have changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, column: str):
+    def __init__(self, spark: SparkSession, folder: str, merge: Merge):
         self._spark = spark
         self._path = f"{folder}/table"
-        self._schema = schema
-        self._column = column
-        with_flag = T.StructType([*schema, T.StructField("is_row", T.BooleanType())])
-        self._staged = Snapshots(spark, f"{folder}/staged", with_flag)
+        self._merge = merge
+        self._changes = Snapshots(spark, f"{folder}/changes", merge.schema, COMPACT_EVERY)
+        self._staged = Snapshots(spark, f"{folder}/staged", f"{merge.schema}, is_row boolean", 2)
+
+    def parts(self) -> tuple[DataFrame, DataFrame]:
+        """The stored rows, and the changes that are not yet folded into them."""
+        compacted = self._staged.latest() or 0
+        pending = [number for number in self._changes.versions() if number > compacted]
+        stored = sinks.read_stored(self._spark, self._path, self._merge.schema)
+        return stored, self._changes.read(*pending)
 
     def read(self) -> DataFrame:
-        """The table, with its partition column."""
-        return sinks.read_stored(self._spark, self._path, self._schema)
-
-    def rewrite(self, number: int, old_rows: DataFrame, new_rows: DataFrame) -> None:
-        """Put ``new_rows`` in place of ``old_rows``, which must make up whole partitions."""
-        if not self._staged.has(number):
-            vacated = old_rows.select(self._column).distinct()
-            flagged = new_rows.withColumn("is_row", F.lit(True))
-            self._staged.write(flagged.unionByName(vacated, allowMissingColumns=True), number)
+        """The table as it stands after the latest batch, without its partition column."""
+        stored, changes = self.parts()
+        if changes.inputFiles():
+            is_affected, merged = self._merge.apply(stored, changes)
+            stored = stored.where(~is_affected).unionByName(merged)
+        return stored.drop(self._merge.column)
+
+    def add(self, changes: DataFrame, number: int) -> None:
+        """Store the changes of batch ``number``; doing so again has no further effect."""
+        if number % COMPACT_EVERY:
+            self._changes.write(changes, number)
+        elif number == 0:
+            rows = self._merge.combine(sinks.no_rows(self._spark, self._merge.schema), changes)
+            sinks.replace_table(rows, self._path, self._merge.column)
+        else:
+            self._compact(changes, number)
+
+    def _compact(self, latest: DataFrame, number: int) -> None:
+        column = self._merge.column
+        if self._staged.has(number):
+            # Spark commits a batch's state only if all of the batch has been read.
+            latest.write.format("noop").mode("append").save()
+        else:
+            stored, earlier = self.parts()
+            with cached(latest):
+                is_affected, merged = self._merge.apply(stored, earlier.unionByName(latest))
+                rows = merged.withColumn("is_row", F.lit(True))
+                vacated = stored.where(is_affected).select(column).distinct()
+                self._staged.write(rows.unionByName(vacated, allowMissingColumns=True), number)
         staged = self._staged.read(number)
-        sinks.replace_partitions(staged.where("is_row").drop("is_row"), self._path, self._column)
-        sizes = staged.groupBy(self._column).agg(F.expr("count(is_row) AS size"))
+        sinks.replace_partitions(staged.where("is_row").drop("is_row"), self._path, column)
+        sizes = staged.groupBy(column).agg(F.expr("count(is_row) AS size"))
         for value, _ in sizes.where("size = 0").collect():
-            nothing = sinks.no_rows(self._spark, self._schema)
-            sinks.replace_partition(nothing, self._path, self._column, value)
-        self._staged.prune(keep=1)
+            nothing = sinks.no_rows(self._spark, self._merge.schema)
+            sinks.replace_partition(nothing, self._path, column, value)
+
+
+def keep_merged(
+    stream: DataFrame,
+    mode: str,
+    changes_of: Callable[[DataFrame], DataFrame],
+    merge: Merge,
+    folder: str,
+    every: str | None,
+) -> LiveTable:
+    """Keep a ``MergedTable`` to which each micro-batch adds ``changes_of(batch)``."""
+    table = MergedTable(stream.sparkSession, folder, merge)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        table.add(changes_of(batch), number)
+
+    return LiveTable(for_each_batch(stream, mode, handle, folder, every), table.read)
 
 
 @contextmanager

@@ -1,8 +1,12 @@
-"""User-level tables that late rows may correct: first appearances and sessions."""
+"""User-level tables that late rows may correct: first appearances and sessions.
+
+Both are built from parts that can be combined in any order. A micro-batch therefore only stores its
+own parts, and needs neither a state store nor a look at the table.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
@@ -16,8 +20,7 @@ from daybrief.operators.sessions import (
     as_spans,
     merge_spans,
 )
-from daybrief.sources.scratch import cached
-from daybrief.streaming.runtime import LiveTable, PartitionedTable, for_each_batch
+from daybrief.streaming.runtime import LiveTable, Merge, MergedTable, keep_merged
 from daybrief.streaming.source import timely
 
 
@@ -26,43 +29,27 @@ def keep_first_appearances(
 ) -> LiveTable:
     """Keep one row per user: when and where they first acted in the lookback of ``run_date``.
 
-    The state store holds each user's minimum and passes on only those that a batch has lowered.
     The table is partitioned by the week of the first appearance, so settled weeks stay untouched.
     """
     # Time and service in one number, with the feed first on a tie, make the minimum a plain one.
-    ordered = identified(last_days(activity, run_date, LOOKBACK_DAYS)).select(
-        "user_id",
-        (to_micros() * 2 + F.expr(f"int({m.IS_MESSAGE})")).alias("rank"),
-        F.current_timestamp().alias("batch_time"),
-    )
-    lowered = (
-        ordered.groupBy("user_id")
-        .agg(
-            F.expr("min(rank) AS first"),
-            F.expr("min_by(batch_time, rank) = max(batch_time) AS is_lowered"),
-        )
-        .where("is_lowered")
-        .select(
-            "user_id",
-            from_micros("shiftright(first, 1)").alias("first_time"),
-            F.expr("if(first % 2 = 0, 'feed', 'message') AS first_service"),
-        )
-        .withColumn("is_new", in_days_before(run_date, WINDOW_DAYS, "date(first_time)"))
-        .withColumn("week", week_start(F.to_date("first_time")))
-    )
-    table = PartitionedTable(activity.sparkSession, folder, lowered.schema, "week")
+    rank = to_micros() * 2 + F.expr(f"int({m.IS_MESSAGE})")
+    rows = identified(last_days(activity, run_date, LOOKBACK_DAYS))
 
-    def handle(batch: DataFrame, number: int) -> None:
-        with cached(batch) as entries:
-            stored = table.read()
-            outdated = stored.join(entries, "user_id", "left_semi")
-            weeks = entries.unionByName(outdated).select("week").distinct().collect()
-            affected = stored.where(F.col("week").isin([week for (week,) in weeks]))
-            unchanged = affected.join(entries, "user_id", "left_anti")
-            table.rewrite(number, affected, unchanged.unionByName(entries))
+    def earliest(batch: DataFrame) -> DataFrame:
+        return (
+            batch.groupBy("user_id")
+            .agg(F.expr("min(rank) AS first"))
+            .select(
+                "user_id",
+                from_micros("shiftright(first, 1)").alias("first_time"),
+                F.expr("if(first % 2 = 0, 'feed', 'message') AS first_service"),
+            )
+            .withColumn("is_new", in_days_before(run_date, WINDOW_DAYS, "date(first_time)"))
+            .withColumn("week", week_start(F.to_date("first_time")))
+        )
 
-    query = for_each_batch(lowered, "update", handle, folder, every)
-    return LiveTable(query, lambda: table.read().drop("week"))
+    ranked = rows.select("user_id", rank.alias("rank"))
+    return keep_merged(ranked, "append", earliest, _APPEARANCES, folder, every)
 
 
 def keep_sessions(activity: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -75,22 +62,71 @@ def keep_sessions(activity: DataFrame, folder: str, every: str | None = None) ->
     """
     counts = m.rows_where(m.IS_FEED, "feed_rows"), m.messages()
 
-    def stored_form(spans: DataFrame) -> DataFrame:
-        return as_sessions(spans).withColumn("end_date", F.to_date("session_end"))
+    def spans(batch: DataFrame) -> DataFrame:
+        return _stored_form(activity_spans(batch, SESSION_GAP, *counts))
 
     rows = timely(activity).select("service", "user_id", "time")
-    schema = stored_form(activity_spans(rows, SESSION_GAP, *counts)).schema
-    table = PartitionedTable(activity.sparkSession, folder, schema, "end_date")
-
-    def handle(batch: DataFrame, number: int) -> None:
-        with cached(activity_spans(batch, SESSION_GAP, *counts)) as spans:
-            reach = F.to_date(from_micros(f"min(first_at) - {SESSION_GAP}"))
-            (earliest,) = spans.agg(reach).first()
-            if earliest is not None:
-                affected = table.read().where(F.col("end_date") >= earliest)
-                known = as_spans(affected.drop("end_date"))
-                merged = merge_spans(known.unionByName(spans), SESSION_GAP)
-                table.rewrite(number, affected, stored_form(merged))
-
-    query = for_each_batch(rows, "append", handle, folder, every)
-    return LiveTable(query, lambda: table.read().drop("end_date"))
+    return keep_merged(rows, "append", spans, _SESSIONS, folder, every)
+
+
+def read_first_appearances(spark: SparkSession, folder: str) -> DataFrame:
+    """The current table of the first-appearances job that writes to ``folder``."""
+    return MergedTable(spark, folder, _APPEARANCES).read()
+
+
+def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current table of the sessions job that writes to ``folder``."""
+    return MergedTable(spark, folder, _SESSIONS).read()
+
+
+def _lowered_entries(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries of unknown users and those that precede the stored one, whose week ``was``."""
+    known = stored.selectExpr("user_id", "struct(first_time, first_service) AS old", "week AS was")
+    is_lower = "old IS NULL OR struct(first_time, first_service) < old"
+    return entries.join(known, "user_id", "left").where(is_lower).drop("old")
+
+
+def _weeks_left_or_entered(_stored: DataFrame, lowered: DataFrame) -> DataFrame:
+    return lowered.selectExpr("explode(array_compact(array(week, was)))")
+
+
+def _earliest_entries(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    first = F.expr("min(struct(first_time, first_service, is_new, week)) AS first")
+    both = stored.unionByName(entries.drop("was"))
+    return both.groupBy("user_id").agg(first).select("user_id", "first.*")
+
+
+def _stored_form(spans: DataFrame) -> DataFrame:
+    return as_sessions(spans).withColumn("end_date", F.to_date("session_end"))
+
+
+def _dates_of_joined_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The end dates of the arrived spans, and of the stored sessions that reach their days."""
+    first = F.to_date(from_micros(f"first_at - {SESSION_GAP}"))
+    last = F.to_date(from_micros(f"last_at + {SESSION_GAP}"))
+    reached = as_spans(arrived).select(F.explode(F.sequence(first, last))).distinct().collect()
+    days = [day for (day,) in reached] or [date.max]
+    spanned = F.sequence(F.to_date("session_start"), "end_date")
+    nearby = stored.where((F.col("end_date") >= min(days)) & F.arrays_overlap(spanned, F.lit(days)))
+    return nearby.unionByName(arrived).select("end_date")
+
+
+def _joined_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    spans = as_spans(stored.unionByName(arrived).drop("end_date"))
+    return _stored_form(merge_spans(spans, SESSION_GAP))
+
+
+_APPEARANCES = Merge(
+    "user_id bigint, first_time timestamp_ntz, first_service string, is_new boolean, week date",
+    "week",
+    _weeks_left_or_entered,
+    _earliest_entries,
+    _lowered_entries,
+)
+_SESSIONS = Merge(
+    "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,"
+    " feed_rows bigint, messages bigint, end_date date",
+    "end_date",
+    _dates_of_joined_sessions,
+    _joined_sessions,
+)

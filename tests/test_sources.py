@@ -153,8 +153,14 @@ def test_snapshots_hide_an_unfinished_version_and_prune_only_their_own(spark, ou
         table.write(spark.range(1).select(F.raise_error("stopped").cast("long").alias("id")), 11)
     assert (table.latest(), table.latest(before=10), table.current().count()) == (10, 9, 10)
     assert read_snapshot(spark, output).count() == 10
-    table.prune(keep=1)
-    assert [version for version in range(12) if table.has(version)] == [1, 10]
+
+
+def test_snapshots_do_not_pile_up_across_restarts(spark, tmp_path):
+    folder = tmp_path / "a table"
+    for version in range(7):
+        Snapshots(spark, str(folder), "id bigint").write(spark.range(version), version)
+    assert Snapshots(spark, str(folder), "id bigint").versions() == [4, 5, 6]
+    assert len(list(folder.iterdir())) == 3
 
 
 def test_a_partition_name_cannot_lead_elsewhere(feed, output):

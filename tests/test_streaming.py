@@ -1,9 +1,11 @@
 """Streaming results do not depend on batch boundaries, arrival order or restarts."""
 
 import random
+import re
 import time
+from concurrent.futures import wait
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ import pytest
 from daybrief.definitions import definition_sql
 from daybrief.jobs.queries import feed_export_ingest, message_export_ingest
 from daybrief.sources.schemas import SchemaError
-from daybrief.streaming import queries
+from daybrief.streaming import queries, runtime, users
 from daybrief.streaming.distinct import combine_repeats
 from daybrief.streaming.jobs import STREAMS, StreamSetup
 from daybrief.streaming.runtime import LateRowsError
@@ -91,16 +93,21 @@ def interrupted_runs(request, spark, awkward_tables, tmp_path_factory):
     folder = tmp_path_factory.mktemp("streams")
 
     def check(job: str) -> None:
-        setup = empty_setup(spark, folder / job).in_any_order()
+        setup = empty_setup(spark, folder / job)
         for third in range(3):
             land_third(setup, awkward_tables, third, in_load_order=False)
             result = STREAMS[job](setup).finish()
-            if third == 1:
+            if third > 0:
                 forget_last_commit(setup)
         assert_final(result, job, awkward_tables)
+        assert_final(STREAMS[job](setup).finish(), job, awkward_tables)
 
-    with side_by_side(request, test_shuffled_batches_with_restarts_and_a_crash, check) as started:
-        yield started
+    # With compaction in every other batch, the crashes hit both kinds of batch.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runtime, "COMPACT_EVERY", 2)
+        with side_by_side(request, test_shuffled_batches_with_restarts_and_a_crash, check) as runs:
+            wait(runs.values())
+    return runs
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -113,22 +120,70 @@ def test_state_expires_without_losing_rows_that_come_in_load_order(setup, awkwar
     for third in range(3):
         land_third(setup, awkward_tables, third, in_load_order=True)
         time.sleep(0.05)
-    live = STREAMS[job](replace(setup, files_per_batch=1))
+    live = STREAMS[job](replace(setup, files_per_batch=1, disorder_hours=48))
     assert_final(live.finish(), job, awkward_tables)
     batches = live.query.recentProgress
     assert len(batches) == 3
     assert sum(state.numRowsRemoved for batch in batches for state in batch.stateOperators) > 0
 
 
-def test_rows_behind_the_watermark_are_an_error_rather_than_a_silent_loss(setup):
-    for day in ("2024-01-29", "2024-01-30", "2023-06-01"):
+def land_weeks_out_of_order(setup: StreamSetup) -> StreamSetup:
+    for day in ("2024-01-29", "2024-01-30", "2024-01-05"):
         land(setup, "feed_actions", [feed_row(1, 1, "view", day)])
         time.sleep(0.05)
-    with pytest.raises(LateRowsError):
-        replace(setup, files_per_batch=1).distinct_actions().finish()
-
-
-def test_a_late_row_joins_sessions_across_midnight_and_spares_older_ones(setup):
+    return replace(setup, files_per_batch=1)
+
+
+@pytest.mark.parametrize(("job", "rows"), list(zip(EXPIRING, (3, 3, 12))))
+def test_by_default_no_order_of_files_loses_a_row(setup, job, rows):
+    setup = land_weeks_out_of_order(setup)
+    first, restarted = (rows_of(STREAMS[job](setup).finish()) for _ in range(2))
+    assert len(first) == rows and first == restarted
+    assert job != "feed-summary" or [row[1] for row in first] == [1, 1, 1]
+
+
+def test_a_broken_promise_of_order_is_an_error_that_no_restart_passes_over(setup):
+    setup = replace(land_weeks_out_of_order(setup), disorder_hours=48)
+    for attempt in (setup, setup, replace(setup, disorder_hours=None)):
+        with pytest.raises(LateRowsError):
+            attempt.distinct_actions().finish()
+
+
+@pytest.mark.parametrize("job", ["new-users", "sessions", "trending-posts", "view-conversion"])
+def test_a_small_batch_reads_and_writes_only_what_it_touches(setup, job):
+    hours = [datetime(2024, 1, 9) + timedelta(hours=3 * n) for n in range(21 * 8)]
+    land(setup, "feed_actions", [feed_row(n, n % 7, "view", t) for t in hours for n in range(200)])
+    land(setup, "message_actions", [])
+    STREAMS[job](setup).finish()
+    stored = {path: path.read_bytes() for path in data_files(setup.folder)}
+    # Files of other dates are made unreadable for the test, so that any scan of them would fail.
+    untouched = [path for path in stored if re.search(r"=2024-01-(?!24|30)", path.parent.name)]
+    for path in untouched:
+        path.write_bytes(b"x" * len(stored[path]))
+
+    fresh = [feed_row(n, 1, "view", "2024-01-30 12:05") for n in range(195, 205)]
+    late = feed_row(3, 3, "like", "2024-01-24 12:01", loaded_at="2024-01-30 12:05")
+    land(setup, "feed_actions", [*fresh, late])
+    live = STREAMS[job](setup)
+    live.query.awaitTermination()
+    written = sum(pq.read_metadata(new).num_rows for new in data_files(setup.folder) - set(stored))
+    calendar_rows = len(hours) + 1 if job == "view-conversion" else 0
+    assert untouched and set(stored) < data_files(setup.folder)
+    assert 0 < written <= len(fresh) + 1 + calendar_rows
+
+    for path in untouched:
+        path.write_bytes(stored[path])
+    for name in STREAMED[2:]:
+        land(setup, name, [])
+    assert_final(live.read(), job, setup.location)
+
+
+@pytest.fixture(params=[1, 24])
+def compacted_or_not(request, monkeypatch):
+    monkeypatch.setattr(runtime, "COMPACT_EVERY", request.param)
+
+
+def test_a_late_row_joins_sessions_across_midnight_and_spares_older_ones(setup, compacted_or_not):
     times = ("2024-01-20 12:00", "2024-01-29 23:30", "2024-01-30 00:30")
     land(setup, "feed_actions", [feed_row(1, 1, "view", each) for each in times])
     assert setup.sessions().finish().count() == 3
@@ -140,9 +195,10 @@ def test_a_late_row_joins_sessions_across_midnight_and_spares_older_ones(setup):
         (1, at(times[1]), at(times[2]), 2, 1),
     ]
     assert settled and settled < data_files(f"{setup.folder}/table")
+    assert users.read_sessions(setup.spark, setup.folder).count() == 2
 
 
-def test_an_earlier_row_takes_back_a_new_user(setup):
+def test_an_earlier_row_takes_back_a_new_user(setup, compacted_or_not):
     land(setup, "message_actions", [message_row(1, "2024-01-30"), message_row(2, "2024-01-24")])
     assert [row.is_new for row in setup.new_users().finish().collect()] == [True, True]
     late = [feed_row(1, 1, "hide", "2023-12-01"), feed_row(2, 1, "", "2024-01-24")]
@@ -153,14 +209,19 @@ def test_an_earlier_row_takes_back_a_new_user(setup):
     ]
 
 
+def test_nothing_in_the_library_reads_the_clock():
+    for module in Path(runtime.__file__).parents[1].rglob("*.py"):
+        assert not re.search(r"current_(timestamp|date)|\b(now|today)\(", module.read_text())
+
+
 def test_a_running_job_picks_up_files_as_they_land(setup):
     live = replace(setup, every="100 milliseconds").feed_summary()
     try:
         assert live.read().isEmpty()
-        for users in (1, 2):
-            land(setup, "feed_actions", [feed_row(users, 1, "view", "2024-01-30 10:00")])
+        for count in (1, 2):
+            land(setup, "feed_actions", [feed_row(count, 1, "view", "2024-01-30 10:00")])
             live.query.processAllAvailable()
-            assert [row.users for row in live.read().collect()] == [users]
+            assert [row.users for row in live.read().collect()] == [count]
     finally:
         live.query.stop()
 
