@@ -8,7 +8,17 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybrief.jobs import backfill, history, incremental, ingest, layout, repair, user_totals
+from daybrief.jobs import (
+    archive,
+    backfill,
+    erasure,
+    history,
+    incremental,
+    ingest,
+    layout,
+    repair,
+    user_totals,
+)
 from daybrief.jobs.report import MissingDaysError, run_report
 from daybrief.operators.activity import loaded_between
 from daybrief.plans.catalog import FEED, REPORTS
@@ -18,7 +28,14 @@ from daybrief.sketches.audience import store_daily_sketches, store_weekly_sketch
 from daybrief.sketches.panel import store_panel
 from daybrief.sources.adhoc import query_logs
 from daybrief.sources.schemas import SchemaError
-from daybrief.sources.tables import FORMATS, Location, read_activity, read_feed, read_table
+from daybrief.sources.tables import (
+    FORMATS,
+    Location,
+    read_activity,
+    read_feed,
+    read_table,
+    read_whole_activity,
+)
 from daybrief.streaming.jobs import STREAMS, StreamSetup
 
 _EXPORTS = {"feed": ingest.FEED_LINES, "message": ingest.MESSAGE_LINES}
@@ -71,7 +88,29 @@ def _backfill(spark: SparkSession, location: Location, given: Arguments) -> None
 
 def _activity(spark: SparkSession, location: Location, given: Arguments) -> None:
     """Store both logs as one table partitioned by date."""
-    layout.store_activity(read_activity(spark, location), given.output)
+    layout.store_activity(read_whole_activity(spark, location), given.output)
+
+
+def _load(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Add the newly arrived rows of both logs to the activity table."""
+    number = layout.load_activity(read_whole_activity(spark, location), given.cutoff, given.output)
+    print(f"load {number} is complete")
+
+
+def _archive(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Summarise the old dates of the activity table in --input, and merge its small files."""
+    archive.maintain_activity(spark, given.run_date, location.root)
+
+
+def _store(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Store both logs by date and the profiles, in the form that accounts can be erased from."""
+    erasure.store_tables(spark, location, given.output)
+
+
+def _erase(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Erase accounts from the stored tables in --input."""
+    effects = erasure.erase_accounts(spark.read.parquet(given.accounts), location.root)
+    effects.groupBy().sum().toDF(*effects.columns[1:]).show()
 
 
 def _ingest(spark: SparkSession, location: Location, given: Arguments) -> None:
@@ -119,10 +158,9 @@ def _panel(spark: SparkSession, location: Location, given: Arguments) -> None:
 
 def _stream(spark: SparkSession, location: Location, given: Arguments) -> None:
     """Start or resume a streaming job."""
-    setup = StreamSetup(
-        spark, location, given.output, given.every, given.files_per_batch, given.run_date
-    )
-    STREAMS[given.job](setup.in_any_order() if given.any_order else setup).finish()
+    pace = given.every, given.files_per_batch
+    setup = StreamSetup(spark, location, given.output, *pace, given.run_date, given.disorder_hours)
+    STREAMS[given.job](setup).finish()
 
 
 def _sql(spark: SparkSession, location: Location, given: Arguments) -> None:
@@ -157,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(run: Callable, stores: bool = True) -> argparse.ArgumentParser:
+    def command(run: Callable, stores: bool = True, in_place: bool = False):
         name = run.__name__.lstrip("_")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
@@ -166,7 +204,8 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--date-column", help="partition column that holds the date of time")
         added.add_argument("--load-date-column", help="the same for the date of loaded_at")
         target = "folder of the stored tables" if stores else "new folder; by default, show rows"
-        added.add_argument("--output", required=stores, help=target)
+        if not in_place:
+            added.add_argument("--output", required=stores, help=target)
         return added
 
     a_date = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -185,6 +224,11 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--last", required=True, **a_date)
 
     command(_activity)
+    command(_load).add_argument("--cutoff", help="take only rows loaded before this", **a_time)
+    command(_archive, in_place=True).add_argument("--run-date", required=True, **a_date)
+    command(_store)
+    erase = command(_erase, in_place=True)
+    erase.add_argument("--accounts", required=True, help="Parquet table with a user_id column")
     load = command(_ingest)
     load.add_argument("export", choices=_EXPORTS)
     for each in (load, command(_repair), command(_sketches)):
@@ -203,7 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; by default stop once caught up")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--any-order", action="store_true", help="keep all state, for replays")
+    stream.add_argument("--disorder-hours", type=int, help="let state expire; see the README")
     stream.add_argument("--run-date", help="needed by new-users", **a_date)
 
     command(_sql, stores=False).add_argument("text")

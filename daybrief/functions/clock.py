@@ -19,9 +19,9 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def wall_clock(moment: datetime) -> Column:
+def wall_clock(moment: datetime | None) -> Column:
     """A naive ``datetime`` as a ``TIMESTAMP_NTZ`` literal."""
-    return F.expr(f"TIMESTAMP_NTZ'{moment.isoformat(sep=' ')}'")
+    return F.lit(moment and moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def to_micros(time: str = "time") -> Column:

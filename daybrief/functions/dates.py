@@ -4,6 +4,7 @@ A run happens on its *run date* and reports on the day before. It shows eight da
 eighth is the base of the week-ago comparison, and looks back ninety to decide who is new.
 """
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +48,12 @@ def in_dates(first: date, last: date, column: str = "date") -> Column:
     return F.expr(f"{column} BETWEEN DATE'{first.isoformat()}' AND DATE'{last.isoformat()}'")
 
 
+def on_dates(dates: Collection[date | None]) -> Column:
+    """Whether ``date`` is one of ``dates``, among which None stands for a null date."""
+    listed = F.col("date").isin([day for day in dates if day is not None])
+    return listed | F.col("date").isNull() if None in dates else listed
+
+
 def week_start(column: Column | str = "date") -> Column:
     """The Monday on or before a date."""
     return F.trunc(column, "week")

@@ -1,7 +1,8 @@
 """Rebuilding the reports of many run dates at once, after missed runs or repaired logs.
 
 The logs are aggregated once for the whole range, not once per run date. Missing days never stop a
-backfill, and run dates outside its range keep what they have.
+backfill, and run dates outside its range keep what they have. A backfill has tables of its own, so
+what a daily run has published always stays in step with that run's scorecard.
 """
 
 from datetime import date
@@ -38,10 +39,10 @@ def backfill_feed(feed: DataFrame, first_run: date, last_run: date, output: str)
 
 
 def backfill_app(activity: DataFrame, first_run: date, last_run: date, output: str) -> DataFrame:
-    """Store and return each run's app scorecard, in the same table that the daily job writes."""
+    """Store and return each run's app scorecard."""
     scorecards = app_scorecards(activity, first_run, last_run)
     by_run = scorecards.selectExpr("date + 1 AS run_date", "*")
-    return _store_runs(by_run, table_path(output, APP, "scorecard"), first_run, last_run)
+    return _store_runs(by_run, table_path(output, APP, "restated_scorecard"), first_run, last_run)
 
 
 def _store_runs(rows: DataFrame, table: str, first_run: date, last_run: date) -> DataFrame:

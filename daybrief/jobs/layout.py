@@ -1,17 +1,124 @@
-"""Storing the logs by date, so that a report reads 8 or 90 days instead of everything."""
+"""Storing the logs by date, so that a report reads 8 or 90 days instead of everything.
 
-from pyspark.sql import DataFrame
+The table is either built whole or kept up by daily loads. Rows without a time are kept, in the null
+partition. Reports and analyses read it through ``Location(output, format="activity")``.
+"""
 
-from daybrief.sources.sinks import read_stored, replace_table
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybrief.functions.clock import wall_clock
+from daybrief.operators.activity import loaded_between
+from daybrief.sources.revisions import DatedTable, Revision
+from daybrief.sources.sinks import Snapshots, partitioned_writer, read_stored, replace_table
 from daybrief.sources.tables import ACTIVITY_TABLE
 
+RAW_ROWS = DatedTable(
+    ACTIVITY_TABLE,
+    "load_number int, service string, user_id bigint, post_id bigint, action string,"
+    " receiver_id bigint, os string, time timestamp_ntz, loaded_at timestamp_ntz, date date",
+)
+SUMMARIES = DatedTable(
+    "activity_summaries",
+    "user_id bigint, log_rows bigint, views bigint, likes bigint, messages bigint, date date",
+)
+
+_LEDGER = "cutoff timestamp_ntz, since timestamp_ntz, before timestamp_ntz, is_complete boolean"
 
-def store_activity(activity: DataFrame, output: str) -> DataFrame:
-    """Replace the activity table under ``output`` and return it as stored.
 
-    Rows without a time are kept, in the null partition. Reports read the table through
-    ``Location(output, format="activity")``.
+@dataclass(frozen=True)
+class Load:
+    """One load: the ``cutoff`` it was given, and the range of loaded_at that it really takes.
+
+    The range ends just after the last row that was there, so a cut-off that lies in the future
+    loses nothing that arrives later. ``before`` is None as long as no load has found any row.
     """
+
+    number: int = 0
+    cutoff: datetime | None = None
+    since: datetime | None = None
+    before: datetime | None = None
+    is_complete: bool = True
+
+    def rows(self, activity: DataFrame) -> DataFrame:
+        """The rows of ``activity`` that belong to this load, in the stored form."""
+        own = loaded_between(activity, self.since, self.before or datetime.min)
+        return own.withColumn("load_number", F.lit(self.number))
+
+
+def store_activity(activity: DataFrame, output: str) -> DataFrame:
+    """Replace the activity table under ``output`` and return it as stored."""
+    if last_load(activity.sparkSession, output).number:
+        raise ValueError(f"the activity table in {output} is kept by loads; build anew elsewhere")
     table = f"{output}/{ACTIVITY_TABLE}"
     replace_table(activity, table, "date")
     return read_stored(activity.sparkSession, table, activity.schema)
+
+
+def load_activity(activity: DataFrame, cutoff: datetime | None, output: str) -> int:
+    """Append the rows loaded before ``cutoff`` that no earlier load took; return the load's number.
+
+    ``activity`` has all columns of both logs. None stands for no cut-off. Dates without new rows
+    keep their files. A load that stopped is finished first, and a repeated one adds nothing.
+    """
+    spark = activity.sparkSession
+    maintenance(spark, output).publish()
+    last = last_load(spark, output)
+    if not last.is_complete:
+        landed = RAW_ROWS.read(spark, output).where(F.col("load_number") == last.number)
+        _finish(last, last.rows(activity).select(landed.columns).exceptAll(landed), output)
+    load = begin_load(activity, cutoff, output)
+    if not load.is_complete:
+        _finish(load, load.rows(activity), output)
+    return load.number
+
+
+def begin_load(activity: DataFrame, cutoff: datetime | None, output: str) -> Load:
+    """Fix and record the range of the next load. For a mere repeat, give the last load instead."""
+    spark = activity.sparkSession
+    last = last_load(spark, output)
+    if not last.number and not RAW_ROWS.read(spark, output).isEmpty():
+        raise ValueError(f"the activity table in {output} was built whole; load into a new folder")
+    (newest,) = loaded_between(activity, last.before, cutoff).agg(F.max("loaded_at")).first()
+    if newest is None and last.number and (cutoff or datetime.max) <= (last.cutoff or datetime.max):
+        return last
+    before = last.before if newest is None else newest + timedelta(microseconds=1)
+    load = Load(last.number + 1, cutoff, last.before, before, is_complete=False)
+    _record(spark, load, output)
+    return load
+
+
+def append_rows(rows: DataFrame, output: str) -> None:
+    """Add files with these rows of a load to their dates."""
+    partitioned_writer(rows, "date").mode("append").parquet(f"{output}/{ACTIVITY_TABLE}")
+
+
+def last_load(spark: SparkSession, output: str) -> Load:
+    """The latest load that was begun; its number is 0 if there is none."""
+    ledger = _ledger(spark, output)
+    version = ledger.latest()
+    return Load() if version is None else Load(version // 2, *ledger.read(version).first())
+
+
+def maintenance(spark: SparkSession, output: str) -> Revision:
+    """The way to rewrite dates of the raw rows and the summaries together."""
+    return Revision(spark, output, RAW_ROWS, SUMMARIES)
+
+
+def _finish(load: Load, missing: DataFrame, output: str) -> None:
+    append_rows(missing, output)
+    _record(missing.sparkSession, replace(load, is_complete=True), output)
+
+
+def _record(spark: SparkSession, load: Load, output: str) -> None:
+    times = [wall_clock(getattr(load, name)).alias(name) for name in ("cutoff", "since", "before")]
+    state = F.lit(load.is_complete).alias("is_complete")
+    entry = spark.range(1, numPartitions=1).select(*times, state)
+    _ledger(spark, output).write(entry, 2 * load.number + load.is_complete)
+
+
+def _ledger(spark: SparkSession, output: str) -> Snapshots:
+    return Snapshots(spark, f"{output}/activity_loads", _LEDGER)

@@ -4,18 +4,31 @@ Each runs its job for real on the tables at a location, but into a new folder un
 checkpoint folder, and returns what the job stored there.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybrief.analysis.quality import bursts
 from daybrief.defaults import FIRST_RUN_DATE, LAST_RUN_DATE, RUN_DATE
 from daybrief.functions.dates import days_before, scheduled_start
-from daybrief.jobs import backfill, history, incremental, ingest, layout, repair
-from daybrief.jobs.report import prepare_report, read_report_table, run_report
-from daybrief.plans.catalog import APP, FEED, REPORTS
+from daybrief.jobs import archive, backfill, erasure, history, incremental, ingest, layout, repair
+from daybrief.jobs.report import (
+    prepare_both_reports,
+    prepare_report,
+    read_report_table,
+    run_both_reports,
+    run_report,
+)
+from daybrief.plans.catalog import APP, FEED
 from daybrief.sources.scratch import scratch_folder
-from daybrief.sources.tables import Source, read_activity, read_feed, read_table
+from daybrief.sources.tables import (
+    Source,
+    read_activity,
+    read_feed,
+    read_table,
+    read_whole_activity,
+)
 
 RETRY_DELAY = timedelta(minutes=5)
 
@@ -32,16 +45,12 @@ def app_report_job(spark: SparkSession, location: Source, run_date: date = RUN_D
 
 def daily_refresh(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
     """A whole morning's work: both reports into one folder, and their two stored outboxes."""
-    output = scratch_folder(spark, "reports")
-    feed, app = (run_report(spark, each, run_date, location, output) for each in REPORTS.values())
-    return feed.unionByName(app)
+    return run_both_reports(spark, run_date, location, scratch_folder(spark, "reports"))
 
 
 def report_outbox(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
     """A preview of what both reports would send, which writes nothing and tolerates gaps."""
-    feed, app = (
-        prepare_report(spark, each, run_date, location, strict=False) for each in REPORTS.values()
-    )
+    feed, app = prepare_both_reports(spark, run_date, location, strict=False)
     return feed.outbox.unionByName(app.outbox).orderBy("report", "seq")
 
 
@@ -91,6 +100,42 @@ def union_activity(spark: SparkSession, location: Source) -> DataFrame:
     return layout.store_activity(read_activity(spark, location), scratch_folder(spark, "activity"))
 
 
+def activity_daily_load(
+    spark: SparkSession, location: Source, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The activity table after three morning loads and a last one without a cut-off.
+
+    As a drill, the second load runs twice, and the third stops after its feed rows and is rerun.
+    """
+    activity, output = read_whole_activity(spark, location), scratch_folder(spark, "loads")
+    first, second, third = (scheduled_start(days_before(run_date, age)) for age in (2, 1, 0))
+    for cutoff in (first, second, second):
+        layout.load_activity(activity, cutoff, output)
+    stopped = layout.begin_load(activity, third, output)
+    layout.append_rows(stopped.rows(activity).where("service = 'feed'"), output)
+    for cutoff in (third, None):
+        layout.load_activity(activity, cutoff, output)
+    return layout.RAW_ROWS.read(spark, output)
+
+
+def activity_archive(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """What the activity table holds per date after being loaded and maintained twice."""
+    activity, output = read_whole_activity(spark, location), scratch_folder(spark, "archive")
+    earlier = days_before(run_date, 14)
+    for cutoff, day in ((datetime.combine(earlier, time()), earlier), (None, run_date)):
+        layout.load_activity(activity, cutoff, output)
+        archive.maintain_activity(spark, day, output)
+    return archive.stored_days(spark, output)
+
+
+def account_erasure(spark: SparkSession, location: Source) -> DataFrame:
+    """Each day's losses and metrics once the accounts that act in bursts are erased."""
+    output = scratch_folder(spark, "erasure")
+    erasure.store_tables(spark, location, output)
+    effects = erasure.erase_accounts(bursts(read_feed(spark, location)), output)
+    return erasure.restated_days(effects, output)
+
+
 def feed_export_ingest(spark: SparkSession, location: Source) -> DataFrame:
     """What loading makes of each raw JSON line of the feed export."""
     return _ingested(spark, location, ingest.FEED_LINES)

@@ -1,7 +1,8 @@
 """One run of a daily report, from the logs to a stored outbox.
 
 A run owns the folders ``<output>/<report>/<table>/run_date=<date>`` and touches nothing else. The
-outbox is written last, so a sender that finds it can rely on the tables behind it.
+outbox is emptied first and written last, so a sender that finds items in it can rely on the tables
+behind them.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,8 @@ from daybrief.operators.activity import loaded_between
 from daybrief.plans import presentation, series
 from daybrief.plans.catalog import APP, FEED, Report
 from daybrief.plans.scorecard import scorecard
-from daybrief.sources.sinks import replace_partition
+from daybrief.sources import files
+from daybrief.sources.sinks import no_rows, partition_path, replace_partition
 from daybrief.sources.tables import Source, read_activity, read_feed
 
 _INPUTS = {FEED.name: (read_feed, series.feed_daily), APP.name: (read_activity, series.app_daily)}
@@ -46,7 +48,11 @@ class ReportRun:
         return presentation.outbox(text, self.chart_series, self.report, self.run_date)
 
     def store_tables(self, output: str) -> None:
-        """Write the daily metrics, the scorecard and the chart points."""
+        """Withdraw any outbox of this run date, then write metrics, scorecard and chart points."""
+        spark = self.metrics.sparkSession
+        outboxes = table_path(output, self.report, "outbox")
+        if files.exists(spark, partition_path(outboxes, "run_date", self.run_date)):
+            self._store(no_rows(spark, self.outbox.schema), output, "outbox")
         self._store(self.metrics, output, "metrics")
         self._store(self.scorecard, output, "scorecard")
         self._store(self.chart_series, output, "chart_series")
@@ -75,6 +81,27 @@ def run_report(
     return read_report_table(spark, output, report, "outbox", run_date)
 
 
+def run_both_reports(
+    spark: SparkSession, run_date: date, location: Source, output: str
+) -> DataFrame:
+    """Publish both reports from one reading of the logs; return their stored outboxes."""
+    runs = prepare_both_reports(spark, run_date, location)
+    for run in runs:
+        run.store_tables(output)
+        run.publish(output)
+    feed, app = (read_report_table(spark, output, run.report, "outbox", run_date) for run in runs)
+    return feed.unionByName(app)
+
+
+def prepare_both_reports(
+    spark: SparkSession, run_date: date, location: Source, strict: bool = True
+) -> tuple[ReportRun, ReportRun]:
+    """The runs of the feed and the app report, the first derived from the second's daily table."""
+    daily = _fixed(series.app_daily(read_activity(spark, location), run_date))
+    feed = _run_of(series.feed_daily_from(daily), FEED, run_date, strict)
+    return feed, _run_of(daily, APP, run_date, strict)
+
+
 def prepare_report(
     spark: SparkSession,
     report: Report,
@@ -94,14 +121,22 @@ def prepare_report(
         log = read(spark, location)
     else:
         log = loaded_between(read(spark, location, "loaded_at"), None, loaded_before)
+    return _run_of(_fixed(summarize(log, run_date)), report, run_date, strict)
+
+
+def _fixed(daily: DataFrame) -> DataFrame:
+    """Compute a table of at most one row per day of the window, once.
+
+    All outputs then agree with each other and with the check, even if the logs grow or an executor
+    is lost during the writes.
+    """
+    return daily.sparkSession.createDataFrame(daily.toArrow(), daily.schema)
+
 
-    # At most one row per day of the window. Fixing them here makes all outputs agree with each
-    # other and with the check, even if the logs grow or an executor is lost during the writes.
-    planned = summarize(log, run_date)
-    days = planned.toArrow()
+def _run_of(days: DataFrame, report: Report, run_date: date, strict: bool) -> ReportRun:
     if strict:
-        _require_compared_days(days.to_pylist(), report, run_date)
-    daily = spark.createDataFrame(days, planned.schema).coalesce(1)
+        _require_compared_days([day.asDict() for day in days.collect()], report, run_date)
+    daily = days.coalesce(1)
     metrics = series.complete_days(daily, report)
     return ReportRun(
         report,

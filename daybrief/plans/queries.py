@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daybrief.defaults import RUN_DATE
-from daybrief.functions.dates import WINDOW_DAYS
+from daybrief.functions.dates import WINDOW_DAYS, compared_days, on_dates
 from daybrief.operators.activity import last_days, user_days_with_posts
 from daybrief.operators.newcomers import first_seen
 from daybrief.plans import series
@@ -83,12 +83,14 @@ def app_metrics_daily(
 
 def feed_scorecard(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Yesterday's four feed metrics and how they moved on the day and on the week."""
-    return scorecard(series.feed_daily(read_feed(spark, location), run_date), FEED, run_date)
+    compared = read_feed(spark, location).where(on_dates(compared_days(run_date)))
+    return scorecard(series.feed_daily(compared, run_date), FEED, run_date)
 
 
 def app_scorecard(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Yesterday's twelve app metrics and how they moved on the day and on the week."""
-    return scorecard(series.app_daily(read_activity(spark, location), run_date), APP, run_date)
+    daily = series.app_daily(read_activity(spark, location), run_date, only=compared_days(run_date))
+    return scorecard(daily, APP, run_date)
 
 
 def feed_report_text(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:

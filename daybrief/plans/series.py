@@ -4,13 +4,14 @@ Each has one row per date on which its log has rows; a silent day is absent, not
 cover all the dates they are given, so a run first narrows its logs with ``last_days``.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.functions.dates import LOOKBACK_DAYS, WINDOW_DAYS
+from daybrief.functions.dates import LOOKBACK_DAYS, WINDOW_DAYS, on_dates
 from daybrief.operators.activity import dated, last_days
 from daybrief.operators.newcomers import first_seen
 from daybrief.operators.totals import count_tallies, tally_ids
@@ -28,9 +29,7 @@ def feed_summary(feed: DataFrame) -> DataFrame:
 
 def feed_engagement(feed: DataFrame) -> DataFrame:
     """Per date: users_feed, views, likes, ctr, events, posts acted on and likes per user."""
-    posts = F.expr("count(DISTINCT post_id) AS posts")
-    daily = _with_date(feed).groupBy("date").agg(m.users("users_feed"), m.views(), m.likes(), posts)
-    return _with_feed_ratios(daily).select("date", *FEED_COLUMNS)
+    return app_totals(feed.withColumn("service", F.lit("feed"))).select("date", *FEED_COLUMNS)
 
 
 def message_engagement(messages: DataFrame) -> DataFrame:
@@ -84,18 +83,29 @@ def app_daily(
     run_date: date,
     window_days: int = WINDOW_DAYS,
     lookback_days: int = LOOKBACK_DAYS,
+    only: Collection[date] | None = None,
 ) -> DataFrame:
     """The daily table of one run of the app report: its four series side by side.
 
-    A date that one series lacks stays, with nulls in that series' columns.
+    A date that one series lacks stays, with nulls in that series' columns. ``only`` limits the
+    table, and the exact distinct counts behind it, to some dates of the window.
     """
+    window = last_days(activity, run_date, window_days)
     return (
-        app_totals(last_days(activity, run_date, window_days))
+        app_totals(window if only is None else window.where(on_dates(only)))
         .join(new_users(activity, run_date, window_days, lookback_days), "date", "left")
         .select("date", *FEED_COLUMNS, *MESSAGE_COLUMNS, "new_users", "users", "events_app")
     )
 
 
+def feed_daily_from(app_days: DataFrame) -> DataFrame:
+    """The feed report's daily table out of the app report's, without reading the feed again."""
+    feed_days = app_days.where("users_feed IS NOT NULL")
+    return feed_days.select("date", F.expr("users_feed AS users"), "views", "likes").withColumn(
+        "ctr", m.feed_ctr()
+    )
+
+
 def complete_days(daily: DataFrame, report: Report) -> DataFrame:
     """The dates of a report's daily table that all of its series hold."""
     return daily.dropna(subset=list(report.series.values()))

@@ -23,6 +23,10 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, kind) for name, kind in self.columns.items()])
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{name} {kind.simpleString()}" for name, kind in self.columns.items())
+
 
 _ID, _TEXT, _TIME = T.LongType(), T.StringType(), T.TimestampNTZType()
 _RAW_LINES = {"line_id": _ID, "file_name": _TEXT, "line": _TEXT}

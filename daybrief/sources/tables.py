@@ -29,7 +29,7 @@ class Location:
 
     - ``parquet``, ``orc`` or ``csv``: ``root`` holds a file or folder ``<table>.<format>``.
     - ``catalog``: ``root`` names a database of one of the session's catalogs.
-    - ``activity``: ``root`` is a folder that ``store_activity`` has written to.
+    - ``activity``: ``root`` is a folder that holds the activity table of ``jobs.layout``.
     - ``text``: ``root`` is a folder of one export's raw files, as the collector left them.
 
     If the logs are partitioned by the calendar date of ``time`` or of ``loaded_at``, naming that
@@ -78,6 +78,13 @@ def read_activity(spark: SparkSession, location: Source, *extra: str) -> DataFra
     return combine_logs(feed, messages, *shared)
 
 
+def read_whole_activity(spark: SparkSession, location: Source) -> DataFrame:
+    """Both logs as one table with all their columns, which are null where a log lacks them."""
+    feed = read_feed(spark, location, "os", "loaded_at").selectExpr("'feed' AS service", "*")
+    messages = read_messages(spark, location, "receiver_id", "os", "loaded_at")
+    return feed.unionByName(messages.selectExpr("'message' AS service", "*"), True)
+
+
 def read_profiles(spark: SparkSession, location: Source) -> DataFrame:
     """Every version of every user's attributes."""
     return read_table(spark, location, schemas.USER_PROFILES)

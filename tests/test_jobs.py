@@ -89,12 +89,29 @@ def test_a_feed_backfill_replaces_only_its_range(spark, handmade_tables, empty_t
     assert texts[RUN_DATE] == FEED_TEXT and "DAU: n/a" in texts[YESTERDAY]
 
 
-def test_an_app_backfill_repairs_the_table_of_the_daily_job(
+def test_a_stopped_rerun_withdraws_the_earlier_outbox(spark, handmade_tables, output):
+    run_report(spark, FEED, YESTERDAY, handmade_tables, output, strict=False)
+    run_report(spark, FEED, RUN_DATE, handmade_tables, output, False, datetime(2024, 1, 30, 8))
+    prepare_report(spark, FEED, RUN_DATE, handmade_tables).store_tables(output)
+    outboxes = read_report_table(spark, output, FEED, "outbox")
+    assert {item.run_date for item in outboxes.collect()} == {YESTERDAY}
+
+
+def test_a_refused_rerun_leaves_the_published_outbox(spark, handmade_tables, empty_tables, output):
+    published = rows_of(run_report(spark, FEED, RUN_DATE, handmade_tables, output))
+    with pytest.raises(MissingDaysError):
+        run_report(spark, FEED, RUN_DATE, empty_tables, output)
+    assert rows_of(read_report_table(spark, output, FEED, "outbox")) == published
+
+
+def test_an_app_backfill_leaves_a_published_run_as_it_was(
     spark, handmade_tables, empty_tables, output
 ):
     run_report(spark, APP, RUN_DATE, empty_tables, output, strict=False)
+    published = data_files(output)
     backfill.backfill_app(read_activity(spark, handmade_tables), YESTERDAY, RUN_DATE, output)
-    stored = read_report_table(spark, output, APP, "scorecard", RUN_DATE).drop("run_date")
+    assert published < data_files(output)
+    stored = read_report_table(spark, output, APP, "restated_scorecard", RUN_DATE).drop("run_date")
     assert rows_of(stored) == rows_of(queries.app_scorecard(spark, handmade_tables))
     with pytest.raises(ValueError, match="before it starts"):
         backfill.backfill_app(read_activity(spark, handmade_tables), RUN_DATE, YESTERDAY, output)
