@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daybrief.functions import measures as m
 from daybrief.functions.clock import MINUTE, floor_to, from_micros, to_micros
 from daybrief.functions.dates import RUN_HOUR
+from daybrief.functions.spelling import as_meant
 from daybrief.operators.activity import identified
 from daybrief.operators.skew import Salting, broadcast_if_small
 from daybrief.sources.scratch import materialize
@@ -53,12 +54,14 @@ def _audit(log: DataFrame, service: str, unknown_action: str) -> DataFrame:
 def cleaned_feed_summary(feed: DataFrame) -> DataFrame:
     """Per date: views, likes and ctr as reported, and as they would be from a clean log.
 
-    In the clean figures an action's case and padding do not matter, and one that was delivered
-    several times counts once.
+    In the clean figures an action's case, padding and look-alike letters do not matter, and one
+    that was delivered several times counts once. As in ``audit_loads``, rows that differ in os are
+    different actions.
     """
+    meant = F.when(F.expr(m.IS_VIEW_OR_LIKE), F.col("action")).otherwise(as_meant("action"))
     actions = (
         identified(feed)
-        .groupBy("date", "user_id", "post_id", "time", F.expr("lower(trim(action)) AS meant"))
+        .groupBy("date", "user_id", "post_id", "time", "os", meant.alias("meant"))
         .agg(m.views(), m.likes())
     )
     daily = actions.groupBy("date").agg(
@@ -153,7 +156,7 @@ def bursts(feed: DataFrame, min_actions: int = BURST_ACTIONS) -> DataFrame:
         "user_id", f"explode(array(minute - {MINUTE}, minute, minute + {MINUTE})) AS minute"
     )
     instants = (
-        Salting.measure(busy_minutes, "minute", F.col("count"))
+        Salting.from_counts(busy_minutes, "minute", "count")
         .join(timed, suspect_minutes, "left_semi", also=["user_id"])
         .groupBy("user_id", "minute", "at")
         .agg(F.expr("count(DISTINCT struct(post_id, action)) AS actions"))

@@ -154,7 +154,7 @@ def log_quality_daily(spark: SparkSession, location: Source) -> DataFrame:
 
 def feed_summary_cleaned(spark: SparkSession, location: Source) -> DataFrame:
     """How far redelivered rows and misspelt actions bend each day's published feed metrics."""
-    return quality.cleaned_feed_summary(read_feed(spark, location))
+    return quality.cleaned_feed_summary(read_feed(spark, location, "os"))
 
 
 def late_row_restatement(spark: SparkSession, location: Source) -> DataFrame:

@@ -77,7 +77,7 @@ def first_week_funnel(activity: DataFrame) -> DataFrame:
     )
     steps = rows.where(later_step).selectExpr("user_id", "time", f"{m.IS_MESSAGE} AS is_message")
     progress = (
-        Salting.measure(starts, "user_id", F.col("later_steps"))
+        Salting.from_counts(starts, "user_id", "later_steps")
         .join(steps, starts)
         .where("time >= first_view AND time < deadline")
         .groupBy("user_id", "cohort_date")

@@ -1,10 +1,15 @@
 SELECT date,
        count(*) FILTER (action = 'view') AS views,
        count(*) FILTER (action = 'like') AS likes,
-       count(DISTINCT (user_id, post_id, time)) FILTER (meant = 'view') AS clean_views,
-       count(DISTINCT (user_id, post_id, time)) FILTER (meant = 'like') AS clean_likes,
+       count(DISTINCT (user_id, post_id, time, os)) FILTER (meant ~ '[vｖѵν][iｉіι][eｅе][wｗԝ]')
+           AS clean_views,
+       count(DISTINCT (user_id, post_id, time, os)) FILTER (meant ~ '[lｌ][iｉіι][kｋкκ][eｅе]')
+           AS clean_likes,
        (likes / nullif(views, 0)) * 100 AS ctr,
        (clean_likes / nullif(clean_views, 0)) * 100 AS clean_ctr
-FROM (SELECT *, lower(trim(action, ' ')) AS meant FROM {{operators.identified}})
-WHERE service = 'feed'
+FROM (SELECT *,
+             time::DATE AS date,
+             lower(regexp_replace(action, '^[\s\pZ\p{Cf}]+|[\s\pZ\p{Cf}]+$', '', 'g')) AS meant
+      FROM feed_actions)
+WHERE user_id IS NOT NULL AND time IS NOT NULL
 GROUP BY date

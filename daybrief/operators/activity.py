@@ -58,9 +58,10 @@ def active_days(activity: DataFrame) -> DataFrame:
     """Distinct user_id and date.
 
     However busy an account is, it has one row per day here, so a later step may safely bring all
-    of a user's rows together.
+    of a user's rows together, and needs no further shuffle to do so.
     """
-    return identified(activity).select("user_id", "date").distinct()
+    per_user = identified(activity).groupBy("user_id").agg(F.expr("collect_set(date) AS dates"))
+    return per_user.selectExpr("user_id", "explode(dates) AS date")
 
 
 def user_days(activity: DataFrame) -> DataFrame:

@@ -58,10 +58,10 @@ def connected_components(pairs: DataFrame, scratch: Scratch, step: int = 0) -> D
         )
         .distinct()
     )
-    of_leaders = connected_components(between_leaders, scratch, step + 1).toDF("leader", "component")
+    of_leaders = connected_components(between_leaders, scratch, step + 1)
     return (
         replace(salting, key="leader")
-        .join(leaders, of_leaders, "left")
+        .join(leaders, of_leaders.toDF("leader", "component"), "left")
         .selectExpr("node", "coalesce(component, leader) AS component")
     )
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from daybrief.functions.clock import HOUR, floor_to, to_micros
 from daybrief.operators.activity import identified
-from daybrief.operators.skew import Salting
+from daybrief.operators.skew import lookup_join
+from daybrief.sources.scratch import Scratch
 
 UNKNOWN = "unknown"
 
@@ -40,12 +41,13 @@ def count_by_attribute_in_force(
     bounds. Each hour with a change is matched on its own, instant by instant. Rows never meet all
     versions of their user, so the work stays linear when a user has very many of both.
     """
-    versions = (
+    scratch = Scratch(log.sparkSession, "versions")
+    versions = scratch.save(
         profiles.groupBy("user_id", to_micros("valid_from").alias("at"))
         .agg(F.expr(f"coalesce(max_by({attribute}, version_id), '{UNKNOWN}') AS becomes"))
         .withColumn("hour", floor_to("at", HOUR))
     )
-    changed_hours = (
+    changed_hours = scratch.save(
         versions.groupBy("user_id", "hour")
         .agg(F.expr("max_by(becomes, at) AS after"))
         .withColumn(
@@ -55,8 +57,7 @@ def count_by_attribute_in_force(
     rows = identified(log).select("user_id", "date", "action", to_micros().alias("at"))
     in_hours = rows.withColumn("hour", floor_to("at", HOUR))
     moments = (
-        Salting.measure(log, "user_id")
-        .join(in_hours, changed_hours.drop("after"), "left", also=["hour"])
+        lookup_join(in_hours, changed_hours.drop("after"), ["user_id", "hour"], "left")
         .groupBy(
             "user_id",
             "date",

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybrief.operators.merging import merge_shard
+
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 10_000
 MAX_BROADCAST_ROWS = 100_000
@@ -28,19 +30,38 @@ class Salting:
     rows: int
 
     @classmethod
-    def measure(cls, facts: DataFrame, key: str, weight: Column | None = None) -> "Salting":
+    def measure(cls, facts: DataFrame, key: str) -> "Salting":
         """Find the keys that alone would fill a quarter of a shuffle partition.
 
-        ``weight`` is the number of facts that each given row stands for, by default one. Beyond the
+        One pass over the key column builds a frequent-items sketch; no key is shuffled. Beyond the
         heaviest ``MAX_HOT_KEYS`` no key can hold a thousandth of the facts.
         """
-        counts = (
+        tracked = 4 * MAX_HOT_KEYS
+        found = (
             facts.where(F.col(key).isNotNull())
-            .rollup(key)
-            .agg(F.sum(F.lit(1) if weight is None else weight).alias("size"))
+            .select(key, merge_shard())
+            .groupBy("shard")
+            .agg(
+                F.expr("count(*) AS rows"),
+                F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS sketch"),
+            )
+            .groupBy(F.lit("all shards"))
+            .agg(F.expr("sum(rows) AS rows"), F.expr("approx_top_k_combine(sketch) AS sketch"))
+            .selectExpr("rows", f"approx_top_k_estimate(sketch, {MAX_HOT_KEYS})")
+            .first()
         )
-        heaviest = dict(counts.orderBy(F.desc("size")).take(MAX_HOT_KEYS + 1))
-        total = heaviest.pop(None, 0)
+        total, heaviest = found or (0, ())
+        return cls._of(facts, key, dict(heaviest), total)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: str, size: str) -> "Salting":
+        """The same from a table in which each row stands for ``size`` facts."""
+        sizes = counts.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(size).alias("size"))
+        heaviest = sizes.orderBy(F.desc("size")).take(MAX_HOT_KEYS)
+        return cls._of(counts, key, dict(heaviest), counts.agg(F.sum(size)).first()[0] or 0)
+
+    @classmethod
+    def _of(cls, facts: DataFrame, key: str, heaviest: dict, total: int) -> "Salting":
         partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         limit = max(total / (4 * partitions), MIN_HOT_ROWS)
         hot = {value: size for value, size in heaviest.items() if size > limit}
@@ -84,12 +105,21 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "in
     return Salting.measure(facts, key).join(facts, dimension, how)
 
 
+def lookup_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Broadcast a stored ``dimension`` if it is small, else salt the first key."""
+    if _is_small(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+    return Salting.measure(facts, keys[0]).join(facts, dimension, how, also=keys[1:])
+
+
 def broadcast_if_small(rows: DataFrame, derived_from: DataFrame | None = None) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if a count proves them few; else they are shuffled.
 
     Where ``rows`` pack many values into arrays, the table that they were ``derived_from`` is the
     one to count.
     """
-    counted = rows if derived_from is None else derived_from
-    small = counted.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(rows) if small else rows
+    return F.broadcast(rows) if _is_small(rows if derived_from is None else derived_from) else rows
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS

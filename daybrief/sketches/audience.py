@@ -11,7 +11,7 @@ from daybrief.analysis.audience import ACTIVE_SPANS
 from daybrief.functions import measures as m
 from daybrief.functions.dates import week_start
 from daybrief.operators.activity import identified
-from daybrief.sketches.merging import merge_shard
+from daybrief.operators.merging import merge_shard
 from daybrief.sources.sinks import read_stored, replace_partition
 
 # Sizes as powers of two, with their standard errors: 0.8%, 1.2% and 0.6%.
@@ -26,7 +26,14 @@ def store_daily_sketches(activity: DataFrame, output: str, delivery: str = "all"
     Sketches combine, so newly arrived rows can be added under a new ``delivery`` name.
     """
     sketch = F.hll_sketch_agg("user_id", DAILY_HLL_SIZE).alias("sketch")
-    sketches = identified(activity).groupBy("service", "date").agg(sketch)
+    sketches = (
+        identified(activity)
+        .select("service", "date", "user_id", merge_shard())
+        .groupBy("service", "date", "shard")
+        .agg(sketch)
+        .groupBy("service", "date")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
     replace_partition(sketches, f"{output}/daily_users", "delivery", delivery)
 
 

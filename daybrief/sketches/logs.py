@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.functions.clock import SECOND, to_micros
-from daybrief.sketches.merging import merge_shard
+from daybrief.operators.merging import merge_shard
 
 DELAY_PERCENTS = (50, 95, 99)
-# The rank of an estimated quantile is off by at most the reciprocal of this.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misplaces a quantile by less than 0.0004 of the rows.
+QUANTILE_SKETCH_SIZE = 8000
 
 HEAVY_SHARE = 0.0015
 # A frequent-items sketch of this size miscounts by less than 0.0004 of the rows.
@@ -19,21 +19,24 @@ TRACKED_IDS = 10_000
 def estimate_load_delays(activity: DataFrame) -> DataFrame:
     """Per log and date: its rows, and quantiles of the seconds from happening to being loaded."""
     delay = (to_micros("loaded_at") - to_micros("time")) / SECOND
-    fractions = [percent / 100 for percent in DELAY_PERCENTS]
+    quantiles = (
+        f"kll_sketch_get_quantile_double(sketch, {percent / 100}D) AS p{percent}_seconds"
+        for percent in DELAY_PERCENTS
+    )
     return (
         activity.where("date IS NOT NULL")
-        .withColumn("delay", delay)
-        .groupBy("service", "date")
+        .select("service", "date", delay.alias("delay"), merge_shard())
+        .groupBy("service", "date", "shard")
         .agg(
             F.expr("count(*) AS row_count"),
-            F.percentile_approx("delay", fractions, QUANTILE_ACCURACY).alias("delays"),
+            F.kll_sketch_agg_double("delay", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .selectExpr(
-            "service",
-            "date",
-            "row_count",
-            *(f"delays[{n}] AS p{percent}_seconds" for n, percent in enumerate(DELAY_PERCENTS)),
+        .groupBy("service", "date")
+        .agg(
+            *m.sums("row_count"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .selectExpr("service", "date", "row_count", *quantiles)
     )
 
 

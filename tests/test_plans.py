@@ -66,6 +66,30 @@ def test_the_lookback_reads_two_columns_and_shuffles_users_once(spark, small_tab
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\w+, \d+\)", plan)) == 1
 
 
+def test_scorecards_count_users_on_the_three_compared_days_only(spark, small_tables):
+    for query in (reports.feed_scorecard, reports.app_scorecard):
+        window = [scan for scan in scans(plan_of(query(spark, small_tables))) if "action" in scan]
+        assert any("IN (2024-01-30,2024-01-29,2024-01-23)" in scan for scan in window)
+
+
+def test_feed_engagement_copies_each_row_twice_at_most(spark, small_tables):
+    plan = plan_of(reports.feed_engagement_daily(spark, small_tables))
+    (expansion,) = re.findall(r"Expand \[\[(.*?)\]\]", plan)
+    assert len(expansion.split("], [")) == 2
+
+
+@pytest.mark.parametrize("name", ["active_users_rolling", "activity_streaks", "retention_cohorts"])
+def test_user_days_are_shuffled_once(all_plans, name):
+    plan = all_plans(READ_ONLY[name])
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*user_id", plan)) == 1
+
+
+def test_country_scorecards_read_the_feed_once_and_shuffle_no_raw_row(all_plans):
+    plan = all_plans(analyses.segment_scorecard)
+    assert sum("feed_actions" in scan for scan in scans(plan)) == 1
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") <= 8
+
+
 def test_top_posts_are_cut_to_ten_before_a_day_is_gathered(all_plans):
     plan = all_plans(analyses.top_posts_daily)
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

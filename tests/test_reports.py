@@ -9,6 +9,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from daybrief.analysis import queries as analyses
 from daybrief.functions.formats import format_change, format_count, format_ratio
 from daybrief.operators.activity import combine_logs
 from daybrief.plans import queries, series, steps
@@ -159,3 +160,15 @@ def test_user_counts_are_consistent_for_any_logs(spark, feed, messages):
         assert day.new_users <= day.users == len(active - {None})
         assert max(day.users_feed, day.users_message) <= day.users
         assert day.users <= day.users_feed + day.users_message
+
+
+def test_the_cleaned_summary_repairs_spelling_and_counts_repeats_like_the_audit(spark, tmp_path):
+    # Made-up misspellings: padding, case, a Cyrillic e and full-width letters.
+    spellings = ["view", "\tview\n", "VIEW\u00a0", "vi\u0435w", "ｌｉｋｅ", "Like ", "viewed", "", None]
+    feed = [feed_row(user, 1, action, "2024-01-30") for user, action in enumerate(spellings)]
+    on_another_system = feed_row(0, 1, "view", "2024-01-30", "ios")
+    redelivered = feed_row(0, 1, "view", "2024-01-30", loaded_at="2024-01-30 09:00")
+    location = write_tables(tmp_path, feed_actions=[*feed, on_another_system, redelivered])
+    (day,) = analyses.feed_summary_cleaned(spark, location).collect()
+    assert (day.views, day.likes, day.clean_views, day.clean_likes) == (3, 0, 5, 2)
+    assert analyses.log_quality_daily(spark, location).first().repeats == 1
