@@ -5,6 +5,7 @@ Every user repeatedly joins the circle to which their conversations tie them mos
 circles are the same on every run and any cluster.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,16 +14,16 @@ from pyspark.sql import functions as F
 from daybrief.functions import measures as m
 from daybrief.functions.dates import days_before, in_days_before
 from daybrief.network.edges import conversations
-from daybrief.operators.components import both_directions
 from daybrief.operators.activity import identified, last_days
+from daybrief.operators.components import both_directions
 from daybrief.operators.skew import Salting
 from daybrief.sources.scratch import Scratch
 
 # An account with more contacts than a person can keep up has its pull on each divided accordingly,
 # so that a support desk does not draw all circles into one.
 PERSONAL_CONTACTS = 50
-SETTLED_SHARE = 0.99
-MAX_STEPS = 30
+# Far more steps than settling takes. Reaching them is an error, never a result.
+SAFETY_STEPS = 1000
 
 
 def circle_members(messages: DataFrame) -> DataFrame:
@@ -33,11 +34,12 @@ def circle_members(messages: DataFrame) -> DataFrame:
     scratch = Scratch(messages.sparkSession, "circles")
     edges = both_directions(scratch.save(conversations(messages)))
     contacts = scratch.save(edges.groupBy("neighbour").agg(F.expr("count(*) AS contacts")))
-    salting = Salting.measure(contacts, "neighbour", F.col("contacts"))
-    pull = f"if(is_mutual, 2, 1) * log1p(messages) * least(1, {PERSONAL_CONTACTS} / contacts)"
+    salting = Salting.from_counts(contacts, "neighbour", "contacts")
+    strength = "ceil(1000 * if(is_mutual, 2, 1) * log1p(messages))"
+    standing = f"ceil(100000 * least(1, {PERSONAL_CONTACTS} / contacts))"
     ties = scratch.save(
         salting.join(edges, contacts).selectExpr(
-            "node", "neighbour", "messages", f"ceil(1e6 * {pull}) AS pull"
+            "node", "neighbour", "messages", f"{strength} * {standing} AS pull"
         )
     )
     labels = _propagate(ties, salting, scratch)
@@ -87,30 +89,40 @@ def circle_report(messages: DataFrame, run_date: date) -> DataFrame:
 
 
 def _propagate(ties: DataFrame, salting: Salting, scratch: Scratch) -> DataFrame:
-    """Per node, its label once nearly everybody is content with theirs.
+    """Per node, its label once nobody is drawn more strongly to another.
 
-    Closest friends start out together. A third of the users sit out each step, as two friends would
-    otherwise swap labels for ever.
+    Closest friends start out together. A step looks only at the users who are unsettled or whose
+    neighbour has moved, so no part of the graph affects another that it is not linked to. Each move
+    alone adds to the weight inside circles, which is finite. A third of the users sit out each
+    step, as two friends would otherwise swap labels for ever.
     """
-    closest = F.expr("max_by(neighbour, struct(pull, neighbour))")
-    labels = scratch.save(ties.groupBy("node").agg(F.least("node", closest).alias("label")))
-    for step in range(MAX_STEPS):
-        preferred = (
-            salting.join(ties, labels.selectExpr("node AS neighbour", "label"))
-            .groupBy("node", "label")
+    closest = F.least("node", F.expr("max_by(neighbour, struct(pull, neighbour))")).alias("label")
+    labels = scratch.save(ties.groupBy("node").agg(closest))
+    open_ties = ties
+    for step in range(SAFETY_STEPS):
+        drawn = (
+            salting.join(open_ties, labels.selectExpr("node AS neighbour", "label AS theirs"))
+            .groupBy("node", "theirs")
             .agg(*m.sums("pull"))
-            .groupBy("node")
-            .agg(F.expr("max_by(label, struct(pull, xxhash64(label))) AS preferred"))
+            .join(labels.select("node", "label"), "node", "right")
+            .groupBy("node", "label")
+            .agg(F.expr("max_by(theirs, struct(pull, theirs = label, xxhash64(theirs))) AS best"))
         )
+        moves = f"best <> label AND pmod(xxhash64({step}, node), 3) > 0"
         labels = scratch.advance(
             labels,
-            labels.join(preferred, "node").selectExpr(
+            drawn.selectExpr(
                 "node",
-                f"if(pmod(xxhash64({step}, node), 3) = 0, label, preferred) AS label",
-                "label = preferred AS was_content",
+                f"if({moves}, best, label) AS label",
+                "best <> label AS was_unsettled",
+                f"{moves} AS has_moved",
             ),
         )
-        (content,) = labels.agg(F.expr("coalesce(avg(int(was_content)), 1)")).first()
-        if content >= SETTLED_SHARE:
-            break
-    return labels.select("node", "label")
+        unsettled = labels.where("was_unsettled")
+        if unsettled.isEmpty():
+            return labels.select("node", "label")
+        movers = unsettled.where("has_moved").selectExpr("node AS neighbour")
+        disturbed = salting.join(ties, movers, "left_semi").select("node")
+        frontier = disturbed.union(unsettled.select("node")).distinct()
+        open_ties = replace(salting, key="node").join(ties, frontier, "left_semi")
+    raise RuntimeError(f"the circles have not settled after {SAFETY_STEPS} steps")

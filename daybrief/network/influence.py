@@ -38,7 +38,7 @@ def influence(messages: DataFrame, tolerance: float = 0.01) -> DataFrame:
         .agg(*m.sums("in_degree", "out_degree"))
         .selectExpr("*", "1D AS score", "double('infinity') AS change")
     )
-    senders = Salting.measure(scores, "user_id", F.col("out_degree"))
+    senders = Salting.from_counts(scores, "user_id", "out_degree")
     if senders.rows == 0:
         return scores.drop("change")
     edges = scratch.advance(

@@ -8,8 +8,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from daybrief.network import circles as propagation
 from daybrief.network import queries
+from daybrief.operators import components
 from daybrief.sources.scratch import scratch_folder
+from daybrief.sources.tables import read_messages
 from tests.support import fetch, message_row, plan_of, rows_of, settings, side_by_side, write_tables
 
 EDGES = "SELECT DISTINCT user_id, receiver_id FROM message_actions WHERE user_id <> receiver_id"
@@ -167,6 +170,19 @@ def test_circles_of_realistic_logs_are_far_closer_than_chance(spark, medium_tabl
     assert modularity > 0.7
 
 
+def test_unrelated_users_do_not_change_anybodys_circle(spark, medium_tables):
+    messages = read_messages(spark, medium_tables, "receiver_id").select("user_id", "receiver_id")
+    couples = spark.range(1, 60_001).selectExpr("-2 * id AS user_id", "1 - 2 * id AS receiver_id")
+    among_many = propagation.circle_members(messages.union(couples)).where("user_id > 0")
+    assert rows_of(among_many) == rows_of(propagation.circle_members(messages))
+
+
+def test_circles_that_have_not_settled_are_an_error(spark, planted_circles, monkeypatch):
+    monkeypatch.setattr(propagation, "SAFETY_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        queries.messenger_communities(spark, planted_circles)
+
+
 @pytest.mark.parametrize(
     "query",
     [queries.messenger_groups, queries.messenger_influence_rank, queries.messenger_communities],
