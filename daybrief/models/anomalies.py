@@ -3,9 +3,13 @@
 For each segment, a trend and a weekday pattern are fitted to its four daily counts, and the
 covariance of what remains is learned. A day's score is its Mahalanobis distance. A busy day on
 which everything rises together scores low; one with the usual views and no likes scores high.
+
+Each segment starts from the whole app's model, scaled to its size, and moves away from it as its
+own days add up. A segment only days old is thus scored too.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,16 +18,20 @@ from pyspark.sql import functions as F
 
 from daybrief.analysis.segments import ALL
 from daybrief.functions import measures as m
-from daybrief.functions.dates import LOOKBACK_DAYS
-from daybrief.operators.activity import last_days, user_days
+from daybrief.functions.spelling import without_padding
+from daybrief.models.history import first_real_day
+from daybrief.operators.activity import user_days
 from daybrief.operators.profiles import latest_version, with_attributes
+from daybrief.session import ship_package
+from daybrief.sources.scratch import materialize
 
 METRICS = ["users", "views", "likes", "messages"]
-MIN_DAYS = 28
 # Normal noise in four dimensions passes these once in a thousand and in 100,000 days.
 UNUSUAL_SCORE, ANOMALY_SCORE = 4.3, 5.3
 # The variance of the square root of a Poisson count: no segment is steadier than chance allows.
 COUNT_NOISE = 0.25
+# The app's model counts as this many of a segment's own days.
+PRIOR_DAYS = 7
 REFITS = 5
 
 _SCORED = (
@@ -32,26 +40,40 @@ _SCORED = (
 )
 
 
-def score_days(
-    activity: DataFrame, profiles: DataFrame, run_date: date, days: int = LOOKBACK_DAYS
-) -> DataFrame:
-    """Per day before ``run_date`` and segment (the app, each country, each source): a score.
+class _Pattern(NamedTuple):
+    """The square roots of the counts that are usual at each age, and the covariance around them."""
+
+    usual: np.ndarray
+    covariance: np.ndarray
+
+
+def score_days(activity: DataFrame, profiles: DataFrame, run_date: date) -> DataFrame:
+    """Per segment (the app, each country, each source) and day through ``run_date``: a score.
 
     ``lead_metric`` is the metric that fits the other three worst, and ``expected`` the value that
-    they suggest for it. Days without activity after a segment's first are scored as zeros. A
-    segment younger than ``MIN_DAYS`` has null scores.
+    they suggest for it. Days without activity after a segment's first are scored as zeros. Stray
+    dates from long before the app's history are no days of it. Case and padding do not tell
+    segments apart.
     """
-    attributes = latest_version(profiles, "country", "source")
-    per_user = with_attributes(user_days(last_days(activity, run_date, days)), attributes)
+    named = profiles.withColumns(
+        {
+            "country": F.nullif(F.initcap(without_padding("country")), F.lit("")),
+            "source": F.nullif(F.lower(without_padding("source")), F.lit("")),
+        }
+    )
+    so_far = user_days(activity.where(F.col("date") <= run_date))
     segments = f"stack(3, 'app', '{ALL}', 'country', country, 'source', source)"
-    daily = (
-        per_user.groupBy("date", "country", "source")
+    daily = materialize(
+        with_attributes(so_far, latest_version(named, "country", "source"))
+        .groupBy("date", "country", "source")
         .agg(F.expr("count(*) AS users"), *m.sums(*METRICS[1:]))
         .selectExpr("*", f"{segments} AS (dimension, segment)")
-        .groupBy("dimension", "segment", F.datediff(F.lit(run_date), "date").alias("age"))
-        .agg(*m.sums(*METRICS))
+        .groupBy("dimension", "segment", "date")
+        .agg(*m.sums(*METRICS)),
+        "segment-days",
     )
-    return _score_segments(daily).select(
+    history = daily.where(F.col("date") >= first_real_day(daily, "users"))
+    return _score_segments(history.withColumn("age", F.datediff(F.lit(run_date), "date"))).select(
         F.date_sub(F.lit(run_date), "age").alias("date"),
         *("dimension", "segment", *METRICS, "score"),
         F.expr(f"score > {ANOMALY_SCORE} AS is_anomaly"),
@@ -61,33 +83,59 @@ def score_days(
 
 def _score_segments(daily: DataFrame) -> DataFrame:
     """Fit and score each segment in a task; a segment has one row per day."""
+    whole = _every_day(daily.where("dimension = 'app'").toPandas())
+    app = _fit(np.sqrt(whole[METRICS].to_numpy(float)))
+    ship_package(daily.sparkSession)
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
-        ages = np.arange(1, rows["age"].max() + 1)
-        counts = rows.set_index("age")[METRICS].reindex(ages, fill_value=0).reset_index()
-        counts = counts.assign(dimension=rows["dimension"].iloc[0], segment=rows["segment"].iloc[0])
-        if len(ages) < MIN_DAYS:
-            return counts.assign(score=None, lead_metric=None, expected=None)
-
+        counts = _every_day(rows)
         observed = np.sqrt(counts[METRICS].to_numpy(float))
-        design = np.column_stack([np.eye(7)[ages % 7], ages / len(ages)])
-        # Start from the most ordinary days, so that incidents are not learned as normal.
-        oddness = np.abs(observed - np.median(observed, axis=0)).max(axis=1)
-        ordinary = oddness <= np.quantile(oddness, 0.9)
-        for _ in range(REFITS):
-            fit = np.linalg.lstsq(design[ordinary], observed[ordinary], rcond=None)[0]
-            residuals = observed - design @ fit
-            freedom = ordinary.sum() - design.shape[1]
-            covariance = residuals[ordinary].T @ residuals[ordinary] / freedom
-            precision = np.linalg.inv(covariance + COUNT_NOISE * np.eye(len(METRICS)))
-            pulls = residuals @ precision
-            scores = np.sqrt((pulls * residuals).sum(axis=1))
-            ordinary = scores <= max(UNUSUAL_SCORE, np.median(scores))
-
+        usual = app.usual[: len(observed)]
+        share = observed.sum() / max(usual.sum(), 1)
+        pattern = _fit(observed, _Pattern(share * usual, share**2 * app.covariance))
+        precision, pulls, scores = _deviations(observed, pattern)
         lead = np.abs(pulls / np.sqrt(precision.diagonal())).argmax(axis=1)
         suggested = (observed - pulls / precision.diagonal()).clip(min=0) ** 2
         return counts.assign(
-            score=scores, lead_metric=np.array(METRICS)[lead], expected=suggested[ages - 1, lead]
+            dimension=rows["dimension"].iloc[0],
+            segment=rows["segment"].iloc[0],
+            score=scores,
+            lead_metric=np.array(METRICS)[lead],
+            expected=suggested[counts["age"], lead],
         )
 
     return daily.groupBy("dimension", "segment").applyInPandas(score, _SCORED)
+
+
+def _every_day(rows: pd.DataFrame) -> pd.DataFrame:
+    ages = np.arange(max(rows["age"], default=0) + 1)
+    return rows.set_index("age")[METRICS].reindex(ages, fill_value=0).reset_index()
+
+
+def _fit(observed: np.ndarray, prior: _Pattern | None = None) -> _Pattern:
+    """The pattern of the ordinary days, drawn towards ``prior`` by ``PRIOR_DAYS`` of weight."""
+    weight = PRIOR_DAYS if prior else 1e-6
+    usual, covariance = prior or (np.zeros_like(observed), 0)
+    ages = np.arange(len(observed))
+    design = np.column_stack([np.ones(len(ages)), np.eye(7)[ages % 7], ages / len(ages)])
+    penalty = np.eye(design.shape[1]) * weight / 7
+    # Start from the most ordinary days, so that incidents are not learned as normal.
+    oddness = np.abs(observed - usual - np.median(observed - usual, axis=0)).max(axis=1)
+    ordinary = oddness <= np.quantile(oddness, 0.9)
+    for _ in range(REFITS):
+        known, wanted = design[ordinary], (observed - usual)[ordinary]
+        fit = np.linalg.solve(known.T @ known + penalty, known.T @ wanted)
+        residuals, freedom = wanted - known @ fit, max(len(known) - 8, 1)
+        pooled = (residuals.T @ residuals + weight * covariance) / (freedom + weight)
+        pattern = _Pattern(usual + design @ fit, pooled)
+        scores = _deviations(observed, pattern)[2]
+        ordinary = scores <= max(UNUSUAL_SCORE, np.median(scores))
+    return pattern
+
+
+def _deviations(observed: np.ndarray, pattern: _Pattern) -> tuple[np.ndarray, ...]:
+    """The precision matrix, each day's residuals multiplied by it, and each day's score."""
+    residuals = observed - pattern.usual
+    precision = np.linalg.inv(pattern.covariance + COUNT_NOISE * np.eye(len(METRICS)))
+    pulls = residuals @ precision
+    return precision, pulls, np.sqrt((pulls * residuals).sum(axis=1))

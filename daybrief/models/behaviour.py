@@ -1,5 +1,7 @@
 """Behaviour segments, by k-means over the logarithms of each user's counts."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from daybrief.operators.activity import user_days
 from daybrief.sources.scratch import materialize
 
 SEGMENTS = 5
+MAX_STEPS = 100
 COUNTS = ("active_days", "views", "likes", "messages")
 
 
@@ -41,6 +44,8 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     few = [row.point for row in points.take(segments + 1)]
     if len(few) <= segments:
         return few or [[0.0] * len(COUNTS)]
-    means = KMeans(k=segments, weightCol="count", maxIter=100, tol=5e-3, seed=seed)
+    means = KMeans(k=segments, weightCol="count", maxIter=MAX_STEPS, tol=5e-3, seed=seed)
     model = means.fit(points.withColumn("features", array_to_vector("point")))
+    if model.summary.numIter >= MAX_STEPS:
+        warnings.warn(f"the segments were still moving after {MAX_STEPS} steps", stacklevel=3)
     return [centre.tolist() for centre in model.clusterCenters()]

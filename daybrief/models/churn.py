@@ -4,20 +4,20 @@ The model learns from earlier cutoffs, whose two-week outcomes were already know
 Nothing dated on or after the real cutoff reaches a feature or a training label.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.functions.dates import days_before, in_dates
+from daybrief.functions.dates import days_before
+from daybrief.models.history import first_real_day
 from daybrief.models.logistic import fit_probability
-from daybrief.operators.activity import user_days
+from daybrief.operators.activity import identified, user_days
 from daybrief.sources.scratch import materialize
 
 SPAN_DAYS = 14
-HISTORY_DAYS = 56
-# How many days before the real cutoff the training cutoffs lie.
 TRAINING_SHIFTS = (14, 28, 42)
 
 FEATURES = {
@@ -33,30 +33,35 @@ FEATURES = {
 }
 
 
-def predict_churn(activity: DataFrame, cutoff: date) -> DataFrame:
+def predict_churn(
+    activity: DataFrame, cutoff: date, training_shifts: Sequence[int] = TRAINING_SHIFTS
+) -> DataFrame:
     """Per user active in the two weeks before ``cutoff``: their chance of missing the next two.
 
-    ``churned`` is what the logs say really happened, to check the prediction against.
+    ``churned`` is what the logs say really happened, to check the prediction against. Features
+    come from a user's whole history. ``training_shifts`` says how many days before the real cutoff
+    the training cutoffs lie, and so bounds the labelled rows to that many per user.
     """
-    examples = materialize(_examples(activity, cutoff), "churn")
+    if min(training_shifts) < SPAN_DAYS:
+        raise ValueError(f"every training shift must be at least {SPAN_DAYS} days")
+    examples = materialize(_examples(activity, cutoff, training_shifts), "churn")
     probability = fit_probability(examples.where("shift > 0"), list(FEATURES), "churned")
     return examples.where("shift = 0").select(
         "user_id", "recent_days", "churned", probability.alias("probability")
     )
 
 
-def _examples(activity: DataFrame, cutoff: date) -> DataFrame:
+def _examples(activity: DataFrame, cutoff: date, shifts: Sequence[int]) -> DataFrame:
     """Features and outcome per user and cutoff. An ``age`` of 1 is the day before the cutoff."""
-    needed = in_dates(
-        days_before(cutoff, max(TRAINING_SHIFTS) + HISTORY_DAYS), days_before(cutoff, 1 - SPAN_DAYS)
-    )
+    known = activity.where(F.col("date") < days_before(cutoff, -SPAN_DAYS))
+    start = first_real_day(identified(activity).where(F.col("date") < cutoff), "1") or cutoff
     is_recent = f"age BETWEEN 1 AND {SPAN_DAYS}"
     return (
-        user_days(activity.where(needed))
+        user_days(known.where(F.col("date") >= start))
         .repartition("user_id")
-        .withColumn("shift", F.explode(F.lit([0, *TRAINING_SHIFTS])))
+        .withColumn("shift", F.explode(F.lit([0, *shifts])))
         .withColumn("age", F.datediff(F.lit(cutoff), "date") - F.col("shift"))
-        .where(f"age BETWEEN {1 - SPAN_DAYS} AND {HISTORY_DAYS}")
+        .where(f"age > {-SPAN_DAYS}")
         .groupBy("user_id", "shift")
         .agg(
             F.expr("min(age) > 0 AS churned"),

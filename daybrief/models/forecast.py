@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.functions.dates import calendar, days_before, in_dates
+from daybrief.functions.dates import calendar, days_before
+from daybrief.models.history import first_real_day
 from daybrief.operators.activity import identified
 from daybrief.operators.comparison import daily_timeline, value_at
+from daybrief.sources.scratch import materialize
 
-HISTORY_WEEKS = 6
 # The weight of each week relative to the one after it.
 DECAY = 0.5
 # How strongly the scatter of past growth rates damps the rate that is carried forward.
@@ -25,15 +26,19 @@ def forecast_week(activity: DataFrame, first_day: date) -> DataFrame:
     The baseline is the value a week earlier. For the forecast, weekly growth is the median of the
     two-week changes, trusted less the more they scatter. Past values of the same weekday are grown
     at that rate and averaged, recent weeks counting most. Outages are left out and other odd days
-    limited, so that an incident is not repeated. Only days before ``first_day`` are used.
+    limited, so that an incident is not repeated. All days of the app's history before
+    ``first_day`` are used, and no others.
     """
-    span = days_before(first_day, 7 * HISTORY_WEEKS), days_before(first_day, -6)
-    daily = (
+    last_day = days_before(first_day, -6)
+    daily = materialize(
         identified(activity)
-        .where(in_dates(*span))
+        .where(F.col("date") <= last_day)
         .groupBy("date")
-        .agg(m.users(), m.views(), m.likes(), m.messages())
+        .agg(m.users(), m.views(), m.likes(), m.messages()),
+        "forecast",
     )
+    start = first_real_day(daily.where(F.col("date") < first_day), "users") or first_day
+    span = min(start, days_before(first_day, 7)), last_day
     values = (
         calendar(activity.sparkSession, *span)
         .join(daily, "date", "left")

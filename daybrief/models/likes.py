@@ -45,7 +45,7 @@ def predict_likes(feed: DataFrame, posts: DataFrame, run_date: date) -> DataFram
 
     scored = pairs.where("role <> 'rates'")
     for key, tallies, lifts in (("user_id", by_user, user_lifts), ("post_id", by_post, post_lifts)):
-        scored = Salting.measure(tallies, key, F.col("examples")).join(scored, lifts)
+        scored = Salting.from_counts(tallies, key, "examples").join(scored, lifts)
     scored = scratch.advance(pairs, scored)
 
     features = [f"{kind}_lift" for kind in PRIOR_VIEWS]

@@ -40,5 +40,5 @@ def user_behaviour_clusters(spark: SparkSession, location: Source) -> DataFrame:
 def learned_metric_anomalies(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """How far each segment's days in the lookback stray from that segment's learned pattern."""
+    """How far each day of a segment's history strays from that segment's learned pattern."""
     return score_days(read_activity(spark, location), read_profiles(spark, location), run_date)

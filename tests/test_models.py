@@ -143,7 +143,7 @@ def test_an_anomaly_is_a_broken_relation_and_not_a_busy_day(spark, tmp_path):
     noise = np.random.default_rng(8)
     broken, outage = datetime(2024, 1, 10), datetime(2024, 1, 20)
     feed, messages = [], []
-    for day in (datetime(2023, 11, 2) + timedelta(days=n) for n in range(90)):
+    for day in (datetime(2023, 11, 2) + timedelta(days=n) for n in range(91)):
         for first_user in (0, 1000):
             size = 110 if day == broken else noise.integers(25, 120)
             if (day, first_user) == (outage, 0):
@@ -168,12 +168,36 @@ def test_an_anomaly_is_a_broken_relation_and_not_a_busy_day(spark, tmp_path):
     assert flagged["Fiji", broken.date()].lead_metric == "likes"
     assert flagged["Fiji", broken.date()].expected == pytest.approx(110, rel=0.1)
     assert max((day.score, day.date) for day in days if day.segment == "Peru")[1] == outage.date()
-    assert [day.score for day in days if day.segment == "unknown"] == [None, None]
+    assert [day.score >= 0 for day in days if day.segment == "unknown"] == [True] * 3
+
+
+def test_all_real_days_are_scored_under_clean_names_and_stray_dates_are_not(spark, tmp_path):
+    days = [datetime(2023, 3, 1) + timedelta(days=n) for n in range(0, 337, 2)]
+    strays = ["1970-01-01", "2001-01-01", "2036-02-07"]
+    spellings = [("Peru", "ads"), ("PERU ", "Ads"), ("\tperu", " ads")]
+    location = write_tables(
+        tmp_path,
+        feed_actions=[feed_row(user, 1, "view", day) for day in days + strays for user in range(3)],
+        user_profiles=[(n, n, days[0], *names) for n, names in enumerate(spellings)],
+    )
+    scored = queries.learned_metric_anomalies(spark, location).toPandas()
+    days_scored = scored.groupby("segment").score.count().to_dict()
+    assert days_scored == {"Peru": 337, "ads": 337, "all": 337}
+    assert (scored.date.min(), scored.date.max()) == (date(2023, 3, 1), RUN_DATE)
+
+
+def test_the_forecast_draws_on_all_earlier_weeks_but_not_on_stray_dates(spark, tmp_path):
+    feed = [feed_row(user, 1, "view", "2023-06-07") for user in range(9)]
+    location = write_tables(tmp_path, feed_actions=[*feed, feed_row(1, 1, "view", "1970-01-01")])
+    week = queries.metric_forecast(spark, location).where("metric = 'views'").orderBy("date")
+    assert [round(day.forecast) for day in week.collect()] == [9, 0, 0, 0, 0, 0, 0]
 
 
 def test_known_incidents_score_highest(spark, large_tables):
     days = queries.learned_metric_anomalies(spark, large_tables).toPandas()
-    worst = days[days.dimension == "app"].nlargest(4, "score")
+    app = days[days.dimension == "app"]
+    assert (str(app.date.min()), len(app), days.score.isna().sum()) == ("2023-10-09", 115, 0)
+    worst = app.nlargest(4, "score")
     assert sorted(map(str, worst.date)) == ["2023-11-14", "2023-11-28", "2023-12-09", "2023-12-19"]
     assert worst.is_anomaly.all() and days.is_anomaly.mean() < 0.06
 
