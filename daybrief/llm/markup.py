@@ -36,6 +36,7 @@ _FURNITURE_WORDS = set(
     " popup promo recommended related replies reply search share sharing sidebar signup social"
     " sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -145,7 +146,7 @@ class _LayoutParser(HTMLParser):
     def _add_element(self, tag: str, name: str, values: dict[str, str]) -> int:
         layout, parent = self._layout, self._open[-1][1]
         names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
-        words = set(map(str.lower, _NAME_WORD.findall(names))) if values else set()
+        words = _naming_words(names)
         # The header of an article holds its headline.
         spared = {"header"} if self._open_tags["article"] else set()
         is_named = (words - spared) & _FURNITURE_WORDS and tag not in ("html", "body", "main")
@@ -184,6 +185,12 @@ class _LayoutParser(HTMLParser):
         return tag
 
 
+def _naming_words(names: str) -> set[str]:
+    """The words of those classes and ids that say what an element is, not what it has."""
+    by_name = [set(map(str.lower, _NAME_WORD.findall(name))) for name in names.split()]
+    return set().union(*(words for words in by_name if not words & _QUALIFIERS))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes

@@ -20,12 +20,14 @@ LAYOUTS = {
         <h1>{title}</h1></header>{body}<div class="share-bar">Pass it on</div></article>
         <section id="comments"><article><p>{once}</p></article></section></main>
         <aside><p>{once}</p></aside><footer>{notice}</footer>""",
-    "named": """<form><div class="page has-sidebar"><div id="topMenu">{menu}</div>
+    "named": """<form><div class="page sidebar-left"><div id="topMenu">{menu}</div>
         <div class="cookie_note">{notice}</div><div class="text"><h1>{title}</h1>{body}
         <div class="ad">{once}</div></div><div class="sidebar">{once}</div></div></form>""",
     "nameless": """<div class="a">{menu}</div><div class="b"><p>{notice}</p><p>{notice}</p></div>
         <div class="c"><h1>{title}</h1>{body}<div class="d">{notice}</div></div>
         <div class="e"><div class="f"><h4>Reader</h4><p>{once}</p></div></div>""",
+    "qualified": """<div class="sidebar">{once}</div><div class="story with-comments tag-social">
+        <h2>{title}</h2>{body}</div><div class="comment-list">{once}</div>""",
     "flat": "<h1>{title}</h1><p>{notice}</p>{body}<p>{notice}</p><ul>{menu}</ul>",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>{notice}</table>""",
 }
