@@ -5,8 +5,9 @@ neighbor search" (2021). Centroids and a graph over them are held in memory. Eac
 to its nearest centroid, and to a few more if it lies near their boundary. A query reads only the
 lists whose centroids are within a ratio of the distance to its nearest one.
 
-Lists are laid out on shelves of bounded size, a long list over several, and queries are sent to the
-shelves. How far a query looks is calibrated against brute force when the index is built.
+Lists are laid out on shelves of bounded size, a long list over several, and queries visit the
+shelves in shifts of bounded size. How far a query looks is calibrated against brute force when the
+index is built.
 """
 
 import math
@@ -23,6 +24,7 @@ from daybrief.llm import arrays
 from daybrief.llm.centroids import CentroidGraph, balanced_centroids, in_blocks, squared_distances
 from daybrief.llm.corpus import hash_sample
 from daybrief.llm.tasks import MEGABYTE, Columns, map_chunks, map_cogroups
+from daybrief.operators.skew import broadcast_if_small
 from daybrief.sources.scratch import materialize
 
 SHELF_VALUES = 1 << 20
@@ -114,7 +116,8 @@ def search(index: VectorIndex, queries: DataFrame, neighbours: int = 10) -> Data
     """Search an index as ``nearest_neighbours`` describes."""
     graph, sizes, dimension = index.graph, index.list_sizes, index.dimension
     beam, ratio = max(index.beam, POSTING_BEAM, 4 * neighbours), index.pruning_ratio
-    first_shelf, shelves = _shelve(sizes, max(SHELF_VALUES // dimension, 1))
+    shelf_rows = max(SHELF_VALUES // dimension, 1)
+    first_shelf, shelves = _shelve(sizes, shelf_rows)
 
     def route(chunk: pa.Table) -> Columns:
         found, distances = graph.value.nearest(_matrix(chunk, dimension), beam)
@@ -147,7 +150,8 @@ def search(index: VectorIndex, queries: DataFrame, neighbours: int = 10) -> Data
     shelved = index.postings.join(
         F.broadcast(queries.sparkSession.createDataFrame(layout)), "list"
     ).selectExpr("first_shelf + pmod(xxhash64(vec_id), shelves) AS shelf", *index.postings.columns)
-    return _best(map_cogroups(shelved, visits, ["shelf"], scan, _FOUND), neighbours)
+    meetings = _in_shifts(shelved, visits, shelf_rows)
+    return _best(map_cogroups(*meetings, ["shelf", "shift"], scan, _FOUND), neighbours)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = 10) -> DataFrame:
@@ -195,6 +199,21 @@ def _shelve(sizes: np.ndarray, shelf_rows: int) -> tuple[np.ndarray, np.ndarray]
     return arrays.offsets_of(sizes)[:-1] // shelf_rows, np.maximum(sizes // shelf_rows, 1)
 
 
+def _in_shifts(shelved: DataFrame, visits: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each shelf's visits into shifts of about ``rows``, with a copy of the shelf for each.
+
+    A shelf without visits is left out before it is shuffled.
+    """
+    visits = materialize(visits, "visits")
+    needed = F.expr(f"ceil(count(*) / {rows}) AS shifts")
+    shifts = broadcast_if_small(materialize(visits.groupBy("shelf").agg(needed), "shifts"))
+    every, own = "explode(sequence(0, shifts - 1))", "pmod(xxhash64(vec_id), shifts)"
+    return (
+        shelved.join(shifts, "shelf").selectExpr(*shelved.columns, f"{every} AS shift"),
+        visits.join(shifts, "shelf").selectExpr(*visits.columns, f"{own} AS shift"),
+    )
+
+
 def _brute_force(vectors: DataFrame, queries: pa.Table, neighbours: int) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(queries.take(np.arange(len(queries))))
     return map_chunks(

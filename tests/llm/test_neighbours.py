@@ -65,8 +65,8 @@ def test_a_third_of_the_vectors_being_equal_is_split_and_ties_go_to_smaller_ids(
     matrix = clustered(1200)
     matrix[::3] = matrix[0]
     vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
-    found = nearest_neighbours(vectors, vectors.where("vec_id IN (0, 300)"))
-    assert rows_of(found) == brute_force(matrix, [0, 300])
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 3 = 0"))
+    assert rows_of(found) == brute_force(matrix, range(0, 1200, 3))
 
 
 def test_unusable_rows_take_no_part(spark):
