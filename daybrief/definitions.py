@@ -15,7 +15,8 @@ _SUBQUERY = re.compile(r"\{\{(\w+)\.(\w+)\}\}")
 
 def definition_sql(query: Callable) -> str | None:
     """The SQL that defines ``query``, or None for a query whose result SQL cannot state."""
-    file = _file(query.__module__.split(".")[1], query.__name__)
+    package = query.__module__.removeprefix(f"{__package__}.").partition(".")[0]
+    file = _file(package, query.__name__)
     return _expanded(file) if file.is_file() else None
 
 

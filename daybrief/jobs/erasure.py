@@ -21,17 +21,19 @@ FEED, MESSAGES = (
 )
 PROFILES = DatedTable("user_profiles.parquet", schemas.USER_PROFILES.ddl, is_whole=True)
 
+_COPIED = "_COPIED"
+
 
 def store_tables(spark: SparkSession, location: Source, output: str) -> None:
     """Copy both logs, by date, and the profiles, unless an earlier call has completed the copy."""
-    if files.exists(spark, f"{output}/_COPIED"):
+    if files.exists(spark, f"{output}/{_COPIED}"):
         return
     feed = read_feed(spark, location, "os", "loaded_at")
     messages = read_messages(spark, location, "receiver_id", "os", "loaded_at")
     sinks.replace_table(feed, f"{output}/{FEED.name}", "date")
     sinks.replace_table(messages, f"{output}/{MESSAGES.name}", "date")
     sinks.overwrite(read_profiles(spark, location), f"{output}/{PROFILES.name}")
-    files.mark(spark, f"{output}/_COPIED")
+    files.mark(spark, f"{output}/{_COPIED}")
 
 
 def erase_accounts(accounts: DataFrame, output: str) -> DataFrame:
@@ -42,6 +44,8 @@ def erase_accounts(accounts: DataFrame, output: str) -> DataFrame:
     copy of their old rows is kept. An erasure that stopped is finished by the next.
     """
     spark, scratch = accounts.sparkSession, Scratch(accounts.sparkSession, "erasure")
+    if not files.exists(spark, f"{output}/{_COPIED}"):
+        raise ValueError(f"{output} holds no tables of this job; store them there first")
     revision = Revision(spark, output, FEED, MESSAGES, PROFILES)
     revision.publish()
     ids = scratch.save(accounts.selectExpr("user_id AS listed_id").dropna().distinct())

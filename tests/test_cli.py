@@ -24,6 +24,25 @@ def test_a_report_prints_its_text(handmade_tables, output, capsys):
     assert capsys.readouterr().out == APP_TEXT + "\n"
 
 
+def test_a_report_runs_from_a_loaded_and_archived_table(handmade_tables, output, capsys):
+    assert run("load --cutoff 2024-01-31T11:00", handmade_tables, output) == 0
+    assert main(["archive", "--run-date", "2024-01-31", "--input", output]) == 0
+    replay = "report app --run-date 2024-01-31 --format activity --loaded-before 2024-01-31T11:00"
+    assert run(replay, output, output) == 0
+    assert capsys.readouterr().out == f"load 1 is complete\n{APP_TEXT}\n"
+
+
+def test_accounts_are_erased_from_a_stored_copy(spark, handmade_tables, output, tmp_path):
+    accounts = str(tmp_path / "accounts")
+    spark.range(1, 2).toDF("user_id").write.parquet(accounts)
+    assert run("store", handmade_tables, output) == 0
+    assert main(["erase", "--accounts", accounts, "--input", output]) == 0
+    users = {row.user_id for row in spark.read.parquet(f"{output}/feed_actions.parquet").collect()}
+    assert users and 1 not in users
+    with pytest.raises(ValueError, match="store them there first"):
+        main(["erase", "--accounts", accounts, "--input", handmade_tables])
+
+
 def test_a_report_can_read_the_activity_table(handmade_tables, output, capsys):
     assert run("activity", handmade_tables, output) == 0
     assert run("report feed --run-date 2024-01-31 --format activity", output, output) == 0
