@@ -75,7 +75,7 @@ def test_repeat_counts_match_a_search_for_every_substring(streams, shortest):
 
 
 @given(st.lists(st.sampled_from("< > / ! [ - & # ; = ' p div a li svg script x 9".split() + [" "])))
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 def test_broken_markup_never_fails(parts):
     assert all(text == " ".join(text.split()) != "" for text in read_layout("".join(parts)).texts)
 

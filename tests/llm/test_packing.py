@@ -39,7 +39,7 @@ def sequences_planned(histogram: np.ndarray, small_length: int, groups: int) ->
 @given(
     st.dictionaries(st.integers(1, 40), st.integers(1, 60)), st.integers(0, 20), st.integers(1, 9)
 )
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 def test_a_plan_places_every_piece_once(counts, small_length, groups):
     histogram = np.array([counts.get(length, 0) for length in range(41)])
     places, ranks = [], []

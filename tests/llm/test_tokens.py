@@ -40,7 +40,7 @@ def test_odd_and_long_texts(both):
 
 
 @given(st.lists(st.text() | st.lists(st.sampled_from(_PARTS)).map("".join), min_size=1, max_size=5))
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 def test_arbitrary_texts(both, texts):
     assert_like_the_library(texts, *both)
 
