@@ -25,6 +25,9 @@ from daybrief.llm.texts import Texts
 from daybrief.operators.skew import broadcast_if_small
 from daybrief.sources.scratch import materialize
 
+PARAGRAPH_CHARS = 50
+HEADLINE_FAVOUR = 4
+
 # A larger host is dealt at random into shards of about this much HTML, each with its own suffix
 # array. The limits below are shares of pages, which every shard estimates alike.
 SHARD_BYTES = 4 * MEGABYTE
@@ -157,10 +160,11 @@ def _article(layout: Layout, evidence: _Evidence) -> tuple[str, int]:
     body_path = max(by_path, key=by_path.get, default=None)
     # A page with no block of its own is a near copy of others, not all boilerplate.
     is_near_copy = all(evidence.is_repeated_widely[block] for block in inside)
+    in_body = [layout.paths[element] == body_path for element in layout.elements]
 
     def is_kept(block: int) -> bool:
         element = layout.elements[block]
-        tag, is_body = layout.tags[element], layout.paths[element] == body_path
+        tag, is_body = layout.tags[element], in_body[block]
         is_link = 5 * layout.link_chars[block] > 3 * len(layout.texts[block])
         if is_link and tag != "h1" and not (is_body and tag == "p"):
             return False
@@ -168,12 +172,30 @@ def _article(layout: Layout, evidence: _Evidence) -> tuple[str, int]:
             return is_near_copy or not evidence.is_repeated_widely[block]
         return not evidence.is_repeated[block]
 
-    kept = list(filter(is_kept, inside))
+    unique = list(filter(is_kept, inside))
+    labels = {block for block in set(inside) - set(unique) if evidence.is_repeated[block]}
+    kept = _outside_boxes(layout, unique, labels, in_body) if labels else unique
     dropped = set(np.flatnonzero(evidence.is_repeated).tolist()) - set(kept)
     text = "\n".join(layout.texts[block] for block in kept)
     return text, sum(len(layout.texts[block]) for block in dropped)
 
 
+def _outside_boxes(
+    layout: Layout, blocks: list[int], labels: set[int], in_body: list[bool]
+) -> list[int]:
+    """The ``blocks`` that share no element with repeated ``labels``, short of the article itself.
+
+    A box with a fixed heading or a reply link is a slot of the template, whatever fills it.
+    """
+    is_core = [body or layout.tags[at] == "h1" for body, at in zip(in_body, layout.elements)]
+    cores = layout.totals(is_core)
+    labelled = layout.totals([block in labels for block in range(len(in_body))])
+    is_boxed = [bool(count) and not core for count, core in zip(labelled, cores)]
+    for element, parent in enumerate(layout.parents):
+        is_boxed[element] |= is_boxed[parent]
+    return [block for block in blocks if not is_boxed[layout.elements[block]]]
+
+
 def _article_blocks(layout: Layout, weights: list[float]) -> list[int]:
     """The blocks of the element that holds the article, with its headline if that is outside."""
     candidates = [block for block, weight in enumerate(weights) if weight]
@@ -196,14 +218,18 @@ def _article_blocks(layout: Layout, weights: list[float]) -> list[int]:
         if len(articles) == 1 or has_headline[best] or 4 * totals[best] >= totals[0]:
             return blocks_in(best)
     in_main = blocks_in(max(marked("main"), key=totals.__getitem__, default=0))
-    inside = blocks_in(_densest_element(layout, weights, in_main, has_headline))
+    inside = blocks_in(_densest_element(layout, weights, in_main, headline))
     return [headline, *inside] if headline in in_main and headline < inside[0] else inside
 
 
 def _densest_element(
-    layout: Layout, weights: list[float], blocks: list[int], has_headline: list[float]
+    layout: Layout, weights: list[float], blocks: list[int], headline: int | None
 ) -> int:
-    """The element whose own paragraphs weigh most, widened to hold other sections like it."""
+    """The element whose own paragraphs weigh most, widened to hold other sections like it.
+
+    The first real paragraph after the headline is likely to be the article's, so its element is
+    favoured over a longer thread of comments.
+    """
     block_counts = layout.totals([1] * len(weights))
     holders = [0] * len(layout.tags)
     for element, parent in enumerate(layout.parents):
@@ -212,7 +238,10 @@ def _densest_element(
     own: Counter[int] = Counter()
     for block in blocks:
         own[holders[layout.elements[block]]] += weights[block]
-    best = max(own, key=lambda at: own[at] * (1 + has_headline[at]))
+    after_headline = [block for block in blocks if headline is not None and block > headline]
+    paragraphs = (block for block in after_headline if weights[block] >= PARAGRAPH_CHARS)
+    favoured = next((holders[layout.elements[block]] for block in paragraphs), None)
+    best = max(own, key=lambda at: own[at] * (HEADLINE_FAVOUR if at == favoured else 1))
     sections = {
         at for at in own if layout.paths[at] == layout.paths[best] and 10 * own[at] >= own[best]
     }

@@ -28,6 +28,10 @@ LAYOUTS = {
         <div class="e"><div class="f"><h4>Reader</h4><p>{once}</p></div></div>""",
     "qualified": """<div class="sidebar">{once}</div><div class="story with-comments tag-social">
         <h2>{title}</h2>{body}</div><div class="comment-list">{once}</div>""",
+    "threaded": """<div class="a"><h1>{title}</h1>{body}<div class="b"><h3>What our readers say</h3>
+        <div class="c"><p>{once}</p><div>Answer this or report it to us</div></div></div></div>""",
+    "outweighed": """<h1>{title}</h1><div class="a">{body}</div>
+        <div class="b"><p>{once}</p><p>{once}</p><p>{once}</p><p>{once}</p></div>""",
     "flat": "<h1>{title}</h1><p>{notice}</p>{body}<p>{notice}</p><ul>{menu}</ul>",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>{notice}</table>""",
 }
