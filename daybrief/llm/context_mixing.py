@@ -12,6 +12,7 @@ All log odds here are those of the bit that really follows, so every example's l
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from daybrief.llm.arrays import distinct, even_slices, ranges, run_offsets, scramble, sigmoid
 from daybrief.llm.lookup import SortedEntries
@@ -28,7 +29,8 @@ BYTES_PER_UPDATE = 256
 MAX_TEXT_STEP = 0.1
 
 # How many windows, and how many bytes of text, are held in unpacked form at a time.
-_WINDOW_SLICE, _TEXT_SLICE = 1 << 15, 1 << 22
+_WINDOW_SLICE, _TEXT_SLICE = 1 << 14, 1 << 23
+_TEXTS_PER_TURN = 24
 _GATES = (WINDOW + 1) * CONFIDENCE_LEVELS * 2
 _LEADING_ZEROS = np.array([8 - value.bit_length() for value in range(256)], np.uint8)
 
@@ -54,7 +56,7 @@ class Mixer(NamedTuple):
         return np.concatenate([self.weights.ravel(), self.corrections])
 
     def mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        return sum(column.take(gates) * logits for column, logits in zip(self.weights.T, inputs))
+        return np.einsum("wbi,iwb->wb", self.weights.take(gates, axis=0), inputs)
 
     def correction(self, knots: "_Knots") -> np.ndarray:
         below, above = self.corrections.take(knots.below), self.corrections[1:].take(knots.below)
@@ -119,47 +121,64 @@ def code_lengths(texts: Texts, entries: SortedEntries, mixer: Mixer) -> np.ndarr
     The texts advance side by side, ``BYTES_PER_UPDATE`` bytes at a step, and after each step every
     text's own last mixer learns from the errors that it has just made.
     """
-    windows = texts.windows(WINDOW)
     steps = -(-np.diff(texts.offsets) // BYTES_PER_UPDATE)
     step = ranges(0, steps)
     in_turn = np.argsort(step, kind="stable")
     text, step = np.repeat(np.arange(len(texts)), steps)[in_turn], step[in_turn]
-    starts = texts.offsets[text] + step * BYTES_PER_UPDATE
-    lengths = np.minimum(texts.offsets[text + 1] - starts, BYTES_PER_UPDATE)
+    lengths = np.minimum(np.diff(texts.offsets)[text] - step * BYTES_PER_UPDATE, BYTES_PER_UPDATE)
+    eights, firsts = texts.last_eight_bytes(spare=BYTES_PER_UPDATE)
+    from_each_byte = sliding_window_view(eights, BYTES_PER_UPDATE)
 
     nats = np.zeros(len(texts))
-    weights = np.tile(np.array([[1], [1], [0]], np.float32), len(texts))
+    weights = np.tile(np.array([[1, 1, 0]], np.float32), (len(texts), 1))
     for held in even_slices(np.full(len(step), BYTES_PER_UPDATE), _TEXT_SLICE):
-        seen, codes = distinct(windows[ranges(starts[held], lengths[held])])
-        signals = _signals(seen, entries, mixer)
-        padded = np.full((held.stop - held.start, BYTES_PER_UPDATE), len(seen), np.int32)
-        padded[np.arange(BYTES_PER_UPDATE) < lengths[held, None]] = codes
-        turns = run_offsets(step[held], np.arange(len(padded)) // 32)
+        starts = firsts[text[held]] + step[held] * BYTES_PER_UPDATE
+        signals, codes = _step_signals(from_each_byte, starts, lengths[held], entries, mixer)
+        turns = run_offsets(step[held], np.arange(len(codes)) // _TEXTS_PER_TURN)
         for now in map(slice, turns, turns[1:]):
             own = text[held][now]
-            inputs = signals.take(padded[now], axis=1).reshape(3, len(own), -1)
-            odds_against = np.exp(np.minimum(np.einsum("it,itb->tb", -weights[:, own], inputs), 60))
+            inputs = signals.take(codes[now], axis=0).reshape(len(own), -1, 3)
+            odds_against = np.exp(np.minimum(inputs @ -weights[own, :, None], 60)).mT
             total_odds = 1 + odds_against
             padding = 8 * np.log(2) * (BYTES_PER_UPDATE - lengths[held][now])
-            nats[own] += np.log(total_odds).sum(axis=1) - padding
-            gradient = np.einsum("tb,itb->it", odds_against / total_odds, inputs)
-            weights[:, own] += np.clip(TEXT_RATE * gradient, -MAX_TEXT_STEP, MAX_TEXT_STEP)
+            nats[own] += np.log(total_odds).sum(axis=(1, 2)) - padding
+            gradient = ((odds_against / total_odds) @ inputs)[:, 0]
+            weights[own] += np.clip(TEXT_RATE * gradient, -MAX_TEXT_STEP, MAX_TEXT_STEP)
     return np.maximum(nats, 0) / np.log(2)
 
 
-def _signals(windows: np.ndarray, entries: SortedEntries, mixer: Mixer) -> np.ndarray:
-    """The last mixer's inputs for each bit: the mix, its correction and a short context.
+def _step_signals(
+    from_each_byte: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    entries: SortedEntries,
+    mixer: Mixer,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The signals of the distinct windows in some steps, and which belongs to each byte of each.
 
-    One more window of zeros follows, which pads the last step of a text.
+    A text's last step is padded with a window whose signals are zero.
     """
-    signals = np.zeros((3, len(windows) + 1, 8), np.float32)
+    windows = from_each_byte[starts].byteswap(inplace=True).view(np.int64)
+    windows &= (1 << 8 * WINDOW) - 1
+    windows[np.arange(BYTES_PER_UPDATE) >= lengths[:, None]] = -1
+    seen, codes = distinct(windows.ravel())
+    del windows
+    signals = _signals(seen, entries, mixer)
+    signals[seen == -1] = 0
+    return signals, codes.reshape(len(starts), BYTES_PER_UPDATE)
+
+
+def _signals(windows: np.ndarray, entries: SortedEntries, mixer: Mixer) -> np.ndarray:
+    """The last mixer's inputs for each bit: the mix, its correction and a short context."""
+    signals = np.empty((len(windows), 8, 3), np.float32)
     # Windows that end alike share their shorter contexts, which a slice then looks up only once.
     alike = np.argsort(windows.byteswap())
     for start in range(0, len(windows), _WINDOW_SLICE):
         held = alike[start : start + _WINDOW_SLICE]
         inputs, gates = _predict(windows[held], entries, left_out=0)
         mixed = mixer.mix(inputs, gates)
-        signals[:, held] = mixed, mixer.correction(_Knots.of(mixed, windows[held])), inputs[1]
+        correction = mixer.correction(_Knots.of(mixed, windows[held]))
+        signals[held] = np.stack([mixed, correction, inputs[1]], axis=2)
     return signals
 
 
@@ -188,8 +207,7 @@ def _bit_counts(keys: np.ndarray, entries: SortedEntries) -> tuple[np.ndarray, n
     """Of the counted bytes that match a key's byte up to each bit: those that agree and differ."""
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.searchsorted(entries.keys, keys & ~0xFF)
-    found = np.searchsorted(entries.keys, keys | 0xFF, side="right") - first
+    first, found = entries.families(keys >> 8)
     places = ranges(first, found)
     difference = entries.keys[places].astype(np.uint8) ^ np.repeat(keys.astype(np.uint8), found)
     cells = np.repeat(9 * order, found) + _LEADING_ZEROS.take(difference)

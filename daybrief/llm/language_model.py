@@ -17,12 +17,12 @@ from daybrief.llm.arrays import distinct, from_lists, sums, tally
 from daybrief.llm.context_mixing import WINDOW, Mixer, all_predictor_keys, code_lengths, train_mixer
 from daybrief.llm.corpus import id_and_text
 from daybrief.llm.lookup import HashTable, Lookup, SortedEntries, map_with_lookups
-from daybrief.llm.tasks import MEGABYTE, Columns, map_chunks
+from daybrief.llm.tasks import MEGABYTE, Columns, chunks, map_chunks
 from daybrief.llm.texts import Texts
 from daybrief.sources.scratch import materialize
 
 COUNTING_BYTES = 8 * MEGABYTE
-SCORING_BYTES = 3 * MEGABYTE
+SCORING_BYTES = 7 * MEGABYTE
 # The mixer learns in lanes of about this many distinct windows, whose results are averaged.
 LANE_WINDOWS = 150_000
 
@@ -88,16 +88,14 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(chunk: pa.Table, word_counts: SortedEntries, contexts: SortedEntries) -> Columns:
         texts = Texts.of(chunk["text"]).lowered()
-        words = texts.split()
-        hashes, codes = distinct(words.hashes())
-        seen = word_counts.get(hashes, 0)[codes]
-        numerators = sums(np.log10(seen + 1.0), words.offsets) + math.log10(ends + 1)
+        unigrams = zip(*(_unigram_sums(part, word_counts) for part in chunks(chunk)))
+        words, known, numerators = map(np.concatenate, unigrams)
         bits = code_lengths(texts, contexts, mixer)
         return {
             "doc_id": chunk["doc_id"],
-            "n_tokens": words.counts + 1,
-            "n_known": sums(seen > 0, words.offsets) + (ends > 0),
-            "base_score": numerators - (words.counts + 1) * math.log10(outcomes),
+            "n_tokens": words + 1,
+            "n_known": known + (ends > 0),
+            "base_score": numerators + math.log10(ends + 1) - (words + 1) * math.log10(outcomes),
             "score": -bits * math.log10(2),
             "bits_per_byte": bits / np.diff(texts.offsets),
         }
@@ -136,6 +134,14 @@ def _fit_mixer(windows: DataFrame, n_windows: int, context_counts: HashTable) ->
     return Mixer.from_vector(np.array([value for _, value in sorted(averages)], np.float32))
 
 
+def _unigram_sums(chunk: pa.Table, word_counts: SortedEntries) -> tuple[np.ndarray, ...]:
+    """Per text: its words, those that were counted, and the sum of log10(count + 1)."""
+    words = Texts.of(chunk["text"]).lowered().split()
+    hashes, codes = distinct(words.hashes())
+    seen = word_counts.get(hashes, 0)[codes]
+    return words.counts, sums(seen > 0, words.offsets), sums(np.log10(seen + 1.0), words.offsets)
+
+
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("value").alias("value"))
 

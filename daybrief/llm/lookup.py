@@ -6,7 +6,8 @@ A key that every row needs is then asked for once per block, not once per row.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.llm.arrays import distinct
+from daybrief.llm.arrays import distinct, run_offsets
 from daybrief.llm.tasks import MEGABYTE, Columns, chunks, map_chunks, map_cogroups, map_groups
 from daybrief.sources.scratch import materialize
 
@@ -23,17 +24,34 @@ MAX_BROADCAST_ENTRIES = 5_000_000
 BLOCK_BYTES = 16 * MEGABYTE
 
 
-class SortedEntries(NamedTuple):
-    """Keys in ascending order, and the value of each."""
+@dataclass(frozen=True)
+class SortedEntries:
+    """Keys in ascending order, and the value of each. ``low_bits`` is as in ``HashTable``."""
 
     keys: np.ndarray
     values: np.ndarray
+    low_bits: int = 0
 
     @classmethod
-    def of(cls, entries: pa.Table) -> "SortedEntries":
-        keys = entries["key"].to_numpy()
-        order = np.argsort(keys)
-        return cls(keys[order], entries["value"].to_numpy()[order])
+    def of(cls, in_order: pa.Table, low_bits: int) -> "SortedEntries":
+        keys, values = (
+            np.concatenate([np.asarray(part) for part in column.chunks or [column]])
+            for column in in_order.select(["key", "value"]).columns
+        )
+        return cls(keys, values, low_bits)
+
+    def families(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the keys of each family start, and how many there are."""
+        known, offsets = self._families
+        places = np.searchsorted(known[:-1], wanted)
+        return offsets[places], (offsets[places + 1] - offsets[places]) * (known[places] == wanted)
+
+    @cached_property
+    def _families(self) -> tuple[np.ndarray, np.ndarray]:
+        """The families and their offsets, with an empty one after the last."""
+        families = self.keys >> self.low_bits
+        offsets = run_offsets(families)
+        return np.append(families[offsets[:-1]], 0), np.append(offsets, len(families))
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
         """The value of each key by binary search, in key order so as to stay in the cache."""
@@ -57,7 +75,7 @@ class HashTable:
         self.size = self.entries.count()
         self.shared = None
         if self.size <= MAX_BROADCAST_ENTRIES:
-            arrays = SortedEntries.of(self.entries.select("key", "value").toArrow())
+            arrays = SortedEntries.of(self.entries.orderBy("key").toArrow(), low_bits)
             self.shared = entries.sparkSession.sparkContext.broadcast(arrays)
 
 
@@ -79,6 +97,7 @@ def map_with_lookups(
     """Like ``map_chunks``, with one more argument of ``SortedEntries`` for each lookup."""
     shared = [lookup.table.shared for lookup in lookups]
     large = {at: lookup for at, lookup in enumerate(lookups) if shared[at] is None}
+    bits = [lookup.table.low_bits for lookup in lookups]
     if not large:
 
         def with_shared(chunk: pa.Table) -> Columns:
@@ -88,7 +107,9 @@ def map_with_lookups(
 
     def with_answers(block: pa.Table, answers: pa.Table) -> Columns:
         entries = [
-            arrays.value if arrays else SortedEntries.of(answers.filter(pc.field("table") == at))
+            arrays.value
+            if arrays
+            else SortedEntries.of(answers.filter(pc.field("table") == at).sort_by("key"), bits[at])
             for at, arrays in enumerate(shared)
         ]
         parts = [pa.table(function(chunk, *entries)) for chunk in chunks(block, chunk_bytes)]

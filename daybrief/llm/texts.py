@@ -1,6 +1,7 @@
 """Many texts as one run of UTF-8 bytes, cut into words and hashed without a loop over them."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +58,24 @@ class Texts:
         The latest byte is the lowest. 0xFF, which UTF-8 never uses, stands for the end of a text
         and for everything before its start.
         """
-        padded = np.concatenate([np.full(7, 0xFF, np.uint8), self.values])
-        padded[self.offsets[1:] + 6] = 0xFF
-        all_bytes = (1 << 8 * width) - 1
-        windows = np.ndarray(len(self.data), ">i8", padded, strides=(1,)) & all_bytes
-        for own in range(1, width):
-            early = self.offsets[:-1][np.diff(self.offsets) >= own] + own - 1
-            windows[early] |= all_bytes >> 8 * own << 8 * own
+        eights, firsts = self.last_eight_bytes()
+        is_own = np.ones(len(eights), bool)
+        is_own[(firsts + np.diff(self.offsets))[:, None] + np.arange(7)] = False
+        windows = eights[is_own].byteswap(inplace=True).view(np.int64)
+        windows &= (1 << 8 * width) - 1
         return windows
 
+    def last_eight_bytes(self, spare: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """A big-endian view of the full ``windows``, and where each text's first one lies in it.
+
+        Seven unused entries follow each text, and ``spare`` more the last.
+        """
+        gap = b"\xff" * 8
+        parts = (self.data[start : end - 1] for start, end in pairwise(self.offsets.tolist()))
+        padded = gap.join([b"", *parts, bytes(spare)])
+        eights = np.ndarray(len(padded) - 8, ">i8", padded, offset=1, strides=(1,))
+        return eights, self.offsets[:-1] + 7 * np.arange(len(self))
+
     def split(self, separators: bytes = WHITE_SPACE) -> "Parts":
         """The non-empty stretches between ``separators``, which must include the line feed."""
         edges = np.flatnonzero(np.diff(self.is_any_of(separators), prepend=True))

@@ -35,7 +35,7 @@ def bits(model, texts: list[str], mixer: Mixer | None = None) -> np.ndarray:
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
     windows = (int.from_bytes(context[: WINDOW - 1]) << 8) + np.arange(256)
     signals = context_mixing._signals(windows, model.context_counts.shared.value, model.mixer)
-    logits = np.tensordot([0.7, 1.2, 0.1], signals[:, :256], 1)
+    logits = signals @ [0.7, 1.2, 0.1]
     assert sigmoid(logits).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
 
 
