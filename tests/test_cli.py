@@ -81,7 +81,7 @@ def commands(request, spark, awkward_tables, tmp_path_factory):
     [
         ("report app --run-date 2024-01-30 --allow-gaps --loaded-before 2024-01-29", "app/outbox"),
         ("backfill feed --first 2024-01-30 --last 2024-01-31", "feed/text"),
-        ("backfill app --first 2024-01-30 --last 2024-01-31", "app/scorecard"),
+        ("backfill app --first 2024-01-30 --last 2024-01-31", "app/restated_scorecard"),
         ("ingest message --delivery monday", "quarantine/delivery=monday"),
         ("repair --delivery monday", "feed_log"),
         ("history --run-date 2024-01-31", "feed_history"),
