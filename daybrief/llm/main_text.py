@@ -28,10 +28,10 @@ from daybrief.sources.scratch import materialize
 PARAGRAPH_CHARS = 50
 HEADLINE_FAVOUR = 4
 
-# A larger host is dealt at random into shards of about this much HTML, each with its own suffix
-# array. The limits below are shares of pages, which every shard estimates alike.
+# A larger host is dealt at random into shards of about this many pages and bytes at most, each with
+# its own suffix array. The limits below are shares of pages, which every shard estimates alike.
+SHARD_PAGES = 200
 SHARD_BYTES = 4 * MEGABYTE
-PAGE_OVERHEAD_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -71,12 +71,8 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     is null or names no host are taken as one more host. No rows give no rows.
     """
 
-    def parse(chunk: pa.Table) -> Columns:
-        kept = {name: chunk[name] for name in ("page_id", "url", "host", "shard")}
-        return {**kept, "layout": [vars(read_layout(html)) for html in chunk["html"].to_pylist()]}
-
     def extract(shard: pa.Table) -> Columns:
-        layouts = [Layout(**fields) for fields in shard["layout"].to_pylist()]
+        layouts = list(map(Layout.unpack, shard["layout"].to_pylist()))
         articles = map(_article, layouts, _find_repeats(layouts, repetition))
         texts, repeated_chars = zip(*articles)
         texts = pa.array(texts, pa.string())
@@ -88,27 +84,31 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
             "repeated_chars": repeated_chars,
         }
 
-    schema = f"page_id long, url string, host string, shard long, layout {Layout.SCHEMA}"
-    parsed = map_chunks(_in_shards(pages), parse, schema)
     schema = "page_id long, url string, text string, n_chars long, repeated_chars long"
-    return map_groups(parsed, ["host", "shard"], extract, schema)
+    return map_groups(_in_shards(pages), ["host", "shard"], extract, schema)
 
 
 def _in_shards(pages: DataFrame) -> DataFrame:
+    """Each page's packed ``layout``, ``host`` and ``shard``. The HTML itself is never shuffled."""
+
+    def parse(chunk: pa.Table) -> Columns:
+        kept = {name: chunk[name] for name in ("page_id", "url", "host")}
+        return {**kept, "layout": [read_layout(html.as_py()).packed() for html in chunk["html"]]}
+
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id",
         "string(url) AS url",
         "lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host",
         "coalesce(html, '') AS html",
     )
-    shards = f"ceil(sum(octet_length(html) + {PAGE_OVERHEAD_BYTES}) / {SHARD_BYTES}) AS shards"
-    large_hosts = materialize(rows.groupBy("host").agg(F.expr(shards)).where("shards > 1"), "hosts")
-    return rows.join(broadcast_if_small(large_hosts), "host", "left").selectExpr(
-        "page_id",
-        "url",
-        "host",
-        "pmod(xxhash64(page_id, url, octet_length(html)), coalesce(shards, 1)) AS shard",
-        "make_valid_utf8(html) AS html",
+    shards = f"ceil(greatest(count(*) / {SHARD_PAGES}, sum(octet_length(html)) / {SHARD_BYTES}))"
+    hosts = rows.groupBy("host").agg(F.expr(shards).alias("shards"))
+    large_hosts = materialize(hosts.where("shards > 1"), "hosts")
+    valid = rows.withColumn("html", F.make_valid_utf8("html"))
+    return (
+        map_chunks(valid, parse, "page_id long, url string, host string, layout binary")
+        .join(broadcast_if_small(large_hosts), "host", "left")
+        .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, layout), coalesce(shards, 1))"))
     )
 
 

@@ -1,11 +1,14 @@
 """Reading a web page as blocks of text, with what its markup says about each."""
 
+import json
 import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+import zstandard
+
 # HTML elements by how they are shown.
 _PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _FURNITURE = set("aside dialog footer header menu nav".split())
@@ -60,11 +63,14 @@ class Layout:
     is_plain_prose: list[bool] = field(default_factory=lambda: [False])
     is_furniture: list[bool] = field(default_factory=lambda: [False])
 
-    SCHEMA = (
-        "struct<texts: array<string>, tags_before: array<string>, link_chars: array<int>,"
-        " elements: array<int>, tags: array<string>, parents: array<int>, paths: array<long>,"
-        " is_plain_prose: array<boolean>, is_furniture: array<boolean>>"
-    )
+    def packed(self) -> bytes:
+        """A compact form for a shuffle, which ``unpack`` reverses."""
+        fields = json.dumps(list(vars(self).values()), ensure_ascii=False, separators=(",", ":"))
+        return zstandard.compress(fields.encode(), level=1)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> "Layout":
+        return cls(*json.loads(zstandard.decompress(packed)))
 
     def totals(self, by_block: list[float]) -> list[float]:
         """For each element, the sum of a value over all blocks inside it."""
