@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from daybrief.sources.scratch import cached
+from daybrief.sources.scratch import Scratch
 
 BINS = 32
 LEAF_PENALTY = 1.0
@@ -63,6 +63,8 @@ def fit_boosted_trees(
     Boosting ends early when no split gains anything. Without examples of both labels there are no
     trees, and every row gets the smoothed share of 1, which is one half if there are no examples.
     """
+    scratch = Scratch(examples.sparkSession, "trees")
+    examples = scratch.save(examples.select("label", *features))
     shares = [step / BINS for step in range(1, BINS)]
     quantiles = [F.percentile_approx(F.col(name).cast("double"), shares) for name in features]
     rows, positives, *found = examples.agg(F.count("*"), F.sum("label"), *quantiles).first()
@@ -70,17 +72,15 @@ def fit_boosted_trees(
     edges = tuple(sorted(set(values or ())) for values in found)
     grown: list[Tree] = []
     if positives and positives < rows:
-        bins = [
-            F.expr(" + ".join(f"int(`{name}` > {edge!r}D)" for edge in own))
-            for name, own in zip(features, edges)
-        ]
+        bins = map(_bin_of, features, edges)
         merged = examples.groupBy(F.array(*bins).alias("bins")).agg(
             F.count("*").alias("rows"), F.sum("label").alias("positives")
         )
-        with cached(merged.repartition(math.ceil(rows / ROWS_PER_TASK))) as binned:
-            while len(grown) < trees and (not grown or grown[-1].splits):
-                so_far = F.expr(_probability_sql(intercept, grown, _bin_test))
-                grown.append(_grow(binned.withColumn("p", so_far), depth, rate))
+        binned = scratch.advance(examples, merged)
+        binned = binned.coalesce(math.ceil(binned.count() / ROWS_PER_TASK))
+        while len(grown) < trees and (not grown or grown[-1].splits):
+            so_far = F.expr(_probability_sql(intercept, grown, _bin_test))
+            grown.append(_grow(binned.withColumn("p", so_far), depth, rate))
     return BoostedTrees(tuple(features), edges, intercept, tuple(grown))
 
 
@@ -127,6 +127,11 @@ def _split(tree: Tree, node: int, by_feature: dict[int, list[Row]], rate: float)
     return [2 * node, 2 * node + 1] if node in tree.splits else []
 
 
+def _bin_of(feature: str, edges: list[float]) -> Column:
+    listed = ", ".join(f"{edge!r}D" for edge in edges)
+    return F.expr(f"size(filter(array({listed}), edge -> edge < `{feature}`))")
+
+
 def _bin_test(feature: int, last_bin: int) -> str:
     return f"bins[{feature}] <= {last_bin}"
 
