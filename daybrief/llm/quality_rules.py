@@ -20,7 +20,7 @@ from daybrief.llm.texts import Texts
 from daybrief.operators.skew import broadcast_if_small
 from daybrief.sources.scratch import Scratch
 
-SCORING_BYTES = 6 * MEGABYTE
+SCORING_BYTES = 2 * MEGABYTE
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # The interquartile range of a normal distribution, in standard deviations.
