@@ -1,5 +1,7 @@
 """Packing tokenised documents into training sequences, without cutting those that fit in one."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -7,11 +9,12 @@ from pyspark.sql import functions as F
 
 from daybrief.llm import tokens
 from daybrief.llm.arrays import offsets_of, ranges
-from daybrief.llm.packing_plan import Placement, plan_packing
+from daybrief.llm.packing_plan import Placement, tightest_plan
 from daybrief.llm.tasks import Columns, map_chunks
 from daybrief.sources.scratch import materialize
 
 CAPACITY = 2048
+SMALL_SHARES = (1 / 4, 1 / 3, 2 / 5)
 # Pieces of one length are ranked in buckets. There are at most this many more than lengths.
 RANK_BUCKETS = 65_536
 MIN_BUCKET_ROWS = 64
@@ -48,13 +51,17 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, small_share: float = 0.25, groups: int = 256
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    small_shares: Sequence[float] = SMALL_SHARES,
+    groups: int = 256,
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length``; other columns are carried along, except
-    that the two new ones replace any of their names. Pieces longer than ``small_share`` of the
-    capacity are rounded into ``groups`` sizes, as ``plan_packing`` describes.
+    that the two new ones replace any of their names. Pieces longer than a share of the capacity are
+    rounded into ``groups`` sizes, as ``plan_packing`` describes. Of the ``small_shares``, the one
+    that needs fewest sequences is used.
 
     Spark counts the pieces of each length, the plan says where the n-th piece of each length goes,
     and Spark ranks the pieces and joins them to it. Pieces of equal length are ranked by a hash of
@@ -70,7 +77,8 @@ def pack_pieces(
     for size, count in fitting.groupBy("length").count().collect():
         histogram[size] = count
 
-    placements = np.array(plan_packing(histogram, int(small_share * capacity), groups), np.int64)
+    small_lengths = [int(share * capacity) for share in small_shares]
+    placements = np.array(tightest_plan(histogram, small_lengths, groups), np.int64)
     columns = placements.reshape(-1, len(Placement._fields)).T
     plan = rows.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
     placed = (

@@ -5,7 +5,7 @@ within 1 + e in linear time", 1981). Sequences with the same contents are handle
 work and the size of the plan depend on the capacity and not on the number of pieces.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +35,23 @@ class _Run(NamedTuple):
     used: int
 
 
+def tightest_plan(
+    histogram: np.ndarray, small_lengths: Iterable[int], groups: int
+) -> list[Placement]:
+    """Of the plans for several ``small_lengths``, the first with the fewest sequences.
+
+    A low one optimises more of the pieces, but spreads the groups over more lengths and so rounds
+    them further up. Which weighs more depends on the histogram.
+    """
+    plans = (plan_packing(histogram, small_length, groups) for small_length in small_lengths)
+    return min(plans, key=sequences_used)
+
+
+def sequences_used(plan: list[Placement]) -> int:
+    """How many sequences a plan fills."""
+    return max((each.first_sequence + each.pieces // each.per_sequence for each in plan), default=0)
+
+
 def plan_packing(histogram: np.ndarray, small_length: int, groups: int) -> list[Placement]:
     """Place ``histogram[n]`` pieces of each length n; the last index is the capacity.
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from daybrief.llm import packing
-from daybrief.llm.packing_plan import linear_groups, plan_packing
+from daybrief.llm.packing_plan import linear_groups, plan_packing, sequences_used, tightest_plan
 from tests.llm.samples import (
     ODD_TEXTS,
     awkward_documents,
@@ -32,8 +32,7 @@ def count_valid_sequences(places: list[tuple[int, int, int]], capacity: int) ->
 
 
 def sequences_planned(histogram: np.ndarray, small_length: int, groups: int) -> int:
-    plan = plan_packing(histogram, small_length, groups)
-    return max(each.first_sequence + each.pieces // each.per_sequence for each in plan)
+    return sequences_used(plan_packing(histogram, small_length, groups))
 
 
 @given(
@@ -49,7 +48,7 @@ def test_a_plan_places_every_piece_once(counts, small_length, groups):
             offset = each.offset + within * each.length
             places.append((each.first_sequence + sequence, offset, each.length))
             ranks.append((each.length, each.first_rank + nth))
-    count_valid_sequences(places, 40)
+    assert count_valid_sequences(places, 40) == sequences_planned(histogram, small_length, groups)
     assert sorted(ranks) == sorted((length, n) for length in counts for n in range(counts[length]))
 
 
@@ -65,6 +64,18 @@ def test_configurations_beat_best_fit_on_its_worst_case():
     assert sequences_planned(histogram, small_length=100, groups=5) == 1100
 
 
+def test_the_boundary_between_small_and_large_follows_the_lengths():
+    awkward = np.zeros(2049, np.int64)
+    awkward[[820, 614]] = 600, 1200
+    assert sequences_planned(awkward, 819, 256) == 700
+    assert sequences_used(tightest_plan(awkward, (819, 512), 256)) == 600
+
+    lengths = np.random.default_rng(1).lognormal(6, 1, 10_000).astype(int) % 2048 + 1
+    natural = np.bincount(lengths, minlength=2049)
+    used = sequences_used(tightest_plan(natural, (512, 819), 256))
+    assert used < sequences_planned(natural, 512, 256) and used < 1.001 * lengths.sum() / 2048
+
+
 def test_billions_of_pieces_are_planned_within_a_percent_of_their_volume():
     lengths = np.arange(2049)
     histogram = (1e8 * lengths / 400 * np.exp(-lengths / 400)).astype(np.int64)
