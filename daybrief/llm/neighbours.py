@@ -6,8 +6,9 @@ to its nearest centroid, and to a few more if it lies near their boundary. A que
 lists whose centroids are within a ratio of the distance to its nearest one.
 
 Lists are laid out on shelves of bounded size, a long list over several, and queries visit the
-shelves in shifts of bounded size. How far a query looks is calibrated against brute force when the
-index is built.
+shelves in shifts of bounded size. A list that is long because a vector has many copies is searched
+through the few of them that can win a tie. How far a query looks is calibrated against brute force
+when the index is built.
 """
 
 import math
@@ -24,12 +25,15 @@ from daybrief.llm import arrays
 from daybrief.llm.centroids import CentroidGraph, balanced_centroids, in_blocks, squared_distances
 from daybrief.llm.corpus import hash_sample
 from daybrief.llm.tasks import MEGABYTE, Columns, map_chunks, map_cogroups
+from daybrief.operators.ranking import top_rows
 from daybrief.operators.skew import broadcast_if_small
 from daybrief.sources.scratch import materialize
 
 SHELF_VALUES = 1 << 20
 QUERY_BLOCK_ROWS = 2_000
 POSTING_BEAM = 24
+# A list this many times as long as the median one is worth searching for copies.
+CROWDED_RATIO = 4
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -105,16 +109,15 @@ def build_index(
 
     schema = f"list long, {usable.schema.toNullable().toDDL()}"
     postings = materialize(map_chunks(usable, post, schema), "postings")
-    sizes = np.zeros(len(graph.centroids), np.int64)
-    for number, size in postings.groupBy("list").count().collect():
-        sizes[number] = size
+    sizes = _list_sizes(postings, len(graph.centroids))
     tuned = _calibrate(graph, postings, usable, sample[: settings.calibration_queries], settings)
     return VectorIndex(postings, shared, sizes, dimension, *tuned)
 
 
 def search(index: VectorIndex, queries: DataFrame, neighbours: int = 10) -> DataFrame:
     """Search an index as ``nearest_neighbours`` describes."""
-    graph, sizes, dimension = index.graph, index.list_sizes, index.dimension
+    graph, dimension = index.graph, index.dimension
+    postings, sizes = contenders(index, neighbours)
     beam, ratio = max(index.beam, POSTING_BEAM, 4 * neighbours), index.pruning_ratio
     shelf_rows = max(SHELF_VALUES // dimension, 1)
     first_shelf, shelves = _shelve(sizes, shelf_rows)
@@ -147,13 +150,32 @@ def search(index: VectorIndex, queries: DataFrame, neighbours: int = 10) -> Data
     schema = f"shelf long, lists array<long>, {usable.schema.toNullable().toDDL()}"
     visits = map_chunks(usable, route, schema, MEGABYTE // 16)
     layout = pa.table({"list": range(len(sizes)), "first_shelf": first_shelf, "shelves": shelves})
-    shelved = index.postings.join(
+    shelved = postings.join(
         F.broadcast(queries.sparkSession.createDataFrame(layout)), "list"
-    ).selectExpr("first_shelf + pmod(xxhash64(vec_id), shelves) AS shelf", *index.postings.columns)
+    ).selectExpr("first_shelf + pmod(xxhash64(vec_id), shelves) AS shelf", *postings.columns)
     meetings = _in_shifts(shelved, visits, shelf_rows)
     return _best(map_cogroups(*meetings, ["shelf", "shift"], scan, _FOUND), neighbours)
 
 
+def contenders(index: VectorIndex, neighbours: int) -> tuple[DataFrame, np.ndarray]:
+    """The postings that a search for that many ``neighbours`` must read, and their list sizes.
+
+    Copies of a vector are equally far from any query and ties go to the smaller id, so only the
+    first ``neighbours`` can be found, and one more in place of the query's own. Leaving the others
+    out of crowded lists changes no result, and copies are not compared with all of their kind.
+    """
+    sizes = index.list_sizes
+    is_crowded = sizes > CROWDED_RATIO * np.median(sizes)
+    if not is_crowded.any():
+        return index.postings, sizes
+    in_crowded = F.col("list").isin(np.flatnonzero(is_crowded).tolist())
+    crowded = index.postings.where(in_crowded).distinct()
+    first = top_rows(crowded, ["list", "embedding"], [F.asc("vec_id")], neighbours + 1)
+    first = materialize(first.drop("place"), "contenders")
+    sizes = np.where(is_crowded, _list_sizes(first, len(sizes)), sizes)
+    return index.postings.where(~in_crowded).unionByName(first), sizes
+
+
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = 10) -> DataFrame:
     """The true answer to ``nearest_neighbours``: all rows are read once per block of queries."""
     dimension, _ = _commonest_length(vectors)
@@ -194,6 +216,13 @@ def _calibrate(
     return int(beam), float(ratio) * (1 + 1e-9)
 
 
+def _list_sizes(postings: DataFrame, lists: int) -> np.ndarray:
+    sizes = np.zeros(lists, np.int64)
+    for number, size in postings.groupBy("list").count().collect():
+        sizes[number] = size
+    return sizes
+
+
 def _shelve(sizes: np.ndarray, shelf_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """For each list, its first shelf and how many it is spread over. Neighbours share shelves."""
     return arrays.offsets_of(sizes)[:-1] // shelf_rows, np.maximum(sizes // shelf_rows, 1)

@@ -69,6 +69,19 @@ def test_a_third_of_the_vectors_being_equal_is_split_and_ties_go_to_smaller_ids(
     assert rows_of(found) == brute_force(matrix, range(0, 1200, 3))
 
 
+def test_of_many_copies_only_those_that_can_win_a_tie_are_searched(spark):
+    matrix = clustered(6000)
+    matrix[::3] = matrix[0]
+    rows = list(enumerate(matrix.tolist()))
+    vectors = frame(spark, rows + rows[:1] * 20, VECTORS)
+    index = neighbours.build_index(vectors)
+    postings, sizes = neighbours.contenders(index, 10)
+    searched = rows_of(postings.where("vec_id % 3 = 0").select("vec_id").distinct())
+    assert searched == [(n,) for n in range(0, 33, 3)] and postings.count() == sizes.sum()
+    found = search(index, vectors.where("vec_id IN (0, 30, 5997)"))
+    assert rows_of(found) == brute_force(matrix, (0, 30, 5997))
+
+
 def test_unusable_rows_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (3, [-3.0, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
