@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 
 The input folder holds ``documents.parquet`` and ``labels.parquet``. Each stage's result is written
-to the cluster's checkpoint folder and read back as the next stage's input.
+to the cluster's checkpoint folder and read back as the next stage's input. The output folder gets
+the surviving ``documents.parquet`` and their token ids as ``sequences.parquet``.
 
 Null texts count as empty, and fail the quality rules at the latest. Texts of any length are judged
 whole. Repeated rows pass the filters together, and one is left after the near duplicates go. Other
@@ -12,6 +13,7 @@ rows.
 """
 
 import sys
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,8 +54,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn to the folder's documents, and return the last one's result."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_training_set(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Store the documents that pass the filters, and the sequences that they are packed into."""
+    _apply(STAGES[:-1], spark, sf_dir).write.parquet(f"{output}/documents.parquet")
+    queries.training_sequences(spark, output).write.parquet(f"{output}/sequences.parquet")
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     scratch, docs = Scratch(spark, "corpus"), read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = scratch.advance(docs, stage(spark, docs, sf_dir))
     return docs
 
@@ -61,4 +73,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
-    run(build_session("corpus-pipeline"), sys.argv[1]).write.parquet(sys.argv[2])
+    write_training_set(build_session("corpus-pipeline"), *sys.argv[1:])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybrief.llm import licenses, packing, queries, tokens
+from daybrief.llm import licenses, queries, tokens
 from daybrief.llm.corpus import read
 from daybrief.session import build_session
 
@@ -20,12 +20,6 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.encode(read(spark, folder, "documents"), queries.tokenizer_file())
 
 
-def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents' token ids, packed into sequences."""
-    pieces = packing.cut_pieces(read(spark, folder, "documents"), queries.tokenizer_file())
-    return packing.assemble_sequences(packing.pack_pieces(pieces))
-
-
 JOBS = {
     "articles": queries.page_articles,
     "urls": queries.url_verdicts,
@@ -36,7 +30,7 @@ JOBS = {
     "duplicates": queries.near_duplicates,
     "neighbours": queries.nearest_vectors,
     "tokens": token_ids,
-    "sequences": training_sequences,
+    "sequences": queries.training_sequences,
 }
 
 

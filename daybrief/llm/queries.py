@@ -103,6 +103,12 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_manifest(read(spark, folder, "documents"))
 
 
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' token ids, packed into sequences."""
+    pieces = packing.cut_pieces(read(spark, folder, "documents"), tokenizer_file())
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is a multiple of a hundred."""
     vectors = read(spark, folder, "embeddings")

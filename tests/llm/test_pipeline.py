@@ -1,13 +1,15 @@
 """The four stages together."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from daybrief.llm.corpus import read
 from daybrief.sources.scratch import materialize
-from tests.llm.samples import CLASHING, edited, prose
+from tests.llm.samples import CLASHING, edited, prose, tokenizer_file
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
@@ -47,3 +49,13 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(1, prose(1), "xx")]])
 def test_a_whole_run_on_no_documents_or_one(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, rows, [])).count() == len(rows)
+
+
+def test_the_training_set_holds_the_tokens_of_the_survivors(spark, tmp_path, output):
+    text = prose(1, 100)
+    folder = write_corpus(tmp_path, [(1, text, "xx"), (2, text, "xx"), (3, "stub", "xx")], [])
+    corpus_pipeline.write_training_set(spark, folder, output)
+    assert [row.doc_id for row in read(spark, output, "documents").collect()] == [1]
+    (sequence,) = read(spark, output, "sequences").collect()
+    ids = Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*ids, 0] and sequence.doc_ids == [1]
