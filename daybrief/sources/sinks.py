@@ -14,12 +14,16 @@ Schema = T.StructType | str
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+def partitioned_writer(rows: DataFrame, *columns: str, order: str | None = None) -> DataFrameWriter:
     """A writer of one folder per value of ``columns``, for tables that grow with the logs.
 
-    Rebalancing gives a quiet day one file and divides a busy day among many tasks.
+    Rebalancing gives a quiet day one file and divides a busy day among many tasks. Files that are
+    in the ``order`` of a column let a filter on it skip row groups and pages.
     """
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    rows = rows.hint("rebalance", *columns)
+    if order:
+        rows = rows.sortWithinPartitions(*columns, order)
+    return rows.write.partitionBy(*columns)
 
 
 def overwrite(rows: DataFrame, table: str) -> None:
@@ -27,14 +31,16 @@ def overwrite(rows: DataFrame, table: str) -> None:
     _overwrite(rows.write, table)
 
 
-def replace_table(rows: DataFrame, table: str, column: str) -> None:
+def replace_table(rows: DataFrame, table: str, column: str, order: str | None = None) -> None:
     """Make ``rows`` the whole content of a table partitioned by ``column``."""
-    _overwrite(partitioned_writer(rows, column), table)
+    _overwrite(partitioned_writer(rows, column, order=order), table)
 
 
-def replace_partitions(rows: DataFrame, table: str, *columns: str) -> None:
+def replace_partitions(
+    rows: DataFrame, table: str, *columns: str, order: str | None = None
+) -> None:
     """Replace the partitions that ``rows`` fall in and leave all others as they are."""
-    _overwrite(partitioned_writer(rows, *columns), table, "dynamic")
+    _overwrite(partitioned_writer(rows, *columns, order=order), table, "dynamic")
 
 
 def replace_summary_partitions(rows: DataFrame, table: str, column: str) -> None:

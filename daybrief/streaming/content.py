@@ -58,9 +58,9 @@ def keep_view_conversion(feed: DataFrame, folder: str, every: str | None = None)
     """Keep, per hour, the distinct ``timely`` views and those liked within ten minutes.
 
     A stream-to-stream join would pair every view with every like of a busy user and post. Instead
-    views and likes are journalled by date, and a batch looks up the journal rows next to its own,
-    on those dates alone. The hours gain what those rows yield with the batch, less what they yield
-    without it.
+    views and likes are journalled by date, in the order of their ten-minute slots, and a batch
+    reads just the slots next to its own. The hours gain what the rows there yield with the batch,
+    less what they yield without it.
     """
     spark = feed.sparkSession
     journal = MergedTable(spark, f"{folder}/journal", _JOURNAL)
@@ -113,6 +113,7 @@ _JOURNAL = Merge(
     "date",
     _own_dates,
     lambda stored, arrived: stored.unionByName(arrived),
+    order="slot",
 )
 
 
@@ -125,9 +126,10 @@ def _next_to(arrived: DataFrame, journal: MergedTable) -> DataFrame:
     """The journalled actions of an arrived user and post, in the same or an adjacent slot."""
     adjacent = F.expr(f"array(slot - {CONVERSION_LIMIT}, slot, slot + {CONVERSION_LIMIT})")
     touched = arrived.withColumn("slot", F.explode(adjacent)).select(_CELL).distinct()
-    dates = touched.select(F.to_date(from_micros("slot"))).distinct().collect()
+    dates = dict(touched.select("slot", F.to_date(from_micros("slot"))).distinct().collect())
+    in_slots = F.expr(f"slot IN ({', '.join(f'{slot}L' for slot in dates) or 'NULL'})")
     stored, pending = journal.parts()
-    nearby = stored.unionByName(pending).where(F.col("date").isin([day for (day,) in dates]))
+    nearby = stored.unionByName(pending).where(F.col("date").isin(set(dates.values())) & in_slots)
     return nearby.join(broadcast_if_small(touched), _CELL, "left_semi")
 
 

@@ -119,7 +119,8 @@ class Merge:
 
     Each function takes stored rows and changes. ``news`` leaves out the changes that alter nothing,
     ``affected`` gives the values of the partition ``column`` that the others may alter, and
-    ``combine`` the rows that result from just those partitions.
+    ``combine`` the rows that result from just those partitions. Each stored file is sorted by the
+    column ``order``, if one is named.
     """
 
     schema: str
@@ -127,6 +128,7 @@ class Merge:
     affected: Callable[[DataFrame, DataFrame], DataFrame]
     combine: Callable[[DataFrame, DataFrame], DataFrame]
     news: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    order: str | None = None
 
     def apply(self, stored: DataFrame, changes: DataFrame) -> tuple[Column, DataFrame]:
         """Which stored rows are to be replaced, and the rows that replace them."""
@@ -173,7 +175,7 @@ class MergedTable:
             self._changes.write(changes, number)
         elif number == 0:
             rows = self._merge.combine(sinks.no_rows(self._spark, self._merge.schema), changes)
-            sinks.replace_table(rows, self._path, self._merge.column)
+            sinks.replace_table(rows, self._path, self._merge.column, self._merge.order)
         else:
             self._compact(changes, number)
 
@@ -190,7 +192,8 @@ class MergedTable:
                 vacated = stored.where(is_affected).select(column).distinct()
                 self._staged.write(rows.unionByName(vacated, allowMissingColumns=True), number)
         staged = self._staged.read(number)
-        sinks.replace_partitions(staged.where("is_row").drop("is_row"), self._path, column)
+        rows = staged.where("is_row").drop("is_row")
+        sinks.replace_partitions(rows, self._path, column, order=self._merge.order)
         sizes = staged.groupBy(column).agg(F.expr("count(is_row) AS size"))
         for value, _ in sizes.where("size = 0").collect():
             nothing = sinks.no_rows(self._spark, self._merge.schema)

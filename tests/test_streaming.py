@@ -198,6 +198,17 @@ def test_a_late_row_joins_sessions_across_midnight_and_spares_older_ones(setup,
     assert users.read_sessions(setup.spark, setup.folder).count() == 2
 
 
+def test_a_late_like_finds_its_view_in_a_journal_kept_in_order_of_time(setup, compacted_or_not):
+    views = [feed_row(n, 1, "view", f"2024-01-29 {23 - n:02}:55") for n in range(24)]
+    for rows in (views, [feed_row(0, 1, "like", "2024-01-30 00:04"), views[5]], []):
+        land(setup, "feed_actions", rows)
+        hours = rows_of(setup.view_conversion().finish())
+    assert [row[1:3] for row in hours] == [(1, 0)] * 23 + [(1, 1)]
+    journal = data_files(f"{setup.folder}/journal/table")
+    slots = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in journal]
+    assert max(map(len, slots)) >= 24 and slots == list(map(sorted, slots))
+
+
 def test_an_earlier_row_takes_back_a_new_user(setup, compacted_or_not):
     land(setup, "message_actions", [message_row(1, "2024-01-30"), message_row(2, "2024-01-24")])
     assert [row.is_new for row in setup.new_users().finish().collect()] == [True, True]
