@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybrief.llm import licenses, queries, tokens
+from daybrief.llm import jaccard_join, licenses, queries, tokens
 from daybrief.llm.corpus import read
 from daybrief.session import build_session
 
@@ -15,6 +15,11 @@ def license_spans(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, folder, "documents"))
 
 
+def duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of similar documents, with their similarity."""
+    return jaccard_join.similar_pairs(read(spark, folder, "documents"))
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids."""
     return tokens.encode(read(spark, folder, "documents"), queries.tokenizer_file())
@@ -28,6 +33,7 @@ JOBS = {
     "quality-rules": queries.quality_verdicts,
     "model-scores": queries.language_model_scores,
     "duplicates": queries.near_duplicates,
+    "duplicate-pairs": duplicate_pairs,
     "neighbours": queries.nearest_vectors,
     "tokens": token_ids,
     "sequences": queries.training_sequences,

@@ -79,6 +79,31 @@ def link_texts(
     return TextLinks(members.drop("bytes"), sets.select("digest", "set_id", "size"), links)
 
 
+def similar_pairs(
+    documents: DataFrame, percent: int = MIN_PERCENT, words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """The join by document: ``doc_id``, a larger ``other_id``, ``jaccard`` and ``is_copy``.
+
+    The smallest id of each text stands for it. Every link of ``link_texts`` is a pair of these, and
+    every other document with that text is paired with it alone, as a copy. Null ids and texts
+    without words are in no pair, repeated rows count once, and no rows give no rows.
+    """
+    identified = documents.where(F.col("doc_id").isNotNull())
+    members, sets, links = link_texts(identified, percent, words)
+    first = members.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    texts = materialize(first.join(sets.where("size > 0"), "digest"), "representatives")
+    for end in ("low", "high"):
+        named = texts.selectExpr(f"set_id AS {end}", f"first_id AS {end}_id")
+        links = salted_join(links, named, end)
+    copies = salted_join(members.distinct(), texts, "digest").where("doc_id > first_id")
+    return links.selectExpr(
+        "least(low_id, high_id) AS doc_id",
+        "greatest(low_id, high_id) AS other_id",
+        "jaccard",
+        "false AS is_copy",
+    ).union(copies.selectExpr("first_id", "doc_id", "1D", "true"))
+
+
 def near_duplicate_groups(
     documents: DataFrame, percent: int = MIN_PERCENT, words: int = SHINGLE_WORDS
 ) -> DataFrame:

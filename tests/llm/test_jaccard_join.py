@@ -2,15 +2,25 @@
 
 import random
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from daybrief.definitions import definition_sql
 from daybrief.llm import jaccard_join, queries, shingles
 from daybrief.llm.jaccard_join import keep_one_per_group, link_texts, near_duplicate_groups
 from daybrief.llm.rtree import Boxes, Forest
 from tests.llm import plain
-from tests.llm.samples import ODD_TEXTS, awkward_documents, documents, edited, prose
+from tests.llm.samples import (
+    ODD_TEXTS,
+    awkward_documents,
+    documents,
+    edited,
+    frame,
+    prose,
+    with_clashes,
+)
 from tests.support import rows_of
 
 
@@ -89,7 +99,20 @@ def test_awkward_rows_and_no_rows(spark):
     assert groups_of(spark, []) == []
 
 
+def test_pairs_name_documents_and_tie_copies_to_their_first(spark):
+    longer = f"{prose(1)} more"
+    more = [(7, longer, "xx"), (8, longer, "xx"), (9, "", "xx"), (None, longer, "xx")]
+    more = with_clashes(frame(spark, more, "doc_id long, text string, lang string"))
+    pairs = rows_of(jaccard_join.similar_pairs(awkward_documents(spark).union(more)))
+    assert pairs == [(1, 2, 1.0, True), (1, 7, 116 / 117, False), (7, 8, 1.0, True)]
+    assert jaccard_join.similar_pairs(documents(spark, [])).count() == 0
+
+
 def test_the_sample_corpus(spark, medium_tables):
     table = pq.read_table(f"{medium_tables}/documents.parquet").to_pydict()
     expected = plain.duplicate_groups(dict(zip(table["doc_id"], table["text"])))
     assert rows_of(queries.near_duplicates(spark, medium_tables)) == expected
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{medium_tables}/documents.parquet").create_view("documents")
+        defined = connection.sql(definition_sql(queries.near_duplicates)).fetchall()
+    assert sorted(defined) == expected
