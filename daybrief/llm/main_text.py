@@ -6,10 +6,10 @@ page that holds the unique runs is its article. Markup adds what repetition cann
 advert or a comment that appears only once.
 """
 
+import hashlib
 import math
 from collections import Counter
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.llm.arrays import offsets_of, owners, sums
+from daybrief.llm.arrays import offsets_of, sums
 from daybrief.llm.markup import Layout, read_layout
-from daybrief.llm.suffix_array import repeat_counts
-from daybrief.llm.tasks import MEGABYTE, Columns, map_chunks, map_groups
-from daybrief.llm.texts import Texts
+from daybrief.llm.repeats import SHARD, Stream, each_group, frequent_substrings
+from daybrief.llm.tasks import MEGABYTE, Columns, map_chunks, map_cogroups
 from daybrief.operators.skew import broadcast_if_small
 from daybrief.sources.scratch import materialize
 
@@ -29,7 +28,7 @@ PARAGRAPH_CHARS = 50
 HEADLINE_FAVOUR = 4
 
 # A larger host is dealt at random into shards of about this many pages and bytes at most, each with
-# its own suffix array. The limits below are shares of pages, which every shard estimates alike.
+# its own suffix array. Their counts are added up, so no result depends on how pages are dealt.
 SHARD_PAGES = 200
 SHARD_BYTES = 4 * MEGABYTE
 
@@ -53,7 +52,7 @@ class Repetition:
 
 @dataclass(frozen=True)
 class _Evidence:
-    """Per block: the mean share of other pages that repeat its words, and the two verdicts."""
+    """Per block: the mean share of other pages with its frequent substrings, and two verdicts."""
 
     spread: list[float]
     is_repeated: list[bool]
@@ -71,9 +70,9 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
     is null or names no host are taken as one more host. No rows give no rows.
     """
 
-    def extract(shard: pa.Table) -> Columns:
-        layouts = list(map(Layout.unpack, shard["layout"].to_pylist()))
-        articles = map(_article, layouts, _find_repeats(layouts, repetition))
+    def extract(shard: pa.Table, groups: pa.Table) -> Columns:
+        stream = Stream.of(shard, repetition.min_tokens)
+        articles = map(_article, stream.layouts, _find_repeats(stream, groups, repetition))
         texts, repeated_chars = zip(*articles)
         texts = pa.array(texts, pa.string())
         return {
@@ -84,16 +83,28 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
             "repeated_chars": repeated_chars,
         }
 
+    shards = _in_shards(pages)
+    needed = F.greatest(F.ceil(repetition.page_share * F.col("pages")), F.lit(2))
+    needed_for_prose = F.greatest(
+        F.ceil(repetition.prose_page_share * F.col("pages")), F.lit(repetition.min_prose_pages)
+    )
+    repeats = frequent_substrings(shards, repetition.min_tokens, F.least(needed, needed_for_prose))
     schema = "page_id long, url string, text string, n_chars long, repeated_chars long"
-    return map_groups(_in_shards(pages), ["host", "shard"], extract, schema)
+    return map_cogroups(shards, repeats, SHARD, extract, schema)
 
 
 def _in_shards(pages: DataFrame) -> DataFrame:
-    """Each page's packed ``layout``, ``host`` and ``shard``. The HTML itself is never shuffled."""
+    """The pages as ``frequent_substrings`` takes them. The HTML itself is never shuffled."""
 
     def parse(chunk: pa.Table) -> Columns:
+        described = []
+        for page in chunk.select(["html", "site"]).to_pylist():
+            layout = read_layout(page["html"])
+            blocks = zip(layout.texts, layout.elements)
+            content = _digest(*(text for text, at in blocks if not layout.is_furniture[at]))
+            described.append((layout.packed(), content, [page["site"]]))
         kept = {name: chunk[name] for name in ("page_id", "url", "host")}
-        return {**kept, "layout": [read_layout(html.as_py()).packed() for html in chunk["html"]]}
+        return {**kept, **dict(zip(("layout", "content", "groups"), zip(*described)))}
 
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id",
@@ -104,45 +115,45 @@ def _in_shards(pages: DataFrame) -> DataFrame:
     shards = f"ceil(greatest(count(*) / {SHARD_PAGES}, sum(octet_length(html)) / {SHARD_BYTES}))"
     hosts = rows.groupBy("host").agg(F.expr(shards).alias("shards"))
     large_hosts = materialize(hosts.where("shards > 1"), "hosts")
-    valid = rows.withColumn("html", F.make_valid_utf8("html"))
+    valid = rows.withColumns({"html": F.make_valid_utf8("html"), "site": F.xxhash64("host")})
+    parsed = "layout binary, content long, groups array<long>"
     return (
-        map_chunks(valid, parse, "page_id long, url string, host string, layout binary")
+        map_chunks(valid, parse, f"page_id long, url string, host string, {parsed}")
         .join(broadcast_if_small(large_hosts), "host", "left")
+        .withColumn("variant", F.xxhash64("layout"))
         .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, layout), coalesce(shards, 1))"))
     )
 
 
-def _find_repeats(layouts: list[Layout], limits: Repetition) -> list[_Evidence]:
-    """What the suffix array of these pages shows about each block of each."""
-    numbers: dict[tuple[str, ...], int] = {}
-    sources, parts = [], []
-    for page, layout in enumerate(layouts):
-        blocks = zip(layout.texts, layout.elements)
-        content = tuple(text for text, element in blocks if not layout.is_furniture[element])
-        sources.append(numbers.setdefault(content, len(numbers)))
-        parts += [part for block in zip(layout.tags_before, layout.texts) for part in block]
-        parts += ["", f"<end-of-page-{page}>"]
-    by_page = offsets_of(np.array([len(layout.texts) + 1 for layout in layouts]))
-    tokens = Texts.of(pa.array(parts, pa.large_string())).split()
-    source_of = np.array(sources)[owners(tokens.offsets[2 * by_page])]
-    counts = repeat_counts(tokens.hashes(), source_of, limits.min_tokens)
-
-    def block_means(by_token: np.ndarray) -> np.ndarray:
-        return sums(by_token, tokens.offsets)[1::2] / tokens.counts[1::2]
-
-    def covered(share: float, at_least: int) -> np.ndarray:
-        pages = max(math.ceil(share * len(numbers)), at_least)
-        return block_means(counts >= pages) >= limits.covered_share
-
-    columns = (
-        block_means(counts - 1) / max(len(numbers) - 1, 1),
-        covered(limits.page_share, 2),
-        covered(limits.prose_page_share, limits.min_prose_pages),
-    )
-    return [
-        _Evidence(*(column[start : end - 1].tolist() for column in columns))
-        for start, end in pairwise(by_page)
-    ]
+def _digest(*values: object) -> int:
+    """A 64-bit hash of ``values`` that is the same in every process."""
+    digest = hashlib.blake2b(repr(values).encode(), digest_size=8).digest()
+    return int.from_bytes(digest, signed=True)
+
+
+def _find_repeats(stream: Stream, groups: pa.Table, limits: Repetition) -> list[_Evidence]:
+    """What the counts over all shards show about each block of each page of this one."""
+    sizes = np.array([len(layout.texts) for layout in stream.layouts])
+    first_parts = 2 * offsets_of(sizes + 1)
+    found = [np.zeros((3, size)) for size in sizes]
+
+    def block_means(page: int, by_token: np.ndarray) -> np.ndarray:
+        offsets = stream.tokens.offsets[first_parts[page] : first_parts[page + 1] + 1]
+        return (sums(by_token, offsets - offsets[0])[1::2] / np.diff(offsets)[1::2])[:-1]
+
+    for group in each_group(groups):
+        pages = group["pages"]
+        often = max(math.ceil(limits.page_share * pages), 2)
+        widely = max(math.ceil(limits.prose_page_share * pages), limits.min_prose_pages)
+        for page in stream.members[group["group"]]:
+            counts = stream.repeat_counts(page, group)
+            shown = (
+                block_means(page, counts - 1) / max(pages - 1, 1),
+                block_means(page, counts >= often) >= limits.covered_share,
+                block_means(page, counts >= widely) >= limits.covered_share,
+            )
+            np.maximum(found[page], shown, out=found[page])
+    return [_Evidence(page[0].tolist(), *page[1:].astype(bool).tolist()) for page in found]
 
 
 def _article(layout: Layout, evidence: _Evidence) -> tuple[str, int]:

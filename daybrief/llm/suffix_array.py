@@ -26,24 +26,33 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def repeat_counts(tokens: np.ndarray, sources: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most sources that share a substring of ``min_length`` or more over it.
+def substring_numbers(tokens: np.ndarray, length: int) -> np.ndarray:
+    """For each place, a number that it shares with those where the same ``length`` tokens start.
 
-    ``sources`` numbers the origin of each token from 0. Every stream must end in a token that
-    occurs nowhere else. A token in no shared substring has the count 1.
+    Every stream must end in a token that occurs nowhere else.
     """
     order = suffix_array(tokens)
     # Suffixes that begin with the same substring are neighbours, so they form one interval.
     continuing = np.arange(1, len(order))
-    for step in range(min_length - 1, -1, -1):
+    for step in range(length - 1, -1, -1):
         here, before = order[continuing] + step, order[continuing - 1] + step
         continuing = continuing[tokens.take(here, mode="clip") == tokens.take(before, mode="clip")]
     opens = np.ones(len(order), np.int64)
     opens[continuing] = 0
-    interval = np.cumsum(opens) - 1
-    pairs, _ = tally(interval << 32 | sources[order])
-    starting_here = np.empty(len(order), np.int32)
-    starting_here[order] = np.bincount(pairs >> 32)[interval]
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(opens) - 1
+    return numbers
+
+
+def repeat_counts(tokens: np.ndarray, sources: np.ndarray, min_length: int) -> np.ndarray:
+    """For each token, the most sources that share a substring of ``min_length`` or more over it.
+
+    ``sources`` numbers the origin of each token from 0. Every stream must end in a token that
+    occurs nowhere else. A token in no shared substring has the count 1.
+    """
+    numbers = substring_numbers(tokens, min_length)
+    pairs, _ = tally(numbers << 32 | sources)
+    starting_here = np.bincount(pairs >> 32)[numbers]
 
     counts = starting_here.copy()
     for step in range(1, min_length):

@@ -103,6 +103,21 @@ def test_a_large_host_gives_the_same_articles_in_shards(spark, monkeypatch):
     assert extracted(spark, rows) == articles
 
 
+@pytest.mark.parametrize("shard_pages", [2, 40])
+def test_shares_are_of_the_whole_host_however_it_is_dealt(spark, monkeypatch, shard_pages):
+    monkeypatch.setattr(main_text, "SHARD_PAGES", shard_pages)
+    # By tag and number of pages out of 100: just enough to be boilerplate, and one page short.
+    extras = [("p", 60, False), ("p", 59, True), ("div", 10, False), ("div", 9, True)]
+    rows, articles = [], {}
+    for page, original in enumerate([*range(100), *[0] * 30]):
+        blocks = [("h1", prose(original, 5), True), ("p", prose(1000 + original, 90), True)]
+        blocks += [(tag, prose(-n, 30), stays) for tag, n, stays in extras if original < n]
+        content = "".join(f"<{tag}>{text}</{tag}>" for tag, text, _ in blocks)
+        rows.append((page, f"https://example.org/{page}", f"<article>{content}</article>"))
+        articles[page] = "\n".join(text for _, text, stays in blocks if stays)
+    assert extracted(spark, rows) == articles
+
+
 @pytest.mark.parametrize("others", [0, 10])
 def test_copies_and_near_copies_keep_their_article(spark, others):
     rows, articles = site("semantic", 1 + others)
