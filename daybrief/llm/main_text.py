@@ -4,12 +4,17 @@ The tags and words of a host's pages are concatenated into one stream. A suffix
 substrings that distinct pages share. Blocks that those cover are boilerplate, and the part of a
 page that holds the unique runs is its article. Markup adds what repetition cannot show, such as an
 advert or a comment that appears only once.
+
+A host may have several sections, languages and templates, each with boilerplate of its own. So a
+page is compared with four groups: its host, the pages of its section (the first folder of the
+URL's path), those of its template (the same set of tag paths), and those that share both.
 """
 
 import hashlib
 import math
 from collections import Counter
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.llm.arrays import offsets_of, sums
+from daybrief.llm.arrays import offsets_of, ranges, sums
 from daybrief.llm.markup import Layout, read_layout
 from daybrief.llm.repeats import SHARD, Stream, each_group, frequent_substrings
 from daybrief.llm.tasks import MEGABYTE, Columns, map_chunks, map_cogroups
@@ -32,15 +37,20 @@ HEADLINE_FAVOUR = 4
 SHARD_PAGES = 200
 SHARD_BYTES = 4 * MEGABYTE
 
+# Like plain prose, these come and go with an article's content and say nothing of its template.
+_CONTENT_TAGS = set("dl figure ol table tbody tfoot thead tr ul".split())
+
 
 @dataclass(frozen=True)
 class Repetition:
     """When a block counts as boilerplate.
 
     Substrings of ``min_tokens`` tags and words must cover ``covered_share`` of its words, and occur
-    on ``page_share`` of the host's distinct pages, two at least. Articles quote one another, so a
-    block that is laid out like the article's own paragraphs needs ``prose_page_share`` of the pages
-    and ``min_prose_pages``.
+    on ``page_share`` of the distinct pages of one of the page's groups, two at least. Articles
+    quote one another, so a block that is laid out like the article's own paragraphs needs
+    ``prose_page_share`` of the pages and ``min_prose_pages``. A few related articles can make up a
+    whole section, so in a group other than the host any block needs ``min_prose_pages``, and prose
+    must be on all pages or exceed its share by two standard deviations (the root of the pages).
     """
 
     min_tokens: int = 8
@@ -84,7 +94,8 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
         }
 
     shards = _in_shards(pages)
-    needed = F.greatest(F.ceil(repetition.page_share * F.col("pages")), F.lit(2))
+    at_least = F.when(F.col("level") == 0, 2).otherwise(repetition.min_prose_pages)
+    needed = F.greatest(F.ceil(repetition.page_share * F.col("pages")), at_least)
     needed_for_prose = F.greatest(
         F.ceil(repetition.prose_page_share * F.col("pages")), F.lit(repetition.min_prose_pages)
     )
@@ -98,11 +109,13 @@ def _in_shards(pages: DataFrame) -> DataFrame:
 
     def parse(chunk: pa.Table) -> Columns:
         described = []
-        for page in chunk.select(["html", "site"]).to_pylist():
+        for page in chunk.select(["html", "site", "section"]).to_pylist():
             layout = read_layout(page["html"])
             blocks = zip(layout.texts, layout.elements)
             content = _digest(*(text for text, at in blocks if not layout.is_furniture[at]))
-            described.append((layout.packed(), content, [page["site"]]))
+            places, template = [page["site"], page["section"]], _template(layout)
+            groups = [*places, *(_digest(place, template) for place in places)]
+            described.append((layout.packed(), content, groups))
         kept = {name: chunk[name] for name in ("page_id", "url", "host")}
         return {**kept, **dict(zip(("layout", "content", "groups"), zip(*described)))}
 
@@ -115,7 +128,10 @@ def _in_shards(pages: DataFrame) -> DataFrame:
     shards = f"ceil(greatest(count(*) / {SHARD_PAGES}, sum(octet_length(html)) / {SHARD_BYTES}))"
     hosts = rows.groupBy("host").agg(F.expr(shards).alias("shards"))
     large_hosts = materialize(hosts.where("shards > 1"), "hosts")
-    valid = rows.withColumns({"html": F.make_valid_utf8("html"), "site": F.xxhash64("host")})
+    folder = "regexp_extract(coalesce(url, ''), '^[^/?#]*//[^/?#]*/([^/?#]*)/', 1)"
+    valid = rows.withColumn("html", F.make_valid_utf8("html")).selectExpr(
+        "*", "xxhash64(host) AS site", f"xxhash64(host, '/', {folder}) AS section"
+    )
     parsed = "layout binary, content long, groups array<long>"
     return (
         map_chunks(valid, parse, f"page_id long, url string, host string, {parsed}")
@@ -125,6 +141,12 @@ def _in_shards(pages: DataFrame) -> DataFrame:
     )
 
 
+def _template(layout: Layout) -> list[int]:
+    """The tag paths of a page's frame, however often each occurs."""
+    elements = zip(layout.paths, layout.tags, layout.is_plain_prose)
+    return sorted({path for path, tag, plain in elements if not plain and tag not in _CONTENT_TAGS})
+
+
 def _digest(*values: object) -> int:
     """A 64-bit hash of ``values`` that is the same in every process."""
     digest = hashlib.blake2b(repr(values).encode(), digest_size=8).digest()
@@ -133,27 +155,47 @@ def _digest(*values: object) -> int:
 
 def _find_repeats(stream: Stream, groups: pa.Table, limits: Repetition) -> list[_Evidence]:
     """What the counts over all shards show about each block of each page of this one."""
-    sizes = np.array([len(layout.texts) for layout in stream.layouts])
-    first_parts = 2 * offsets_of(sizes + 1)
-    found = [np.zeros((3, size)) for size in sizes]
-
-    def block_means(page: int, by_token: np.ndarray) -> np.ndarray:
-        offsets = stream.tokens.offsets[first_parts[page] : first_parts[page + 1] + 1]
-        return (sums(by_token, offsets - offsets[0])[1::2] / np.diff(offsets)[1::2])[:-1]
-
+    # The end of a page is one more block.
+    sizes = np.array([len(layout.texts) + 1 for layout in stream.layouts])
+    by_page, tags_and_words = offsets_of(sizes), stream.tokens.counts.reshape(-1, 2)
+    chars = np.array([size for layout in stream.layouts for size in (*_body_chars(layout), 0)])
+    found = np.zeros((3, by_page[-1]))
     for group in each_group(groups):
-        pages = group["pages"]
-        often = max(math.ceil(limits.page_share * pages), 2)
+        if not len(group["grams"]):
+            continue
+        pages, is_host = group["pages"], group["level"] == 0
+        often = max(math.ceil(limits.page_share * pages), 2 if is_host else limits.min_prose_pages)
         widely = max(math.ceil(limits.prose_page_share * pages), limits.min_prose_pages)
-        for page in stream.members[group["group"]]:
-            counts = stream.repeat_counts(page, group)
-            shown = (
-                block_means(page, counts - 1) / max(pages - 1, 1),
-                block_means(page, counts >= often) >= limits.covered_share,
-                block_means(page, counts >= widely) >= limits.covered_share,
-            )
-            np.maximum(found[page], shown, out=found[page])
-    return [_Evidence(page[0].tolist(), *page[1:].astype(bool).tolist()) for page in found]
+        if not is_host:
+            beyond_chance = math.ceil(limits.prose_page_share * pages + math.sqrt(pages))
+            widely = max(widely, min(beyond_chance, pages))
+        members, counts = stream.members[group["group"]], stream.repeat_counts(group)
+        blocks = ranges(by_page[members], sizes[members])
+        offsets, words = offsets_of(tags_and_words[blocks].ravel()), tags_and_words[blocks, 1]
+        others, covered, covered_widely = (
+            sums(by_token, offsets)[1::2] / words
+            for by_token in (counts - 1, counts >= often, counts >= widely)
+        )
+        verdicts = np.array([covered, covered_widely]) >= limits.covered_share
+        shown = np.vstack([others / max(pages - 1, 1), verdicts])
+        if not is_host:
+            # Near copies can fill a section or template. They have no paragraph of their own.
+            own_chars = sums(chars[blocks] * (covered_widely < 0.5), offsets_of(sizes[members]))
+            shown *= np.repeat(own_chars >= PARAGRAPH_CHARS, sizes[members])
+        found[:, blocks] = np.maximum(found[:, blocks], shown)
+    columns = (found[0], *found[1:].astype(bool))
+    return [
+        _Evidence(*(column[start : end - 1].tolist() for column in columns))
+        for start, end in pairwise(by_page)
+    ]
+
+
+def _body_chars(layout: Layout) -> list[int]:
+    """The length of each block without its links, or 0 for a headline and for furniture."""
+    return [
+        0 if layout.is_furniture[element] or layout.tags[element] == "h1" else len(text) - links
+        for text, links, element in zip(layout.texts, layout.link_chars, layout.elements)
+    ]
 
 
 def _article(layout: Layout, evidence: _Evidence) -> tuple[str, int]:

@@ -26,6 +26,7 @@ SHARD = ("host", "shard")
 UNREPORTED_SHARE = 0.8
 
 _COUNTS = "group long, at_least long, gram long, count long"
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,7 @@ class Stream:
     variants: list[int]
     members: dict[int, list[int]]
     tokens: Parts
+    hashes: np.ndarray
     by_page: np.ndarray
     length: int
     grams: np.ndarray
@@ -56,12 +58,13 @@ class Stream:
         tokens = Texts.of(pa.array(parts, pa.large_string())).split()
         blocks = arrays.offsets_of(np.array([len(layout.texts) + 1 for layout in layouts]))
         hashes = tokens.hashes().view(np.uint64)
-        grams = hashes
+        grams = hashes.copy()
         for step in range(1, length):
-            grams = arrays.scramble(grams)
+            grams *= _MULTIPLIER
             grams[:-step] += hashes[step:]
         variants, by_page = shard["variant"].to_pylist(), tokens.offsets[2 * blocks]
-        return cls(layouts, variants, members, tokens, by_page, length, grams.view(np.int64))
+        grams = grams.view(np.int64)
+        return cls(layouts, variants, members, tokens, hashes, by_page, length, grams)
 
     def starts(self, pages: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Where the substrings that lie within these ``pages`` start, and the page of each."""
@@ -74,11 +77,15 @@ class Stream:
         by_variant = {self.variants[page]: page for page in self.members[group["group"]]}
         return [by_variant[variant] for variant in group["counted"].tolist()]
 
-    def repeat_counts(self, page: int, group: dict) -> np.ndarray:
-        """For each token of a page, the most pages that share a frequent substring over it."""
-        start, end = self.by_page[page : page + 2]
-        found, at = _find(self.grams[start : max(end - self.length, start)], group["grams"])
-        counts, totals = np.ones(end - start, np.int64), group["counts"][at]
+    def repeat_counts(self, group: dict) -> np.ndarray:
+        """Per token of a group's pages, the most pages that share a frequent substring over it."""
+        pages = self.members[group["group"]]
+        sizes = np.diff(self.by_page)[pages]
+        offsets = arrays.offsets_of(sizes)
+        found, at = _find(self.grams[arrays.ranges(self.by_page[pages], sizes)], group["grams"])
+        within = found + self.length < offsets[np.searchsorted(offsets, found, "right")]
+        found, totals = found[within], group["counts"][at[within]]
+        counts = np.ones(offsets[-1], np.int64)
         for step in range(self.length):
             counts[found + step] = np.maximum(counts[found + step], totals)
         return counts
@@ -88,13 +95,13 @@ def frequent_substrings(shards: DataFrame, length: int, needed: Column) -> DataF
     """Per shard and ``group`` in it: its ``pages`` in all shards, and its frequent substrings.
 
     A page has a ``layout``, its hash ``variant``, the hash ``content`` that copies share, and its
-    ``groups``. A group's ``level`` is its place in that list. ``grams`` are the sorted hashes of the
-    substrings that are on ``needed`` of the group's distinct pages, and ``counts`` says on how many.
+    ``groups``. A group's ``level`` is its place in that list. ``grams`` are the sorted hashes of
+    the substrings on ``needed`` or more of its distinct pages, and ``counts`` says on how many.
     """
 
     def propose(shard: pa.Table, groups: pa.Table) -> Columns:
         stream, parts = Stream.of(shard, length), []
-        numbers = substring_numbers(stream.tokens.hashes(), length)
+        numbers = substring_numbers(stream.hashes, length)
         grams = np.zeros_like(stream.grams)
         grams[numbers] = stream.grams
         for group in each_group(groups):
@@ -172,10 +179,13 @@ def _roster(shards: DataFrame, needed: Column) -> DataFrame:
 
 def _find(values: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indices of the ``values`` that are in the sorted ``listed``, and where they are there."""
-    at = np.searchsorted(listed, values)
-    found = np.flatnonzero(at < len(listed))
-    found = found[listed[at[found]] == values[found]]
-    return found, at[found]
+    # The low bits rule out most values more cheaply than a search does.
+    is_possible = np.zeros(1 << 16, bool)
+    is_possible[listed & 0xFFFF] = True
+    found = np.flatnonzero(is_possible.take(values & 0xFFFF))
+    at = np.searchsorted(listed, values[found])
+    is_listed = listed.take(at, mode="clip") == values[found]
+    return found[is_listed], at[is_listed]
 
 
 def _page_counts(numbers: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

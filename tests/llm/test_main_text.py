@@ -112,12 +112,50 @@ def test_shares_are_of_the_whole_host_however_it_is_dealt(spark, monkeypatch, sh
     for page, original in enumerate([*range(100), *[0] * 30]):
         blocks = [("h1", prose(original, 5), True), ("p", prose(1000 + original, 90), True)]
         blocks += [(tag, prose(-n, 30), stays) for tag, n, stays in extras if original < n]
-        content = "".join(f"<{tag}>{text}</{tag}>" for tag, text, _ in blocks)
+        # The empty element gives all pages one template.
+        content = "".join(f"<{tag}>{text}</{tag}>" for tag, text, _ in blocks) + "<div></div>"
         rows.append((page, f"https://example.org/{page}", f"<article>{content}</article>"))
         articles[page] = "\n".join(text for _, text, stays in blocks if stays)
     assert extracted(spark, rows) == articles
 
 
+def test_each_section_loses_its_own_notice(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "SHARD_PAGES", 5)
+    rows, articles = site("flat", 24)
+    for page, _, content in list(rows):
+        section, notice = ("en", prose(-5, 70)) if page % 2 else ("de", prose(-6, 70))
+        url = f"https://example.org/{section}/{page}"
+        rows[page] = (page, url, content.replace(prose(-5, 70), notice))
+    assert extracted(spark, rows) == articles
+
+
+def test_a_passage_that_most_of_a_small_section_shares_stays(spark):
+    rows, articles = [], {}
+    for page in range(30):
+        blocks = [prose(1000 + page, 60), *[prose(-7, 30)] * (page < 5)]
+        url = f"https://example.org/{'fr' if page < 7 else 'en'}/{page}"
+        rows.append((page, url, "".join(f"<p>{text}</p>" for text in blocks)))
+        articles[page] = "\n".join(blocks)
+    assert extracted(spark, rows) == articles
+
+
+def test_a_rare_template_loses_its_box_but_shared_passages_stay(spark):
+    rows, articles, quote = [], {}, prose(-7, 30)
+    for page in range(100):
+        # The last five pages are one story under five headlines, in a section of their own.
+        blocks = [prose(page, 5), prose(1000 + min(page, 95), 60)]
+        content = f"<h1>{blocks[0]}</h1><p>{blocks[1]}</p>"
+        if page < 5:
+            content += f'<div class="d">{prose(-5, 30)}</div>'
+        if 3 <= page < 10:
+            content += f"<blockquote><ul><li>{quote}</ul></blockquote>"
+            blocks.append(quote)
+        url = f"https://example.org/{'news' if page < 95 else 'story'}/{page}"
+        rows.append((page, url, f"<article>{content}</article>"))
+        articles[page] = "\n".join(blocks)
+    assert extracted(spark, rows) == articles
+
+
 @pytest.mark.parametrize("others", [0, 10])
 def test_copies_and_near_copies_keep_their_article(spark, others):
     rows, articles = site("semantic", 1 + others)
