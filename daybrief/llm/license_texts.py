@@ -86,9 +86,9 @@ _COMMONS_KINDS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 _COMMONS_NOTICES = tuple(
-    Template(f"cc-{short.lower()}", f"licensed under {name} 4.0", name)
+    Template(f"cc-{short.lower()}", f"licensed under {article}{name} 4.0", name)
     for short, long in _COMMONS_KINDS.items()
-    for name in (f"CC {short}", f"a Creative Commons {long}")
+    for article, name in (("", f"CC {short}"), ("a ", f"Creative Commons {long}"))
 )
 
 TEMPLATES = PHRASES + _SOFTWARE_NOTICES + _GNU_NOTICES + _COMMONS_NOTICES

@@ -5,7 +5,8 @@ match votes for the diagonal "place in the document minus place in the template"
 one notice agree. Inserted or deleted words shift the rest to a neighbouring diagonal, and these
 are merged. A span with enough votes is then aligned with its template word by word.
 
-The texts are read once and never shuffled: each match takes along the few words that follow it.
+The texts are read once and never shuffled: the first match of each run takes along the words that
+the whole template could cover around it.
 """
 
 from collections.abc import Sequence
@@ -44,8 +45,9 @@ def scan_licenses(
 
     Words are runs of digits, ASCII letters of either case and non-ASCII characters, counted from 0.
     A span's ``score`` is the number of words that it shares in order with its template, over the
-    length of the longer of the two. Every place of a phrase is a span. Of overlapping notices only
-    the best is, and of equally good ones the longer, then the earlier.
+    length of the longer of the two. It reaches as far beyond its exact matches as raises the score.
+    Every place of a phrase is a span. Of notices whose matches overlap only the best is, and of
+    equally good ones the longer, then the earlier.
 
     A null or empty text has no words and no spans. Rows that repeat both id and text are one
     document, and no rows give no rows.
@@ -59,12 +61,13 @@ def scan_licenses(
         spans = []
         for candidate in candidates:
             number = candidate["template"]
-            first, words = _span_words(candidate["matches"], len(wordings[number]))
-            shared = _common_words(words, wordings[number])
-            score = shared / max(len(words), len(wordings[number]))
-            if score >= min_similarity and set(required[number]) <= set(words):
+            wording, places = wordings[number], [match["place"] for match in candidate["matches"]]
+            voted = range(min(places), max(places) + min(GRAM_WORDS, len(wording)))
+            words = _known_words(candidate["matches"])
+            score, first, last = _align(words, voted, wording, set(required[number]))
+            if score and score >= min_similarity:
                 label, _, _, is_phrase = templates[number]
-                place = {"first_word": first, "last_word": first + len(words) - 1}
+                place = {"first_word": first, "last_word": last, "voted": voted}
                 spans.append({"label": label, "is_phrase": is_phrase, **place, "score": score})
         return _without_rivals(spans)
 
@@ -105,6 +108,9 @@ def _matches(
             "template",
             "is_phrase",
             "place AS template_place",
+            "get(words, place - 1) AS word_before",
+            f"place + if(is_phrase, 0, {MAX_SHIFT}) AS reach_back",
+            f"size(words) - place + if(is_phrase, 0, {MAX_SHIFT}) AS reach_on",
             f"if(is_phrase, grams, ceil(grams * {MIN_VOTE_SHARE})) AS min_votes",
         )
     )
@@ -115,6 +121,7 @@ def _matches(
         .selectExpr("*", f"explode(array({', '.join(map(gram, sizes))})) AS gram")
         .join(F.broadcast(index), "gram", "left")
         .where("template IS NOT NULL OR coalesce(place, 0) = 0")
+        .withColumn("first", F.expr("greatest(place - reach_back, 0)"))
         .selectExpr(
             *_DOCUMENT,
             "template",
@@ -122,9 +129,12 @@ def _matches(
             "min_votes",
             "template_place",
             "place - template_place AS diagonal",
-            f"""if(template IS NULL, NULL,
-                   struct(place, slice(words, place + 1, {GRAM_WORDS + MAX_SHIFT}) AS words)
-            ) AS match""",
+            """if(template IS NULL, NULL, struct(
+                   place,
+                   first,
+                   if(get(words, place - 1) = word_before, NULL,
+                      slice(words, first + 1, place + reach_on - first)) AS words
+            )) AS match""",
         )
     )
 
@@ -159,37 +169,54 @@ def _word_hashes(texts: ArrowColumn) -> pa.ListArray:
     return to_lists(words.hashes(), words.offsets)
 
 
-def _span_words(matches: list[dict], template_words: int) -> tuple[int, list[int | None]]:
-    """Where a span starts, and its words; those far from any match are not known."""
-    places = [match["place"] for match in matches]
+def _known_words(matches: list[dict]) -> dict[int, int]:
+    """The words that ``matches`` took along, by their place in the document."""
     known = {}
     for match in matches:
-        known.update(enumerate(match["words"], match["place"]))
-    end = max(places) + min(GRAM_WORDS, template_words)
-    return min(places), [known.get(place) for place in range(min(places), end)]
+        known.update(enumerate(match["words"] or (), match["first"]))
+    return known
 
 
-def _common_words(first: list, second: list) -> int:
-    """The length of the longest common subsequence, by the bit-parallel method of Hyyro."""
+def _align(
+    words: dict[int, int], voted: range, template: list[int], required: set[int]
+) -> tuple[float, int, int]:
+    """The score, first and last word of the best span around ``voted``, the shortest on a tie.
+
+    The score is 0 if no span has the ``required`` words. From each start, the bit-parallel method
+    of Hyyro gives the length of the longest common subsequence for all ends.
+    """
     places: dict[int, int] = {}
-    for place, word in enumerate(second):
+    for place, word in enumerate(template):
         places[word] = places.get(word, 0) | 1 << place
-    unmatched = everything = (1 << len(second)) - 1
-    for word in first:
-        matched = unmatched & places.get(word, 0)
-        unmatched = (unmatched + matched | unmatched - matched) & everything
-    return len(second) - unmatched.bit_count()
+    everything, end = (1 << len(template)) - 1, max(words) + 1
+    best = (0.0, 0, voted[0], voted[-1])
+    for first in (at for at, word in words.items() if at <= voted[0] and word in places):
+        unmatched, missing = everything, set(required)
+        for last in range(first, end):
+            word = words.get(last)
+            missing.discard(word)
+            matched = unmatched & places.get(word, 0)
+            unmatched = (unmatched + matched | unmatched - matched) & everything
+            if last >= voted[-1] and not missing:
+                shared, length = len(template) - unmatched.bit_count(), last - first + 1
+                best = max(best, (shared / max(length, len(template)), -length, first, last))
+    score, _, first, last = best
+    return score, first, last
 
 
 def _without_rivals(spans: list[dict]) -> list[dict]:
-    """The spans in order, keeping only the best of each stretch of overlapping notices."""
+    """The spans in order, keeping only the best of each stretch of overlapping notices.
+
+    Only the voted words count as overlap, since a notice that is cut short can reach into the next.
+    """
     spans.sort(key=lambda span: (span["first_word"], span["last_word"], span["label"]))
     notices = [span for span in spans if not span["is_phrase"]]
+    notices.sort(key=lambda span: span["voted"][0])
     stretches, reach = [], -1
     for index, span in enumerate(notices):
-        if span["first_word"] > reach:
+        if span["voted"][0] > reach:
             stretches.append(index)
-        reach = max(reach, span["last_word"])
+        reach = max(reach, span["voted"][-1])
     best = {
         id(max(notices[start:end], key=lambda s: (s["score"], s["last_word"] - s["first_word"])))
         for start, end in pairwise([*stretches, len(notices)])

@@ -54,6 +54,31 @@ def test_edits_shift_the_diagonal_but_keep_the_span(spark):
     assert nothing == [[], []]
 
 
+def test_an_edit_near_either_end_costs_one_word(spark):
+    # The edited notices are made up for the test.
+    edited = {
+        "licensed under the Creative Commons Attribution 4.0": ("cc-by", 8, 7 / 8),
+        "Licensed under the CC BY-NC 4.0": ("cc-by-nc", 8, 7 / 8),
+        "Licensed here under CC BY 4.0": ("cc-by", 7, 6 / 7),
+        "Licensed under CC BY-SA version 4.0": ("cc-by-sa", 8, 7 / 8),
+        "Licensed under the Apache License, v. 2.0": ("apache", 8, 7 / 8),
+        "Released under the permissive MIT License": ("mit", 6, 5 / 6),
+    }
+    texts = [*edited, *(f"{prose(1, 20)} {text} {prose(2, 20)}" for text in edited)]
+    found = notices_in(spark, texts)
+    assert [[(s.label, s.first_word, s.last_word, s.score) for s in spans] for spans in found] == [
+        [(label, first, first + length - 1, score)]
+        for first in (0, 20)
+        for label, length, score in edited.values()
+    ]
+
+
+def test_a_notice_that_is_cut_short_is_no_rival_of_the_next(spark):
+    text = PERMISSION.removesuffix("of the Software") + "Licensed under the Apache License 2.0"
+    (spans,) = notices_in(spark, [text])
+    assert [span.label for span in spans] == ["mit", "apache"]
+
+
 def test_repeats_are_separate_spans_and_key_words_are_required(spark):
     texts = ["All rights reserved. " * 3, "Released under the Zed License"]
     repeats, other = notices_in(spark, texts)
