@@ -45,7 +45,8 @@ class IndexSettings:
     Centroids are fitted on a sample of at most ``sample_values`` numbers, which with ``max_lists``
     bounds what is collected and broadcast. Every row is then indexed, in up to ``replicas`` lists
     whose centroids are within ``replica_ratio`` of its nearest. Searches are tuned to find
-    ``target_recall`` of the true ``neighbours`` of ``calibration_queries`` sampled vectors.
+    ``target_recall`` of the true ``neighbours`` of ``calibration_queries`` other sampled vectors,
+    half of the rows at most.
     """
 
     list_size: int = 100
@@ -96,7 +97,11 @@ def build_index(
     if not count:
         return None
     usable = _usable(vectors, dimension)
-    sample = hash_sample(usable, "vec_id", max(settings.sample_values // dimension, 64)).toArrow()
+    fitted_rows = max(settings.sample_values // dimension, 64)
+    drawn = hash_sample(usable, "vec_id", fitted_rows + settings.calibration_queries).toArrow()
+    # A vector that shaped a centroid is closer to it than other queries, so it cannot tune them.
+    held_out = min(settings.calibration_queries, len(drawn) // 2)
+    trial, sample = drawn[: max(held_out, 1)], drawn[held_out : held_out + fitted_rows]
     lists = min(math.ceil(count / settings.list_size), settings.max_lists)
     graph = CentroidGraph.of(balanced_centroids(_matrix(sample, dimension), lists))
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
@@ -110,7 +115,7 @@ def build_index(
     schema = f"list long, {usable.schema.toNullable().toDDL()}"
     postings = materialize(map_chunks(usable, post, schema), "postings")
     sizes = _list_sizes(postings, len(graph.centroids))
-    tuned = _calibrate(graph, postings, usable, sample[: settings.calibration_queries], settings)
+    tuned = _calibrate(graph, postings, usable, trial, settings)
     return VectorIndex(postings, shared, sizes, dimension, *tuned)
 
 

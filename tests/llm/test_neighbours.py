@@ -60,6 +60,16 @@ def test_clustered_vectors_are_replicated_and_need_few_lists(spark):
     assert index.beam < len(index.list_sizes) / 5 and recall(search(index, asking), exact) >= 0.9
 
 
+def test_recall_holds_when_every_sampled_vector_is_a_centroid(spark):
+    matrix = np.random.default_rng(7).normal(size=(3000, 64)).astype(np.float32)
+    vectors = frame(spark, list(enumerate(matrix.tolist())), VECTORS)
+    asking = vectors.where("vec_id % 20 = 0")
+    settings = neighbours.IndexSettings(list_size=30, sample_values=100 * 64)
+    index = neighbours.build_index(vectors, settings)
+    assert recall(search(index, asking), exact_neighbours(vectors, asking)) >= 0.95
+    assert len(index.list_sizes) == 100 and 1.01 < index.pruning_ratio < 2
+
+
 def test_a_third_of_the_vectors_being_equal_is_split_and_ties_go_to_smaller_ids(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHELF_VALUES", 12 * 100)
     matrix = clustered(1200)
