@@ -15,6 +15,7 @@ from daybrief.llm import (
     quality_classifier,
     quality_rules,
     tokens,
+    top_k,
     urls,
 )
 from daybrief.llm.corpus import in_fold, read
@@ -115,6 +116,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products with each embedding whose id is a multiple of fifty."""
+    vectors = read(spark, folder, "embeddings")
+    return top_k.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for each page's url, by the rules or else by a model learnt from lists."""
     pages = read(spark, folder, "pages")

@@ -54,7 +54,8 @@ def map_cogroups(
 ) -> DataFrame:
     """Like ``map_groups`` for the rows of two tables, of which either side may be empty."""
     as_table = _prepare(left.sparkSession, schema)
-    both = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    # Spark prunes from the right side any column that it takes for the left side's own.
+    both = left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys))
     return both.applyInArrow(lambda first, second: as_table(function(first, second)), schema)
 
 

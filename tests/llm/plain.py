@@ -88,3 +88,32 @@ def duplicate_groups(texts: dict[int, str | None], percent: int = 80) -> list[tu
         low, high = sorted(map(root, pair))
         leader[high] = low
     return [(doc_id, len(shingles(text)), root(doc_id)) for doc_id, text in sorted(texts.items())]
+
+
+def whole_vectors(rows: list[tuple], labelled: bool) -> dict[int, tuple]:
+    """The label and the rounded vector of each id that takes part."""
+    usable = [
+        (label if labelled else 0, [math.floor(256 * x) for x in vector], number)
+        for number, vector, label in rows
+        if None not in (number, vector, label if labelled else 0)
+        and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    return {number: (label, vector) for label, vector, number in sorted(usable, reverse=True)}
+
+
+def by_inner_product(vectors: dict[int, tuple], own: int) -> list[tuple[int, int]]:
+    """The id and score of every other vector, best first."""
+    scores = [
+        (number, sum(x * y for x, y in zip(vectors[own][1], vector)))
+        for number, (_, vector) in vectors.items()
+        if number != own
+    ]
+    return sorted(scores, key=lambda pair: (-pair[1], pair[0]))
+
+
+def is_one_edit_apart(first: str, second: str) -> bool:
+    same = next((at for at, (a, b) in enumerate(zip(first, second)) if a != b), None)
+    if same is None:
+        return abs(len(first) - len(second)) == 1
+    a, b = first[same:], second[same:]
+    return a[1:] == b[1:] or a[1:] == b or a == b[1:]

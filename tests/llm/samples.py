@@ -15,6 +15,7 @@ CLASHING = (
     "batch bits block bucket component component_id count digest features gram held_out"
     " host ids kept key label language layout list n_words path place predicted rank row rule score"
     " set_id shard shards size text_hash token value verdict words"
+    " anchor_id first form n query_id range root run vector windows word word_id"
 ).split()
 
 
@@ -72,3 +73,26 @@ def awkward_documents(spark: SparkSession) -> DataFrame:
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def embeddings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Rows of id, vector and label, with extra columns whose names clash."""
+    return with_clashes(frame(spark, rows, "vec_id long, embedding array<double>, label int"))
+
+
+def random_embeddings(seed: int, count: int, dimension: int = 12, labels: int = 3) -> list[tuple]:
+    pick = random.Random(seed)
+    return [
+        (number, [pick.gauss(0, 0.2) for _ in range(dimension)], pick.randrange(labels))
+        for number in range(count)
+    ]
+
+
+def awkward_embeddings() -> list[tuple]:
+    """Copies that hold a third of the rows, nulls in every column, odd lengths, repeated ids."""
+    rows = random_embeddings(5, 60, 4)
+    rows += [(number, rows[0][1], number % 2) for number in range(60, 100)]
+    odd = [None, [0.5, None], [float("nan")], [0.1, float("-inf")], [], [0.0] * 4, [0.9], [-0.001]]
+    rows += [(100 + number, vector, 1) for number, vector in enumerate(odd)]
+    rows += [(-(2**63), [0.3] * 5000, 0), (2**63 - 1, [-0.2] * 17, 2), (120, [0.7] * 4, 9)]
+    return rows + [(None, [1.0] * 4, 1), (121, [1.0] * 4, None), rows[3], (4, [0.1] * 4, 0)]
