@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybrief.llm import jaccard_join, licenses, queries, tokens
+from daybrief.llm import hard_negatives, jaccard_join, licenses, queries, spelling_variants, tokens
 from daybrief.llm.corpus import read
 from daybrief.session import build_session
 
@@ -25,6 +25,18 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.encode(read(spark, folder, "documents"), queries.tokenizer_file())
 
 
+def training_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Positives and hard negatives for each embedding whose id is a multiple of a hundred."""
+    vectors = read(spark, folder, "embeddings")
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word of the documents with the more common spelling that it is a variant of."""
+    words = spelling_variants.word_occurrences(read(spark, folder, "documents"))
+    return spelling_variants.group_variants(words)
+
+
 JOBS = {
     "articles": queries.page_articles,
     "urls": queries.url_verdicts,
@@ -35,6 +47,9 @@ JOBS = {
     "duplicates": queries.near_duplicates,
     "duplicate-pairs": duplicate_pairs,
     "neighbours": queries.nearest_vectors,
+    "best-matches": queries.best_matches,
+    "hard-negatives": training_triples,
+    "spelling-variants": word_variants,
     "tokens": token_ids,
     "sequences": queries.training_sequences,
 }
