@@ -4,7 +4,7 @@ Actions match exactly: ``VIEW`` or a padded ``view`` is some other action. Views
 count rows that have a user, and repeated rows count each time. A ratio with a zero divisor is null.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IS_VIEW = "action = 'view'"
@@ -13,9 +13,19 @@ IS_VIEW_OR_LIKE = "action IN ('view', 'like')"
 IS_FEED = "service = 'feed'"
 IS_MESSAGE = "service = 'message'"
 
+# Where a log has this column, a row with a value in it stands for that many archived rows.
+SUMMARISED_ROWS = "summarised_rows"
 
-def rows_where(condition: str, name: str) -> Column:
+
+def weight_of(log: DataFrame) -> str | None:
+    """SQL for how many rows each row of ``log`` counts as; None if that is always one."""
+    return f"coalesce({SUMMARISED_ROWS}, 1)" if SUMMARISED_ROWS in log.columns else None
+
+
+def rows_where(condition: str, name: str, weight: str | None = None) -> Column:
     """Aggregate: rows that meet a SQL condition, with or without a user."""
+    if weight:
+        return F.expr(f"sum(if({condition}, {weight}, 0)) AS {name}")
     return F.expr(f"count_if({condition}) AS {name}")
 
 
@@ -24,14 +34,14 @@ def users(name: str = "users") -> Column:
     return F.expr(f"count(DISTINCT user_id) AS {name}")
 
 
-def views() -> Column:
+def views(weight: str | None = None) -> Column:
     """Aggregate: views by known users."""
-    return rows_where(f"{IS_VIEW} AND user_id IS NOT NULL", "views")
+    return rows_where(f"{IS_VIEW} AND user_id IS NOT NULL", "views", weight)
 
 
-def likes() -> Column:
+def likes(weight: str | None = None) -> Column:
     """Aggregate: likes by known users."""
-    return rows_where(f"{IS_LIKE} AND user_id IS NOT NULL", "likes")
+    return rows_where(f"{IS_LIKE} AND user_id IS NOT NULL", "likes", weight)
 
 
 def messages() -> Column:

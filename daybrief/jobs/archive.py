@@ -1,7 +1,8 @@
 """Keeping the activity table small.
 
-No report reads a date that has left the lookback, so its rows are folded into one summary per user.
-On the other dates, every load that brought late rows has left a small file, and those are merged.
+No new report reads a date that has left the lookback, so its rows are folded into one summary per
+user, from which past reports can still be rebuilt. On the other dates, every load that brought late
+rows has left a small file, and those are merged.
 """
 
 from datetime import date
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.functions.dates import LOOKBACK_DAYS, days_before, on_dates
-from daybrief.jobs.layout import RAW_ROWS, SUMMARIES, last_load, maintenance
+from daybrief.jobs.layout import settle
+from daybrief.sources.activity_store import RAW_ROWS, SUMMARIES
 
 # Files below this size are worth merging. Spark writes files several times as large.
 SMALL_FILE_BYTES = 4 << 20
 
-_COUNTS = ("log_rows", "views", "likes", "messages")
+_EVENTS = ("views", "likes", "messages")
+_FIRST_LOADS = {"first_feed_load": m.IS_FEED, "first_message_load": m.IS_MESSAGE}
 
 
 def maintain_activity(spark: SparkSession, run_date: date, output: str) -> None:
@@ -25,10 +28,7 @@ def maintain_activity(spark: SparkSession, run_date: date, output: str) -> None:
     Late rows of a summarised date merge into its summaries. Dates that need no work keep their
     files, so running this again changes nothing. A run that stopped is finished by the next.
     """
-    if not last_load(spark, output).is_complete:
-        raise ValueError("the last load has not finished; run it again first")
-    revision = maintenance(spark, output)
-    revision.publish()
+    revision = settle(spark, output)
     raw, oldest = RAW_ROWS.read(spark, output), days_before(run_date, LOOKBACK_DAYS)
     small_files = _small_files(raw)
     expired = [day for day in small_files if day is not None and day < oldest]
@@ -39,7 +39,10 @@ def maintain_activity(spark: SparkSession, run_date: date, output: str) -> None:
         _summarised(raw.where(on_dates(expired)))
         .unionByName(SUMMARIES.read(spark, output).where(on_dates(expired)))
         .groupBy("user_id", "date")
-        .agg(*m.sums(*_COUNTS))
+        .agg(
+            *m.sums("log_rows", "feed_rows", *_EVENTS),
+            *(F.min(name).alias(name) for name in _FIRST_LOADS),
+        )
     )
     revision.stage(
         {
@@ -62,14 +65,16 @@ def stored_days(spark: SparkSession, output: str) -> DataFrame:
         .agg(
             *m.sums("stored_rows", "log_rows"),
             F.expr("count(user_id) AS users"),
-            *m.sums(*_COUNTS[1:]),
+            *m.sums(*_EVENTS),
         )
     )
 
 
 def _summarised(raw: DataFrame) -> DataFrame:
-    counts = F.expr("count(*) AS log_rows"), m.views(), m.likes(), m.messages()
-    return raw.groupBy("user_id", "date").agg(*counts)
+    rows = F.expr("count(*) AS log_rows"), m.rows_where(m.IS_FEED, "feed_rows")
+    loads = [f"min(if({own}, loaded_at, NULL)) AS {name}" for name, own in _FIRST_LOADS.items()]
+    by_user = raw.groupBy("user_id", "date")
+    return by_user.agg(*rows, m.views(), m.likes(), m.messages(), *map(F.expr, loads))
 
 
 def _small_files(raw: DataFrame) -> dict[date | None, int]:

@@ -7,17 +7,34 @@ what a daily run has published always stays in step with that run's scorecard.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.functions.dates import COMPARED_OFFSETS, WINDOW_DAYS, in_dates
+from daybrief.functions.dates import COMPARED_OFFSETS, LOOKBACK_DAYS, WINDOW_DAYS, in_dates
 from daybrief.jobs.report import table_path
-from daybrief.plans.catalog import APP, FEED
+from daybrief.plans.catalog import APP, FEED, Report
 from daybrief.plans.presentation import report_text
 from daybrief.plans.scorecard import app_scorecards, scorecard
 from daybrief.plans.series import feed_daily
 from daybrief.sources.scratch import cached
 from daybrief.sources.sinks import read_stored, replace_summary_partitions
+from daybrief.sources.tables import Source, for_run, read_counted_activity, read_counted_feed
+
+
+def backfill_report(
+    spark: SparkSession,
+    report: Report,
+    first_run: date,
+    last_run: date,
+    location: Source,
+    output: str,
+) -> DataFrame:
+    """Backfill either report from the dates of a location that its runs need, archived or not."""
+    read, rebuild, days = read_counted_activity, backfill_app, LOOKBACK_DAYS
+    if report is FEED:
+        read, rebuild, days = read_counted_feed, backfill_feed, WINDOW_DAYS
+    needed = for_run(location, last_run, (last_run - first_run).days + days)
+    return rebuild(read(spark, needed), first_run, last_run, output)
 
 
 def backfill_feed(feed: DataFrame, first_run: date, last_run: date, output: str) -> DataFrame:

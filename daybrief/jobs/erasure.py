@@ -1,16 +1,22 @@
-"""Erasing accounts from the stored logs and profiles.
+"""Finding and erasing all that is stored about listed accounts.
 
-The stored tables can be read as ``Location(output, date_column="date")``.
+Two kinds of folder can be erased from: the activity table with its summaries, and a copy of the two
+logs and the profiles. The copy can be read as ``Location(output, date_column="date")``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.functions.dates import on_dates
+from daybrief.jobs.layout import settle
+from daybrief.operators.accounts import flag_accounts, without_accounts
 from daybrief.operators.activity import combine_logs
-from daybrief.operators.skew import broadcast_if_small
 from daybrief.sources import files, schemas, sinks
+from daybrief.sources.account_filters import AccountFilters
+from daybrief.sources.activity_store import ERASED, RAW_ROWS, SUMMARIES
 from daybrief.sources.revisions import DatedTable, Revision
 from daybrief.sources.scratch import Scratch
 from daybrief.sources.tables import Source, read_feed, read_messages, read_profiles
@@ -22,6 +28,7 @@ FEED, MESSAGES = (
 PROFILES = DatedTable("user_profiles.parquet", schemas.USER_PROFILES.ddl, is_whole=True)
 
 _COPIED = "_COPIED"
+_COPY, _ACTIVITY = (FEED, MESSAGES, PROFILES), (RAW_ROWS, SUMMARIES)
 
 
 def store_tables(spark: SparkSession, location: Source, output: str) -> None:
@@ -36,61 +43,97 @@ def store_tables(spark: SparkSession, location: Source, output: str) -> None:
     files.mark(spark, f"{output}/{_COPIED}")
 
 
+def index_accounts(spark: SparkSession, output: str) -> int:
+    """Record which accounts each stored file may hold; return how many files had to be read.
+
+    Searches and erasures are right without this, but then have to open every file.
+    """
+    dated = [table for table in _tables(spark, output) if not table.is_whole]
+    return sum(AccountFilters(spark, output, table).update() for table in dated)
+
+
+def find_accounts(accounts: DataFrame, output: str) -> DataFrame:
+    """Every stored row that has a ``user_id`` of ``accounts`` as its user or its receiver.
+
+    ``stored_in`` names the row's table, and the columns that this table lacks are null.
+    """
+    ids = _distinct_ids(accounts, Scratch(accounts.sparkSession, "accounts"))
+    return _traces(ids, output).drop("by_account", "to_account")
+
+
 def erase_accounts(accounts: DataFrame, output: str) -> DataFrame:
     """Delete the rows of each ``user_id`` in ``accounts``, and clear it as a receiver.
 
-    Returns ``rows_deleted`` and ``receivers_cleared`` for each ``date`` that the logs held. Null,
-    unknown and repeated ids do not matter. Only dates that hold a listed id are rewritten, and no
-    copy of their old rows is kept. An erasure that stopped is finished by the next.
+    Returns ``rows_deleted`` from the logs and ``receivers_cleared`` for each ``date`` that had any.
+    Null, unknown and repeated ids do not matter. Only dates that hold a listed id are rewritten,
+    and no copy of their old rows is kept. An erasure that stopped is finished by running it again.
+    An activity table remembers the ids, and its later loads leave them out.
     """
     spark, scratch = accounts.sparkSession, Scratch(accounts.sparkSession, "erasure")
-    if not files.exists(spark, f"{output}/{_COPIED}"):
-        raise ValueError(f"{output} holds no tables of this job; store them there first")
-    revision = Revision(spark, output, FEED, MESSAGES, PROFILES)
-    revision.publish()
-    ids = scratch.save(accounts.selectExpr("user_id AS listed_id").dropna().distinct())
-    listed = broadcast_if_small(ids)
-
-    def flagged(rows: DataFrame, column: str, flag: str) -> DataFrame:
-        joined = rows.join(listed, F.col(column) == F.col("listed_id"), "left")
-        return joined.withColumn(flag, F.col("listed_id").isNotNull()).drop("listed_id")
-
-    feed, sent, profiles = (
-        flagged(table.read(spark, output), "user_id", "is_erased")
-        for table in (FEED, MESSAGES, PROFILES)
-    )
-    messages = flagged(sent, "receiver_id", "is_cleared")
+    tables, ids, changes = _tables(spark, output), _distinct_ids(accounts, scratch), {}
+    if tables == _ACTIVITY:
+        revision = settle(spark, output)
+        earlier = ERASED.read(spark, output)
+        if not ids.subtract(earlier).isEmpty():
+            changes[ERASED] = earlier.union(ids).distinct(), [None]
+    else:
+        revision = Revision(spark, output, *tables)
+        revision.publish()
+
+    weight = "coalesce(log_rows, 1)" if SUMMARIES in tables else None
     effects = scratch.save(
-        feed.selectExpr("date", "true AS in_feed", "is_erased", "false AS is_cleared")
-        .union(messages.selectExpr("date", "false", "is_erased", "is_cleared"))
-        .groupBy("date", "in_feed")
+        _traces(ids, output)
+        .groupBy("stored_in", "date")
         .agg(
-            m.rows_where("is_erased", "rows_deleted"),
-            m.rows_where("is_cleared AND NOT is_erased", "receivers_cleared"),
+            m.rows_where("by_account", "rows_deleted", weight),
+            m.rows_where("NOT by_account", "receivers_cleared"),
         )
     )
-    touched = effects.where("rows_deleted + receivers_cleared > 0").collect()
-    cleared = messages.withColumn("receiver_id", F.expr("if(is_cleared, NULL, receiver_id)"))
-    changes = {}
-    for table, rows in ((FEED, feed), (MESSAGES, cleared)):
-        if dates := [day.date for day in touched if day.in_feed == (table is FEED)]:
-            changes[table] = _remaining(rows.where(on_dates(dates))), dates
-    if not profiles.where("is_erased").isEmpty():
-        changes[PROFILES] = _remaining(profiles), [None]
+    touched = effects.collect()
+    for table in tables:
+        if dates := [day.date for day in touched if day.stored_in == table.name]:
+            rows = table.read(spark, output)
+            rows = rows if table.is_whole else rows.where(on_dates(dates))
+            changes[table] = without_accounts(rows, ids), dates
     if changes:
         revision.stage(changes)
         revision.publish()
+    for filters in (AccountFilters(spark, output, table) for table in tables):
+        if filters.exist():
+            filters.update()
     scratch.discard(ids)
-    return effects.groupBy("date").agg(*m.sums("rows_deleted", "receivers_cleared"))
+    in_logs = effects.where(F.col("stored_in") != PROFILES.name)
+    return in_logs.groupBy("date").agg(*m.sums("rows_deleted", "receivers_cleared"))
 
 
 def restated_days(effects: DataFrame, output: str) -> DataFrame:
-    """The ``effects`` of an erasure on each date, with that date's metrics as they now stand."""
+    """The ``effects`` of an erasure on each date of the copied logs, and its metrics afterwards."""
     spark = effects.sparkSession
     activity = combine_logs(FEED.read(spark, output), MESSAGES.read(spark, output))
     daily = activity.groupBy("date").agg(m.users(), m.views(), m.likes(), m.messages())
-    return effects.where("date IS NOT NULL").join(daily, "date", "left").fillna(0)
+    return effects.join(daily, "date", "full").where("date IS NOT NULL").fillna(0)
 
 
-def _remaining(flagged: DataFrame) -> DataFrame:
-    return flagged.where("NOT is_erased").drop("is_erased", "is_cleared")
+def _tables(spark: SparkSession, output: str) -> tuple[DatedTable, ...]:
+    is_copy = files.exists(spark, f"{output}/{_COPIED}")
+    is_activity = files.exists(spark, f"{output}/{RAW_ROWS.name}")
+    if is_copy and is_activity:
+        raise ValueError(f"{output} holds both an activity table and copied logs; keep them apart")
+    if not is_copy and not is_activity:
+        raise ValueError(f"{output} holds no tables of this job; store them there first")
+    return _COPY if is_copy else _ACTIVITY
+
+
+def _distinct_ids(accounts: DataFrame, scratch: Scratch) -> DataFrame:
+    return scratch.save(accounts.selectExpr("bigint(user_id) AS id").dropna().distinct())
+
+
+def _traces(ids: DataFrame, output: str) -> DataFrame:
+    spark = ids.sparkSession
+    found = (
+        flag_accounts(AccountFilters(spark, output, table).rows_to_search(ids), ids)
+        .where("by_account OR to_account")
+        .select(F.lit(table.name).alias("stored_in"), "*")
+        for table in _tables(spark, output)
+    )
+    return reduce(lambda first, second: first.unionByName(second, True), found)

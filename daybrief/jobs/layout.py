@@ -11,20 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions.clock import wall_clock
+from daybrief.operators.accounts import without_accounts
 from daybrief.operators.activity import loaded_between
-from daybrief.sources.revisions import DatedTable, Revision
-from daybrief.sources.sinks import Snapshots, partitioned_writer, read_stored, replace_table
-from daybrief.sources.tables import ACTIVITY_TABLE
-
-RAW_ROWS = DatedTable(
-    ACTIVITY_TABLE,
-    "load_number int, service string, user_id bigint, post_id bigint, action string,"
-    " receiver_id bigint, os string, time timestamp_ntz, loaded_at timestamp_ntz, date date",
-)
-SUMMARIES = DatedTable(
-    "activity_summaries",
-    "user_id bigint, log_rows bigint, views bigint, likes bigint, messages bigint, date date",
+from daybrief.sources import files
+from daybrief.sources.activity_store import ERASED, RAW_ROWS, SUMMARIES, maintenance
+from daybrief.sources.revisions import Revision
+from daybrief.sources.scope import Scope
+from daybrief.sources.sinks import (
+    Snapshots,
+    no_rows,
+    partitioned_writer,
+    read_stored,
+    replace_table,
 )
+from daybrief.sources.tables import Location, Source, read_whole_activity
 
 _LEDGER = "cutoff timestamp_ntz, since timestamp_ntz, before timestamp_ntz, is_complete boolean"
 
@@ -51,11 +51,24 @@ class Load:
 
 def store_activity(activity: DataFrame, output: str) -> DataFrame:
     """Replace the activity table under ``output`` and return it as stored."""
-    if last_load(activity.sparkSession, output).number:
+    spark, table = activity.sparkSession, f"{output}/{RAW_ROWS.name}"
+    if last_load(spark, output).number:
         raise ValueError(f"the activity table in {output} is kept by loads; build anew elsewhere")
-    table = f"{output}/{ACTIVITY_TABLE}"
+    if any(files.exists(spark, f"{output}/{other.name}") for other in (SUMMARIES, ERASED)):
+        raise ValueError(f"{output} has archived dates or erased accounts; build anew elsewhere")
     replace_table(activity, table, "date")
-    return read_stored(activity.sparkSession, table, activity.schema)
+    return read_stored(spark, table, activity.schema)
+
+
+def load_from(spark: SparkSession, location: Source, cutoff: datetime | None, output: str) -> int:
+    """Run ``load_activity`` on the logs at a location.
+
+    If they have an index, the files that earlier loads took in full are not opened.
+    """
+    last = last_load(spark, output)
+    scope = Scope(since=last.before, before=cutoff) if last.is_complete else Scope(since=last.since)
+    activity = read_whole_activity(spark, Location.of(location).within(scope))
+    return load_activity(activity, cutoff, output)
 
 
 def load_activity(activity: DataFrame, cutoff: datetime | None, output: str) -> int:
@@ -63,16 +76,20 @@ def load_activity(activity: DataFrame, cutoff: datetime | None, output: str) ->
 
     ``activity`` has all columns of both logs. None stands for no cut-off. Dates without new rows
     keep their files. A load that stopped is finished first, and a repeated one adds nothing.
+    Accounts that were erased from the table stay out of it, as users and as receivers.
     """
     spark = activity.sparkSession
     maintenance(spark, output).publish()
     last = last_load(spark, output)
     if not last.is_complete:
+        # Hadoop commits a killed job's finished tasks with the next write, so let that be empty.
+        append_rows(no_rows(spark, RAW_ROWS.schema), output)
         landed = RAW_ROWS.read(spark, output).where(F.col("load_number") == last.number)
-        _finish(last, last.rows(activity).select(landed.columns).exceptAll(landed), output)
+        due = _admitted(last.rows(activity), output).select(landed.columns)
+        _finish(last, due.exceptAll(landed), output)
     load = begin_load(activity, cutoff, output)
     if not load.is_complete:
-        _finish(load, load.rows(activity), output)
+        _finish(load, _admitted(load.rows(activity), output), output)
     return load.number
 
 
@@ -93,7 +110,7 @@ def begin_load(activity: DataFrame, cutoff: datetime | None, output: str) -> Loa
 
 def append_rows(rows: DataFrame, output: str) -> None:
     """Add files with these rows of a load to their dates."""
-    partitioned_writer(rows, "date").mode("append").parquet(f"{output}/{ACTIVITY_TABLE}")
+    partitioned_writer(rows, "date").mode("append").parquet(f"{output}/{RAW_ROWS.name}")
 
 
 def last_load(spark: SparkSession, output: str) -> Load:
@@ -103,9 +120,19 @@ def last_load(spark: SparkSession, output: str) -> Load:
     return Load() if version is None else Load(version // 2, *ledger.read(version).first())
 
 
-def maintenance(spark: SparkSession, output: str) -> Revision:
-    """The way to rewrite dates of the raw rows and the summaries together."""
-    return Revision(spark, output, RAW_ROWS, SUMMARIES)
+def settle(spark: SparkSession, output: str) -> Revision:
+    """Finish any rewrite that stopped, and give the way to make the next. No load may be open."""
+    if not last_load(spark, output).is_complete:
+        raise ValueError("the last load has not finished; run it again first")
+    revision = maintenance(spark, output)
+    revision.publish()
+    return revision
+
+
+def _admitted(rows: DataFrame, output: str) -> DataFrame:
+    if not files.exists(rows.sparkSession, f"{output}/{ERASED.name}"):
+        return rows
+    return without_accounts(rows, ERASED.read(rows.sparkSession, output))
 
 
 def _finish(load: Load, missing: DataFrame, output: str) -> None:

@@ -112,6 +112,26 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: st
     return Salting.measure(facts, keys[0]).join(facts, dimension, how, also=keys[1:])
 
 
+def flag_members(facts: DataFrame, members: DataFrame, flags: dict[str, str]) -> DataFrame:
+    """For each key column in ``flags``, add whether its value is one of the distinct ``members``.
+
+    A short list is broadcast. Against a long one, hot keys are salted, and null keys, which match
+    nothing, are scattered.
+    """
+    is_small, flagged = _is_small(members), facts
+    for key, flag in flags.items():
+        listed = members.toDF(key).withColumn(flag, F.lit(True))
+        if is_small:
+            flagged = flagged.join(F.broadcast(listed), key, "left")
+            continue
+        salting = Salting.measure(facts, key)
+        anywhere = F.hash(*facts.columns, F.spark_partition_id())
+        salt = F.when(F.col(key).isNull(), anywhere).otherwise(F.col(SALT))
+        spread = salting.spread(flagged).withColumn(SALT, salt)
+        flagged = spread.join(salting.replicate(listed), [key, SALT], "left").drop(SALT)
+    return flagged.select(*facts.columns, *flags.values()).fillna(False, list(flags.values()))
+
+
 def broadcast_if_small(rows: DataFrame, derived_from: DataFrame | None = None) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if a count proves them few; else they are shuffled.
 

@@ -4,6 +4,8 @@ Four distinct counts in one aggregate would copy every row five times before the
 is tallied twice, once under its user and once under its post, and the tallies are then counted.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +14,23 @@ from daybrief.functions import measures as m
 TALLIES = ("feed_rows", "message_rows", "view_rows", "like_rows")
 
 
-def tally_ids(activity: DataFrame, period: str) -> DataFrame:
-    """One row per period and user, and one per period and post; the other id is null."""
-    sets = [[period, "user_id"], [period, "post_id"]]
+def tally_ids(activity: DataFrame, period: str, **row_counts: str) -> DataFrame:
+    """One row per period and user, and one per period and post; the other id is null.
+
+    ``row_counts`` names more tallies, each of the rows that meet a SQL condition.
+    """
+    sets, weight = [[period, "user_id"], [period, "post_id"]], m.weight_of(activity)
     return activity.groupingSets(sets, period, "user_id", "post_id").agg(
-        m.rows_where(m.IS_FEED, "feed_rows"),
-        m.rows_where(m.IS_MESSAGE, "message_rows"),
-        m.rows_where(m.IS_VIEW, "view_rows"),
-        m.rows_where(m.IS_LIKE, "like_rows"),
+        m.rows_where(m.IS_FEED, "feed_rows", weight),
+        m.rows_where(m.IS_MESSAGE, "message_rows", weight),
+        m.rows_where(m.IS_VIEW, "view_rows", weight),
+        m.rows_where(m.IS_LIKE, "like_rows", weight),
+        *(m.rows_where(condition, name) for name, condition in row_counts.items()),
     )
 
 
-def count_tallies(tallies: DataFrame, *period: str) -> DataFrame:
-    """Per period: the distinct and event counts, and whether each log has any row in it."""
+def count_tallies(tallies: DataFrame, *period: str, row_counts: Iterable[str] = ()) -> DataFrame:
+    """Per period: the distinct, event and ``row_counts``, and whether each log has any row."""
     return tallies.groupBy(*period).agg(
         F.expr("count(user_id) AS users"),
         F.expr("count(if(feed_rows > 0, user_id, NULL)) AS users_feed"),
@@ -35,4 +41,5 @@ def count_tallies(tallies: DataFrame, *period: str) -> DataFrame:
         F.expr("sum(if(user_id IS NULL, 0, message_rows)) AS messages"),
         F.expr("max(feed_rows) > 0 AS has_feed"),
         F.expr("max(message_rows) > 0 AS has_messages"),
+        *(F.expr(f"sum({name}) DIV 2 AS {name}") for name in row_counts),
     )

@@ -2,9 +2,12 @@
 
 Each has one row per date on which its log has rows; a silent day is absent, not zero. The functions
 cover all the dates they are given, so a run first narrows its logs with ``last_days``.
+
+``row_counts`` names further columns, each with the SQL condition of the rows that it counts. Like
+``posts``, they need raw rows, and are null on a date that has been archived.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,11 +23,16 @@ from daybrief.plans.catalog import Report
 FEED_COLUMNS = ("users_feed", "views", "likes", "ctr", "events", "posts", "lpu")
 MESSAGE_COLUMNS = ("users_message", "messages", "mpu")
 
+_STAND_INS = "stand_ins"
+
 
-def feed_summary(feed: DataFrame) -> DataFrame:
+def feed_summary(feed: DataFrame, row_counts: Mapping[str, str] | None = None) -> DataFrame:
     """Per date: users, views, likes and ctr."""
-    daily = _with_date(feed).groupBy("date").agg(m.users(), m.views(), m.likes())
-    return daily.withColumn("ctr", m.feed_ctr())
+    weight, more = m.weight_of(feed), _with_archive_count(feed, row_counts)
+    counts = [m.users(), m.views(weight), m.likes(weight)]
+    counts += [m.rows_where(condition, name) for name, condition in more.items()]
+    daily = _with_date(feed).groupBy("date").agg(*counts)
+    return _unknown_if_archived(daily, *more).withColumn("ctr", m.feed_ctr())
 
 
 def feed_engagement(feed: DataFrame) -> DataFrame:
@@ -59,23 +67,30 @@ def new_users(
     )
 
 
-def app_totals(activity: DataFrame) -> DataFrame:
+def app_totals(activity: DataFrame, row_counts: Mapping[str, str] | None = None) -> DataFrame:
     """Per date: every app metric but new_users, null where its own log is silent that day."""
-    totals = count_tallies(tally_ids(_with_date(activity), "date"), "date")
+    more = _with_archive_count(activity, row_counts)
+    totals = count_tallies(tally_ids(_with_date(activity), "date", **more), "date", row_counts=more)
     feed_counts = ("users_feed", "views", "likes", "posts")
     counts = totals.selectExpr(
         "date",
         "users",
         *(f"if(has_feed, {name}, NULL) AS {name}" for name in feed_counts),
         *(f"if(has_messages, {name}, NULL) AS {name}" for name in ("users_message", "messages")),
+        *more,
     )
-    ratios = with_message_ratio(_with_feed_ratios(counts))
+    ratios = with_message_ratio(_with_feed_ratios(_unknown_if_archived(counts, "posts", *more)))
     return ratios.withColumn("events_app", F.expr("events + messages"))
 
 
-def feed_daily(feed: DataFrame, run_date: date, window_days: int = WINDOW_DAYS) -> DataFrame:
+def feed_daily(
+    feed: DataFrame,
+    run_date: date,
+    window_days: int = WINDOW_DAYS,
+    row_counts: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The daily table of one run of the feed report."""
-    return feed_summary(last_days(feed, run_date, window_days))
+    return feed_summary(last_days(feed, run_date, window_days), row_counts)
 
 
 def app_daily(
@@ -84,26 +99,30 @@ def app_daily(
     window_days: int = WINDOW_DAYS,
     lookback_days: int = LOOKBACK_DAYS,
     only: Collection[date] | None = None,
+    row_counts: Mapping[str, str] | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """The daily table of one run of the app report: its four series side by side.
 
     A date that one series lacks stays, with nulls in that series' columns. ``only`` limits the
-    table, and the exact distinct counts behind it, to some dates of the window.
+    table, and the exact distinct counts behind it, to some dates of the window. First appearances
+    are looked for in ``history`` if there is one, and ``activity`` then need only cover the window.
     """
     window = last_days(activity, run_date, window_days)
+    lookback = activity if history is None else history
+    metrics = (*FEED_COLUMNS, *MESSAGE_COLUMNS, "new_users", "users", "events_app")
     return (
-        app_totals(window if only is None else window.where(on_dates(only)))
-        .join(new_users(activity, run_date, window_days, lookback_days), "date", "left")
-        .select("date", *FEED_COLUMNS, *MESSAGE_COLUMNS, "new_users", "users", "events_app")
+        app_totals(window if only is None else window.where(on_dates(only)), row_counts)
+        .join(new_users(lookback, run_date, window_days, lookback_days), "date", "left")
+        .select("date", *metrics, *(row_counts or ()))
     )
 
 
-def feed_daily_from(app_days: DataFrame) -> DataFrame:
+def feed_daily_from(app_days: DataFrame, *kept: str) -> DataFrame:
     """The feed report's daily table out of the app report's, without reading the feed again."""
     feed_days = app_days.where("users_feed IS NOT NULL")
-    return feed_days.select("date", F.expr("users_feed AS users"), "views", "likes").withColumn(
-        "ctr", m.feed_ctr()
-    )
+    counts = feed_days.selectExpr("date", "users_feed AS users", "views", "likes", *kept)
+    return counts.withColumn("ctr", m.feed_ctr())
 
 
 def complete_days(daily: DataFrame, report: Report) -> DataFrame:
@@ -122,5 +141,17 @@ def _with_feed_ratios(daily: DataFrame) -> DataFrame:
     )
 
 
+def _with_archive_count(log: DataFrame, row_counts: Mapping[str, str] | None) -> dict[str, str]:
+    stand_ins = {_STAND_INS: f"{m.SUMMARISED_ROWS} IS NOT NULL"} if m.weight_of(log) else {}
+    return {**(row_counts or {}), **stand_ins}
+
+
+def _unknown_if_archived(daily: DataFrame, *columns: str) -> DataFrame:
+    if _STAND_INS not in columns:
+        return daily
+    known = {name: F.expr(f"if({_STAND_INS} = 0, {name}, NULL)") for name in columns}
+    return daily.withColumns(known).drop(_STAND_INS)
+
+
 def _with_date(log: DataFrame) -> DataFrame:
     return dated(log).where("date IS NOT NULL")

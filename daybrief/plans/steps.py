@@ -18,7 +18,7 @@ from daybrief.operators.comparison import LAG_DAYS, compare_metrics
 from daybrief.operators.newcomers import first_seen
 from daybrief.plans import series
 from daybrief.plans.catalog import FEED
-from daybrief.sources.tables import Source, read_activity, read_feed, read_messages
+from daybrief.sources.tables import Source, for_run, read_activity, read_feed, read_messages
 
 
 def scan_feed_actions(spark: SparkSession, location: Source) -> DataFrame:
@@ -58,14 +58,16 @@ def filter_report_window(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The rows of both logs on the days that a run shows."""
-    return last_days(read_activity(spark, location), run_date, WINDOW_DAYS)
+    activity = read_activity(spark, for_run(location, run_date, WINDOW_DAYS))
+    return last_days(activity, run_date, WINDOW_DAYS)
 
 
 def filter_lookback_window(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The rows of both logs in which a run looks for a user's first appearance."""
-    return last_days(read_activity(spark, location), run_date, LOOKBACK_DAYS)
+    activity = read_activity(spark, for_run(location, run_date, LOOKBACK_DAYS))
+    return last_days(activity, run_date, LOOKBACK_DAYS)
 
 
 def filter_action(spark: SparkSession, location: Source, action: str = "like") -> DataFrame:
@@ -77,7 +79,7 @@ def filter_recent_first_seen(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The users whom a run counts as new, with their first date."""
-    users = first_seen(read_activity(spark, location), run_date)
+    users = first_seen(filter_lookback_window(spark, location, run_date), run_date)
     return users.where("is_new").select("user_id", "first_date")
 
 

@@ -1,6 +1,7 @@
 """Questions about paths, answered by whichever Hadoop file system holds them."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,17 @@ def resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme of its file system."""
+    system, resolved = resolve(spark, path)
+    return system.makeQualified(resolved).toString()
+
+
+def literal(path: str) -> str:
+    """A glob pattern that fits ``path`` alone, whatever characters it holds."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     system, resolved = resolve(spark, path)
@@ -33,7 +45,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths that fit the glob ``pattern`` below ``folder``, itself taken literally."""
-    system, resolved = resolve(spark, re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder) + "/" + pattern)
+    system, resolved = resolve(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(resolved) or ()]
 
 
@@ -43,6 +55,23 @@ def mark(spark: SparkSession, path: str) -> None:
     system.create(resolved).close()
 
 
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that nobody can see in part: it is written first, and named then."""
+    system, resolved = resolve(spark, path)
+    draft = resolved.suffix(".draft")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not system.rename(draft, resolved):
+        raise OSError(f"could not create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, resolved = resolve(spark, path)
+    with closing(system.open(resolved)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
     """The values of a table's first partition column, as its folder names spell them."""
     prefix = f"{column}="

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,10 @@ class Revision:
             replaced += [{"name": table.name, "date": day} for day in dates]
         self._record(self._spark.createDataFrame(pa.Table.from_pylist(replaced), _JOURNAL))
 
+    def is_pending(self) -> bool:
+        """Whether changes are recorded that may be in place only in part."""
+        return self._journal.latest() is not None and not self._journal.current().isEmpty()
+
     def publish(self) -> None:
         """Put what is staged in place, then empty the stage so that it keeps no second copy."""
         pending = self._journal.current().collect()
@@ -65,8 +70,9 @@ class Revision:
             sinks.overwrite(rows, path)
             return
         sinks.replace_partitions(rows, path, "date")
-        for vacated in dates - {day for (day,) in rows.select("date").distinct().collect()}:
-            sinks.replace_partition(self._nothing(table), path, "date", vacated)
+        vacated = dates - {day for (day,) in rows.select("date").distinct().collect()}
+        empty = partial(sinks.replace_partition, self._nothing(table), path, "date")
+        sinks.side_by_side(self._spark, [partial(empty, day) for day in vacated])
 
     def _record(self, pending: DataFrame) -> None:
         self._journal.write(pending, (self._journal.latest() or 0) + 1)

@@ -2,7 +2,10 @@
 
 import math
 import re
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
@@ -12,6 +15,7 @@ Schema = T.StructType | str
 
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+CONCURRENT_WRITES = 8
 
 
 def partitioned_writer(rows: DataFrame, *columns: str, order: str | None = None) -> DataFrameWriter:
@@ -57,6 +61,14 @@ def replace_partition(rows: DataFrame, table: str, column: str, value: object) -
     _overwrite(rows.drop(column).write, partition_path(table, column, value))
 
 
+def side_by_side(spark: SparkSession, writes: Sequence[Callable[[], None]]) -> None:
+    """Run small, independent writes at once, since each mostly waits. All end before one raises."""
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in started:
+        write.result()
+
+
 def partition_path(table: str, column: str, value: object) -> str:
     """The folder of one partition. A value that could lead outside of it is refused."""
     value = NULL_PARTITION if value is None else value

@@ -2,21 +2,27 @@
 
 Both logs come back with a ``date`` column, the calendar date of ``time``, and jobs filter on it. If
 the storage is partitioned by that date, such a filter skips whole folders. Otherwise Spark turns it
-into a range on ``time`` and hands that to the scan.
+into a range on ``time`` and hands that to the scan, and an index of the files can rule out those
+that lie outside a job's scope.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from daybrief.functions.dates import on_dates
+from daybrief.functions.measures import IS_FEED, SUMMARISED_ROWS
 from daybrief.operators.activity import combine_logs
-from daybrief.sources import schemas
+from daybrief.sources import activity_store, files, schemas
+from daybrief.sources.file_index import FileIndex, IndexUpdate
 from daybrief.sources.schemas import Table, conform
+from daybrief.sources.scope import Scope
 
 FILE_FORMATS = ("parquet", "orc", "csv")
 FORMATS = (*FILE_FORMATS, "catalog", "activity", "text")
-ACTIVITY_TABLE = "activity"
 
 _SERVICES = {schemas.FEED_ACTIONS.name: "feed", schemas.MESSAGE_ACTIONS.name: "message"}
 
@@ -34,16 +40,26 @@ class Location:
 
     If the logs are partitioned by the calendar date of ``time`` or of ``loaded_at``, naming that
     column as ``date_column`` or ``load_date_column`` lets jobs skip the partitions of other days.
+    If they are flat folders of files, ``index`` names the folder that ``index_logs`` keeps.
+
+    A job that needs raw rows fails if an activity table has archived some date of its ``scope``.
+    With ``skip_archived`` it goes on without these dates.
     """
 
     root: str
     format: str = "parquet"
     date_column: str | None = None
     load_date_column: str | None = None
+    index: str | None = None
+    skip_archived: bool = False
+    scope: Scope = Scope()
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {self.format!r}")
+        is_flat = self.format in FILE_FORMATS and not (self.date_column or self.load_date_column)
+        if self.index and not is_flat:
+            raise ValueError("an index is for flat folders of files, without partition columns")
 
     @classmethod
     def of(cls, location: "Source") -> "Location":
@@ -52,10 +68,35 @@ class Location:
     def path(self, table: Table) -> str:
         return f"{self.root.rstrip('/')}/{table.name}.{self.format}"
 
+    def within(self, scope: Scope) -> "Location":
+        """The same tables, for a job that needs no row of the logs outside ``scope``."""
+        return replace(self, scope=scope)
+
 
 Source = Location | str
 
 
+def for_run(
+    location: Source, run_date: date, days: int, loaded_before: datetime | None = None
+) -> Location:
+    """The location, for a job that needs only the ``days`` whole days before ``run_date``."""
+    return Location.of(location).within(Scope.of_run(run_date, days, loaded_before))
+
+
+def file_index(spark: SparkSession, location: Location, table: Table) -> FileIndex:
+    """The index of one log's files."""
+    if not location.index:
+        raise ValueError("the location names no folder for an index")
+    folder, load = f"{location.index}/{table.name}", partial(_load_files, spark, location, table)
+    return FileIndex(spark, table, location.path(table), folder, load)
+
+
+def index_logs(spark: SparkSession, location: Location) -> dict[str, IndexUpdate]:
+    """Build or update the index of both logs, and tell what that took for each."""
+    logs = schemas.FEED_ACTIONS, schemas.MESSAGE_ACTIONS
+    return {table.name: file_index(spark, location, table).update() for table in logs}
+
+
 def read_table(spark: SparkSession, location: Source, table: Table) -> DataFrame:
     """One table, checked against its declared schema."""
     return conform(load_as_stored(spark, Location.of(location), table), table)
@@ -78,6 +119,38 @@ def read_activity(spark: SparkSession, location: Source, *extra: str) -> DataFra
     return combine_logs(feed, messages, *shared)
 
 
+def read_counted_activity(spark: SparkSession, location: Source, *extra: str) -> DataFrame:
+    """As ``read_activity``, for jobs that count by ``measures.weight_of`` and so can use summaries.
+
+    Archived dates come as stand-ins without a post or a time.
+    """
+    location = Location.of(location)
+    if not archived_dates(spark, location):
+        return read_activity(spark, location, *extra)
+    columns = ("service", "user_id", "post_id", "action", "time", "date", *extra, SUMMARISED_ROWS)
+    return activity_store.read_both_tiers(spark, location.root).select(*columns)
+
+
+def read_counted_feed(spark: SparkSession, location: Source, *extra: str) -> DataFrame:
+    """The same for the feed log alone."""
+    if not archived_dates(spark, Location.of(location)):
+        return read_feed(spark, location, *extra)
+    return read_counted_activity(spark, location, *extra).where(IS_FEED).drop("service")
+
+
+def archived_dates(spark: SparkSession, location: Location) -> list[date]:
+    """The dates in the location's scope of which only summaries are left."""
+    if location.format != "activity":
+        return []
+    return activity_store.summarised_dates(spark, location.root, location.scope)
+
+
+def require_raw_rows(spark: SparkSession, location: Location) -> None:
+    """Raise ``ArchivedDatesError`` if any date in the location's scope has been archived."""
+    if dates := archived_dates(spark, location):
+        raise activity_store.ArchivedDatesError(dates)
+
+
 def read_whole_activity(spark: SparkSession, location: Source) -> DataFrame:
     """Both logs as one table with all their columns, which are null where a log lacks them."""
     feed = read_feed(spark, location, "os", "loaded_at").selectExpr("'feed' AS service", "*")
@@ -107,15 +180,36 @@ def load_as_stored(spark: SparkSession, location: Location, table: Table) -> Dat
     if location.format == "activity":
         if table.name not in _SERVICES:
             raise ValueError(f"an activity table holds the two logs only, not {table.name}")
-        activity = spark.read.parquet(f"{location.root}/{ACTIVITY_TABLE}")
-        return activity.where(f"service = '{_SERVICES[table.name]}'")
+        return _load_raw_rows(spark, location).where(f"service = '{_SERVICES[table.name]}'")
     if location.format == "text":
         return spark.read.text(location.root).selectExpr(
             "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line"
         )
+    if location.index and location.scope != Scope() and table.name in _SERVICES:
+        return file_index(spark, location, table).read(location.scope)
+    return _load_files(spark, location, table)
+
+
+def _load_raw_rows(spark: SparkSession, location: Location) -> DataFrame:
+    archived = archived_dates(spark, location)
+    if archived and not location.skip_archived:
+        raise activity_store.ArchivedDatesError(archived)
+    path = f"{location.root}/{activity_store.RAW_ROWS.name}"
+    if files.exists(spark, path) and not files.partition_values(spark, path, "date"):
+        return activity_store.RAW_ROWS.read(spark, location.root)
+    rows = spark.read.parquet(path)
+    return rows.where(~on_dates(archived).eqNullSafe(True)) if archived else rows
+
+
+def _load_files(
+    spark: SparkSession, location: Location, table: Table, paths: list[str] | None = None
+) -> DataFrame:
+    """All files of a table, or just these ``paths`` among them."""
+    reader, paths = spark.read.format(location.format), paths or location.path(table)
     if location.format == "csv":
-        return _load_csv(spark, location.path(table), table)
-    return spark.read.format(location.format).load(location.path(table))
+        reader = reader.schema(_csv_schema(spark, paths, table))
+        reader = reader.options(header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.load(paths)
 
 
 def _read_log(
@@ -128,10 +222,8 @@ def _read_log(
     return conform(load_as_stored(spark, location, table), table, extra, keep=dates)
 
 
-def _load_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def _csv_schema(spark: SparkSession, path: str | list[str], table: Table) -> T.StructType:
     """CSV has no types, so the header gives the column order and the declaration the types."""
     header = spark.read.csv(path, header=True).columns
     fields = [T.StructField(name, table.columns.get(name, T.StringType())) for name in header]
-    return spark.read.csv(
-        path, T.StructType(fields), header=True, enforceSchema=False, mode="FAILFAST"
-    )
+    return T.StructType(fields)

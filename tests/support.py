@@ -1,10 +1,12 @@
 """Helpers for writing small input tables and comparing results."""
 
 import math
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -13,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from daybrief.sources import schemas
+from daybrief.sources import schemas, sinks
 
 TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)}
 
@@ -102,6 +104,60 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]):
+    """Corrupt files on purpose, at the same size and time, so that any scan of them would fail."""
+    saved = {path: (path.read_bytes(), path.stat()) for path in paths}
+    assert saved
+
+    def rewrite(content_of: Callable[[bytes], bytes]) -> None:
+        for path, (content, status) in saved.items():
+            path.write_bytes(content_of(content))
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    rewrite(lambda content: b"x" * len(content))
+    try:
+        yield
+    finally:
+        rewrite(bytes)
+
+
+def stop_at_write(monkeypatch, number: int) -> None:
+    """Let the write with this number, counted from 1, wipe its target and then fail."""
+    write, calls = sinks._overwrite, count(1)
+
+    def failing(writer, table, *mode):
+        if next(calls) != number:
+            return write(writer, table, *mode)
+        if not mode:
+            write(writer._df.limit(0).write, table)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(sinks, "_overwrite", failing)
+
+
+def shuffle_sizes(result: DataFrame) -> list[list[int]]:
+    """Run ``result`` and return the bytes in each partition of each of its shuffles."""
+
+    def below(node) -> Iterator[list[int]]:
+        if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+            yield list(node.mapStats().get().bytesByPartitionId())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for position in range(node.children().size()):
+            yield from below(node.children().apply(position))
+
+    result.toArrow()
+    return list(below(result._jdf.queryExecution().executedPlan()))
+
+
+def largest_share(shuffles: list[list[int]]) -> float:
+    """The fullest partition of any shuffle, against the size of the largest shuffle."""
+    return max(map(max, shuffles)) / max(map(sum, shuffles))
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; after an action on ``result`` it is the plan that ran."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,14 +1,15 @@
 """No shuffle piles up in one partition when a third of the rows belong together."""
 
-from collections.abc import Iterator
-
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from daybrief.operators.accounts import without_accounts
 from daybrief.registry import named_queries
 from daybrief.sources.scratch import Scratch
-from tests.support import settings, write_tables
+from daybrief.sources.tables import read_whole_activity
+from tests.support import largest_share, settings, shuffle_sizes, write_tables
 
 ROWS = 90_000
 PARTITIONS = 16
@@ -45,28 +46,6 @@ def skewed_tables(tmp_path_factory) -> str:
     return location
 
 
-def shuffle_sizes(result: DataFrame) -> list[list[int]]:
-    """Run ``result`` and return the bytes in each partition of each of its shuffles."""
-
-    def below(node) -> Iterator[list[int]]:
-        if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
-            yield list(node.mapStats().get().bytesByPartitionId())
-        if node.nodeName() == "AdaptiveSparkPlan":
-            yield from below(node.executedPlan())
-        elif node.nodeName().endswith("QueryStage"):
-            yield from below(node.plan())
-        for position in range(node.children().size()):
-            yield from below(node.children().apply(position))
-
-    result.toArrow()
-    return list(below(result._jdf.queryExecution().executedPlan()))
-
-
-def largest_share(shuffles: list[list[int]]) -> float:
-    """The fullest partition of any shuffle, against the size of the largest shuffle."""
-    return max(map(max, shuffles)) / max(map(sum, shuffles))
-
-
 def test_the_measure_notices_a_plain_shuffle_by_user(spark, skewed_tables):
     with settings(spark, AS_IF_LARGE):
         feed = spark.read.parquet(f"{skewed_tables}/feed_actions.parquet")
@@ -102,3 +81,20 @@ def test_shuffles_stay_balanced(spark, skewed_tables, monkeypatch, name):
         result = named_queries()[name](spark, skewed_tables)
         shuffles.extend(shuffle_sizes(result))
     assert largest_share(shuffles) < 2 / PARTITIONS
+
+
+@pytest.mark.parametrize("first_listed", [2, 3])
+def test_a_long_list_of_accounts_is_erased_without_a_hot_task(spark, skewed_tables, first_listed):
+    listed = spark.range(first_listed, first_listed + 300_000, 2)
+    activity = read_whole_activity(spark, skewed_tables)
+    with settings(spark, AS_IF_LARGE):
+        remaining = without_accounts(activity, listed)
+        shuffles = shuffle_sizes(remaining)
+    assert len(shuffles) >= 3 and largest_share(shuffles) < 2 / PARTITIONS
+
+    def is_listed(column: str) -> str:
+        return f"({column} >= {first_listed} AND {column} % 2 = {first_listed % 2})"
+
+    cleared = F.expr(f"if({is_listed('receiver_id')}, NULL, receiver_id)")
+    expected = activity.where(f"NOT {is_listed('user_id')}").withColumn("receiver_id", cleared)
+    assert remaining.exceptAll(expected).isEmpty() and remaining.count() == expected.count()

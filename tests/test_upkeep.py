@@ -2,7 +2,6 @@
 
 from collections import Counter
 from datetime import date, datetime
-from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +10,9 @@ from daybrief.jobs import archive, erasure, layout
 from daybrief.jobs.report import run_report
 from daybrief.network.queries import message_reply_times
 from daybrief.plans.catalog import APP
-from daybrief.sources import sinks
 from daybrief.sources.tables import Location, read_whole_activity
 from tests.handmade import RUN_DATE
-from tests.support import data_files, feed_row, message_row, rows_of, write_tables
+from tests.support import data_files, feed_row, message_row, rows_of, stop_at_write, write_tables
 
 MORNING = datetime(2024, 1, 30, 11)
 
@@ -48,20 +46,6 @@ def activity(spark, logs):
     return read_whole_activity(spark, logs)
 
 
-def stop_at_write(monkeypatch, number: int) -> None:
-    """Let the write with this number, counted from 1, wipe its target and then fail."""
-    write, calls = sinks._overwrite, count(1)
-
-    def failing(writer, table, *mode):
-        if next(calls) != number:
-            return write(writer, table, *mode)
-        if not mode:
-            write(writer._df.limit(0).write, table)
-        raise OSError("stopped")
-
-    monkeypatch.setattr(sinks, "_overwrite", failing)
-
-
 def test_a_load_touches_only_the_dates_it_brings_and_can_be_repeated(spark, activity, output):
     assert layout.load_activity(activity, MORNING, output) == 1
     first = data_files(f"{output}/activity")
