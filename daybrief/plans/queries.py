@@ -5,19 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daybrief.defaults import RUN_DATE
-from daybrief.functions.dates import WINDOW_DAYS, compared_days, on_dates
+from daybrief.functions.dates import LOOKBACK_DAYS, WINDOW_DAYS, compared_days
 from daybrief.operators.activity import last_days, user_days_with_posts
 from daybrief.operators.newcomers import first_seen
 from daybrief.plans import series
 from daybrief.plans.catalog import APP, FEED
+from daybrief.plans.inputs import app_days, feed_days
 from daybrief.plans.presentation import chart_series, report_text
 from daybrief.plans.readiness import readiness
 from daybrief.plans.scorecard import scorecard
+from daybrief.plans.table_functions import DAILY_TABLES
 from daybrief.sources.adhoc import query_logs
 from daybrief.sources.tables import (
     Source,
+    for_run,
     read_activity,
-    read_feed,
+    read_counted_activity,
+    read_counted_feed,
     read_messages,
     read_report_runs,
 )
@@ -34,62 +38,72 @@ WEEKLY_RHYTHM = """
     WHERE user_id IS NOT NULL AND time IS NOT NULL
     GROUP BY ALL
 """
+FOUR_WEEK_GROWTH = """
+    SELECT recent.date,
+           recent.users,
+           earlier.users AS users_before,
+           try_divide(recent.users - earlier.users, earlier.users) AS growth,
+           try_divide(recent.new_users, recent.users) AS new_share,
+           recent.users_feed + recent.users_message - recent.users AS users_of_both
+    FROM app_metrics_daily(:run_date) AS recent
+    LEFT JOIN app_active_users_daily(:run_date - 28) AS earlier ON earlier.date = recent.date - 28
+"""
 
 
 def feed_summary_daily(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Feed users, views, likes and click-through rate on the eight days before a run."""
-    return series.feed_daily(read_feed(spark, location), run_date).orderBy("date")
+    return feed_days(spark, location, run_date).orderBy("date")
 
 
 def feed_engagement_daily(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The feed section of the app report, day by day."""
-    feed = last_days(read_feed(spark, location), run_date, WINDOW_DAYS)
-    return series.feed_engagement(feed).orderBy("date")
+    feed = read_counted_feed(spark, for_run(location, run_date, WINDOW_DAYS))
+    return series.feed_engagement(last_days(feed, run_date, WINDOW_DAYS)).orderBy("date")
 
 
 def message_engagement_daily(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The messenger section of the app report, day by day."""
-    messages = last_days(read_messages(spark, location), run_date, WINDOW_DAYS)
-    return series.message_engagement(messages).orderBy("date")
+    messages = read_messages(spark, for_run(location, run_date, WINDOW_DAYS))
+    return series.message_engagement(last_days(messages, run_date, WINDOW_DAYS)).orderBy("date")
 
 
 def app_active_users_daily(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """People who used either service on each of the eight days before a run."""
-    activity = last_days(read_activity(spark, location), run_date, WINDOW_DAYS)
-    return series.active_users(activity).orderBy("date")
+    activity = read_counted_activity(spark, for_run(location, run_date, WINDOW_DAYS))
+    return series.active_users(last_days(activity, run_date, WINDOW_DAYS)).orderBy("date")
 
 
 def app_new_users_daily(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """People who appear for the first time in a run's lookback, by the day they appear."""
-    return series.new_users(read_activity(spark, location), run_date)
+    return series.new_users(_lookback(spark, location, run_date), run_date)
 
 
 def app_metrics_daily(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """All app metrics in one row per day, for the days that no series lacks."""
-    return series.complete_days(series.app_daily(read_activity(spark, location), run_date), APP)
+    return series.complete_days(app_days(spark, location, run_date), APP)
 
 
 def feed_scorecard(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Yesterday's four feed metrics and how they moved on the day and on the week."""
-    compared = read_feed(spark, location).where(on_dates(compared_days(run_date)))
-    return scorecard(series.feed_daily(compared, run_date), FEED, run_date)
+    daily = feed_days(spark, location, run_date, only=compared_days(run_date))
+    return scorecard(daily, FEED, run_date)
 
 
 def app_scorecard(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Yesterday's twelve app metrics and how they moved on the day and on the week."""
-    daily = series.app_daily(read_activity(spark, location), run_date, only=compared_days(run_date))
+    daily = app_days(spark, location, run_date, only=compared_days(run_date))
     return scorecard(daily, APP, run_date)
 
 
@@ -107,7 +121,7 @@ def feed_chart_series(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The points to draw in the feed report's figure."""
-    return chart_series(series.feed_daily(read_feed(spark, location), run_date), FEED)
+    return chart_series(feed_days(spark, location, run_date), FEED)
 
 
 def app_chart_series(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
@@ -122,7 +136,7 @@ def report_readiness_check(spark: SparkSession, location: Source) -> DataFrame:
 
 def agg_first_seen(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
     """The user-level list behind the new-user counts."""
-    return first_seen(read_activity(spark, location), run_date)
+    return first_seen(_lookback(spark, location, run_date), run_date)
 
 
 def distinct_user_days(spark: SparkSession, location: Source) -> DataFrame:
@@ -132,4 +146,15 @@ def distinct_user_days(spark: SparkSession, location: Source) -> DataFrame:
 
 def sql_over_logs(spark: SparkSession, location: Source, sql: str = WEEKLY_RHYTHM) -> DataFrame:
     """Any SQL over the two logs; by default, use of the app by weekday and hour."""
-    return query_logs(spark, location, sql)
+    return query_logs(spark, location, sql, functions=DAILY_TABLES)
+
+
+def sql_over_metrics(
+    spark: SparkSession, location: Source, run_date: date = RUN_DATE, sql: str = FOUR_WEEK_GROWTH
+) -> DataFrame:
+    """Any SQL over the daily tables of a ``:run_date``; by default, growth over four weeks."""
+    return query_logs(spark, location, sql, {"run_date": run_date}, DAILY_TABLES)
+
+
+def _lookback(spark: SparkSession, location: Source, run_date: date) -> DataFrame:
+    return read_counted_activity(spark, for_run(location, run_date, LOOKBACK_DAYS))

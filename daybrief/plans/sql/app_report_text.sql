@@ -1,22 +1 @@
-WITH printed AS (
-    SELECT line,
-           section,
-           label || ': '
-           || coalesce(if(metric IN ('ctr', 'lpu', 'mpu'),
-                          printf('%.2f%%', value), printf('%.0f', value)), 'n/a')
-           || if(metric = 'events_app', '',
-                 ' (' || coalesce(printf('%+.2f%%', change_day * 100), 'n/a') || ') by day ago, ('
-                 || coalesce(printf('%+.2f%%', change_week * 100), 'n/a') || ') by week ago') AS text
-    FROM {{plans.app_scorecard}}
-    JOIN {{plans.app_lines}} USING (section, metric)
-), sections AS (
-    SELECT min(line) AS first_line,
-           section || ':' || chr(10) || string_agg(text, chr(10) ORDER BY line) AS text
-    FROM printed
-    GROUP BY section
-)
-SELECT DATE '2024-01-30' AS date,
-       'app' AS report,
-       'App Report 2024-01-30'
-       || string_agg(chr(10) || chr(10) || text, '' ORDER BY first_line) AS text
-FROM sections
+SELECT * FROM {{plans.app_texts}} WHERE date = DATE '2024-01-30'

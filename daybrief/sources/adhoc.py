@@ -1,37 +1,52 @@
 """An analyst's own SQL over the two logs."""
 
+import re
+from collections.abc import Mapping
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybrief.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, conform
-from daybrief.sources.tables import Location, Source, load_as_stored
+from daybrief.sources.tables import Location, Source, load_as_stored, read_activity
+
+# Both logs as one dated table, for the bodies of functions.
+ACTIVITY_VIEW = "daybrief_activity"
 
 
 def query_logs(
-    spark: SparkSession, location: Source, sql: str, parameters: dict | None = None
+    spark: SparkSession,
+    location: Source,
+    sql: str,
+    parameters: dict | None = None,
+    functions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run Spark SQL that names the logs at ``location`` ``feed_actions`` and ``message_actions``.
 
-    ``parameters`` fills ``:name`` markers. The two names are bound only while the query is
-    resolved, and views that the session already had under them are put back. A faulty query raises.
+    ``parameters`` fills ``:name`` markers. The query may call ``functions``, given by name with the
+    rest of their CREATE FUNCTION statement. All names are bound only while the query is resolved,
+    and views that the session already had under them are put back. A faulty query raises.
     """
-    logs = {}
+    views = {}
     for table in (FEED_ACTIONS, MESSAGE_ACTIONS):
         stored = load_as_stored(spark, Location.of(location), table)
         present = [name for name in table.optional if name in stored.columns]
         others = [f"`{name}`" for name in stored.columns if name.lower() not in table.columns]
-        logs[table.name] = conform(stored, table, present, keep=others)
-
-    hidden = {name: spark.table(name) for name in logs if _is_temporary_view(spark, name)}
-    try:
-        for name, log in logs.items():
-            log.createOrReplaceTempView(name)
-        return spark.sql(sql, parameters)
-    finally:
-        for name in logs:
-            if name in hidden:
-                hidden[name].createOrReplaceTempView(name)
+        views[table.name] = conform(stored, table, present, keep=others)
+    called = set(functions or ()) & set(re.findall(r"\w+", sql.lower()))
+    if called:
+        views[ACTIVITY_VIEW] = read_activity(spark, location)
+
+    with ExitStack() as undo:
+        for name, rows in views.items():
+            if _is_temporary_view(spark, name):
+                undo.callback(spark.table(name).createOrReplaceTempView, name)
             else:
-                spark.catalog.dropTempView(name)
+                undo.callback(spark.catalog.dropTempView, name)
+            rows.createOrReplaceTempView(name)
+        for name in called:
+            spark.sql(f"CREATE TEMPORARY FUNCTION {name}{functions[name]}")
+            undo.callback(spark.sql, f"DROP TEMPORARY FUNCTION {name}")
+        return spark.sql(sql, parameters)
 
 
 def _is_temporary_view(spark: SparkSession, name: str) -> bool:
