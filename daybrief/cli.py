@@ -10,27 +10,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybrief.jobs import (
     archive,
+    audiences,
     backfill,
+    delivery,
     erasure,
     history,
     incremental,
     ingest,
     layout,
+    refresh,
     repair,
+    user_calendar,
     user_totals,
 )
 from daybrief.jobs.report import MissingDaysError, run_report
 from daybrief.operators.activity import loaded_between
-from daybrief.plans.catalog import FEED, REPORTS
+from daybrief.plans.catalog import REPORTS
+from daybrief.plans.table_functions import DAILY_TABLES
 from daybrief.registry import named_queries
 from daybrief.session import build_session
 from daybrief.sketches.audience import store_daily_sketches, store_weekly_sketches
 from daybrief.sketches.panel import store_panel
+from daybrief.sources.activity_store import ArchivedDatesError, UnfinishedRevisionError
 from daybrief.sources.adhoc import query_logs
 from daybrief.sources.schemas import SchemaError
 from daybrief.sources.tables import (
     FORMATS,
     Location,
+    index_logs,
     read_activity,
     read_feed,
     read_table,
@@ -39,6 +46,14 @@ from daybrief.sources.tables import (
 from daybrief.streaming.jobs import STREAMS, StreamSetup
 
 _EXPORTS = {"feed": ingest.FEED_LINES, "message": ingest.MESSAGE_LINES}
+# Failures that need no stack trace to be understood.
+_REFUSALS = (
+    ArchivedDatesError,
+    delivery.DeliveryError,
+    MissingDaysError,
+    SchemaError,
+    UnfinishedRevisionError,
+)
 
 Arguments = argparse.Namespace
 
@@ -47,18 +62,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if problem := _run_date_problem(arguments):
+    if problem := _usage_problem(arguments):
         parser.error(problem)
     if arguments.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return 0
     location = Location(
-        arguments.input, arguments.format, arguments.date_column, arguments.load_date_column
+        arguments.input,
+        arguments.format,
+        arguments.date_column,
+        arguments.load_date_column,
+        arguments.index,
+        arguments.skip_archived,
     )
     try:
         arguments.run(build_session(f"daybrief {arguments.command}"), location, arguments)
-    except (MissingDaysError, SchemaError) as error:
+    except _REFUSALS as error:
         print(f"daybrief: {error}", file=sys.stderr)
         return 1
     return 0
@@ -74,16 +94,44 @@ def _report(spark: SparkSession, location: Location, given: Arguments) -> None:
         given.output,
         strict=not given.allow_gaps,
         loaded_before=given.loaded_before,
+        calendar=given.calendar,
     )
     print(outbox.first()["body"])
 
 
+def _refresh(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Run both daily reports and publish all their tables at once, as a new edition."""
+    options = not given.allow_gaps, given.loaded_before, given.calendar
+    edition = refresh.refresh_reports(spark, given.run_date, location, given.output, *options)
+    print(f"edition {edition.number} is current")
+
+
+def _editions(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Show what each edition of a run in --input has changed, or bring an earlier one back."""
+    editions = refresh.editions_of(spark, location.root, given.run_date)
+    if given.restore is not None:
+        print(f"edition {editions.restore(given.restore).number} is current")
+        return
+    changes = refresh.restatements(editions).where("NOT value <=> previous_value")
+    _show_or_write(changes.orderBy("edition", "report", "metric"), None)
+
+
+def _deliver(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Hand the pending outboxes in --input over to the destination folder --output."""
+    courier = delivery.Courier(spark, location.root, given.output)
+    print(f"{courier.deliver(pause_seconds=given.pause)} items delivered")
+
+
+def _index(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Build or update the --index of the files in flat log folders."""
+    for log, update in index_logs(spark, location).items():
+        print(f"{log}: {update.read} files read, {update.forgotten} forgotten")
+
+
 def _backfill(spark: SparkSession, location: Location, given: Arguments) -> None:
     """Rebuild a report for a range of run dates."""
-    if given.report == FEED.name:
-        backfill.backfill_feed(read_feed(spark, location), given.first, given.last, given.output)
-    else:
-        backfill.backfill_app(read_activity(spark, location), given.first, given.last, given.output)
+    report = REPORTS[given.report]
+    backfill.backfill_report(spark, report, given.first, given.last, location, given.output)
 
 
 def _activity(spark: SparkSession, location: Location, given: Arguments) -> None:
@@ -93,7 +141,7 @@ def _activity(spark: SparkSession, location: Location, given: Arguments) -> None
 
 def _load(spark: SparkSession, location: Location, given: Arguments) -> None:
     """Add the newly arrived rows of both logs to the activity table."""
-    number = layout.load_activity(read_whole_activity(spark, location), given.cutoff, given.output)
+    number = layout.load_from(spark, location, given.cutoff, given.output)
     print(f"load {number} is complete")
 
 
@@ -107,8 +155,19 @@ def _store(spark: SparkSession, location: Location, given: Arguments) -> None:
     erasure.store_tables(spark, location, given.output)
 
 
+def _index_accounts(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Record which accounts each stored file in --input may hold, for find and erase."""
+    print(f"{erasure.index_accounts(spark, location.root)} files read")
+
+
+def _find(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Give every row that the stored tables in --input hold about some accounts."""
+    found = erasure.find_accounts(spark.read.parquet(given.accounts), location.root)
+    _show_or_write(found, given.output)
+
+
 def _erase(spark: SparkSession, location: Location, given: Arguments) -> None:
-    """Erase accounts from the stored tables in --input."""
+    """Erase accounts from the activity table or the stored logs in --input."""
     effects = erasure.erase_accounts(spark.read.parquet(given.accounts), location.root)
     effects.groupBy().sum().toDF(*effects.columns[1:]).show()
 
@@ -137,6 +196,28 @@ def _users(spark: SparkSession, location: Location, given: Arguments) -> None:
     incremental.count_users_incrementally(activity, given.run_date, given.output)
 
 
+def _user_sets(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Merge the newly loaded rows into the exact daily sets of users."""
+    audiences.catch_up(spark, location, given.output)
+
+
+def _spans(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Count the users of any spans of dates from the sets in --input."""
+    counts = audiences.count_users(spark.read.parquet(given.spans), location.root)
+    _show_or_write(counts, given.output)
+
+
+def _audience(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """List the users of one span of dates from the sets in --input."""
+    users = audiences.list_users(spark, given.first, given.last, location.root)
+    _show_or_write(users, given.output)
+
+
+def _calendar(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Add the newly loaded rows to the users' active days, which are stored in buckets by user."""
+    user_calendar.catch_up(spark, location, given.output, given.buckets)
+
+
 def _totals(spark: SparkSession, location: Location, given: Arguments) -> None:
     """Merge one numbered batch of loaded rows into the users' lifetime totals."""
     batch = loaded_between(read_activity(spark, location, "loaded_at"), given.since, given.before)
@@ -164,24 +245,26 @@ def _stream(spark: SparkSession, location: Location, given: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, location: Location, given: Arguments) -> None:
-    """Run Spark SQL over feed_actions and message_actions."""
-    _deliver(query_logs(spark, location, given.text), given.output)
+    """Run Spark SQL over feed_actions, message_actions and the reports' daily tables."""
+    _show_or_write(query_logs(spark, location, given.text, functions=DAILY_TABLES), given.output)
 
 
 def _query(spark: SparkSession, location: Location, given: Arguments) -> None:
     """Run a named query."""
     options = {} if given.run_date is None else {"run_date": given.run_date}
-    _deliver(named_queries()[given.name](spark, location, **options), given.output)
+    _show_or_write(named_queries()[given.name](spark, location, **options), given.output)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _show_or_write(result: DataFrame, output: str | None) -> None:
     if output is None:
         result.show(100, truncate=False)
     else:
         result.write.parquet(output)
 
 
-def _run_date_problem(given: Arguments) -> str | None:
+def _usage_problem(given: Arguments) -> str | None:
+    if given.command == "index" and given.index is None:
+        return "index needs --index"
     if given.command == "stream" and given.job == "new-users" and given.run_date is None:
         return "new-users needs --run-date"
     if given.command == "query" and given.run_date is not None:
@@ -196,13 +279,15 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.")
 
     def command(run: Callable, stores: bool = True, in_place: bool = False):
-        name = run.__name__.lstrip("_")
+        name = run.__name__.lstrip("_").replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         added.add_argument("--input", required=True, help="folder or database of the tables")
         added.add_argument("--format", choices=FORMATS, default="parquet")
         added.add_argument("--date-column", help="partition column that holds the date of time")
         added.add_argument("--load-date-column", help="the same for the date of loaded_at")
+        added.add_argument("--index", help="folder of the index of flat log folders")
+        added.add_argument("--skip-archived", action="store_true", help="do without archived rows")
         target = "folder of the stored tables" if stores else "new folder; by default, show rows"
         if not in_place:
             added.add_argument("--output", required=stores, help=target)
@@ -214,21 +299,35 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command(_report)
     report.add_argument("report", choices=REPORTS)
-    report.add_argument("--run-date", required=True, **a_date)
-    report.add_argument("--allow-gaps", action="store_true", help="print n/a for missing days")
-    report.add_argument("--loaded-before", help="ignore rows loaded from then on", **a_time)
+    for each in (report, command(_refresh)):
+        each.add_argument("--run-date", required=True, **a_date)
+        each.add_argument("--allow-gaps", action="store_true", help="print n/a for missing days")
+        each.add_argument("--loaded-before", help="ignore rows loaded from then on", **a_time)
+        each.add_argument("--calendar", help="folder of a calendar in which to find new users")
+    editions = command(_editions, in_place=True)
+    editions.add_argument("--run-date", required=True, **a_date)
+    editions.add_argument("--restore", type=int, metavar="EDITION")
+    command(_deliver).add_argument("--pause", type=float, default=300, help="seconds until a retry")
 
     rebuild = command(_backfill)
     rebuild.add_argument("report", choices=REPORTS)
-    rebuild.add_argument("--first", required=True, **a_date)
-    rebuild.add_argument("--last", required=True, **a_date)
+    for each in (rebuild, command(_audience, stores=False)):
+        each.add_argument("--first", required=True, **a_date)
+        each.add_argument("--last", required=True, **a_date)
+
+    command(_user_sets)
+    spans = command(_spans, stores=False)
+    spans.add_argument("--spans", required=True, help="Parquet table of first_date and last_date")
+    command(_calendar).add_argument("--buckets", type=int, help="fixed by the first run")
 
+    command(_index, in_place=True)
     command(_activity)
     command(_load).add_argument("--cutoff", help="take only rows loaded before this", **a_time)
     command(_archive, in_place=True).add_argument("--run-date", required=True, **a_date)
     command(_store)
-    erase = command(_erase, in_place=True)
-    erase.add_argument("--accounts", required=True, help="Parquet table with a user_id column")
+    command(_index_accounts, in_place=True)
+    for each in (command(_find, stores=False), command(_erase, in_place=True)):
+        each.add_argument("--accounts", required=True, help="Parquet table with a user_id column")
     load = command(_ingest)
     load.add_argument("export", choices=_EXPORTS)
     for each in (load, command(_repair), command(_sketches)):

@@ -4,25 +4,47 @@ Each runs its job for real on the tables at a location, but into a new folder un
 checkpoint folder, and returns what the job stored there.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.analysis.quality import bursts
 from daybrief.defaults import FIRST_RUN_DATE, LAST_RUN_DATE, RUN_DATE
-from daybrief.functions.dates import days_before, scheduled_start
-from daybrief.jobs import archive, backfill, erasure, history, incremental, ingest, layout, repair
-from daybrief.jobs.report import (
-    prepare_both_reports,
-    prepare_report,
-    read_report_table,
-    run_both_reports,
-    run_report,
+from daybrief.functions.dates import (
+    COMPARED_OFFSETS,
+    LOOKBACK_DAYS,
+    WINDOW_DAYS,
+    calendar,
+    days_before,
+    scheduled_start,
 )
+from daybrief.jobs import (
+    archive,
+    audiences,
+    backfill,
+    delivery,
+    erasure,
+    history,
+    incremental,
+    ingest,
+    layout,
+    refresh,
+    repair,
+    user_calendar,
+)
+from daybrief.jobs.report import prepare_both_reports, prepare_report, read_report_table, run_report
+from daybrief.operators.activity import loaded_between
+from daybrief.operators.newcomers import first_seen
 from daybrief.plans.catalog import APP, FEED
+from daybrief.sources.activity_store import RAW_ROWS
+from daybrief.sources.scope import Scope
 from daybrief.sources.scratch import scratch_folder
+from daybrief.sources.sinks import side_by_side
 from daybrief.sources.tables import (
+    Location,
     Source,
     read_activity,
     read_feed,
@@ -44,8 +66,53 @@ def app_report_job(spark: SparkSession, location: Source, run_date: date = RUN_D
 
 
 def daily_refresh(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
-    """A whole morning's work: both reports into one folder, and their two stored outboxes."""
-    return run_both_reports(spark, run_date, location, scratch_folder(spark, "reports"))
+    """A whole morning's work: both reports published as one edition, and its two outboxes."""
+    output = scratch_folder(spark, "reports")
+    return refresh.outboxes(refresh.refresh_reports(spark, run_date, location, output))
+
+
+def report_editions(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """What each edition of a run said: that of the morning, and a rerun's if late rows alter it."""
+    output = scratch_folder(spark, "editions")
+    for loaded_before in (scheduled_start(run_date), None):
+        refresh.refresh_reports(spark, run_date, location, output, False, loaded_before)
+    return refresh.restatements(refresh.editions_of(spark, output, run_date))
+
+
+def report_input_audit(
+    spark: SparkSession, location: Source, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The rows that an app report was computed from and what they lacked, as the run stores it."""
+    output = scratch_folder(spark, "audit")
+    run_report(spark, APP, run_date, location, output, strict=False)
+    return read_report_table(spark, output, APP, "input_audit")
+
+
+def report_delivery(
+    spark: SparkSession, location: Source, last_run: date = RUN_DATE, runs: int = 5
+) -> DataFrame:
+    """What a destination holds of several mornings' reports; those that lack a day send nothing.
+
+    As a drill, the first attempt stops once the texts have arrived, without recording that. The
+    second completes, and the third finds nothing to do.
+    """
+    output, destination = scratch_folder(spark, "outboxes"), scratch_folder(spark, "destination")
+
+    def publish(run_date: date) -> None:
+        for run in prepare_both_reports(spark, run_date, location, strict=False):
+            if not run.missing:
+                run.store_tables(output)
+                run.publish(output)
+
+    side_by_side(spark, [partial(publish, days_before(last_run, age)) for age in range(runs)])
+    courier = delivery.Courier(spark, output, destination)
+    if stopped := courier.begin():
+        courier.send(stopped.items.where("seq = 0"))
+    for _ in range(2):
+        courier.deliver()
+    return delivery.read_received(spark, destination).selectExpr(
+        "* EXCEPT (attempt, chart)", "bigint(size(chart)) AS points", "attempt"
+    )
 
 
 def report_outbox(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
@@ -115,14 +182,14 @@ def activity_daily_load(
     layout.append_rows(stopped.rows(activity).where("service = 'feed'"), output)
     for cutoff in (third, None):
         layout.load_activity(activity, cutoff, output)
-    return layout.RAW_ROWS.read(spark, output)
+    return RAW_ROWS.read(spark, output)
 
 
 def activity_archive(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
     """What the activity table holds per date after being loaded and maintained twice."""
     activity, output = read_whole_activity(spark, location), scratch_folder(spark, "archive")
     earlier = days_before(run_date, 14)
-    for cutoff, day in ((datetime.combine(earlier, time()), earlier), (None, run_date)):
+    for cutoff, day in ((_midnight(earlier), earlier), (None, run_date)):
         layout.load_activity(activity, cutoff, output)
         archive.maintain_activity(spark, day, output)
     return archive.stored_days(spark, output)
@@ -136,6 +203,66 @@ def account_erasure(spark: SparkSession, location: Source) -> DataFrame:
     return erasure.restated_days(effects, output)
 
 
+def account_export(spark: SparkSession, location: Source) -> DataFrame:
+    """All stored rows from or to the accounts that act in bursts, found through file filters."""
+    output = scratch_folder(spark, "export")
+    layout.load_from(spark, location, None, output)
+    erasure.index_accounts(spark, output)
+    return erasure.find_accounts(bursts(read_feed(spark, location)), output).select(
+        "service", "user_id", "post_id", "action", "receiver_id", "os", "time", "loaded_at"
+    )
+
+
+def activity_store_lifecycle(
+    spark: SparkSession,
+    location: Source,
+    first_run: date = FIRST_RUN_DATE,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Past app scorecards, rebuilt from an activity table that was loaded, archived and erased.
+
+    The accounts that act in bursts are erased two weeks before ``run_date``, between two loads.
+    ``archived_days`` tells how many of a run's three compared days have been archived in the end.
+    """
+    output, earlier = scratch_folder(spark, "lifecycle"), days_before(run_date, 14)
+    layout.load_from(spark, location, _midnight(earlier), output)
+    archive.maintain_activity(spark, earlier, output)
+    erasure.erase_accounts(bursts(read_feed(spark, location)), output)
+    layout.load_from(spark, location, None, output)
+    archive.maintain_activity(spark, run_date, output)
+
+    store, oldest = Location(output, "activity"), days_before(run_date, LOOKBACK_DAYS)
+    scorecards = backfill.backfill_report(spark, APP, first_run, run_date, store, output)
+    archived = sum((F.col("run_date") - age < oldest).cast("int") for age in COMPARED_OFFSETS)
+    return scorecards.drop("date").withColumn("archived_days", archived)
+
+
+def active_users_any_span(
+    spark: SparkSession, location: Source, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Exact users of every span of dates in a run's lookback, from stored daily sets alone."""
+    first, last = Scope.of_run(run_date, LOOKBACK_DAYS).dates
+    ends = F.explode(F.sequence("first_date", F.lit(last)))
+    spans = calendar(spark, first, last, "first_date").withColumn("last_date", ends)
+    output = _stored_in_two_batches(spark, location, run_date, audiences.add_activity)
+    return audiences.count_users(spans, output)
+
+
+def window_audience(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """The users of a run's eight days, and who of them came every day, from stored daily sets."""
+    output = _stored_in_two_batches(spark, location, run_date, audiences.add_activity)
+    return audiences.list_users(spark, *Scope.of_run(run_date, WINDOW_DAYS).dates, output)
+
+
+def first_seen_bucketed(
+    spark: SparkSession, location: Source, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Each user's first dates in the lookback, without a shuffle, from days stored by user."""
+    output = _stored_in_two_batches(spark, location, run_date, user_calendar.add_activity)
+    lookback = Scope.of_run(run_date, LOOKBACK_DAYS)
+    return first_seen(user_calendar.read_calendar(spark, output, lookback), run_date)
+
+
 def feed_export_ingest(spark: SparkSession, location: Source) -> DataFrame:
     """What loading makes of each raw JSON line of the feed export."""
     return _ingested(spark, location, ingest.FEED_LINES)
@@ -174,6 +301,21 @@ def app_users_incremental(
     return incremental.read_user_counts(spark, output)
 
 
+def _stored_in_two_batches(
+    spark: SparkSession, location: Source, run_date: date, add: Callable[[DataFrame, str], None]
+) -> str:
+    """A new folder that was given the rows loaded until a week before the run, then the rest."""
+    activity, output = read_activity(spark, location, "loaded_at"), scratch_folder(spark, "users")
+    split = _midnight(days_before(run_date, 7))
+    add(loaded_between(activity, None, split), output)
+    add(loaded_between(activity, split, None), output)
+    return output
+
+
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time())
+
+
 def _ingested(spark: SparkSession, location: Source, export: ingest.Export) -> DataFrame:
     output = scratch_folder(spark, "ingest")
     ingest.ingest(read_table(spark, location, export.lines), export, output)

@@ -7,19 +7,19 @@ behind them.
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from daybrief.functions.dates import compared_days
-from daybrief.operators.activity import loaded_between
-from daybrief.plans import presentation, series
+from daybrief.functions.dates import LOOKBACK_DAYS, WINDOW_DAYS, compared_days
+from daybrief.jobs import user_calendar
+from daybrief.plans import audit, inputs, presentation, series
 from daybrief.plans.catalog import APP, FEED, Report
 from daybrief.plans.scorecard import scorecard
 from daybrief.sources import files
-from daybrief.sources.sinks import no_rows, partition_path, replace_partition
-from daybrief.sources.tables import Source, read_activity, read_feed
-
-_INPUTS = {FEED.name: (read_feed, series.feed_daily), APP.name: (read_activity, series.app_daily)}
+from daybrief.sources.scope import Scope
+from daybrief.sources.sinks import no_rows, partition_path, replace_partition, side_by_side
+from daybrief.sources.tables import Source, for_run, require_raw_rows
 
 
 class MissingDaysError(RuntimeError):
@@ -33,13 +33,35 @@ class MissingDaysError(RuntimeError):
 
 @dataclass(frozen=True)
 class ReportRun:
-    """Everything that one run has to store, computed but not yet written."""
+    """Everything that one run has to store, computed but not yet written.
+
+    ``days`` are the rows of its daily table, from which all the rest follows.
+    """
 
     report: Report
     run_date: date
+    days: list[Row]
     metrics: DataFrame
     scorecard: DataFrame
     chart_series: DataFrame
+    input_audit: DataFrame
+
+    @property
+    def missing(self) -> list[tuple[str, date]]:
+        """Each series and compared day for which the run has no row."""
+        by_date = {row.date: row for row in self.days}
+        return [
+            (name, day)
+            for name, column in self.report.series.items()
+            for day in compared_days(self.run_date)
+            if day not in by_date or by_date[day][column] is None
+        ]
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The tables behind the outbox, by name."""
+        names = ("metrics", "scorecard", "chart_series", "input_audit")
+        return {name: getattr(self, name) for name in names}
 
     @property
     def outbox(self) -> DataFrame:
@@ -47,19 +69,23 @@ class ReportRun:
         text = presentation.report_text(self.scorecard, self.report)
         return presentation.outbox(text, self.chart_series, self.report, self.run_date)
 
+    @property
+    def outbox_in_order(self) -> DataFrame:
+        """The outbox as it is stored: in one file, so that its items appear together."""
+        return self.outbox.coalesce(1).sortWithinPartitions("seq")
+
     def store_tables(self, output: str) -> None:
-        """Withdraw any outbox of this run date, then write metrics, scorecard and chart points."""
+        """Withdraw any outbox of this run date, then write the tables behind the new one."""
         spark = self.metrics.sparkSession
         outboxes = table_path(output, self.report, "outbox")
         if files.exists(spark, partition_path(outboxes, "run_date", self.run_date)):
             self._store(no_rows(spark, self.outbox.schema), output, "outbox")
-        self._store(self.metrics, output, "metrics")
-        self._store(self.scorecard, output, "scorecard")
-        self._store(self.chart_series, output, "chart_series")
+        writes = [partial(self._store, rows, output, name) for name, rows in self.tables.items()]
+        side_by_side(spark, writes)
 
     def publish(self, output: str) -> None:
-        """Write the outbox as one file, so that its items appear together and in order."""
-        self._store(self.outbox.coalesce(1).sortWithinPartitions("seq"), output, "outbox")
+        """Write the outbox."""
+        self._store(self.outbox_in_order, output, "outbox")
 
     def _store(self, rows: DataFrame, output: str, table: str) -> None:
         replace_partition(rows, table_path(output, self.report, table), "run_date", self.run_date)
@@ -73,33 +99,27 @@ def run_report(
     output: str,
     strict: bool = True,
     loaded_before: datetime | None = None,
+    calendar: str | None = None,
 ) -> DataFrame:
     """Compute, store and publish one report; return its stored outbox in sending order."""
-    run = prepare_report(spark, report, run_date, location, strict, loaded_before)
+    run = prepare_report(spark, report, run_date, location, strict, loaded_before, calendar)
     run.store_tables(output)
     run.publish(output)
     return read_report_table(spark, output, report, "outbox", run_date)
 
 
-def run_both_reports(
-    spark: SparkSession, run_date: date, location: Source, output: str
-) -> DataFrame:
-    """Publish both reports from one reading of the logs; return their stored outboxes."""
-    runs = prepare_both_reports(spark, run_date, location)
-    for run in runs:
-        run.store_tables(output)
-        run.publish(output)
-    feed, app = (read_report_table(spark, output, run.report, "outbox", run_date) for run in runs)
-    return feed.unionByName(app)
-
-
 def prepare_both_reports(
-    spark: SparkSession, run_date: date, location: Source, strict: bool = True
+    spark: SparkSession,
+    run_date: date,
+    location: Source,
+    strict: bool = True,
+    loaded_before: datetime | None = None,
+    calendar: str | None = None,
 ) -> tuple[ReportRun, ReportRun]:
     """The runs of the feed and the app report, the first derived from the second's daily table."""
-    daily = _fixed(series.app_daily(read_activity(spark, location), run_date))
-    feed = _run_of(series.feed_daily_from(daily), FEED, run_date, strict)
-    return feed, _run_of(daily, APP, run_date, strict)
+    counted = _daily_table(spark, APP, run_date, location, strict, loaded_before, calendar)
+    feed_days = series.feed_daily_from(counted, *audit.row_counts(FEED))
+    return _run_of(feed_days, FEED, run_date, strict), _run_of(counted, APP, run_date, strict)
 
 
 def prepare_report(
@@ -109,42 +129,63 @@ def prepare_report(
     location: Source,
     strict: bool = True,
     loaded_before: datetime | None = None,
+    calendar: str | None = None,
 ) -> ReportRun:
-    """Read the logs once and derive a run's tables, writing nothing.
+    """Read the logs once and derive a run's tables, without storing them.
+
+    With ``strict``, a compared day that some series lacks raises ``MissingDaysError``, and a day
+    whose posts have been archived ``ArchivedDatesError``; without it the affected numbers are null.
+    ``loaded_before`` replays a run as it would have been at that moment.
 
-    With ``strict``, a compared day that some series lacks raises ``MissingDaysError``; without it
-    the affected numbers are null. ``loaded_before`` replays a run as it would have been at that
-    moment.
+    ``calendar`` names the folder of a ``jobs.user_calendar``. The app report brings that up to date
+    and finds its new users there, instead of in ninety days of logs. A replay does not use it.
     """
-    read, summarize = _INPUTS[report.name]
-    if loaded_before is None:
-        log = read(spark, location)
-    else:
-        log = loaded_between(read(spark, location, "loaded_at"), None, loaded_before)
-    return _run_of(_fixed(summarize(log, run_date)), report, run_date, strict)
+    counted = _daily_table(spark, report, run_date, location, strict, loaded_before, calendar)
+    return _run_of(counted, report, run_date, strict)
 
 
-def _fixed(daily: DataFrame) -> DataFrame:
-    """Compute a table of at most one row per day of the window, once.
+def _daily_table(
+    spark: SparkSession,
+    report: Report,
+    run_date: date,
+    location: Source,
+    strict: bool,
+    loaded_before: datetime | None,
+    calendar: str | None,
+) -> DataFrame:
+    """Compute the metrics and audit counts of the window, at most one row per day, once.
 
     All outputs then agree with each other and with the check, even if the logs grow or an executor
     is lost during the writes.
     """
-    return daily.sparkSession.createDataFrame(daily.toArrow(), daily.schema)
-
-
-def _run_of(days: DataFrame, report: Report, run_date: date, strict: bool) -> ReportRun:
-    if strict:
-        _require_compared_days([day.asDict() for day in days.collect()], report, run_date)
-    daily = days.coalesce(1)
+    read, options = inputs.feed_days, {"row_counts": audit.row_counts(report)}
+    if report is APP:
+        read = inputs.app_days
+        if strict:
+            require_raw_rows(spark, for_run(location, run_date, WINDOW_DAYS))
+        if calendar and loaded_before is None:
+            user_calendar.catch_up(spark, location, calendar)
+            lookback = Scope.of_run(run_date, LOOKBACK_DAYS)
+            options["history"] = user_calendar.read_calendar(spark, calendar, lookback)
+    daily = read(spark, location, run_date, loaded_before, **options)
+    return spark.createDataFrame(daily.toArrow(), daily.schema)
+
+
+def _run_of(counted: DataFrame, report: Report, run_date: date, strict: bool) -> ReportRun:
+    daily = counted.drop(*audit.row_counts(report)).coalesce(1)
     metrics = series.complete_days(daily, report)
-    return ReportRun(
+    run = ReportRun(
         report,
         run_date,
+        sorted(counted.collect()),
         metrics,
         scorecard(daily, report, run_date),
         presentation.chart_series(metrics, report),
+        audit.input_audit(counted, report).coalesce(1),
     )
+    if strict and run.missing:
+        raise MissingDaysError(report, run.missing)
+    return run
 
 
 def table_path(output: str, report: Report, table: str) -> str:
@@ -160,15 +201,3 @@ def read_report_table(
     path = root if run_date is None else f"{root}/run_date={run_date}"
     stored = spark.read.option("basePath", root).parquet(path)
     return stored.selectExpr("CAST(run_date AS DATE) AS run_date", *stored.drop("run_date").columns)
-
-
-def _require_compared_days(days: list[dict], report: Report, run_date: date) -> None:
-    by_date = {row["date"]: row for row in days}
-    missing = [
-        (name, day)
-        for name, column in report.series.items()
-        for day in compared_days(run_date)
-        if by_date.get(day, {}).get(column) is None
-    ]
-    if missing:
-        raise MissingDaysError(report, missing)
