@@ -3,7 +3,8 @@
 The tags and words of a host's pages are concatenated into one stream. A suffix array finds the long
 substrings that distinct pages share. Blocks that those cover are boilerplate, and the part of a
 page that holds the unique runs is its article. Markup adds what repetition cannot show, such as an
-advert or a comment that appears only once.
+advert or a comment that appears only once. Other names only make an element less likely to hold the
+article.
 
 A host may have several sections, languages and templates, each with boilerplate of its own. So a
 page is compared with four groups: its host, the pages of its section (the first folder of the
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.llm.arrays import offsets_of, ranges, sums
-from daybrief.llm.markup import Layout, read_layout
+from daybrief.llm.markup import PROSE, TITLES, Layout, Naming, read_layout
 from daybrief.llm.repeats import SHARD, Stream, each_group, frequent_substrings
 from daybrief.llm.tasks import MEGABYTE, Columns, map_chunks, map_cogroups
 from daybrief.operators.skew import broadcast_if_small
@@ -31,6 +32,9 @@ from daybrief.sources.scratch import materialize
 
 PARAGRAPH_CHARS = 50
 HEADLINE_FAVOUR = 4
+# What is left of the weight of an element that is named like furniture, with a title and without.
+TITLED_TRUST = 0.25
+UNTITLED_TRUST = 0.02
 
 # A larger host is dealt at random into shards of about this many pages and bytes at most, each with
 # its own suffix array. Their counts are added up, so no result depends on how pages are dealt.
@@ -51,6 +55,9 @@ class Repetition:
     ``prose_page_share`` of the pages and ``min_prose_pages``. A few related articles can make up a
     whole section, so in a group other than the host any block needs ``min_prose_pages``, and prose
     must be on all pages or exceed its share by two standard deviations (the root of the pages).
+
+    Where a page does not mark its article as such, prose that is on ``many_pages`` needs only the
+    ``page_share`` of other blocks.
     """
 
     min_tokens: int = 8
@@ -58,15 +65,17 @@ class Repetition:
     page_share: float = 0.1
     prose_page_share: float = 0.6
     min_prose_pages: int = 4
+    many_pages: int = 20
 
 
 @dataclass(frozen=True)
 class _Evidence:
-    """Per block: the mean share of other pages with its frequent substrings, and two verdicts."""
+    """Per block: the mean share of other pages with its frequent substrings, and three verdicts."""
 
     spread: list[float]
     is_repeated: list[bool]
     is_repeated_widely: list[bool]
+    is_on_many_pages: list[bool]
 
 
 def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
@@ -77,7 +86,8 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
 
     Null or empty HTML gives the empty text, and pages of any length are read whole. Copies of one
     page count as one, so each of them, repeated rows included, keeps its article. Pages whose url
-    is null or names no host are taken as one more host. No rows give no rows.
+    is null or names no host are taken as one more host. Of equally heavy articles or headlines the
+    first wins. Other columns are ignored, and no rows give no rows.
     """
 
     def extract(shard: pa.Table, groups: pa.Table) -> Columns:
@@ -93,19 +103,20 @@ def extract_main_text(pages: DataFrame, repetition: Repetition = Repetition()) -
             "repeated_chars": repeated_chars,
         }
 
-    shards = _in_shards(pages)
+    shards, most_shards = _in_shards(pages)
     at_least = F.when(F.col("level") == 0, 2).otherwise(repetition.min_prose_pages)
     needed = F.greatest(F.ceil(repetition.page_share * F.col("pages")), at_least)
     needed_for_prose = F.greatest(
         F.ceil(repetition.prose_page_share * F.col("pages")), F.lit(repetition.min_prose_pages)
     )
-    repeats = frequent_substrings(shards, repetition.min_tokens, F.least(needed, needed_for_prose))
+    lowest = F.least(needed, needed_for_prose)
+    repeats = frequent_substrings(shards, most_shards, repetition.min_tokens, lowest)
     schema = "page_id long, url string, text string, n_chars long, repeated_chars long"
     return map_cogroups(shards, repeats, SHARD, extract, schema)
 
 
-def _in_shards(pages: DataFrame) -> DataFrame:
-    """The pages as ``frequent_substrings`` takes them. The HTML itself is never shuffled."""
+def _in_shards(pages: DataFrame) -> tuple[DataFrame, int]:
+    """The parsed pages by shard, and the most shards of a host. The HTML is never shuffled."""
 
     def parse(chunk: pa.Table) -> Columns:
         described = []
@@ -133,12 +144,13 @@ def _in_shards(pages: DataFrame) -> DataFrame:
         "*", "xxhash64(host) AS site", f"xxhash64(host, '/', {folder}) AS section"
     )
     parsed = "layout binary, content long, groups array<long>"
-    return (
+    in_shards = (
         map_chunks(valid, parse, f"page_id long, url string, host string, {parsed}")
         .join(broadcast_if_small(large_hosts), "host", "left")
         .withColumn("variant", F.xxhash64("layout"))
         .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, layout), coalesce(shards, 1))"))
     )
+    return in_shards, large_hosts.agg(F.max("shards")).first()[0] or 1
 
 
 def _template(layout: Layout) -> list[int]:
@@ -159,7 +171,7 @@ def _find_repeats(stream: Stream, groups: pa.Table, limits: Repetition) -> list[
     sizes = np.array([len(layout.texts) + 1 for layout in stream.layouts])
     by_page, tags_and_words = offsets_of(sizes), stream.tokens.counts.reshape(-1, 2)
     chars = np.array([size for layout in stream.layouts for size in (*_body_chars(layout), 0)])
-    found = np.zeros((3, by_page[-1]))
+    found = np.zeros((4, by_page[-1]))
     for group in each_group(groups):
         if not len(group["grams"]):
             continue
@@ -172,11 +184,12 @@ def _find_repeats(stream: Stream, groups: pa.Table, limits: Repetition) -> list[
         members, counts = stream.members[group["group"]], stream.repeat_counts(group)
         blocks = ranges(by_page[members], sizes[members])
         offsets, words = offsets_of(tags_and_words[blocks].ravel()), tags_and_words[blocks, 1]
-        others, covered, covered_widely = (
+        many = max(often, limits.many_pages)
+        others, covered, covered_widely, covered_by_many = (
             sums(by_token, offsets)[1::2] / words
-            for by_token in (counts - 1, counts >= often, counts >= widely)
+            for by_token in (counts - 1, counts >= often, counts >= widely, counts >= many)
         )
-        verdicts = np.array([covered, covered_widely]) >= limits.covered_share
+        verdicts = np.array([covered, covered_widely, covered_by_many]) >= limits.covered_share
         shown = np.vstack([others / max(pages - 1, 1), verdicts])
         if not is_host:
             # Near copies can fill a section or template. They have no paragraph of their own.
@@ -200,13 +213,17 @@ def _body_chars(layout: Layout) -> list[int]:
 
 def _article(layout: Layout, evidence: _Evidence) -> tuple[str, int]:
     """The text of a page's article, and the length of the repeated blocks that were left out."""
+    trust = _trust(layout)
     weights = [
-        0 if layout.is_furniture[element] else (len(text) - links + 1) * (1.1 - spread) ** 2
+        trust[element] * (len(text) - links + 1) * (1.1 - spread) ** 2
         for text, links, element, spread in zip(
             layout.texts, layout.link_chars, layout.elements, evidence.spread
         )
     ]
-    inside = _article_blocks(layout, weights) if any(weights) else []
+    chosen, is_marked = _article_blocks(layout, weights, trust) if any(weights) else ([], False)
+    core = max(chosen, key=weights.__getitem__, default=None)
+    namings = _namings_beside(layout, core, trust, evidence)
+    inside = [block for block in chosen if namings[layout.elements[block]] < Naming.PLAIN]
     by_path: Counter[int] = Counter()
     for block in inside:
         by_path[layout.paths[layout.elements[block]]] += weights[block]
@@ -214,16 +231,24 @@ def _article(layout: Layout, evidence: _Evidence) -> tuple[str, int]:
     # A page with no block of its own is a near copy of others, not all boilerplate.
     is_near_copy = all(evidence.is_repeated_widely[block] for block in inside)
     in_body = [layout.paths[element] == body_path for element in layout.elements]
+    body = [block for block in inside if in_body[block]]
+    has_own_body = not all(evidence.is_repeated[block] for block in body)
 
     def is_kept(block: int) -> bool:
         element = layout.elements[block]
-        tag, is_body = layout.tags[element], in_body[block]
+        tag, is_body, is_named = layout.tags[element], in_body[block], namings[element]
+        if is_named and tag not in PROSE:
+            return False
         is_link = 5 * layout.link_chars[block] > 3 * len(layout.texts[block])
         if is_link and tag != "h1" and not (is_body and tag == "p"):
+            is_amid_text = block < body[-1] and (tag in TITLES or block > body[0])
+            is_content = tag in PROSE and not is_named and (is_marked or is_amid_text)
+            return is_content and not evidence.is_repeated[block]
+        if not is_body and not layout.is_plain_prose[element]:
+            return not evidence.is_repeated[block]
+        if evidence.is_on_many_pages[block] and has_own_body and not is_marked:
             return False
-        if is_body or layout.is_plain_prose[element]:
-            return is_near_copy or not evidence.is_repeated_widely[block]
-        return not evidence.is_repeated[block]
+        return is_near_copy or not evidence.is_repeated_widely[block]
 
     unique = list(filter(is_kept, inside))
     labels = {block for block in set(inside) - set(unique) if evidence.is_repeated[block]}
@@ -233,6 +258,34 @@ def _article(layout: Layout, evidence: _Evidence) -> tuple[str, int]:
     return text, sum(len(layout.texts[block]) for block in dropped)
 
 
+def _trust(layout: Layout) -> list[float]:
+    """For each element, how much its text counts when the article is looked for."""
+    titles = layout.totals([layout.tags[element] in TITLES for element in layout.elements])
+    trust = [1.0] * len(layout.tags)
+    for element, (parent, naming) in enumerate(zip(layout.parents, layout.namings)):
+        own = 1 if not naming else TITLED_TRUST if titles[element] else UNTITLED_TRUST
+        trust[element] = 0 if layout.is_furniture[element] else own * trust[parent]
+    return trust
+
+
+def _namings_beside(
+    layout: Layout, core: int | None, trust: list[float], evidence: _Evidence
+) -> list[int]:
+    """The strongest name over each element, apart from the names around the ``core`` block.
+
+    These say nothing if the core is the heart of an article: under a title, or a unique paragraph.
+    """
+    namings, element = list(layout.namings), 0 if core is None else layout.elements[core]
+    if element and trust[element] <= UNTITLED_TRUST:
+        if evidence.is_repeated[core] or _body_chars(layout)[core] < PARAGRAPH_CHARS:
+            element = 0
+    while element:
+        namings[element], element = Naming.NONE, layout.parents[element]
+    for element, parent in enumerate(layout.parents):
+        namings[element] = max(namings[element], namings[parent])
+    return namings
+
+
 def _outside_boxes(
     layout: Layout, blocks: list[int], labels: set[int], in_body: list[bool]
 ) -> list[int]:
@@ -249,10 +302,16 @@ def _outside_boxes(
     return [block for block in blocks if not is_boxed[layout.elements[block]]]
 
 
-def _article_blocks(layout: Layout, weights: list[float]) -> list[int]:
-    """The blocks of the element that holds the article, with its headline if that is outside."""
+def _article_blocks(
+    layout: Layout, weights: list[float], trust: list[float]
+) -> tuple[list[int], bool]:
+    """The blocks of the element that holds the article, with its headline if that is outside.
+
+    Also tells whether the page itself marks that element as an article.
+    """
     candidates = [block for block, weight in enumerate(weights) if weight]
-    headings = [block for block in candidates if layout.tags[layout.elements[block]] == "h1"]
+    is_headline = [tag == "h1" and own == 1 for tag, own in zip(layout.tags, trust)]
+    headings = [block for block in candidates if is_headline[layout.elements[block]]]
     headline = max(headings, key=weights.__getitem__, default=None)
     has_headline = layout.totals([block == headline for block in range(len(weights))])
     totals = layout.totals(weights)
@@ -268,11 +327,12 @@ def _article_blocks(layout: Layout, weights: list[float]) -> list[int]:
 
     if articles := marked("article"):
         best = max(articles, key=lambda at: (has_headline[at], totals[at]))
-        if len(articles) == 1 or has_headline[best] or 4 * totals[best] >= totals[0]:
-            return blocks_in(best)
+        is_the_only = [at for at in articles if trust[at] == 1] == [best]
+        if is_the_only or has_headline[best] or 4 * totals[best] >= totals[0]:
+            return blocks_in(best), True
     in_main = blocks_in(max(marked("main"), key=totals.__getitem__, default=0))
     inside = blocks_in(_densest_element(layout, weights, in_main, headline))
-    return [headline, *inside] if headline in in_main and headline < inside[0] else inside
+    return [headline, *inside] if headline in in_main and headline < inside[0] else inside, False
 
 
 def _densest_element(

@@ -5,18 +5,21 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import zstandard
 
 # HTML elements by how they are shown.
-_PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+TITLES = {"h1", "h2", "h3"}
+PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _FURNITURE = set("aside dialog footer header menu nav".split())
 _CONTAINERS = set(
     "address article body center details div dl fieldset figure form hgroup html legend main ol"
     " section summary table tbody tfoot thead tr ul".split()
 )
-_BLOCKS = _PROSE | _FURNITURE | _CONTAINERS
+_BLOCKS = PROSE | _FURNITURE | _CONTAINERS
 _UNREAD = set(
     "audio button canvas datalist iframe noscript object script select style svg template"
     " textarea title video".split()
@@ -31,19 +34,40 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words of a class, id or role that name something other than the article.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr"
-    " header login masthead menu modal nav navbar navigation newsletter notice pager pagination"
-    " popup promo recommended related replies reply search share sharing sidebar signup social"
-    " sponsor sponsored subscribe toolbar topbar widget".split()
+# Words of a class, id or role that name adverts, reader comments and notices.
+_FOREIGN_WORDS = set(
+    "ad ads advert advertisement advertising adverts comment comments consent cookie cookies disqus"
+    " gdpr modal newsletter popup promo replies reply sponsor sponsored".split()
+)
+# With those, all words that name something other than the article.
+_FURNITURE_WORDS = _FOREIGN_WORDS | set(
+    "banner breadcrumb breadcrumbs byline complementary contentinfo copyright dialog footer header"
+    " login masthead menu nav navbar navigation notice pager pagination recommended related search"
+    " share sharing sidebar signup social subscribe toolbar topbar widget".split()
+)
+# Words that go with them and only say what shape or place an element has.
+_LAYOUT_WORDS = set(
+    "area articles bar block bottom box buttons container content div form global inner item items"
+    " left links list main module note outer page panel posts primary right secondary section site"
+    " slot stories thread top unit wrap wrapper".split()
 )
 _QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Naming(IntEnum):
+    """How clearly an element's class, id or role says that it is not part of the article."""
+
+    NONE = 0
+    # A telling word among others, as in "related-work".
+    IN_PASSING = 1
+    # Nothing but such words, as in "share-bar".
+    PLAIN = 2
+    # An advert, comment, notice or form.
+    FOREIGN = 3
+
+
 @dataclass
 class Layout:
     """A page as parallel lists: first of its blocks of text, then of its block-level elements.
@@ -62,6 +86,7 @@ class Layout:
     paths: list[int] = field(default_factory=lambda: [0])
     is_plain_prose: list[bool] = field(default_factory=lambda: [False])
     is_furniture: list[bool] = field(default_factory=lambda: [False])
+    namings: list[int] = field(default_factory=lambda: [Naming.NONE])
 
     def packed(self) -> bytes:
         """A compact form for a shuffle, which ``unpack`` reverses."""
@@ -135,15 +160,19 @@ class _LayoutParser(HTMLParser):
                 self._link_chars += len(data.strip())
 
     def finish(self) -> Layout:
-        """Settle what is furniture. A name does not make it so if it wraps the article itself."""
+        """Settle what is furniture. No name makes it so if an element may hold the article."""
         self._open[-1] = (*self._open[-1][:2], False)
         self._end_block("")
         layout = self._layout
-        if self._named_furniture:
+        if any(layout.namings):
+            tags = [layout.tags[element] for element in layout.elements]
             chars = layout.totals(list(map(len, layout.texts)))
-            headlines = layout.totals([layout.tags[at] == "h1" for at in layout.elements])
-            for element in self._named_furniture:
-                if not headlines[element] or 2 * chars[element] < chars[0]:
+            headlines = layout.totals([tag == "h1" for tag in tags])
+            titles = layout.totals([tag in TITLES for tag in tags])
+            for element, naming in enumerate(layout.namings):
+                if naming and headlines[element] and 2 * chars[element] >= chars[0]:
+                    layout.namings[element] = Naming.NONE
+                elif naming == Naming.FOREIGN and not titles[element]:
                     layout.is_furniture[element] = True
         for element, parent in enumerate(layout.parents):
             layout.is_furniture[element] |= layout.is_furniture[parent]
@@ -151,20 +180,18 @@ class _LayoutParser(HTMLParser):
 
     def _add_element(self, tag: str, name: str, values: dict[str, str]) -> int:
         layout, parent = self._layout, self._open[-1][1]
-        names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
-        words = _naming_words(names)
+        kinds, own_id = f"{values.get('class', '')} {values.get('role', '')}", values.get("id", "")
         # The header of an article holds its headline.
-        spared = {"header"} if self._open_tags["article"] else set()
-        is_named = (words - spared) & _FURNITURE_WORDS and tag not in ("html", "body", "main")
-        if tag == "form" or is_named:
-            self._named_furniture.append(len(layout.tags))
+        spared = "header" if self._open_tags["article"] else ""
+        naming = Naming.NONE if tag in ("html", "body", "main") else _naming(kinds, own_id, spared)
+        layout.namings.append(Naming.FOREIGN if tag == "form" else naming)
         if values.get("itemprop") == "articleBody" or values.get("role") in ("article", "main"):
             tag = "main" if values.get("role") == "main" else "article"
         layout.tags.append(tag)
         layout.parents.append(parent)
         layout.paths.append(zlib.crc32(name.encode(), layout.paths[parent]))
-        layout.is_plain_prose.append(tag in _PROSE and not names.strip())
-        layout.is_furniture.append(tag in _FURNITURE and tag not in spared)
+        layout.is_plain_prose.append(tag in PROSE and not (kinds + own_id).strip())
+        layout.is_furniture.append(tag in _FURNITURE and tag != spared)
         return len(layout.tags) - 1
 
     def _end_block(self, tag: str) -> None:
@@ -191,10 +218,22 @@ class _LayoutParser(HTMLParser):
         return tag
 
 
-def _naming_words(names: str) -> set[str]:
-    """The words of those classes and ids that say what an element is, not what it has."""
-    by_name = [set(map(str.lower, _NAME_WORD.findall(name))) for name in names.split()]
-    return set().union(*(words for words in by_name if not words & _QUALIFIERS))
+@lru_cache(maxsize=4096)
+def _naming(kinds: str, own_id: str, spared: str) -> Naming:
+    """The strongest of an element's names, leaving out those that tell what it has.
+
+    An id is often just an anchor made from a heading, so no single word of it decides.
+    """
+    strongest = Naming.NONE
+    for name, is_id in [*((kind, False) for kind in kinds.split()), (own_id, True)]:
+        words = set(map(str.lower, _NAME_WORD.findall(name))) - {spared}
+        if words & _QUALIFIERS or not words & _FURNITURE_WORDS:
+            continue
+        is_plain = not words - _FURNITURE_WORDS - _LAYOUT_WORDS
+        if words & _FOREIGN_WORDS and (is_plain or not is_id):
+            return Naming.FOREIGN
+        strongest = max(strongest, Naming.PLAIN if is_plain else Naming.IN_PASSING)
+    return strongest
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -24,8 +24,11 @@ SHARD = ("host", "shard")
 # The part of a threshold that the first pass may overlook. It trades the rows of the first pass
 # against the candidates of the second, and has no effect on the result.
 UNREPORTED_SHARE = 0.8
+# A group's totals reach its shards through relays, each of which serves about this many. No single
+# task then copies them for all shards of a large host.
+RELAY_SHARDS = 64
 
-_COUNTS = "group long, at_least long, gram long, count long"
+_COUNTS = "group long, relays long, at_least long, gram long, count long"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,12 +94,15 @@ class Stream:
         return counts
 
 
-def frequent_substrings(shards: DataFrame, length: int, needed: Column) -> DataFrame:
+def frequent_substrings(
+    shards: DataFrame, most_shards: int, length: int, needed: Column
+) -> DataFrame:
     """Per shard and ``group`` in it: its ``pages`` in all shards, and its frequent substrings.
 
     A page has a ``layout``, its hash ``variant``, the hash ``content`` that copies share, and its
     ``groups``. A group's ``level`` is its place in that list. ``grams`` are the sorted hashes of
     the substrings on ``needed`` or more of its distinct pages, and ``counts`` says on how many.
+    ``most_shards`` is the size of the largest host, which decides only the plan.
     """
 
     def propose(shard: pa.Table, groups: pa.Table) -> Columns:
@@ -108,7 +114,7 @@ def frequent_substrings(shards: DataFrame, length: int, needed: Column) -> DataF
             starts, pages = stream.starts(stream.counted(group))
             found, counts = _page_counts(numbers[starts], pages)
             often = counts > group["unreported"]
-            parts.append((group["group"], group["reported"], grams[found[often]], counts[often]))
+            parts.append((group, group["reported"], grams[found[often]], counts[often]))
         return _as_columns(parts)
 
     def count(shard: pa.Table, groups: pa.Table) -> Columns:
@@ -117,21 +123,22 @@ def frequent_substrings(shards: DataFrame, length: int, needed: Column) -> DataF
             starts, pages = stream.starts(stream.counted(group))
             found, at = _find(stream.grams[starts], group["grams"])
             at, counts = _page_counts(at, pages[found])
-            parts.append((group["group"], group["needed"], group["grams"][at], counts))
+            parts.append((group, group["needed"], group["grams"][at], counts))
         return _as_columns(parts)
 
     def with_totals(counts: DataFrame) -> DataFrame:
         totals = (
-            counts.groupBy("group", "at_least", "gram")
+            counts.groupBy("group", "relays", "at_least", "gram")
             .agg(F.expr("sum(count) AS count"))
             .where("count >= at_least")
-            .groupBy("group")
+            .groupBy("group", "relays")
             .agg(F.expr("sort_array(collect_list(struct(gram, count))) AS found"))
-            .selectExpr("group", "found.gram AS grams", "found.count AS counts")
+            .withColumn("relay", F.expr("explode(sequence(0, relays - 1))"))
+            .selectExpr("group", "relay", "found.gram AS grams", "found.count AS counts")
         )
-        return roster.join(totals.hint("shuffle_hash"), "group", "left")
+        return roster.join(totals.hint("shuffle_hash"), ["group", "relay"], "left")
 
-    roster = _roster(shards, needed)
+    roster = _roster(shards, needed, most_shards)
     candidates = with_totals(map_cogroups(shards, roster, SHARD, propose, _COUNTS))
     return with_totals(map_cogroups(shards, candidates, SHARD, count, _COUNTS))
 
@@ -147,7 +154,7 @@ def each_group(groups: pa.Table) -> Iterator[dict]:
         }
 
 
-def _roster(shards: DataFrame, needed: Column) -> DataFrame:
+def _roster(shards: DataFrame, needed: Column, most_shards: int) -> DataFrame:
     """Per shard and group: the pages ``counted`` there, one for all its copies, and the thresholds.
 
     A shard keeps quiet about a substring on up to ``unreported`` pages, so one on ``needed`` pages
@@ -162,18 +169,37 @@ def _roster(shards: DataFrame, needed: Column) -> DataFrame:
     members = map_groups(shards, SHARD, list_pages, schema).selectExpr(
         "*", "posexplode(groups) AS (level, group)"
     )
-    in_group = Window.partitionBy("group")
-    quiet = f"if(size(counted) = pages, 1, {UNREPORTED_SHARE} * size(counted) / pages)"
-    return (
+    in_shards = (
         members.groupBy("host", "level", "group", "content")
         .agg(F.expr("min(struct(variant, shard)) AS chosen"), F.expr("collect_set(shard) AS homes"))
         .selectExpr("*", "explode(homes) AS shard")
         .groupBy(*SHARD, "level", "group")
         .agg(F.expr("collect_list(if(shard = chosen.shard, chosen.variant, NULL)) AS counted"))
-        .withColumn("pages", F.sum(F.size("counted")).over(in_group))
+        .withColumn("size", F.size("counted"))
+    )
+    if most_shards <= RELAY_SHARDS:
+        roster = _with_limits(in_shards.withColumn("shards", F.lit(1)), needed)
+    else:
+        # However large a group is, its shards come in a few hundred sizes at most.
+        salted = in_shards.withColumn("salt", F.expr(f"shard DIV {RELAY_SHARDS}"))
+        by_size = salted.groupBy("level", "group", "size").agg(
+            F.expr("count(*) AS shards"), F.expr("collect_set(salt) AS salt")
+        )
+        limits = _with_limits(by_size, needed).drop("level").withColumn("salt", F.explode("salt"))
+        roster = salted.join(limits, ["group", "size", "salt"], "left")
+    return roster.withColumn("relay", F.expr("pmod(xxhash64(shard), relays)"))
+
+
+def _with_limits(sizes: DataFrame, needed: Column) -> DataFrame:
+    """Add a group's totals to rows that each stand for that many ``shards`` of one ``size``."""
+    in_group = Window.partitionBy("group")
+    quiet = f"if(size = pages, 1, {UNREPORTED_SHARE} * size / pages)"
+    return (
+        sizes.withColumn("pages", F.expr("sum(size * shards)").over(in_group))
+        .withColumn("relays", F.ceil(F.sum("shards").over(in_group) / RELAY_SHARDS))
         .withColumn("needed", needed)
         .withColumn("unreported", F.expr(f"bigint(floor((needed - 1) * {quiet}))"))
-        .withColumn("reported", F.col("needed") - F.sum("unreported").over(in_group))
+        .withColumn("reported", F.col("needed") - F.expr("sum(unreported * shards)").over(in_group))
     )
 
 
@@ -198,7 +224,8 @@ def _as_columns(parts: list[tuple]) -> Columns:
     groups, limits, grams, counts = zip(*parts)
     sizes = list(map(len, grams))
     return {
-        "group": np.repeat(groups, sizes),
+        "group": np.repeat([group["group"] for group in groups], sizes),
+        "relays": np.repeat([group["relays"] for group in groups], sizes),
         "at_least": np.repeat(limits, sizes),
         "gram": np.concatenate(grams),
         "count": np.concatenate(counts),

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from daybrief.llm.arrays import run_offsets, tally
+from daybrief.llm.arrays import run_offsets
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
@@ -42,19 +42,3 @@ def substring_numbers(tokens: np.ndarray, length: int) -> np.ndarray:
     numbers = np.empty(len(order), np.int64)
     numbers[order] = np.cumsum(opens) - 1
     return numbers
-
-
-def repeat_counts(tokens: np.ndarray, sources: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most sources that share a substring of ``min_length`` or more over it.
-
-    ``sources`` numbers the origin of each token from 0. Every stream must end in a token that
-    occurs nowhere else. A token in no shared substring has the count 1.
-    """
-    numbers = substring_numbers(tokens, min_length)
-    pairs, _ = tally(numbers << 32 | sources)
-    starting_here = np.bincount(pairs >> 32)[numbers]
-
-    counts = starting_here.copy()
-    for step in range(1, min_length):
-        np.maximum(counts[step:], starting_here[:-step], out=counts[step:])
-    return counts

@@ -1,17 +1,20 @@
 """Main-text extraction. The pages are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from daybrief.llm import main_text, queries
+from daybrief.llm import main_text, queries, repeats
 from daybrief.llm.markup import read_layout
-from daybrief.llm.suffix_array import repeat_counts, suffix_array
+from daybrief.llm.suffix_array import substring_numbers, suffix_array
 from tests.llm.samples import frame, prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -32,6 +35,11 @@ LAYOUTS = {
         <div class="c"><p>{once}</p><div>Answer this or report it to us</div></div></div></div>""",
     "outweighed": """<h1>{title}</h1><div class="a">{body}</div>
         <div class="b"><p>{once}</p><p>{once}</p><p>{once}</p><p>{once}</p></div>""",
+    "topical": """<nav>{menu}</nav><article class="post topic-social-media"><h2>{title}</h2>{body}
+        </article><div class="comments"><article><p>{once}</p></article></div><p>{notice}</p>""",
+    "widgets": """<div class="widget Header"><h1>Site</h1></div><div class="widget Blog">
+        <h3><a href="/">{title}</a></h3>{body}<div class="comments"><p>{once}</p></div></div>
+        <div class="widget Text"><p>{once}</p></div><div class="g">{notice}</div>""",
     "flat": "<h1>{title}</h1><p>{notice}</p>{body}<p>{notice}</p><ul>{menu}</ul>",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>{notice}</table>""",
 }
@@ -66,16 +74,56 @@ def test_the_suffix_array_sorts_all_suffixes(tokens):
 
 
 @given(st.lists(st.text("ab", max_size=12), min_size=1, max_size=5), st.integers(1, 4))
-def test_repeat_counts_match_a_search_for_every_substring(streams, shortest):
-    expected = []
-    for stream in streams:
-        spans = [(a, b) for a in range(len(stream)) for b in range(a + shortest, len(stream) + 1)]
-        for at in range(len(stream) + 1):
-            over = [stream[a:b] for a, b in spans if a <= at < b]
-            expected.append(max((sum(part in s for s in streams) for part in over), default=1))
+def test_places_share_a_number_exactly_if_they_share_a_substring(streams, length):
     tokens = [token for n, stream in enumerate(streams) for token in [*map(ord, stream), -1 - n]]
-    sources = [n for n, stream in enumerate(streams) for _ in range(len(stream) + 1)]
-    assert repeat_counts(np.array(tokens), np.array(sources), shortest).tolist() == expected
+    substrings = [tuple(tokens[start : start + length]) for start in range(len(tokens))]
+    numbers = substring_numbers(np.array(tokens), length).tolist()
+    assert len(set(zip(substrings, numbers))) == len(set(substrings)) == len(set(numbers))
+
+
+def test_frequent_substrings_equal_a_count_over_all_pages(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "SHARD_PAGES", 6)
+    monkeypatch.setattr(repeats, "RELAY_SHARDS", 2)
+    pick = random.Random(8)
+    texts = [pick.choices("abc", [6, 3, 1], k=25) for _ in range(60)]
+    rows = [(n, "http://a.org/", f"<p>{' '.join(text)}</p>") for n, text in enumerate(texts * 2)]
+    streams = [["<p>", *text] for text in texts]
+    pages_with = Counter(gram for s in streams for gram in set(zip(s, s[1:], s[2:], s[3:])))
+    expected = sorted(count for count in pages_with.values() if count >= 15)
+
+    shards = main_text._in_shards(frame(spark, rows, PAGES))
+    found = repeats.frequent_substrings(*shards, 4, F.lit(15)).collect()
+    assert 5 < len(expected) < len(pages_with) and len({row.relay for row in found}) > 5
+    assert all(row.pages == 60 and sorted(row.counts) == expected for row in found)
+
+
+def test_a_name_alone_deletes_no_part_of_an_article(spark):
+    parts = [prose(number, 30 if number % 2 else 4) for number in range(8)]
+    content = """<article><h1>{}</h1><p>{}</p><h2 id="binary-search">{}</h2><p>{}</p>
+        <div class="ad-leaderboard"><p>{once}</p></div><h2><a href="#x">{}</a></h2>
+        <section id="related-work"><p>{}</p></section><ul><li><a href="/x">{}</a></ul>
+        <section id="http-cookies"><p>{}</p></section>
+        <div class="related-reading"><ul><li><a href="/y">{once}</a></ul></div>
+        <section class="user-comments"><h3>Replies</h3><p>{once}</p></section></article>"""
+    page = content.format(*parts, once=prose(99, 40))
+    assert extracted(spark, [(1, "http://a.org", page)]) == {1: "\n".join(parts)}
+
+
+def test_a_notice_on_many_pages_goes_though_most_pages_lack_it(spark):
+    rows, articles = [], {}
+    for page in range(200):
+        blocks = [prose(page, 5), prose(1000 + page, 40)]
+        notice = f"<p>{prose(-5 - (page < 100), 20)}</p>" * (page < 125)
+        rows.append((page, "http://a.org/", "<h1>{}</h1><p>{}</p>".format(*blocks) + notice))
+        articles[page] = "\n".join(blocks)
+    assert extracted(spark, rows) == articles
+
+
+def test_the_first_of_two_equal_articles_wins_and_furniture_alone_is_none(spark):
+    twins = "<article><p>first text</p></article><article><p>other text</p></article>"
+    frame_only = f'<div class="comments"><p>{prose(1, 40)}</p></div><div class="menu">Home</div>'
+    rows = [(1, "http://a.org", twins), (2, "http://b.org", frame_only)]
+    assert extracted(spark, rows) == {1: "first text", 2: ""}
 
 
 @given(st.lists(st.sampled_from("< > / ! [ - & # ; = ' p div a li svg script x 9".split() + [" "])))
@@ -99,7 +147,7 @@ def test_only_repetition_within_the_host_reveals_unmarked_boilerplate(spark):
 def test_a_large_host_gives_the_same_articles_in_shards(spark, monkeypatch):
     monkeypatch.setattr(main_text, "SHARD_BYTES", 60_000)
     rows, articles = site("flat", 150)
-    assert main_text._in_shards(frame(spark, rows, PAGES)).select("shard").distinct().count() > 3
+    assert main_text._in_shards(frame(spark, rows, PAGES))[0].select("shard").distinct().count() > 3
     assert extracted(spark, rows) == articles
 
 
