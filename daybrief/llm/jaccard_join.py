@@ -2,26 +2,29 @@
 
 Similar sets must share one of their rarest shingles, so those divide the work into buckets. Within
 a bucket, the sets are points in an R-tree of count vectors, which rules out most pairs, and the
-survivors are verified on the shingles themselves.
+survivors are verified on the shingles themselves, in the task that finds them.
 
 A crowded bucket is cut into tiles of bounded size. If it is crowded with near copies, these are
 first linked to one central member, and sets that are already connected are not compared again.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.llm.arrays import from_rows
 from daybrief.llm.corpus import id_and_text, matching, text_hash
+from daybrief.llm.overlaps import verify_in_batches
 from daybrief.llm.rtree import Boxes, Forest
 from daybrief.llm.shingles import GROUPS, shingle_sets
 from daybrief.llm.tasks import Columns, map_groups
 from daybrief.operators.components import connected_components
-from daybrief.operators.skew import salted_join
+from daybrief.operators.skew import Salting, salted_join
 from daybrief.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 5
@@ -29,7 +32,9 @@ MIN_PERCENT = 80
 CROWDED_BUCKET = 64
 # A tile has about this many sets in its tree and as many queries; a task takes tiles by the batch.
 TILE_SETS = 1024
-BATCH_ROWS = 20_000
+BATCH_ROWS = 8_000
+# In these sizes, a set counts once for every so many of its shingles.
+SET_SHINGLES = 500
 
 
 class TextLinks(NamedTuple):
@@ -68,13 +73,15 @@ def link_texts(
     linkable = sets.where("size(shared) > 0")
     entries = scratch.save(_bucket_entries(linkable, percent, scratch))
 
+    verified = partial(verify_in_batches, sets=linkable, percent=percent, every_link=every_link)
     known, labelled = [], entries.withColumn("label", F.col("set_id"))
     if not every_link:
-        known.append(scratch.save(_verified(_spokes(entries, percent), linkable, percent)))
+        known.append(scratch.save(verified(_spokes(entries, percent, scratch), _hub_pairs)))
         labels = connected_components(known[0], scratch).toDF("set_id", "component")
         labelled = entries.join(labels, "set_id", "left")
         labelled = scratch.save(labelled.withColumn("label", F.coalesce("component", "set_id")))
-    links = _verified(_survivors(labelled, sets, percent, scratch), linkable, percent)
+    tiles = _tiles(labelled, sets, percent, scratch)
+    links = verified(tiles, partial(_tree_pairs, percent=percent))
     links = scratch.save(links.union(*known) if known else links)
     return TextLinks(members.drop("bytes"), sets.select("digest", "set_id", "size"), links)
 
@@ -172,44 +179,68 @@ def _bucket_entries(linkable: DataFrame, percent: int, scratch: Scratch) -> Data
         .agg(F.expr("max(struct(total_reach, token, centre)) AS first"))
         .select("first.token", "members", "first.centre")
     )
-    return postings.join(buckets, "token")
+    return Salting.from_counts(buckets, "token", "members").join(postings, buckets)
 
 
-def _spokes(entries: DataFrame, percent: int) -> DataFrame:
-    """Each member of a crowded bucket paired with its centre."""
-    return (
+def _spokes(entries: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Each member of a crowded bucket in a ``batch`` with its ``hub``, the bucket's centre.
+
+    The members of a hub are dealt into pieces of bounded size, and the hub joins each piece.
+    """
+    spokes = scratch.save(
         entries.where(f"members > {CROWDED_BUCKET} AND set_id <> centre.set_id")
         .where(f"least(reach, centre.reach) * {100 + percent} >= (size + centre.size) * {percent}")
-        .withColumn("hub", F.col("centre.set_id"))
-        .selectExpr("least(set_id, hub) AS low", "greatest(set_id, hub) AS high")
+        .selectExpr("set_id", "centre.set_id AS hub", "size")
+        .distinct()
+    )
+    hubs = scratch.save(spokes.groupBy("hub").agg(F.expr("count(*) AS sets"), _total_load()))
+    batches = _batch_count(hubs, "load")
+    piece = f"pmod(xxhash64(set_id), ceil(load / {TILE_SETS}))"
+    return (
+        Salting.from_counts(hubs, "hub", "sets")
+        .join(spokes, hubs)
+        .withColumn("batch", F.expr(f"pmod(xxhash64(hub, {piece}), {batches})"))
+        .selectExpr("batch", "hub", "explode(array(set_id, hub)) AS set_id")
     )
 
 
-def _survivors(entries: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs of different labels in one bucket that the R-trees cannot rule out.
+def _hub_pairs(batch: pa.Table) -> np.ndarray:
+    pairs = np.array([batch["hub"], batch["set_id"]])
+    return pairs[:, pairs[0] != pairs[1]]
+
+
+def _tiles(entries: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The sets, by ``tree`` and ``batch``, for which the R-trees cannot rule out every partner.
 
     A bucket is a grid of tiles. Each member is in the trees of one column, and is a query in the
-    tiles of one row, except for those of the commonest label, which the others will find.
+    tiles of one row, except for those of the commonest label, which the others will find. Small
+    buckets go to the batch of their first member, where they mostly meet the same sets again.
     """
     grids = scratch.save(
         entries.groupBy("token", "label")
-        .count()
+        .agg(F.expr("count(*) AS sets"), _total_load())
         .groupBy("token")
-        .agg(F.expr("sum(count) AS total"), F.expr("max(struct(count, label)) AS commonest"))
-        .where("commonest.count < total")
+        .agg(
+            F.expr("sum(sets) AS sets"),
+            F.expr("sum(load) AS load"),
+            F.expr("min(label) AS first_label"),
+            F.expr("max(struct(load, label)) AS commonest"),
+        )
+        .where("commonest.load < load")
         .selectExpr(
-            "token",
-            "total",
+            "* EXCEPT (commonest)",
             "commonest.label AS common_label",
-            f"ceil((total - commonest.count) / {TILE_SETS}) AS height",
-            f"ceil(total / {TILE_SETS}) AS width",
+            f"ceil((load - commonest.load) / {TILE_SETS}) AS height",
+            f"ceil(load / {TILE_SETS}) AS width",
         )
     )
-    batches = (grids.selectExpr("sum(total * height)").first()[0] or 0) // BATCH_ROWS + 1
+    batches = _batch_count(grids, "load * height")
+    home = f"if(sets > {CROWDED_BUCKET}, token, first_label)"
     in_column = "sequence(own_column, height * width - 1, width)"
     in_row = "if(own_row IS NULL, array(), sequence(own_row * width, (own_row + 1) * width - 1))"
     tiles = (
-        entries.join(grids, "token")
+        Salting.from_counts(grids, "token", "sets")
+        .join(entries, grids)
         .join(sets.select("set_id", "point").where("size(point) > 0"), "set_id")
         .selectExpr(
             "*",
@@ -218,6 +249,7 @@ def _survivors(entries: DataFrame, sets: DataFrame, percent: int, scratch: Scrat
         )
         .selectExpr("*", f"explode(array_union({in_column}, {in_row})) AS tile")
         .selectExpr(
+            f"pmod(xxhash64({home}, tile), {batches}) AS batch",
             "xxhash64(token, tile) AS tree",
             "set_id",
             "point",
@@ -227,30 +259,37 @@ def _survivors(entries: DataFrame, sets: DataFrame, percent: int, scratch: Scrat
             "tile % width = own_column AS is_indexed",
             "tile DIV width <=> own_row AS is_query",
         )
-        .withColumn("batch", F.pmod("tree", F.lit(batches)))
     )
 
-    def search(batch: pa.Table) -> Columns:
-        counts = from_rows(batch["point"], GROUPS)
-        limits = {name: batch[name].to_numpy() for name in Boxes._fields if name != "counts"}
-        boxes = Boxes(counts=counts.astype(np.min_scalar_type(counts.max())), **limits)
-        indexed, asking = (np.flatnonzero(batch[role]) for role in ("is_indexed", "is_query"))
-        ids, pairs = batch["set_id"].to_numpy(), [np.empty((2, 0), np.int64)]
+    def in_some_pair(batch: pa.Table) -> Columns:
+        is_paired = np.zeros(len(batch), bool)
+        for rows in _searched(batch, percent):
+            is_paired[rows] = True
+        return dict(zip(batch.column_names, batch.filter(is_paired).columns))
+
+    schema = tiles.schema.toNullable().toDDL()
+    return scratch.save(map_groups(tiles, ["batch"], in_some_pair, schema))
+
+
+def _searched(batch: pa.Table, percent: int) -> Iterator[np.ndarray]:
+    """The pairs of a batch's rows, a part at a time, that the R-tree of their tile lets through."""
+    counts = from_rows(batch["point"], GROUPS)
+    limits = {name: batch[name].to_numpy() for name in Boxes._fields if name != "counts"}
+    boxes = Boxes(counts=counts.astype(np.min_scalar_type(counts.max())), **limits)
+    indexed, asking = (np.flatnonzero(batch[role]) for role in ("is_indexed", "is_query"))
+    if len(indexed):
         for query, point in Forest(boxes.take(indexed)).search(boxes.take(asking), percent):
-            pairs.append(np.sort([ids[asking[query]], ids[indexed[point]]], axis=0))
-        return dict(zip(("low", "high"), np.unique(np.hstack(pairs), axis=1)))
+            yield np.array([asking[query], indexed[point]])
 
-    return map_groups(tiles, ["batch"], search, "low long, high long")
 
+def _tree_pairs(batch: pa.Table, percent: int) -> np.ndarray:
+    return np.sort(batch["set_id"].to_numpy()[np.hstack(list(_searched(batch, percent)))], axis=0)
 
-def _verified(pairs: DataFrame, linkable: DataFrame, percent: int) -> DataFrame:
-    pairs = pairs.distinct()
-    for end in ("low", "high"):
-        sides = linkable.selectExpr(f"set_id AS {end}", f"struct(size, shared) AS {end}_set")
-        pairs = pairs.join(sides, end)
-    return (
-        pairs.withColumn("common", F.expr("size(array_intersect(low_set.shared, high_set.shared))"))
-        .withColumn("either", F.expr("low_set.size + high_set.size - common"))
-        .where(f"100L * common >= {percent} * either")
-        .selectExpr("low", "high", "common / either AS jaccard")
-    )
+
+def _total_load() -> Column:
+    """Aggregate: the number of sets, where a long one counts as several."""
+    return F.expr(f"sum(ceil(size / {SET_SHINGLES})) AS load")
+
+
+def _batch_count(groups: DataFrame, load: str) -> int:
+    return (groups.selectExpr(f"sum({load})").first()[0] or 0) // BATCH_ROWS + 1

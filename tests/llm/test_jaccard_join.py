@@ -11,6 +11,7 @@ from daybrief.definitions import definition_sql
 from daybrief.llm import jaccard_join, queries, shingles
 from daybrief.llm.jaccard_join import keep_one_per_group, link_texts, near_duplicate_groups
 from daybrief.llm.rtree import Boxes, Forest
+from daybrief.sources.scratch import Scratch
 from tests.llm import plain
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -21,7 +22,7 @@ from tests.llm.samples import (
     prose,
     with_clashes,
 )
-from tests.support import rows_of
+from tests.support import rows_of, settings, shuffle_sizes
 
 
 def groups_of(spark, texts: list) -> list[tuple]:
@@ -116,3 +117,45 @@ def test_the_sample_corpus(spark, medium_tables):
         connection.read_parquet(f"{medium_tables}/documents.parquet").create_view("documents")
         defined = connection.sql(definition_sql(queries.near_duplicates)).fetchall()
     assert sorted(defined) == expected
+
+
+@pytest.fixture
+def shuffles(spark, monkeypatch):
+    """The sizes of the shuffles behind each stored table, planned as for a large corpus."""
+    measured, save = [], Scratch.save
+
+    def measure_and_save(scratch: Scratch, rows):
+        measured.extend(shuffle_sizes(rows) if "shared" not in rows.columns else ())
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", measure_and_save)
+    large = {
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large):
+        yield measured
+
+
+def test_texts_of_one_template_are_compared_without_shuffling_their_pairs(spark, shuffles):
+    pick, words = random.Random(4), prose(3, 400).split()
+    texts = [
+        " ".join(f"v{pick.randrange(4)}" if at % 28 == 9 else w for at, w in enumerate(words))
+        for _ in range(700)
+    ]
+    members, sets, links = link_texts(documents(spark, texts))
+    doc_of = dict(members.join(sets, "digest").select("set_id", "doc_id").collect())
+    found = {tuple(sorted((doc_of[a], doc_of[b]))): value for a, b, value in links.collect()}
+    assert found and found == pytest.approx(plain.similar_pairs(dict(enumerate(texts)), 80))
+    assert sum(map(sum, shuffles)) < 10 * sum(map(len, texts))
+
+
+def test_a_third_of_the_texts_in_one_group_make_no_hot_task(spark, shuffles, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 16)
+    monkeypatch.setattr(jaccard_join, "BATCH_ROWS", 16)
+    texts = [f"{prose(0 if n < 1500 else n // 2, 40)} ending{n}" for n in range(4500)]
+    groups = [row[2] for row in groups_of(spark, texts)]
+    assert groups == [0 if n < 1500 else n - n % 2 for n in range(4500)]
+    sizeable = [sizes for sizes in shuffles if len(sizes) > 1 and sum(sizes) > 20_000]
+    assert len(sizeable) > 10 and all(max(sizes) < sum(sizes) / 4 for sizes in sizeable)
