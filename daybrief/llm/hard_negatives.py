@@ -27,7 +27,8 @@ from daybrief.operators.ranking import top_rows
 # Into how many steps an anchor's columns are divided. Candidates are pruned after each.
 STEPS = 8
 
-_FOUND = "anchor_id long, window_id long, vec_id long, score long"
+# A window is named by the id and the score of the positive that sets it.
+_FOUND = ("anchor_id", "positive_id", "positive_score", "vec_id", "score")
 
 
 @dataclass(frozen=True)
@@ -71,33 +72,28 @@ def mine_hard_negatives(
     tiling = Tiling.plan(whole_vectors(vectors, mining.scale, "label"), asking)
 
     limit = int(MAX_PRODUCT)
-    any_score = F.expr(f"array(struct(0L AS id, -{limit}L AS low, {limit}L AS high))")
-    unbounded = asking.withColumn("windows", any_score)
-    positives = _first_in_windows(tiling, unbounded, True, mining.positives).selectExpr(
-        "anchor_id", "vec_id AS positive_id", "score AS positive_score"
-    )
+    any_score = f"struct(0L AS vec_id, 0L AS score, -{limit}L AS low, {limit}L AS high)"
+    unbounded = asking.withColumn("windows", F.array(F.expr(any_score)))
+    positives = _first_in_windows(tiling, unbounded, True, mining.positives)
 
-    exact = "CAST(positive_score AS DECIMAL(19))"
-    window = f"""struct(positive_id AS id,
+    exact = "CAST(score AS DECIMAL(19))"
+    window = f"""struct(vec_id,
+                        score,
                         ({mining.min_percent} * {exact} + 99) DIV 100 AS low,
                         ({mining.max_percent} * {exact}) DIV 100 AS high)"""
     windows = (
-        positives.where("positive_score >= 0")
+        positives.where("score >= 0")
         .groupBy(F.col("anchor_id").alias("vec_id"))
         .agg(F.expr(f"collect_list({window}) AS windows"))
     )
     negatives = _first_in_windows(tiling, asking.join(windows, "vec_id"), False, mining.negatives)
-    return (
-        negatives.withColumnRenamed("window_id", "positive_id")
-        .join(positives, ["anchor_id", "positive_id"])
-        .selectExpr(
-            "anchor_id",
-            "positive_id",
-            "place AS rank",
-            "vec_id AS negative_id",
-            "positive_score",
-            "score AS negative_score",
-        )
+    return negatives.selectExpr(
+        "anchor_id",
+        "positive_id",
+        "place AS rank",
+        "vec_id AS negative_id",
+        "positive_score",
+        "score AS negative_score",
     )
 
 
@@ -112,20 +108,20 @@ def _first_in_windows(
         labels, own_labels = (
             pc.index_in(rows["label"], known).fill_null(-1).to_numpy() for rows in (shard, block)
         )
-        parts = [np.empty((4, 0), np.int64)]
+        parts = [np.empty((len(_FOUND), 0), np.int64)]
         for anchor, own, label, windows in zip(
             each_query(block, matrix), block["vec_id"].to_numpy(), own_labels, block["windows"]
         ):
-            window_ids, lows, highs = (np.array(field) for field in windows.values.flatten())
+            *names, lows, highs = (np.array(field) for field in windows.values.flatten())
             is_candidate = ((labels == label) == same_label) & (ids != own)
             left = store.scan(anchor, is_candidate, lows, highs, count)
-            for window_id, best in zip(window_ids, left.firsts(lows, highs, count)):
-                found = np.broadcast_arrays(own, window_id, ids[left.rows[best]], left.scores[best])
+            for *name, best in zip(*names, left.firsts(lows, highs, count)):
+                found = np.broadcast_arrays(own, *name, ids[left.rows[best]], left.scores[best])
                 parts.append(np.array(found))
-        return dict(zip(("anchor_id", "window_id", "vec_id", "score"), np.hstack(parts)))
+        return dict(zip(_FOUND, np.hstack(parts)))
 
-    order = [F.desc("score"), F.asc("vec_id")]
-    return top_rows(tiling.meet(anchors, scan, _FOUND), ["anchor_id", "window_id"], order, count)
+    by_shard = tiling.meet(anchors, scan, ", ".join(f"{name} long" for name in _FOUND))
+    return top_rows(by_shard, _FOUND[:2], [F.desc("score"), F.asc("vec_id")], count)
 
 
 class Survivors(NamedTuple):
