@@ -1,5 +1,7 @@
 """The wordings that the licence scan looks for."""
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
@@ -7,13 +9,15 @@ class Template(NamedTuple):
     """A wording, and the ``label`` of a document that holds it.
 
     A phrase must occur word for word. Any other template may be edited a little, as long as the
-    words of ``required``, which tell it from the notices of other licences, are all there.
+    words of ``required``, which tell it from the notices of other licences, are all there. Words of
+    ``excluded`` name other terms, so an edit may not bring them in.
     """
 
     label: str
     text: str
     required: str = ""
     is_phrase: bool = False
+    excluded: str = ""
 
 
 PHRASES = (
@@ -39,7 +43,6 @@ _SOFTWARE_NOTICES = (
         " except in compliance with the License. You may obtain a copy of the License at",
         "apache",
     ),
-    Template("gpl", "This work is licensed under the GNU General Public License", "gnu general"),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are"
@@ -66,29 +69,46 @@ _SOFTWARE_NOTICES = (
 
 # The members of the GNU family, by the word that sets their names apart.
 _GNU_KINDS = {"gpl": "", "lgpl": "Lesser", "agpl": "Affero"}
+_GNU_WORDINGS = (
+    "This work is licensed under the GNU {} General Public License",
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {}"
+    " General Public License as published by the Free Software Foundation",
+)
 _GNU_NOTICES = tuple(
-    Template(
-        label,
-        "is free software: you can redistribute it and/or modify it under the terms of the GNU"
-        f" {kind} General Public License as published by the Free Software Foundation",
-        f"GNU {kind}",
-    )
+    Template(label, wording.format(kind), f"GNU {kind} General", excluded="Lesser Library Affero")
     for label, kind in _GNU_KINDS.items()
+    for wording in _GNU_WORDINGS
 )
 
-# The Creative Commons licences, by their short and long names.
-_COMMONS_KINDS = {
-    "BY": "Attribution",
-    "BY-SA": "Attribution-ShareAlike",
-    "BY-ND": "Attribution-NoDerivatives",
-    "BY-NC": "Attribution-NonCommercial",
-    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+# The conditions of the Creative Commons licences, with the ways in which they are written out.
+_CONDITIONS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "SA": ("ShareAlike", "Share Alike"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivs", "No Derivative Works"),
 }
-_COMMONS_NOTICES = tuple(
-    Template(f"cc-{short.lower()}", f"licensed under {article}{name} 4.0", name)
-    for short, long in _COMMONS_KINDS.items()
-    for article, name in (("", f"CC {short}"), ("a ", f"Creative Commons {long}"))
+_COMMONS_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_TERMS = (
+    "NC NonCommercial Commercial SA ShareAlike Alike ND NoDerivatives NoDerivs Derivative"
+    " Derivatives Derivs"
+)
+
+
+def _commons_notices(kind: str) -> Iterator[Template]:
+    spellings = map("-".join, product(*(_CONDITIONS[short] for short in kind.split("-"))))
+    names = [("", f"CC {kind}"), *(("a ", f"Creative Commons {each}") for each in spellings)]
+    for (article, name), version in product(names, ("4.0", "3.0")):
+        text = f"licensed under {article}{name} {version}"
+        yield Template(f"cc-{kind.lower()}", text, name, excluded=_COMMONS_TERMS)
+
+
+# How the SPDX identifiers of these licences begin.
+_SPDX_NAMES = "MIT Apache GPL LGPL AGPL BSD ISC MPL Unlicense CC0".split()
+_SPDX_TAGS = tuple(
+    Template(name.lower(), f"SPDX-License-Identifier: {name}", name)
+    for name in [*_SPDX_NAMES, *(f"CC-{kind}" for kind in _COMMONS_KINDS)]
 )
 
-TEMPLATES = PHRASES + _SOFTWARE_NOTICES + _GNU_NOTICES + _COMMONS_NOTICES
+_COMMONS_NOTICES = tuple(notice for kind in _COMMONS_KINDS for notice in _commons_notices(kind))
+
+TEMPLATES = PHRASES + _SOFTWARE_NOTICES + _GNU_NOTICES + _COMMONS_NOTICES + _SPDX_TAGS

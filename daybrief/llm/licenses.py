@@ -49,11 +49,13 @@ def scan_licenses(
     Every place of a phrase is a span. Of notices whose matches overlap only the best is, and of
     equally good ones the longer, then the earlier.
 
-    A null or empty text has no words and no spans. Rows that repeat both id and text are one
-    document, and no rows give no rows.
+    A null or empty text has no words and no spans, and one of any length is scanned whole. Rows
+    that repeat both id and text are one document, other columns are ignored, and no rows give none.
     """
-    wordings = _word_hashes(pa.array([t.text for t in templates], pa.string())).to_pylist()
-    required = _word_hashes(pa.array([t.required for t in templates], pa.string())).to_pylist()
+    wordings, required, excluded = (
+        _word_hashes(pa.array([getattr(t, part) for t in templates], pa.string())).to_pylist()
+        for part in ("text", "required", "excluded")
+    )
     if not wordings or not all(wordings) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates must have words, and at most {MAX_TEMPLATE_WORDS} in all")
 
@@ -64,9 +66,10 @@ def scan_licenses(
             wording, places = wordings[number], [match["place"] for match in candidate["matches"]]
             voted = range(min(places), max(places) + min(GRAM_WORDS, len(wording)))
             words = _known_words(candidate["matches"])
-            score, first, last = _align(words, voted, wording, set(required[number]))
+            foreign = set(excluded[number]) - set(wording)
+            score, first, last = _align(words, voted, wording, set(required[number]), foreign)
             if score and score >= min_similarity:
-                label, _, _, is_phrase = templates[number]
+                label, is_phrase = templates[number].label, templates[number].is_phrase
                 place = {"first_word": first, "last_word": last, "voted": voted}
                 spans.append({"label": label, "is_phrase": is_phrase, **place, "score": score})
         return _without_rivals(spans)
@@ -178,12 +181,13 @@ def _known_words(matches: list[dict]) -> dict[int, int]:
 
 
 def _align(
-    words: dict[int, int], voted: range, template: list[int], required: set[int]
+    words: dict[int, int], voted: range, template: list[int], required: set[int], foreign: set[int]
 ) -> tuple[float, int, int]:
     """The score, first and last word of the best span around ``voted``, the shortest on a tie.
 
-    The score is 0 if no span has the ``required`` words. From each start, the bit-parallel method
-    of Hyyro gives the length of the longest common subsequence for all ends.
+    The score is 0 if no span has the ``required`` words and is free of ``foreign`` ones; nor may a
+    span break off just before one of these. From each start, the bit-parallel method of Hyyro gives
+    the length of the longest common subsequence for all ends.
     """
     places: dict[int, int] = {}
     for place, word in enumerate(template):
@@ -194,10 +198,14 @@ def _align(
         unmatched, missing = everything, set(required)
         for last in range(first, end):
             word = words.get(last)
+            if word in foreign:
+                break
             missing.discard(word)
             matched = unmatched & places.get(word, 0)
             unmatched = (unmatched + matched | unmatched - matched) & everything
-            if last >= voted[-1] and not missing:
+            if last < voted[-1] or missing:
+                continue
+            if word == template[-1] or not foreign & {words.get(last + 1), words.get(last + 2)}:
                 shared, length = len(template) - unmatched.bit_count(), last - first + 1
                 best = max(best, (shared / max(length, len(template)), -length, first, last))
     score, _, first, last = best

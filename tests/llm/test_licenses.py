@@ -1,5 +1,8 @@
 """The licence scan: phrases word for word, notices despite small edits."""
 
+import random
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -102,3 +105,49 @@ def test_awkward_rows_and_no_rows(spark):
 def test_texts_are_read_once_and_only_matches_are_shuffled(spark, small_tables):
     plan = plan_of(queries.license_mentions(spark, small_tables))
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_restrictive_licence_is_never_taken_for_a_freer_one(spark):
+    commons = "This text is licensed under a Creative Commons Attribution"
+    expected = {
+        f"{commons}-Non-Commercial 4.0 licence": ["cc-by-nc"],
+        f"{commons}-Share Alike 4.0 licence": ["cc-by-sa"],
+        f"{commons}-NonCommercial-NoDerivs 3.0 Unported License": ["cc-by-nc-nd"],
+        f"{commons}-NoDerivs 2.0 Generic License": ["cc-by-nd"],
+        f"{commons} 4.0. Commercial use is welcome.": ["cc-by"],
+        f"{commons} NC 4.0": [],
+        f"{commons}-Non-Commercial (ND) 4.0": [],
+        "This work is licensed under the GNU Affero General Public License": ["agpl"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": ["cc-by-nc-sa"],
+    }
+    found = notices_in(spark, list(expected))
+    assert [[span.label for span in spans] for spans in found] == list(expected.values())
+
+
+def best_of_all_offsets(words: list[str], template: list[str]) -> float:
+    best = 0.0
+    for first in range(len(words)):
+        shared = [0] * (len(template) + 1)
+        for length, word in enumerate(words[first:], start=1):
+            before = list(shared)
+            for at, own in enumerate(template):
+                shared[at + 1] = max(shared[at], before[at + 1], before[at] + (own == word))
+            best = max(best, shared[-1] / max(length, len(template)))
+    return best
+
+
+def test_voting_finds_what_aligning_at_every_offset_finds(spark):
+    pick, template, texts = random.Random(5), re.findall("[a-z]+", PERMISSION.lower()), []
+    for number in range(60):
+        words = list(template)
+        for _ in range(number // 3):
+            at = pick.randrange(len(words))
+            words[at : at + 1] = pick.choice([[], ["other"], [words[at], "more"]])
+        texts.append(["before"] * 9 + words + ["after"] * 9)
+    expected = [best_of_all_offsets(words, template) for words in texts]
+    found = notices_in(spark, list(map(" ".join, texts)))
+    assert 20 < sum(score >= 0.8 for score in expected) < 55
+    assert [[span.score for span in spans] for spans in found] == [
+        [score] * (score >= 0.8) for score in expected
+    ]
