@@ -60,22 +60,23 @@ def fit_boosted_trees(
 ) -> BoostedTrees:
     """Learn the column ``label`` (0 or 1) of all ``examples`` from non-null numeric ``features``.
 
+    A row counts as much as its ``weight``.
+
     Boosting ends early when no split gains anything. Without examples of both labels there are no
     trees, and every row gets the smoothed share of 1, which is one half if there are no examples.
     """
     scratch = Scratch(examples.sparkSession, "trees")
-    examples = scratch.save(examples.select("label", *features))
+    examples = scratch.save(examples.select("label", "weight", *features))
     shares = [step / BINS for step in range(1, BINS)]
     quantiles = [F.percentile_approx(F.col(name).cast("double"), shares) for name in features]
-    rows, positives, *found = examples.agg(F.count("*"), F.sum("label"), *quantiles).first()
-    intercept = math.log(((positives or 0) + 1) / (rows - (positives or 0) + 1))
+    totals = F.expr("sum(weight) AS rows"), F.expr("sum(weight * label) AS positives")
+    rows, positives, *found = examples.agg(*totals, *quantiles).fillna(0).first()
+    intercept = math.log((positives + 1) / (rows - positives + 1))
     edges = tuple(sorted(set(values or ())) for values in found)
     grown: list[Tree] = []
     if positives and positives < rows:
         bins = map(_bin_of, features, edges)
-        merged = examples.groupBy(F.array(*bins).alias("bins")).agg(
-            F.count("*").alias("rows"), F.sum("label").alias("positives")
-        )
+        merged = examples.groupBy(F.array(*bins).alias("bins")).agg(*totals)
         binned = scratch.advance(examples, merged)
         binned = binned.coalesce(math.ceil(binned.count() / ROWS_PER_TASK))
         while len(grown) < trees and (not grown or grown[-1].splits):

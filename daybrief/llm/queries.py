@@ -19,6 +19,7 @@ from daybrief.llm import (
     urls,
 )
 from daybrief.llm.corpus import in_fold, read
+from daybrief.sources import files
 
 TOKENIZER = "word_bpe_49k.json"
 URL_RULES = (
@@ -123,10 +124,13 @@ def best_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block for each page's url, by the rules or else by a model learnt from lists."""
+    """Allow or block for each page's url: by rule, else as learnt from url_labels or from lists."""
     pages = read(spark, folder, "pages")
-    model = urls.fit_url_model(urls.label_by_lists(pages, URL_RULES))
-    return urls.judge_urls(pages, URL_RULES, model)
+    if files.exists(spark, f"{folder}/url_labels.parquet"):
+        labelled = read(spark, folder, "url_labels")
+    else:
+        labelled = urls.label_by_lists(pages, URL_RULES).union(urls.contrasting_examples(pages))
+    return urls.judge_urls(pages, URL_RULES, urls.fit_url_model(labelled))
 
 
 def tokenizer_file() -> str:

@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.llm.boosted_trees import BoostedTrees, fit_boosted_trees
+from daybrief.llm.hashed_odds import HashedOdds, grams_by_word
+from daybrief.operators.skew import lookup_join
+from daybrief.sources.scratch import Scratch
 
 # Words that mark a host as gambling, pornography, drug selling, advertising or spam.
 ABUSE_WORDS = (
     "ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx",
 )
 
+_FILE_SUFFIX = "regexp_extract(path, '[.]([A-Za-z0-9]{1,8})$', 1)"
 _SPELLING = {
     "url_length": "length(url)",
     "host_length": "length(host)",
@@ -33,9 +37,19 @@ _SPELLING = {
     "query_length": "length(query)",
     "host_suffix_length": "length(substring_index(host, '.', -1))",
     "host_suffix_is_common": "int(host RLIKE '[.](com|org|net|edu|gov|[a-z]{2})$')",
-    "file_suffix_length": "length(regexp_extract(path, '[.]([A-Za-z0-9]{1,8})$', 1))",
+    "file_suffix_length": f"length({_FILE_SUFFIX})",
 }
-FEATURES = (*_SPELLING, "url_entropy", "host_entropy")
+# Features whose values are learnt: the odds of the worst word, and those of the two suffixes.
+_LEARNT = {
+    "host_word_odds": grams_by_word("host"),
+    "path_word_odds": grams_by_word("lower(path || ' ' || query)"),
+    "host_suffix_odds": "array(array(substring_index(host, '.', -1)))",
+    "file_suffix_odds": f"array(array(lower({_FILE_SUFFIX})))",
+}
+FEATURES = (*_SPELLING, "url_entropy", "host_entropy", *_LEARNT)
+
+# What may stand before the word of a contrasting example; * is a few arbitrary letters.
+_LEADS = ("", "www.", "*-", "*.")
 
 
 class Rule(NamedTuple):
@@ -54,8 +68,15 @@ class Rule(NamedTuple):
         return in_domain & F.col("path").startswith(self.path)
 
 
+class UrlModel(NamedTuple):
+    """The learnt ``odds`` of spellings and suffixes, and the ``trees`` over all features."""
+
+    odds: HashedOdds
+    trees: BoostedTrees
+
+
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: BoostedTrees, threshold: float = 0.5
+    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
     """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
 
@@ -67,7 +88,8 @@ def judge_urls(
     any length are read whole. Repeated rows stay repeated, no rows give no rows, and other columns
     are ignored.
     """
-    scored = _with_features(_parsed(pages, "page_id")).withColumn("score", model.probability())
+    featured = _with_features(_parsed(pages, "page_id")).withColumns(model.odds.features())
+    scored = featured.withColumn("score", model.trees.probability())
     learnt = F.when(F.col("score") > threshold, "block").otherwise("allow")
     return scored.withColumn("rule", _longest_fit(rules)).select(
         "page_id",
@@ -81,14 +103,28 @@ def judge_urls(
 
 def fit_url_model(
     labelled: DataFrame, trees: int = 12, depth: int = 3, rate: float = 0.4
-) -> BoostedTrees:
+) -> UrlModel:
     """Learn from all rows of ``url`` and ``label``, which is 1 to block and 0 to allow.
 
-    Rows with any other label are ignored and a null url is the empty one. A repeated row counts
-    each time. A model that has seen no rows blocks nothing.
+    Every host weighs the same, and its rows share that weight, repeated ones included. The trees
+    see each host with the odds that the other half of the hosts gives it, as they will a new one.
+
+    Rows with any other label are ignored and a null url is the empty one. A model that has seen no
+    rows blocks nothing.
     """
-    examples = _with_features(_parsed(labelled.where(F.col("label").isin(0, 1)), "label"))
-    return fit_boosted_trees(examples, FEATURES, trees, depth, rate)
+    scratch = Scratch(labelled.sparkSession, "urls")
+    parsed = _parsed(labelled.where(F.col("label").isin(0, 1)), "label")
+    hosts = scratch.save(parsed.groupBy("host").agg(F.expr("1 / count(*) AS weight")))
+    weighed = lookup_join(parsed, hosts, ["host"], "inner")
+    examples = scratch.advance(hosts, weighed.withColumn("half", F.expr("xxhash64(host) & 1")))
+    odds, by_half = HashedOdds.learn(examples, _LEARNT)
+    in_first_half = F.col("half") == 0
+    first, second = (each.features() for each in by_half)
+    unseen = {name: F.when(in_first_half, second[name]).otherwise(first[name]) for name in _LEARNT}
+    featured = _with_features(examples).withColumns(unseen)
+    model = UrlModel(odds, fit_boosted_trees(featured, FEATURES, trees, depth, rate))
+    scratch.discard(examples)
+    return model
 
 
 def label_by_lists(
@@ -100,13 +136,47 @@ def label_by_lists(
     that a rule allows is an example to allow. Blocking rules give no examples, since they may state
     a policy that says nothing of how unwanted urls are spelt.
     """
-    word = "|".join(map(re.escape, abuse_words)) or "(?!)"
-    label = F.when(F.col("host").rlike(f"(?<![a-z])({word})(?![a-z])"), 1).when(
-        _longest_fit(rules)["verdict"] == "allow", 0
-    )
+    label = F.when(_has_word(abuse_words), 1).when(_longest_fit(rules)["verdict"] == "allow", 0)
     return _parsed(pages).select("url", label.alias("label")).dropna()
 
 
+def contrasting_examples(
+    pages: DataFrame, abuse_words: Sequence[str] = ABUSE_WORDS, pairs: int = 8
+) -> DataFrame:
+    """``pairs`` of urls to block and to allow for each host of a crawl that has no abuse word.
+
+    What lists label in a crawl may differ from the rest by accident, as by having a hyphen. The two
+    urls of a pair have the same shape and length, and differ only in an abuse word against other
+    letters. A model can then tell them apart by nothing but how that word is spelt.
+    """
+
+    def one_of(options: Sequence[str], draw: str) -> Column:
+        return F.lit(list(options))[F.expr(f"pmod(hash(host, pair, '{draw}'), {len(options)})")]
+
+    def letters(draw: str, count: Column | int) -> Column:
+        base_26 = F.expr(f"lower(reverse(conv(xxhash64(host, pair, '{draw}'), 10, 26)))")
+        return F.substring(F.translate(base_26, string.digits, "qrstuvwxyz"), 1, count)
+
+    word = one_of(abuse_words, "word")
+    before = F.replace(one_of(_LEADS, "lead"), F.lit("*"), letters("lead", 5))
+    inserted = F.when(F.col("label") == 1, word).otherwise(letters("word", F.length(word)))
+    prefix = F.concat(before, inserted, one_of(".-", "joint"))
+    return (
+        _parsed(pages)
+        .where((F.col("host") != "") & ~_has_word(abuse_words))
+        .groupBy("host")
+        .agg(F.expr("min(url) AS url"))
+        .withColumn("pair", F.explode(F.lit(list(range(pairs)))))
+        .withColumn("label", F.explode(F.lit([0, 1])))
+        .select(F.overlay("url", prefix, F.instr("url", "://") + 3, 0).alias("url"), "label")
+    )
+
+
+def _has_word(words: Sequence[str]) -> Column:
+    any_word = "|".join(map(re.escape, words)) or "(?!)"
+    return F.col("host").rlike(f"(?<![a-z])({any_word})(?![a-z])")
+
+
 def _parsed(rows: DataFrame, *kept: str) -> DataFrame:
     def part(pattern: str) -> Column:
         return F.regexp_extract("url", pattern, 1)

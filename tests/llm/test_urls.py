@@ -1,5 +1,6 @@
-"""URL rules and the boosted trees behind them. All addresses are made up."""
+"""URL rules and the boosted trees behind them. The labelled addresses are made up."""
 
+import math
 import random
 import re
 
@@ -74,3 +75,61 @@ def test_sample_pages_are_judged_in_the_scan_without_python(spark, medium_tables
     blocked = {row.host for row in by_model if row.verdict == "block"}
     abusive = re.compile("|".join(urls.ABUSE_WORDS))
     assert blocked == {row.host for row in by_model if abusive.search(row.host)}
+
+
+def varied_urls(count: int) -> list[tuple[str, int]]:
+    """One url for each host. Hyphens, digits, rare suffixes and parameters occur on both sides."""
+    pick, rows = random.Random(9), {}
+    harmless = "uni city learn museum library recipes weather travel garden essex adsorb".split()
+    while len(rows) < count:
+        label, kind = int(pick.random() < 0.4), pick.choice(["words", "generated", "phishing"])
+        words = [prose(pick.random(), 1).strip("."), pick.choice(harmless)]
+        suffix = pick.choice(["com", "org", "de", "io", "top"])
+        path = pick.choice(["", "news/2024/5", "docs/index.html", "shop?item=4&lang=en"])
+        if label and kind == "words":
+            words[pick.randrange(2)] = pick.choice(["casino", "jackpot", "pills", "escort"])
+        elif label and kind == "generated":
+            words = ["".join(pick.choices("bcdfghjkqvwxz0123456789", k=pick.randint(12, 20)))]
+        elif label:
+            suffix, path = pick.choice(["top", "click"]), "account/verify/login.php?session=1"
+        elif pick.random() < 0.2:
+            words.append(str(pick.randrange(100)))
+        host = f"{pick.choice(['', 'www.'])}{pick.choice(['-', '.', '-']).join(words)}.{suffix}"
+        rows[host] = (f"https://{host}/{path}", label)
+    return list(rows.values())
+
+
+def test_a_table_of_labels_teaches_what_holds_for_unseen_hosts(spark, tmp_path):
+    rows = varied_urls(2400)
+    # One busy host with odd labels, which must count no more than any other.
+    busy = [(f"https://museum.example.org/news/2024/{n}", 1) for n in range(3000)]
+    frame(spark, rows[:1800] + busy, LABELLED).write.parquet(f"{tmp_path}/url_labels.parquet")
+    held_out = [(label, url) for url, label in rows[1800:]]
+    frame(spark, held_out, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = queries.url_verdicts(spark, str(tmp_path)).collect()
+    by_model = sum(row.page_id == (row.verdict == "block") for row in judged) / len(judged)
+    by_hyphen = sum(row.page_id == ("-" in row.host) for row in judged) / len(judged)
+    assert by_model > 0.97 and by_hyphen < 0.6
+
+
+def test_lists_alone_teach_their_words_and_not_a_hyphen(spark, medium_tables):
+    pages = spark.read.parquet(f"{medium_tables}/pages.parquet")
+    labelled = urls.label_by_lists(pages, URL_RULES).union(urls.contrasting_examples(pages))
+    hosts = ["scikit-learn.org", "www.uni-heidelberg.de", "www.casino.com", "porn.example.org"]
+    assert not set(hosts) & {row.url.split("/")[2] for row in labelled.collect()}
+    model = fit_url_model(labelled, trees=3)
+    unseen = frame(spark, [(n, f"https://{host}/") for n, host in enumerate(hosts)], PAGES)
+    judged = rows_of(judge_urls(unseen, [], model))
+    assert [row[4] for row in judged] == ["allow", "allow", "block", "block"]
+
+    featured = urls._with_features(urls._parsed(unseen, "page_id"))
+    for row in featured.withColumns(model.odds.features()).collect():
+        log_odds = model.trees.intercept
+        for tree in model.trees.trees:
+            node = 1
+            while node in tree.splits:
+                feature, last_bin = tree.splits[node]
+                edge = model.trees.edges[feature][last_bin]
+                node = 2 * node + (row[model.trees.features[feature]] > edge)
+            log_odds += tree.values[node]
+        assert judged[row.page_id][5] == pytest.approx(1 / (1 + math.exp(-log_odds)))
