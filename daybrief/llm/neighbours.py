@@ -5,6 +5,10 @@ neighbor search" (2021). Centroids and a graph over them are held in memory. Eac
 to its nearest centroid, and to a few more if it lies near their boundary. A query reads only the
 lists whose centroids are within a ratio of the distance to its nearest one.
 
+Memory bounds the number of those centroids, so in a large table the lists grow long. A long list is
+therefore divided, on the executors, into cells of the intended size with centroids of their own,
+and a query reads only the nearest cells.
+
 Lists are laid out on shelves of bounded size, a long list over several, and queries visit the
 shelves in shifts of bounded size. A list that is long because a vector has many copies is searched
 through the few of them that can win a tie. How far a query looks is calibrated against brute force
@@ -12,6 +16,8 @@ when the index is built.
 """
 
 import math
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybrief.llm import arrays
+from daybrief.llm import arrays, cells
 from daybrief.llm.centroids import CentroidGraph, balanced_centroids, in_blocks, squared_distances
 from daybrief.llm.corpus import hash_sample
 from daybrief.llm.tasks import MEGABYTE, Columns, map_chunks, map_cogroups
@@ -34,8 +40,12 @@ QUERY_BLOCK_ROWS = 2_000
 POSTING_BEAM = 24
 # A list this many times as long as the median one is worth searching for copies.
 CROWDED_RATIO = 4
+# A list this many times as long as intended is divided into cells.
+LONG_RATIO = 4
 
 _FOUND = "query_id long, vec_id long, score double"
+# Some queries, each time with the postings that all of them read.
+_Readings = Iterable[tuple[pa.Table, pa.Table]]
 
 
 @dataclass(frozen=True)
@@ -43,17 +53,17 @@ class IndexSettings:
     """How an index is built.
 
     Centroids are fitted on a sample of at most ``sample_values`` numbers, which with ``max_lists``
-    bounds what is collected and broadcast. Every row is then indexed, in up to ``replicas`` lists
-    whose centroids are within ``replica_ratio`` of its nearest. Searches are tuned to find
-    ``target_recall`` of the true ``neighbours`` of ``calibration_queries`` other sampled vectors,
-    half of the rows at most.
+    bounds what is collected and broadcast. Every row is then indexed, in up to ``replicas`` lists:
+    that of its nearest centroid, and those whose boundary with it is within ``boundary_width`` of
+    the way back to that centroid. Searches are tuned to find ``target_recall`` of the true
+    ``neighbours`` of ``calibration_queries`` other sampled vectors, half of the rows at most.
     """
 
     list_size: int = 100
     max_lists: int = 8_192
     sample_values: int = 4_000_000
     replicas: int = 4
-    replica_ratio: float = 1.15
+    boundary_width: float = 0.03
     neighbours: int = 10
     target_recall: float = 0.98
     calibration_queries: int = 300
@@ -61,14 +71,20 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``postings`` of ``list``, ``vec_id`` and ``embedding``, and how to search them."""
+    """The stored ``postings`` of ``list``, ``cell``, ``vec_id`` and ``embedding``, and their use.
+
+    ``centres`` has the ``centre`` of each cell of the long lists. A query reads the lists within
+    ``beam`` and ``pruning_ratio``, and of a long one the nearest ``cell_beam`` cells in each part.
+    """
 
     postings: DataFrame
+    centres: DataFrame
     graph: Broadcast
     list_sizes: np.ndarray
     dimension: int
     beam: int
     pruning_ratio: float
+    cell_beam: int
 
 
 def nearest_neighbours(
@@ -79,23 +95,28 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``. A query never finds its own id. ``score`` is the
     exact distance, and ties go to the smaller id. With too few candidates, all are returned.
 
-    Rows take no part if the id is null, or the vector is null, zero, has a null or non-finite
-    component, or differs in length from most indexed vectors. Repeated rows count once. If either
-    input has no usable row, there are no results.
+    Rows take no part if the id is null, or the vector is null, zero, or has a null or non-finite
+    component. Only vectors of equal length have a distance, so each length has an index of its own.
+    Repeated rows count once, and other columns are ignored. If either input has no usable row,
+    there are no results.
     """
-    index = build_index(vectors, settings)
-    if index is None:
-        return _best(_nothing_found(vectors), settings.neighbours)
-    return search(index, queries, settings.neighbours)
+    found = [_best(_nothing_found(vectors), settings.neighbours)]
+    for length in _lengths(queries):
+        if index := build_index(_usable(vectors, length), settings):
+            found.append(search(index, queries, settings.neighbours))
+    return reduce(DataFrame.union, found)
 
 
 def build_index(
     vectors: DataFrame, settings: IndexSettings = IndexSettings()
 ) -> VectorIndex | None:
-    """Index all usable ``vectors``; None if there are none."""
-    dimension, count = _commonest_length(vectors)
-    if not count:
+    """Index all usable ``vectors``, which must be of one length; None if there are none."""
+    lengths = _lengths(vectors)
+    if len(lengths) > 1:
+        raise ValueError(f"one index cannot hold vectors of the lengths {list(lengths)}")
+    if not lengths:
         return None
+    ((dimension, count),) = lengths.items()
     usable = _usable(vectors, dimension)
     fitted_rows = max(settings.sample_values // dimension, 64)
     drawn = hash_sample(usable, "vec_id", fitted_rows + settings.calibration_queries).toArrow()
@@ -108,23 +129,56 @@ def build_index(
 
     def post(chunk: pa.Table) -> Columns:
         found, distances = shared.value.nearest(_matrix(chunk, dimension), POSTING_BEAM)
-        is_near = distances[:, : settings.replicas] <= settings.replica_ratio * distances[:, :1]
-        row, place = np.nonzero(is_near)
+        found, squares = found[:, : settings.replicas], distances[:, : settings.replicas] ** 2
+        centroids = shared.value.centroids[found]
+        spacing = ((centroids - centroids[:, :1]) ** 2).sum(axis=2)
+        row, place = np.nonzero(squares - squares[:, :1] <= settings.boundary_width * spacing)
         return {"list": found[row, place], **{c: chunk[c].take(row) for c in chunk.column_names}}
 
     schema = f"list long, {usable.schema.toNullable().toDDL()}"
     postings = materialize(map_chunks(usable, post, schema), "postings")
     sizes = _list_sizes(postings, len(graph.centroids))
-    tuned = _calibrate(graph, postings, usable, trial, settings)
-    return VectorIndex(postings, shared, sizes, dimension, *tuned)
+    is_long = sizes > LONG_RATIO * settings.list_size
+    parts = _shelve(sizes, _shelf_rows(dimension))[1] * is_long
+    postings, centres = cells.divide(postings, parts, settings.list_size)
+    tuned = _calibrate(graph, postings, centres if is_long.any() else None, usable, trial, settings)
+    return VectorIndex(postings, centres, shared, sizes, dimension, *tuned)
 
 
 def search(index: VectorIndex, queries: DataFrame, neighbours: int = 10) -> DataFrame:
-    """Search an index as ``nearest_neighbours`` describes."""
-    graph, dimension = index.graph, index.dimension
+    """Search an index, as ``nearest_neighbours`` describes, for the queries of its length."""
+
+    def closest(readings: _Readings) -> Columns:
+        return _first_per_query([_closest(*each, neighbours) for each in readings], neighbours)
+
+    return _best(_read(index, queries, neighbours, closest, _FOUND), neighbours)
+
+
+def postings_read(index: VectorIndex, queries: DataFrame, neighbours: int = 10) -> float:
+    """How many postings a search reads for one of these queries, on average."""
+
+    def sizes(readings: _Readings) -> Columns:
+        read = Counter()
+        for asking, postings in readings:
+            read.update(dict.fromkeys(asking["vec_id"].to_pylist(), len(postings)))
+        return {"query_id": list(read), "postings": list(read.values())}
+
+    counts = _read(index, queries, neighbours, sizes, "query_id long, postings long")
+    return counts.selectExpr("try_divide(sum(postings), count(DISTINCT query_id))").first()[0] or 0
+
+
+def _read(
+    index: VectorIndex,
+    queries: DataFrame,
+    neighbours: int,
+    summarise: Callable[[_Readings], Columns],
+    schema: str,
+) -> DataFrame:
+    """Bring the queries to the postings that they read, and ``summarise`` that for each shelf."""
+    graph, dimension, cell_beam = index.graph, index.dimension, index.cell_beam
     postings, sizes = contenders(index, neighbours)
     beam, ratio = max(index.beam, POSTING_BEAM, 4 * neighbours), index.pruning_ratio
-    shelf_rows = max(SHELF_VALUES // dimension, 1)
+    shelf_rows = _shelf_rows(dimension)
     first_shelf, shelves = _shelve(sizes, shelf_rows)
 
     def route(chunk: pa.Table) -> Columns:
@@ -145,21 +199,23 @@ def search(index: VectorIndex, queries: DataFrame, neighbours: int = 10) -> Data
     def scan(shelf: pa.Table, visits: pa.Table) -> Columns:
         wanted, by_visit = arrays.from_lists(visits["lists"])
         visitor, held = arrays.owners(by_visit), shelf["list"].to_numpy()
-        parts = [
-            _closest(visits.take(visitor[wanted == n]), shelf.filter(held == n), neighbours)
+        return summarise(
+            reading
             for n in np.intersect1d(wanted, held)
-        ]
-        return _first_per_query(parts, neighbours)
+            for reading in cells.readings(
+                visits.take(visitor[wanted == n]), shelf.filter(held == n), cell_beam, neighbours
+            )
+        )
 
     usable = _usable(queries, dimension)
-    schema = f"shelf long, lists array<long>, {usable.schema.toNullable().toDDL()}"
-    visits = map_chunks(usable, route, schema, MEGABYTE // 16)
+    visit = f"shelf long, lists array<long>, {usable.schema.toNullable().toDDL()}"
+    visits = map_chunks(usable, route, visit, MEGABYTE // 16)
     layout = pa.table({"list": range(len(sizes)), "first_shelf": first_shelf, "shelves": shelves})
-    shelved = postings.join(
-        F.broadcast(queries.sparkSession.createDataFrame(layout)), "list"
-    ).selectExpr("first_shelf + pmod(xxhash64(vec_id), shelves) AS shelf", *postings.columns)
-    meetings = _in_shifts(shelved, visits, shelf_rows)
-    return _best(map_cogroups(*meetings, ["shelf", "shift"], scan, _FOUND), neighbours)
+    stored = postings.unionByName(index.centres, allowMissingColumns=True)
+    own_shelf = f"first_shelf + pmod(coalesce({cells.PART}, xxhash64(vec_id)), shelves) AS shelf"
+    shelved = stored.join(F.broadcast(queries.sparkSession.createDataFrame(layout)), "list")
+    meetings = _in_shifts(shelved.selectExpr(own_shelf, *stored.columns), visits, shelf_rows)
+    return map_cogroups(*meetings, ["shelf", "shift"], scan, schema)
 
 
 def contenders(index: VectorIndex, neighbours: int) -> tuple[DataFrame, np.ndarray]:
@@ -183,12 +239,13 @@ def contenders(index: VectorIndex, neighbours: int) -> tuple[DataFrame, np.ndarr
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = 10) -> DataFrame:
     """The true answer to ``nearest_neighbours``: all rows are read once per block of queries."""
-    dimension, _ = _commonest_length(vectors)
-    usable, asking = _usable(vectors, dimension), _usable(queries, dimension).distinct()
-    blocks, found = math.ceil(asking.count() / QUERY_BLOCK_ROWS), [_nothing_found(vectors)]
-    for number in range(blocks):
-        block = asking.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow()
-        found.append(_brute_force(usable, block, neighbours))
+    found = [_nothing_found(vectors)]
+    for length, count in _lengths(queries).items():
+        usable, asking = _usable(vectors, length), _usable(queries, length).distinct()
+        blocks = math.ceil(count / QUERY_BLOCK_ROWS)
+        for number in range(blocks):
+            block = asking.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow()
+            found.append(_brute_force(usable, block, neighbours))
     return _best(reduce(DataFrame.union, found), neighbours)
 
 
@@ -202,23 +259,33 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def _calibrate(
     graph: CentroidGraph,
     postings: DataFrame,
+    centres: DataFrame | None,
     vectors: DataFrame,
     queries: pa.Table,
     settings: IndexSettings,
-) -> tuple[int, float]:
-    """The narrowest beam and pruning ratio that each lose half of the recall that may be lost."""
+) -> tuple[int, float, int]:
+    """The narrowest beam, pruning ratio and cell beam, which share the recall that may be lost."""
     exact = _best(_brute_force(vectors, queries, settings.neighbours), settings.neighbours)
-    homes = postings.join(F.broadcast(exact), "vec_id").groupBy("query_id", "vec_id")
+    by_pair = postings.join(F.broadcast(exact), "vec_id").groupBy("query_id", "vec_id")
     asked = _matrix(queries, graph.centroids.shape[1])
-    by_query = np.sqrt(np.maximum(squared_distances(asked, graph.centroids), 1e-300))
-    by_query = dict(zip(queries["vec_id"].to_pylist(), by_query))
-    needs = [(1, 1.0)]
-    for query_id, _, lists in homes.agg(F.collect_set("list")).collect():
-        distances = by_query[query_id]
-        to_list = distances[lists].min()
-        needs.append(((distances <= to_list).sum(), to_list / distances.min()))
-    beam, ratio = np.quantile(needs, (1 + settings.target_recall) / 2, axis=0, method="higher")
-    return int(beam), float(ratio) * (1 + 1e-9)
+    distances = np.sqrt(np.maximum(squared_distances(asked, graph.centroids), 1e-300))
+    row_of = {vec_id: row for row, vec_id in enumerate(queries["vec_id"].to_pylist())}
+    needs, sought = [(1, 1.0)], []
+    for query_id, _, homes in by_pair.agg(F.collect_set(F.struct("list", "cell"))).collect():
+        to_lists = distances[row_of[query_id]]
+        home = homes[to_lists[[home.list for home in homes]].argmin()]
+        to_home = to_lists[home.list]
+        needs.append(((to_lists <= to_home).sum(), to_home / to_lists.min()))
+        sought.append((row_of[query_id], *home))
+    kept = 1 - (1 - settings.target_recall) / (2 if centres is None else 3)
+    beam, ratio = np.quantile(needs, kept, axis=0, method="higher")
+    places = [] if centres is None else cells.places(centres, asked, sought)
+    cell_beam = np.quantile([1, *places], kept, method="higher")
+    return int(beam), float(ratio) * (1 + 1e-9), int(cell_beam)
+
+
+def _shelf_rows(dimension: int) -> int:
+    return max(SHELF_VALUES // dimension, 1)
 
 
 def _list_sizes(postings: DataFrame, lists: int) -> np.ndarray:
@@ -296,10 +363,9 @@ def _nothing_found(like: DataFrame) -> DataFrame:
     return like.sparkSession.range(0).selectExpr("id AS query_id", "id AS vec_id", "0D AS score")
 
 
-def _commonest_length(vectors: DataFrame) -> tuple[int, int]:
-    """The length of most usable vectors, the smaller on a tie, and how many have it."""
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    return lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+def _lengths(vectors: DataFrame) -> dict[int, int]:
+    """How many usable vectors there are of each length."""
+    return dict(sorted(_usable(vectors).groupBy(F.size("embedding")).count().collect()))
 
 
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:

@@ -106,3 +106,27 @@ def test_no_candidates_or_no_queries(spark, indexed, asking):
     vectors, wanted = (frame(spark, [(1, [1.0])][:rows], VECTORS) for rows in (indexed, asking))
     found = nearest_neighbours(vectors, wanted)
     assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.count() == 0
+
+
+def test_vectors_of_every_length_are_answered(spark):
+    rows = [(n, [1.0, float(n)]) for n in range(5)] + [(100, [1.0] * 3), (101, [1.0, 1.0, 3.0])]
+    vectors = frame(spark, rows, VECTORS)
+    asking = vectors.where("vec_id % 100 = 0")
+    expected = [(0, n, n, float(n)) for n in range(1, 5)] + [(100, 1, 101, 2.0)]
+    assert rows_of(nearest_neighbours(vectors, asking)) == expected
+    assert rows_of(exact_neighbours(vectors, asking)) == expected
+    with pytest.raises(ValueError, match="lengths"):
+        neighbours.build_index(vectors)
+
+
+def test_reads_stay_bounded_when_the_table_outgrows_its_centroids(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHELF_VALUES", 4 * 10_000)
+    reads = []
+    for rows in (10_000, 40_000):
+        vectors = frame(spark, list(enumerate(clustered(rows)[:, :4].tolist())), VECTORS)
+        asking = vectors.where("vec_id % 100 = 0")
+        index = neighbours.build_index(vectors, neighbours.IndexSettings(max_lists=4))
+        assert index.postings.count() == index.list_sizes.sum() < 1.2 * rows
+        assert recall(search(index, asking), exact_neighbours(vectors, asking)) >= 0.95
+        reads.append(neighbours.postings_read(index, asking))
+    assert reads[1] < 2 * reads[0] < 2 * 10_000 / 4
