@@ -55,7 +55,8 @@ def score_quality(
 ) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, 1 from ``threshold`` on.
 
-    A null text scores as the empty one. Repeated rows stay repeated, and no rows give no rows.
+    A null text scores as the empty one, and a text of any length is read whole. Equal texts get
+    equal scores. Repeated rows stay repeated, other columns are ignored, and no rows give no rows.
     """
     scored = documents.select("doc_id", _scores(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -64,7 +65,10 @@ def score_quality(
 def keep_good(
     documents: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows, with all their columns, that score ``threshold`` or more. Nothing is shuffled."""
+    """The rows, with all their columns, that score ``threshold`` or more. Nothing is shuffled.
+
+    Null and empty texts stay or go together, by the score that the model gives the empty text.
+    """
     return documents.where(_scores(documents, model) >= threshold)
 
 

@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,16 @@ import pytest
 
 from daybrief.llm import context_mixing, lookup, queries
 from daybrief.llm.arrays import sigmoid
-from daybrief.llm.context_mixing import WINDOW, Mixer, code_lengths
+from daybrief.llm.context_mixing import (
+    BYTES_PER_UPDATE,
+    CONFIDENCE_LEVELS,
+    MAX_TEXT_STEP,
+    SMOOTHING,
+    TEXT_RATE,
+    WINDOW,
+    Mixer,
+    code_lengths,
+)
 from daybrief.llm.language_model import fit_language_model, score_documents
 from daybrief.llm.texts import Texts
 from tests.llm import plain
@@ -90,3 +100,46 @@ def test_the_sample_corpus_is_scored_without_its_held_out_part(spark, small_tabl
     expected = np.array(plain.unigram_scores(training, table["text"]))
     assert found[["n_tokens", "n_known", "base_score"]].to_numpy() == pytest.approx(expected)
     assert found.bits_per_byte[found.held_out].median() < 2.6
+
+
+def signals_of_bit(mixer: Mixer, followers: list[Counter], byte: int, bit: int) -> np.ndarray:
+    """The last mixer's inputs, from the bytes that have followed the context of each order."""
+    inputs, gate = [], 0
+    for order, seen in enumerate(followers):
+        agree, differ = (
+            sum(count for other, count in seen.items() if (other ^ byte) >> 7 - bit == unlike)
+            for unlike in (0, 1)
+        )
+        inputs.append(math.log((agree + SMOOTHING) / (differ + SMOOTHING)))
+        if agree + differ:
+            level = min(int(math.log(1.5 * (agree + differ))), CONFIDENCE_LEVELS - 1)
+            gate = ((order + 1) * CONFIDENCE_LEVELS + level) * 2 + (agree * differ == 0)
+    mixed, sign = mixer.weights[gate] @ inputs, 1 if byte >> 7 - bit & 1 else -1
+    knots = mixer.corrections.reshape(8, -1)[bit]
+    correction = sign * np.interp(sign * mixed + len(knots) // 2, range(len(knots)), knots)
+    return np.array([mixed, correction, inputs[1]])
+
+
+def test_a_score_equals_coding_the_text_bit_by_bit(spark, model):
+    def with_contexts(text: str) -> list[tuple[int, list[bytes]]]:
+        data = b"\xff" * WINDOW + text.encode() + b"\xff"
+        places = range(WINDOW, len(data))
+        return [(data[at], [data[at - order : at] for order in range(WINDOW)]) for at in places]
+
+    followers = defaultdict(Counter)
+    for byte, contexts in (pair for text in TRAINING for pair in with_contexts(text)):
+        for context in contexts:
+            followers[context][byte] += 1
+    text = f"{prose(200, 80)} ünseen {prose(201, 40)[::-1]}"
+    score, weights, gradient = 0.0, np.array([1.0, 1.0, 0.0]), 0
+    for count, (byte, contexts) in enumerate(with_contexts(text), start=1):
+        for bit in range(8):
+            signals = signals_of_bit(model.mixer, [followers[c] for c in contexts], byte, bit)
+            probability = sigmoid(signals @ weights)
+            score += math.log10(probability)
+            gradient += (1 - probability) * signals
+        if count % BYTES_PER_UPDATE == 0:
+            weights += np.clip(TEXT_RATE * gradient, -MAX_TEXT_STEP, MAX_TEXT_STEP)
+            gradient = 0
+    scored = score_documents(documents(spark, [text]), model).first()
+    assert scored.score == pytest.approx(score, rel=1e-4)

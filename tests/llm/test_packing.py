@@ -1,6 +1,7 @@
 """Packing: every piece placed once, no gaps, and close to the fewest possible sequences."""
 
 import math
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from daybrief.llm import packing
+from daybrief.llm import packing, queries
 from daybrief.llm.packing_plan import linear_groups, plan_packing, sequences_used, tightest_plan
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -120,3 +121,30 @@ def test_awkward_rows_misfits_and_no_rows(spark):
     misfits = frame(spark, rows, "doc_id int, piece int, length int")
     assert [row[3:] for row in rows_of(packing.pack_pieces(misfits, 10))] == [(None, None)] * 3
     assert packing.pack_pieces(packing.cut_pieces(documents(spark, []), tokenizer_file())).isEmpty()
+
+
+def fewest_sequences(lengths: list[int], capacity: int, filled: tuple[int, ...] = ()) -> int:
+    """By trying every piece in every sequence."""
+    if not lengths:
+        return len(filled)
+    first, *rest = lengths
+    options = {
+        tuple(sorted((*filled[:at], used + first, *filled[at + 1 :])))
+        for at, used in enumerate((*filled, 0))
+        if used + first <= capacity
+    }
+    return min(fewest_sequences(rest, capacity, option) for option in options)
+
+
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
+def test_a_small_plan_is_within_one_sequence_of_the_best(lengths):
+    used = sequences_used(tightest_plan(np.bincount(lengths, minlength=41), (10, 13, 16), 256))
+    assert 0 <= used - fewest_sequences(lengths, 40) <= 1
+
+
+def test_the_manifest_has_the_checksum_of_each_piece(spark):
+    text = prose(1, 1500)
+    ids = [*Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids, 0]
+    expected = [zlib.crc32(np.array(ids[at : at + 2048], "<u4")) for at in range(0, len(ids), 2048)]
+    manifest = queries.packing_manifest(documents(spark, [text])).select("piece", "ids_crc32")
+    assert len(expected) > 1 and rows_of(manifest) == list(enumerate(expected))

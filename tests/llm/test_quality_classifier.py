@@ -1,6 +1,12 @@
 """The additive model and the document classifier built on it."""
 
+import math
+import shutil
+import zlib
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from daybrief.llm import queries
@@ -53,6 +59,7 @@ def test_odd_rows_and_odd_labels(spark):
     scored = rows_of(score_quality(odd, model))
     assert scored == rows_of(score_quality(odd, tidy_model)) and scored[0][1:] == scored[1][1:]
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for _, score, predicted in scored)
+    assert keep_good(documents(spark, [None, ""]), model).count() == 2 * scored[0][2]
     awkward = awkward_documents(spark).where("text IS NOT NULL")
     assert rows_of(keep_good(awkward, model)) == rows_of(awkward)
     assert [row.doc_id % 2 for row in keep_good(training, model).collect()] == [1] * 30
@@ -67,3 +74,28 @@ def test_without_labels_everything_is_accepted(spark):
 def test_the_training_sample_is_bounded_and_ignores_partitioning(spark):
     first, second = (rows_of(hash_sample(spark.range(0, 5000, 1, n), "id", 100)) for n in (1, 4))
     assert len(first) == 100 and first == second
+
+
+def test_a_score_is_the_sum_of_one_entry_of_each_table():
+    rows = np.random.default_rng(2).integers(-4, 5, (500, 3)).astype(float)
+    model = fit_additive_model(rows, (rows[:, 0] * rows[:, 1] > rows[:, 2]).astype(int), pairs=2)
+
+    def log_odds(row: np.ndarray) -> float:
+        return model.intercept + sum(
+            term.table[tuple(sum(axis < row[at]) for at, axis in zip(term.features, term.edges))]
+            for term in model.terms
+        )
+
+    expected = [1 / (1 + math.exp(-log_odds(row))) for row in rows]
+    assert model.probabilities(rows) == pytest.approx(expected)
+
+
+def test_held_out_labels_change_no_score(spark, small_tables, tmp_path):
+    labels = pq.read_table(f"{small_tables}/labels.parquet").to_pylist()
+    held_out = [row for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2]
+    for row in held_out:
+        row["quality"] = 1 - row["quality"]
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    shutil.copyfile(f"{small_tables}/documents.parquet", tmp_path / "documents.parquet")
+    flipped, original = (queries.quality_scores(spark, f) for f in (str(tmp_path), small_tables))
+    assert held_out and rows_of(flipped) == rows_of(original)
