@@ -22,20 +22,28 @@ MAX_OVERLAP = 8
 
 COUNTS = ("users_feed", "users_message", "users", "every_day_users")
 
+# SQL for the word that holds a row's user, and for the user's bit in it.
+WORD = "shiftright(bigint(user_id), 6)"
+BIT = "shiftleft(1L, int(user_id & 63))"
+
 _PLACES = ["first_place", "last_place"]
 
 
+def require_whole_ids(rows: DataFrame) -> None:
+    """Refuse a ``user_id`` that cannot be a place in a bitmap."""
+    if dict(rows.dtypes)["user_id"] not in ("bigint", "int"):
+        raise ValueError("sets of users need ids that are whole numbers")
+
+
 def daily_sets(activity: DataFrame) -> DataFrame:
     """Per ``word`` and ``date``, the bits of the users of the ``feed`` and the ``message`` log."""
-    if dict(activity.dtypes)["user_id"] not in ("bigint", "int"):
-        raise ValueError("sets of users need ids that are whole numbers")
-    bit = "shiftleft(1L, int(user_id & 63))"
+    require_whole_ids(activity)
     return (
         identified(activity)
-        .groupBy(F.expr("shiftright(bigint(user_id), 6) AS word"), "date")
+        .groupBy(F.expr(f"{WORD} AS word"), "date")
         .agg(
-            F.expr(f"bit_or(if({m.IS_FEED}, {bit}, 0)) AS feed"),
-            F.expr(f"bit_or(if({m.IS_MESSAGE}, {bit}, 0)) AS message"),
+            F.expr(f"bit_or(if({m.IS_FEED}, {BIT}, 0)) AS feed"),
+            F.expr(f"bit_or(if({m.IS_MESSAGE}, {BIT}, 0)) AS message"),
         )
     )
 

@@ -8,10 +8,10 @@ from daybrief.functions.clock import HOUR, MINUTE, floor_to, from_micros, to_mic
 from daybrief.operators.activity import identified
 from daybrief.operators.ranking import top_rows
 from daybrief.operators.skew import broadcast_if_small
+from daybrief.operators.user_sets import BIT, WORD, require_whole_ids
 from daybrief.sources.scratch import cached
 from daybrief.sources.sinks import Snapshots, no_rows
-from daybrief.streaming.distinct import combine_repeats, expiring
-from daybrief.streaming.runtime import LiveTable, Merge, MergedTable, for_each_batch, keep_merged
+from daybrief.streaming.runtime import LiveTable, Merge, MergedTable, for_each_batch
 from daybrief.streaming.source import timely
 
 TRENDING_PLACES = 5
@@ -21,32 +21,42 @@ CONVERSION_LIMIT = 10 * MINUTE
 
 _CONVERSION = "hour_start timestamp_ntz, views bigint, converted bigint, conversion double"
 _CELL = ["user_id", "post_id", "slot"]
+_VIEWER_WORD = ["post_id", "word", "slot", "date"]
+# How far apart two quarter hours of one window can start.
+_TRENDING_REACH = TRENDING_WINDOW - TRENDING_STEP
 
 
-def keep_trending_posts(
-    feed: DataFrame,
-    folder: str,
-    every: str | None = None,
-    disorder_hours: int | None = None,
-) -> LiveTable:
+def keep_trending_posts(feed: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep the posts with most distinct viewers in each sliding hour of the ``timely`` rows.
 
-    Viewer counts only grow, so a window's new leaders are among its old leaders and the posts whose
-    count the batch changed. A batch stores just the best of those posts.
+    The job has no state store. A journal holds the viewers of each post and quarter hour as an
+    exact bitmap, so a view costs one bit however many windows it is in and however often it comes.
+    A batch adds the bits that are new, and recounts just their posts in just their windows.
+
+    Viewer counts only grow, so a window's new leaders are among its old leaders and the posts that
+    were recounted. A batch stores just the best of those posts.
     """
+    require_whole_ids(feed)
+    spark = feed.sparkSession
+    journal = MergedTable(spark, f"{folder}/journal", _VIEWERS)
+    table = MergedTable(spark, folder, _TRENDING)
     views = _post_actions(feed, m.IS_VIEW).select(
-        "user_id", "post_id", floor_to("at", TRENDING_STEP).alias("step")
-    )
-    starts = f"sequence(step - {TRENDING_WINDOW - TRENDING_STEP}, step, {TRENDING_STEP})"
-    in_windows = combine_repeats(views).withColumn("start", F.explode(F.expr(starts))).drop("step")
-    counts = (
-        expiring(in_windows, F.col("start"), disorder_hours)
-        .dropDuplicates(["event_time", "post_id", "user_id"])
-        .groupBy("event_time", "start", "post_id")
-        .agg(F.expr("count(*) AS viewers"))
-        .select(from_micros("start").alias("window_start"), "post_id", "viewers")
+        "post_id",
+        F.expr(f"{WORD} AS word"),
+        floor_to("at", TRENDING_STEP).alias("slot"),
+        F.expr(f"{BIT} AS bits"),
+        "date",
     )
-    return keep_merged(counts, "update", _leaders, _TRENDING, folder, every)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with cached(_united(batch)) as arrived:
+            known = _next_to(arrived, journal, number, ["post_id"], _TRENDING_REACH, TRENDING_STEP)
+            with cached(_new_viewers(arrived, known) if number else arrived) as new:
+                # The leaders come first, while no date of the journal can be half rewritten.
+                table.add(_leaders(_recounted(new, known)), number)
+                journal.add(new, number)
+
+    return LiveTable(for_each_batch(views, "append", handle, folder, every), table.read)
 
 
 def read_trending_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +88,8 @@ def keep_view_conversion(feed: DataFrame, folder: str, every: str | None = None)
         with cached(batch.distinct()) as arrived:
             # The hours come first, while the journal is sure to hold only the earlier batches.
             if not hours.has(number):
-                known = _next_to(arrived, journal) if number else no_rows(spark, arrived.schema)
+                adjacent = CONVERSION_LIMIT, CONVERSION_LIMIT
+                known = _next_to(arrived, journal, number, ["user_id", "post_id"], *adjacent)
                 previous = hours.read(hours.latest(before=number))
                 hours.write(_revised_hours(previous, known, arrived), number)
             journal.add(arrived, number)
@@ -86,6 +97,38 @@ def keep_view_conversion(feed: DataFrame, folder: str, every: str | None = None)
     return LiveTable(for_each_batch(actions, "append", handle, folder, every), hours.current)
 
 
+def _united(viewers: DataFrame, name: str = "bits") -> DataFrame:
+    return viewers.groupBy(_VIEWER_WORD).agg(F.bit_or("bits").alias(name))
+
+
+def _new_viewers(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    return (
+        arrived.join(_united(known, "known_bits"), _VIEWER_WORD, "left")
+        .selectExpr(*_VIEWER_WORD, "bits & ~coalesce(known_bits, 0) AS bits")
+        .where("bits <> 0")
+    )
+
+
+def _recounted(new: DataFrame, known: DataFrame) -> DataFrame:
+    """All viewers of each post in the windows in which it has ``new`` ones.
+
+    Words are shuffled before they are copied to their windows, and divide a busy post among tasks.
+    """
+    starts = f"explode(sequence(slot - {_TRENDING_REACH}, slot, {TRENDING_STEP}))"
+    return (
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(known.withColumn("is_new", F.lit(False)))
+        .repartition("post_id", "word")
+        .withColumn("start", F.expr(starts))
+        .groupBy("post_id", "word", "start")
+        .agg(F.expr("bit_or(bits) AS bits"), F.expr("bool_or(is_new) AS is_new"))
+        .groupBy("post_id", "start")
+        .agg(F.expr("sum(bit_count(bits)) AS viewers"), F.expr("bool_or(is_new) AS is_new"))
+        .where("is_new")
+        .select(from_micros("start").alias("window_start"), "post_id", "viewers")
+    )
+
+
 def _leaders(counts: DataFrame) -> DataFrame:
     order = [F.desc("viewers"), F.asc("post_id")]
     return top_rows(counts, ["window_start"], order, TRENDING_PLACES).selectExpr(
@@ -108,6 +151,13 @@ _TRENDING = Merge(
     _own_dates,
     _new_leaders,
 )
+_VIEWERS = Merge(
+    "post_id bigint, word bigint, slot bigint, bits bigint, date date",
+    "date",
+    _own_dates,
+    lambda stored, new: stored.unionByName(new),
+    order="slot",
+)
 _JOURNAL = Merge(
     "user_id bigint, post_id bigint, slot bigint, at bigint, is_like boolean, date date",
     "date",
@@ -122,15 +172,19 @@ def _post_actions(feed: DataFrame, condition: str) -> DataFrame:
     return rows.withColumn("at", to_micros())
 
 
-def _next_to(arrived: DataFrame, journal: MergedTable) -> DataFrame:
-    """The journalled actions of an arrived user and post, in the same or an adjacent slot."""
-    adjacent = F.expr(f"array(slot - {CONVERSION_LIMIT}, slot, slot + {CONVERSION_LIMIT})")
-    touched = arrived.withColumn("slot", F.explode(adjacent)).select(_CELL).distinct()
+def _next_to(
+    arrived: DataFrame, journal: MergedTable, number: int, keys: list[str], reach: int, step: int
+) -> DataFrame:
+    """What batches before ``number`` journalled for arrived ``keys``, in slots within ``reach``."""
+    if number == 0:
+        return no_rows(arrived.sparkSession, arrived.schema)
+    adjacent = F.expr(f"sequence(slot - {reach}, slot + {reach}, {step})")
+    touched = arrived.select(*keys, F.explode(adjacent).alias("slot")).distinct()
     dates = dict(touched.select("slot", F.to_date(from_micros("slot"))).distinct().collect())
     in_slots = F.expr(f"slot IN ({', '.join(f'{slot}L' for slot in dates) or 'NULL'})")
-    stored, pending = journal.parts()
+    stored, pending = journal.parts(before=number)
     nearby = stored.unionByName(pending).where(F.col("date").isin(set(dates.values())) & in_slots)
-    return nearby.join(broadcast_if_small(touched), _CELL, "left_semi")
+    return nearby.join(broadcast_if_small(touched), [*keys, "slot"], "left_semi")
 
 
 def _revised_hours(hours: DataFrame, known: DataFrame, arrived: DataFrame) -> DataFrame:

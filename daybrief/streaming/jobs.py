@@ -21,7 +21,7 @@ class StreamSetup:
 
     Each method starts a job, or resumes it if ``folder`` already holds its progress. Files may land
     in any order. If they are known to land within ``disorder_hours`` of their load order, saying so
-    lets the feed summary, the distinct actions and the trending posts release their old state.
+    lets the feed summary and the distinct actions release their old state.
     """
 
     spark: SparkSession
@@ -66,7 +66,8 @@ class StreamSetup:
         return content.keep_view_conversion(feed, self.folder, self.every)
 
     def trending_posts(self) -> LiveTable:
-        return self._expiring(content.keep_trending_posts, "loaded_at")
+        feed = self._stream(FEED_ACTIONS, "loaded_at")
+        return content.keep_trending_posts(feed, self.folder, self.every)
 
     def _expiring(self, job: Callable[..., LiveTable], *extra: str) -> LiveTable:
         feed = self._stream(FEED_ACTIONS, *extra)

@@ -4,6 +4,7 @@ A job owns one folder, with its progress in ``checkpoint`` and its result in ``t
 an unfinished micro-batch again after a restart, so every write here is safe to repeat.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -55,7 +56,7 @@ class LiveTable:
 
 
 def refusing_loss(spark: SparkSession, folder: str, job: Callable[[], LiveTable]) -> LiveTable:
-    """Start a job whose state may expire. Once it has dropped a row it fails, on restarts too."""
+    """Start a job whose state may expire. Once it has dropped a row, reads and restarts fail."""
     marker = f"{folder}/_ROWS_LOST"
     error = LateRowsError(f"{folder} lacks rows; replay into a new folder without disorder_hours")
     if files.exists(spark, marker):
@@ -68,7 +69,14 @@ def refusing_loss(spark: SparkSession, folder: str, job: Callable[[], LiveTable]
             query.stop()
             raise error
 
-    return replace(job(), inspect=inspect)
+    live = job()
+
+    def read() -> DataFrame:
+        table = live.read()
+        inspect(live.query)
+        return table
+
+    return replace(live, read=read, inspect=inspect)
 
 
 def start(
@@ -154,10 +162,10 @@ class MergedTable:
         self._changes = Snapshots(spark, f"{folder}/changes", merge.schema, COMPACT_EVERY)
         self._staged = Snapshots(spark, f"{folder}/staged", f"{merge.schema}, is_row boolean", 2)
 
-    def parts(self) -> tuple[DataFrame, DataFrame]:
-        """The stored rows, and the changes that are not yet folded into them."""
+    def parts(self, before: float = math.inf) -> tuple[DataFrame, DataFrame]:
+        """The stored rows, and the changes of batches ``before`` one that are not yet folded in."""
         compacted = self._staged.latest() or 0
-        pending = [number for number in self._changes.versions() if number > compacted]
+        pending = [number for number in self._changes.versions() if compacted < number < before]
         stored = sinks.read_stored(self._spark, self._path, self._merge.schema)
         return stored, self._changes.read(*pending)
 

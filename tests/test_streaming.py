@@ -14,7 +14,7 @@ import pytest
 from daybrief.definitions import definition_sql
 from daybrief.jobs.queries import feed_export_ingest, message_export_ingest
 from daybrief.sources.schemas import SchemaError
-from daybrief.streaming import queries, runtime, users
+from daybrief.streaming import content, queries, runtime, users
 from daybrief.streaming.distinct import combine_repeats
 from daybrief.streaming.jobs import STREAMS, StreamSetup
 from daybrief.streaming.runtime import LateRowsError
@@ -43,7 +43,7 @@ SAME_RESULT_AS = {
     "view-conversion": queries.stream_view_conversion,
     "trending-posts": queries.stream_trending_posts,
 }
-EXPIRING = ("feed-summary", "distinct-actions", "trending-posts")
+EXPIRING = ("feed-summary", "distinct-actions")
 
 
 def empty_setup(spark, folder: Path) -> StreamSetup:
@@ -127,6 +127,15 @@ def test_state_expires_without_losing_rows_that_come_in_load_order(setup, awkwar
     assert sum(state.numRowsRemoved for batch in batches for state in batch.stateOperators) > 0
 
 
+def test_trending_posts_need_no_state_store_for_rows_that_come_in_load_order(setup, awkward_tables):
+    for third in range(3):
+        land_third(setup, awkward_tables, third, in_load_order=True)
+        time.sleep(0.05)
+    live = replace(setup, files_per_batch=1).trending_posts()
+    assert_final(live.finish(), "trending-posts", awkward_tables)
+    assert [len(batch.stateOperators) for batch in live.query.recentProgress] == [0, 0, 0]
+
+
 def land_weeks_out_of_order(setup: StreamSetup) -> StreamSetup:
     for day in ("2024-01-29", "2024-01-30", "2024-01-05"):
         land(setup, "feed_actions", [feed_row(1, 1, "view", day)])
@@ -134,7 +143,7 @@ def land_weeks_out_of_order(setup: StreamSetup) -> StreamSetup:
     return replace(setup, files_per_batch=1)
 
 
-@pytest.mark.parametrize(("job", "rows"), list(zip(EXPIRING, (3, 3, 12))))
+@pytest.mark.parametrize(("job", "rows"), [*zip(EXPIRING, (3, 3)), ("trending-posts", 12)])
 def test_by_default_no_order_of_files_loses_a_row(setup, job, rows):
     setup = land_weeks_out_of_order(setup)
     first, restarted = (rows_of(STREAMS[job](setup).finish()) for _ in range(2))
@@ -149,6 +158,13 @@ def test_a_broken_promise_of_order_is_an_error_that_no_restart_passes_over(setup
             attempt.distinct_actions().finish()
 
 
+def test_a_reader_that_never_waits_for_the_job_hears_of_lost_rows_too(setup):
+    live = replace(land_weeks_out_of_order(setup), disorder_hours=48).distinct_actions()
+    live.query.awaitTermination()
+    with pytest.raises(LateRowsError):
+        live.read()
+
+
 @pytest.mark.parametrize("job", ["new-users", "sessions", "trending-posts", "view-conversion"])
 def test_a_small_batch_reads_and_writes_only_what_it_touches(setup, job):
     hours = [datetime(2024, 1, 9) + timedelta(hours=3 * n) for n in range(21 * 8)]
@@ -209,6 +225,24 @@ def test_a_late_like_finds_its_view_in_a_journal_kept_in_order_of_time(setup, co
     assert max(map(len, slots)) >= 24 and slots == list(map(sorted, slots))
 
 
+def test_a_viewer_is_one_bit_per_post_and_quarter_hour_through_replays(setup, compacted_or_not):
+    ids = (-(2**63), -1, 0, 63, 64, 2**63 - 1)
+    before, after = "2024-01-29 23:50", "2024-01-30 00:20"
+    batches = (
+        [feed_row(user, 1, "view", before) for user in ids[:3]] * 2,
+        [feed_row(user, 1, "view", moment) for user in ids for moment in (before, f"{before}:30")],
+        [feed_row(user, 1, "view", after) for user in (*ids, 7)],
+    )
+    for rows in batches:
+        land(setup, "feed_actions", rows)
+        windows = rows_of(setup.trending_posts().finish())
+        forget_last_commit(setup)
+    assert [row[3] for row in windows] == [6, 6, 7, 7, 7, 7]
+    assert rows_of(setup.trending_posts().finish()) == windows
+    journal = runtime.MergedTable(setup.spark, f"{setup.folder}/journal", content._VIEWERS)
+    assert rows_of(journal.read().selectExpr("sum(bit_count(bits))")) == [(6 + 7,)]
+
+
 def test_an_earlier_row_takes_back_a_new_user(setup, compacted_or_not):
     land(setup, "message_actions", [message_row(1, "2024-01-30"), message_row(2, "2024-01-24")])
     assert [row.is_new for row in setup.new_users().finish().collect()] == [True, True]
