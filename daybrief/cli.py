@@ -24,6 +24,7 @@ from daybrief.jobs import (
     user_totals,
 )
 from daybrief.jobs.report import MissingDaysError, run_report
+from daybrief.jobs.upkeep import MAX_WRITES
 from daybrief.operators.activity import loaded_between
 from daybrief.plans.catalog import REPORTS
 from daybrief.plans.table_functions import DAILY_TABLES
@@ -168,10 +169,17 @@ def _find(spark: SparkSession, location: Location, given: Arguments) -> None:
 
 def _erase(spark: SparkSession, location: Location, given: Arguments) -> None:
     """Erase accounts from the activity table or the stored logs in --input."""
-    effects = erasure.erase_accounts(spark.read.parquet(given.accounts), location.root)
+    accounts = spark.read.parquet(given.accounts)
+    effects = erasure.erase_accounts(accounts, location.root, given.derived)
     effects.groupBy().sum().toDF(*effects.columns[1:]).show()
 
 
+def _compact_users(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Merge the small files of the sets of users and the calendar in --input."""
+    for store in erasure.user_stores(spark, location.root):
+        print(f"{store.table.name}: {len(store.compact(given.max_writes))} partitions rewritten")
+
+
 def _ingest(spark: SparkSession, location: Location, given: Arguments) -> None:
     """Load an export's raw lines and quarantine the bad ones."""
     export = _EXPORTS[given.export]
@@ -326,7 +334,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_archive, in_place=True).add_argument("--run-date", required=True, **a_date)
     command(_store)
     command(_index_accounts, in_place=True)
-    for each in (command(_find, stores=False), command(_erase, in_place=True)):
+    compact = command(_compact_users, in_place=True)
+    compact.add_argument("--max-writes", type=int, default=MAX_WRITES, help="per partition")
+    erase = command(_erase, in_place=True)
+    erase.add_argument("--derived", nargs="+", default=(), help="folders of user sets or calendars")
+    for each in (command(_find, stores=False), erase):
         each.add_argument("--accounts", required=True, help="Parquet table with a user_id column")
     load = command(_ingest)
     load.add_argument("export", choices=_EXPORTS)

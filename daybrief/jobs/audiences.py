@@ -1,9 +1,10 @@
 """Each log's exact set of users per date, stored so that any span of dates can be answered from it.
 
 A batch appends only the users that a date does not have yet, and readers take the union of a date's
-files. Nothing is ever rewritten, so batches may come in any order, overlap, repeat or stop halfway.
+files. A batch rewrites nothing, so batches may come in any order, overlap, repeat or stop halfway.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybrief.functions.dates import on_dates
 from daybrief.jobs.arrivals import take_arrivals
+from daybrief.jobs.upkeep import UserStore
 from daybrief.operators import user_sets
 from daybrief.sources import files
 from daybrief.sources.revisions import DatedTable
@@ -21,10 +23,29 @@ from daybrief.sources.tables import Source
 USER_SETS = DatedTable("user_sets", "word bigint, feed bigint, message bigint, date date")
 
 
+class StoredSets(UserStore):
+    """The sets under a folder, to erase users from and to compact."""
+
+    table, column = USER_SETS, "date"
+
+    def holding(self, rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return user_sets.with_listed(rows, ids).where("(feed | message) & listed <> 0")
+
+    def without(self, rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return (
+            user_sets.with_listed(rows, ids)
+            .selectExpr("word", "date", "feed & ~listed AS feed", "message & ~listed AS message")
+            .where("feed | message <> 0")
+        )
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        return user_sets.united(rows)
+
+
 def add_activity(activity: DataFrame, output: str) -> None:
     """Merge any rows of the two logs into the stored sets, reading only the dates they touch."""
     spark, scratch = activity.sparkSession, Scratch(activity.sparkSession, "user-sets")
-    arrived = scratch.save(user_sets.daily_sets(activity))
+    arrived = scratch.save(StoredSets(spark, output).admit(user_sets.daily_sets(activity)))
     dates = [day for (day,) in arrived.select("date").distinct().collect()]
     news = user_sets.difference(arrived, USER_SETS.read(spark, output).where(on_dates(dates)))
     partitioned_writer(news, "date", order="word").mode("append").parquet(_path(output))
@@ -52,9 +73,17 @@ def list_users(spark: SparkSession, first: date, last: date, output: str) -> Dat
     return user_sets.members(_stored(spark, output), first, last)
 
 
+def explain_changes(
+    spark: SparkSession, first: date, last: date, output: str, days_back: Sequence[int] = (1, 7)
+) -> DataFrame:
+    """Split each date's changes in active users into those retained, gained and lost."""
+    return user_sets.turnover(_stored(spark, output), first, last, days_back)
+
+
 def _stored(spark: SparkSession, output: str) -> DataFrame:
     if not files.exists(spark, _path(output)):
         raise FileNotFoundError(f"{output} holds no sets of users yet")
+    StoredSets(spark, output).require_settled()
     return USER_SETS.read(spark, output)
 
 

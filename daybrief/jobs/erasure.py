@@ -1,9 +1,11 @@
 """Finding and erasing all that is stored about listed accounts.
 
 Two kinds of folder can be erased from: the activity table with its summaries, and a copy of the two
-logs and the profiles. The copy can be read as ``Location(output, date_column="date")``.
+logs and the profiles. The copy can be read as ``Location(output, date_column="date")``. The
+daily sets of users and the calendar that were derived from either are erased along with it.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,10 @@ from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
 from daybrief.functions.dates import on_dates
+from daybrief.jobs.audiences import StoredSets
 from daybrief.jobs.layout import settle
+from daybrief.jobs.upkeep import UserStore
+from daybrief.jobs.user_calendar import StoredCalendar
 from daybrief.operators.accounts import flag_accounts, without_accounts
 from daybrief.operators.activity import combine_logs
 from daybrief.sources import files, schemas, sinks
@@ -61,15 +66,36 @@ def find_accounts(accounts: DataFrame, output: str) -> DataFrame:
     return _traces(ids, output).drop("by_account", "to_account")
 
 
-def erase_accounts(accounts: DataFrame, output: str) -> DataFrame:
+def user_stores(spark: SparkSession, folder: str, required: bool = True) -> list[UserStore]:
+    """Whichever of the sets of users and the calendar ``folder`` holds."""
+    stores = [StoredSets(spark, folder), StoredCalendar(spark, folder)]
+    found = [store for store in stores if store.exists()]
+    if required and not found:
+        raise ValueError(f"{folder} holds neither sets of users nor a calendar")
+    return found
+
+
+def erase_derived(accounts: DataFrame, folder: str) -> None:
+    """Erase accounts from just the sets of users and the calendar, where others keep the logs."""
+    spark, scratch = accounts.sparkSession, Scratch(accounts.sparkSession, "erasure")
+    stores, ids = user_stores(spark, folder), _distinct_ids(accounts, scratch)
+    for store in stores:
+        store.erase(ids)
+    scratch.discard(ids)
+
+
+def erase_accounts(accounts: DataFrame, output: str, derived: Sequence[str] = ()) -> DataFrame:
     """Delete the rows of each ``user_id`` in ``accounts``, and clear it as a receiver.
 
     Returns ``rows_deleted`` from the logs and ``receivers_cleared`` for each ``date`` that had any.
     Null, unknown and repeated ids do not matter. Only dates that hold a listed id are rewritten,
     and no copy of their old rows is kept. An erasure that stopped is finished by running it again.
-    An activity table remembers the ids, and its later loads leave them out.
+    An activity table remembers the ids, and its later loads leave them out. So do the sets of users
+    and the calendars in ``output`` and in the ``derived`` folders.
     """
     spark, scratch = accounts.sparkSession, Scratch(accounts.sparkSession, "erasure")
+    stores = user_stores(spark, output, required=False)
+    stores += [store for folder in derived for store in user_stores(spark, folder)]
     tables, ids, changes = _tables(spark, output), _distinct_ids(accounts, scratch), {}
     if tables == _ACTIVITY:
         revision = settle(spark, output)
@@ -101,6 +127,8 @@ def erase_accounts(accounts: DataFrame, output: str) -> DataFrame:
     for filters in (AccountFilters(spark, output, table) for table in tables):
         if filters.exist():
             filters.update()
+    for store in stores:
+        store.erase(ids)
     scratch.discard(ids)
     in_logs = effects.where(F.col("stored_in") != PROFILES.name)
     return in_logs.groupBy("date").agg(*m.sums("rows_deleted", "receivers_cleared"))

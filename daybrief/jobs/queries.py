@@ -254,6 +254,38 @@ def window_audience(spark: SparkSession, location: Source, run_date: date = RUN_
     return audiences.list_users(spark, *Scope.of_run(run_date, WINDOW_DAYS).dates, output)
 
 
+def audience_turnover(
+    spark: SparkSession, location: Source, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The users retained, gained and lost behind each day-ago and week-ago change of a lookback."""
+    output = _stored_in_two_batches(spark, location, run_date, audiences.add_activity)
+    return audiences.explain_changes(spark, *Scope.of_run(run_date, LOOKBACK_DAYS).dates, output)
+
+
+def audience_erasure(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """Daily active and first-seen users, from sets and a calendar that accounts were erased from.
+
+    The accounts that act in bursts are erased a week before ``run_date``, between two batches.
+    """
+    activity, output = read_activity(spark, location, "loaded_at"), scratch_folder(spark, "users")
+    split, lookback = _midnight(days_before(run_date, 7)), Scope.of_run(run_date, LOOKBACK_DAYS)
+
+    def add(batch: DataFrame) -> None:
+        stores = audiences, user_calendar
+        side_by_side(spark, [partial(store.add_activity, batch, output) for store in stores])
+
+    add(loaded_between(activity, None, split))
+    erasure.erase_derived(bursts(read_feed(spark, location)), output)
+    add(loaded_between(activity, split, None))
+
+    days = calendar(spark, *lookback.dates, "date")
+    spans = days.selectExpr("date", "date AS first_date", "date AS last_date")
+    users = first_seen(user_calendar.read_calendar(spark, output, lookback), run_date)
+    firsts = users.groupBy(F.expr("first_date AS date")).agg(F.expr("count(*) AS first_seen"))
+    both = audiences.count_users(spans, output).join(firsts, "date", "left").fillna(0)
+    return both.select("date", "users_feed", "users_message", "users", "first_seen")
+
+
 def first_seen_bucketed(
     spark: SparkSession, location: Source, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from daybrief.functions.dates import on_dates
 from daybrief.jobs.arrivals import take_arrivals
+from daybrief.jobs.upkeep import UserStore
 from daybrief.operators.activity import identified
+from daybrief.operators.skew import broadcast_if_small
 from daybrief.sources import files
+from daybrief.sources.revisions import DatedTable
 from daybrief.sources.scope import Scope
 from daybrief.sources.scratch import Scratch
 from daybrief.sources.tables import Source
@@ -27,6 +30,29 @@ _BUCKETS = "_BUCKETS-"
 _SCHEMA = "user_id bigint, service string, date date, month date"
 
 
+class _BucketedMonths(DatedTable):
+    def replace(self, rows: DataFrame, folder: str, dates: set) -> None:
+        """Write through the catalog, which gives each of these months one file per bucket."""
+        spark = rows.sparkSession
+        table, count = declare(spark, folder), _buckets(spark, folder)
+        for month in sorted(dates):
+            days = rows.where(F.col("month") == month).drop("month").repartition(count, "user_id")
+            target = f"{table} PARTITION (month = DATE'{month}')"
+            spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{days}}", days=days)
+
+
+class StoredCalendar(UserStore):
+    """The calendar under a folder, to erase users from and to compact."""
+
+    table, column = _BucketedMonths("user_calendar", _SCHEMA), "month"
+
+    def holding(self, rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(ids), "user_id", "semi")
+
+    def without(self, rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(ids), "user_id", "anti")
+
+
 def add_activity(activity: DataFrame, output: str, buckets: int | None = None) -> None:
     """Append the active days that the table lacks. Batches may overlap, repeat or stop halfway.
 
@@ -41,8 +67,9 @@ def add_activity(activity: DataFrame, output: str, buckets: int | None = None) -
     if buckets not in (None, count):
         raise ValueError(f"the calendar in {output} has {count} buckets, not {buckets}")
 
+    active = identified(activity).select("user_id", "service", "date").distinct()
+    arrived = scratch.save(StoredCalendar(spark, output).admit(active))
     table = declare(spark, output)
-    arrived = scratch.save(identified(activity).select("user_id", "service", "date").distinct())
     dates = [day for (day,) in arrived.select("date").distinct().collect()]
     in_months = F.col("month").isin({day.replace(day=1) for day in dates})
     known = _days_per_user(spark.table(table).where(in_months & on_dates(dates)), "known")
@@ -66,6 +93,7 @@ def catch_up(
 
 def read_calendar(spark: SparkSession, output: str, scope: Scope = Scope()) -> DataFrame:
     """``user_id``, ``service`` and ``date`` in the months of ``scope``, already divided by user."""
+    StoredCalendar(spark, output).require_settled()
     first, last = scope.dates
     in_months = f"month BETWEEN DATE'{first.replace(day=1)}' AND DATE'{last}'"
     return spark.table(declare(spark, output)).where(in_months).drop("month")
@@ -97,4 +125,4 @@ def _buckets(spark: SparkSession, output: str) -> int | None:
 
 
 def _path(output: str) -> str:
-    return f"{output}/user_calendar"
+    return f"{output}/{StoredCalendar.table.name}"

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.functions.dates import in_dates, on_dates
+from daybrief.functions.dates import days_before, in_dates, on_dates
 from daybrief.functions.literals import constant
 from daybrief.operators.activity import identified
+from daybrief.operators.skew import broadcast_if_small
 
 # Spans that overlap more than this many times over are counted in one sweep instead of one by one.
 MAX_OVERLAP = 8
@@ -69,6 +70,40 @@ def difference(sets: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def with_listed(sets: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the bits of each word that stand for a ``user_id`` of ``users``, as ``listed``."""
+    words = users.groupBy(F.expr(f"{WORD} AS word")).agg(F.expr(f"bit_or({BIT}) AS listed"))
+    return sets.join(broadcast_if_small(words, users), "word", "left").fillna(0, ["listed"])
+
+
+def turnover(sets: DataFrame, first: date, last: date, days_back: Sequence[int]) -> DataFrame:
+    """Per ``date`` and each of ``days_back``: who is behind the change in its number of ``users``.
+
+    ``retained`` were active on both dates, ``gained`` on this one only, and ``lost`` only on the
+    earlier one, which had ``users_before``. There is no row if both dates are silent.
+    """
+    as_either = "stack(2, date, bits, 0L, date + days_back, 0L, bits) AS (date, own, earlier)"
+    counted = {
+        "users": "own",
+        "users_before": "earlier",
+        "retained": "own & earlier",
+        "gained": "own & ~earlier",
+        "lost": "earlier & ~own",
+    }
+    return (
+        sets.where(in_dates(days_before(first, max(days_back)), last))
+        .selectExpr("word", "date", "feed | message AS bits")
+        .repartition("word")
+        .withColumn("days_back", F.explode(F.lit(list(days_back))))
+        .selectExpr("word", "days_back", as_either)
+        .where(in_dates(first, last))
+        .groupBy("word", "date", "days_back")
+        .agg(F.expr("bit_or(own) AS own"), F.expr("bit_or(earlier) AS earlier"))
+        .groupBy("date", "days_back")
+        .agg(*(F.expr(f"sum(bit_count({bits})) AS {name}") for name, bits in counted.items()))
+    )
+
+
 def members(sets: DataFrame, first: date, last: date) -> DataFrame:
     """Each ``user_id`` of one span, with whether they were in either log and came every day."""
     in_span = united(sets.where(in_dates(first, last)).repartition("word"))

@@ -4,9 +4,11 @@ A file is identified by its path, size and time of modification. If any of them
 as another file, of which nothing is known.
 """
 
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybrief.sources import files
 
@@ -18,6 +20,8 @@ IDENTITY_SQL = (
     "_metadata.file_size AS bytes",
     "unix_millis(_metadata.file_modification_time) AS modified",
 )
+# A file's partition, if that is a date, and the id that Spark gives to all files of one write.
+_DATE_AND_WRITE = r"=([\d-]+)/part-\d+-([\da-f-]{36})[^/]*$"
 
 
 def list_files(spark: SparkSession, folder: str, dated: bool = False) -> DataFrame:
@@ -35,3 +39,11 @@ def list_files(spark: SparkSession, folder: str, dated: bool = False) -> DataFra
 def paths_of(listed: DataFrame) -> list[str]:
     """The paths of ``listed`` files for a reader. Spark plans every scan from such a list."""
     return sorted(files.literal(unquote(file)) for (file,) in listed.select("file").collect())
+
+
+def fragmented_dates(spark: SparkSession, folder: str, max_writes: int) -> list[date]:
+    """The dated partitions under ``folder`` whose files come from more than ``max_writes``."""
+    day, write = (F.regexp_extract("file", _DATE_AND_WRITE, group) for group in (1, 2))
+    writes = list_files(spark, folder).groupBy(day).agg(F.count_distinct(write).alias("writes"))
+    found = writes.where(F.col("writes") > max_writes).collect()
+    return sorted(date.fromisoformat(day) for day, _ in found if day)

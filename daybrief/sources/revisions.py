@@ -24,6 +24,17 @@ class DatedTable:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         return sinks.read_stored(spark, f"{folder}/{self.name}", self.schema)
 
+    def replace(self, rows: DataFrame, folder: str, dates: set) -> None:
+        """Make ``rows`` the whole content of these ``dates``, even of those that have none."""
+        spark, path = rows.sparkSession, f"{folder}/{self.name}"
+        if self.is_whole:
+            sinks.overwrite(rows, path)
+            return
+        sinks.replace_partitions(rows, path, "date")
+        vacated = dates - {day for (day,) in rows.select("date").distinct().collect()}
+        empty = partial(sinks.replace_partition, sinks.no_rows(spark, self.schema), path, "date")
+        sinks.side_by_side(spark, [partial(empty, day) for day in vacated])
+
 
 class Revision:
     """New content for some dates of some ``tables`` under one ``folder``.
@@ -31,12 +42,15 @@ class Revision:
     The content is staged beside the tables, and a journal then records what it is to replace. From
     that moment ``publish`` can be repeated until it has run to its end, since it reads only what is
     staged. A job must therefore call it before reading the tables, in case an earlier one stopped.
+    Tables that share a folder but are revised apart need a ``stage`` of their own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *tables: DatedTable):
+    def __init__(
+        self, spark: SparkSession, folder: str, *tables: DatedTable, stage: str = "revision"
+    ):
         self._spark = spark
         self._folder = folder
-        self._stage = f"{folder}/revision"
+        self._stage = f"{folder}/{stage}"
         self._tables = tables
         self._journal = Snapshots(spark, f"{self._stage}/journal", _JOURNAL)
 
@@ -57,23 +71,13 @@ class Revision:
         pending = self._journal.current().collect()
         for table in self._tables:
             if dates := {day for name, day in pending if name == table.name}:
-                self._replace(table, dates)
+                table.replace(table.read(self._spark, self._stage), self._folder, dates)
         if pending:
             self._record(self._journal.read(None))
         for table in self._tables:
             if not table.read(self._spark, self._stage).isEmpty():
                 sinks.overwrite(self._nothing(table), f"{self._stage}/{table.name}")
 
-    def _replace(self, table: DatedTable, dates: set) -> None:
-        rows, path = table.read(self._spark, self._stage), f"{self._folder}/{table.name}"
-        if table.is_whole:
-            sinks.overwrite(rows, path)
-            return
-        sinks.replace_partitions(rows, path, "date")
-        vacated = dates - {day for (day,) in rows.select("date").distinct().collect()}
-        empty = partial(sinks.replace_partition, self._nothing(table), path, "date")
-        sinks.side_by_side(self._spark, [partial(empty, day) for day in vacated])
-
     def _record(self, pending: DataFrame) -> None:
         self._journal.write(pending, (self._journal.latest() or 0) + 1)
 

@@ -99,6 +99,17 @@ def test_a_span_lists_its_users_and_other_dates_stay_unread(spark, sets):
     assert [row[3:] for row in found] == [counts(*span) for span in spans]
 
 
+def test_turnover_equals_the_differences_of_plain_sets(spark, sets):
+    expected = []
+    for day in (DAYS[0] + timedelta(n) for n in range(14)):
+        for back in (1, 7):
+            own, earlier = ({row[0] for row in recount(d, d)} for d in (day, day - timedelta(back)))
+            parts = own, earlier, own & earlier, own - earlier, earlier - own
+            expected += [(day, back, *map(len, parts))] if own or earlier else []
+    with unreadable(data_files(f"{sets}/user_sets/date=1970-01-01")):
+        assert rows_of(audiences.explain_changes(spark, DAYS[0], day, sets)) == expected
+
+
 def test_a_repeated_batch_changes_nothing_and_text_ids_are_refused(spark, logs, sets, output):
     stored, activity = data_files(sets), read_activity(spark, logs)
     audiences.add_activity(activity, sets)
