@@ -2,7 +2,9 @@
 
 A table that a count proves small is broadcast. A larger one stays distributed: the rows are dealt
 into blocks, each block asks for its distinct keys through a join, and receives just those entries.
-A key that every row needs is then asked for once per block, not once per row.
+The keys that most blocks need would be hot in that join. So the first few blocks, which are a random
+share of the rows, name the most used ones, and that head of the table is broadcast instead. Which
+keys make the head affects only the plan.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from daybrief.sources.scratch import materialize
 
 MAX_BROADCAST_ENTRIES = 5_000_000
 BLOCK_BYTES = 16 * MEGABYTE
+HEAD_ENTRIES = 1_000_000
+PROBED_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -40,6 +45,13 @@ class SortedEntries:
         )
         return cls(keys, values, low_bits)
 
+    def merged(self, others: pa.Table) -> "SortedEntries":
+        """These entries and the ``others``, whose keys are new and may come in any order."""
+        keys = np.append(self.keys, others["key"].to_numpy())
+        values = np.append(self.values, others["value"].to_numpy().astype(self.values.dtype))
+        order = np.argsort(keys, kind="stable")
+        return SortedEntries(keys[order], values[order], self.low_bits)
+
     def families(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the keys of each family start, and how many there are."""
         known, offsets = self._families
@@ -78,6 +90,17 @@ class HashTable:
             arrays = SortedEntries.of(self.entries.orderBy("key").toArrow(), low_bits)
             self.shared = entries.sparkSession.sparkContext.broadcast(arrays)
 
+    def by_family(self) -> DataFrame:
+        """The entries with the ``family`` of each."""
+        return self.entries.withColumn("family", F.shiftright("key", self.low_bits))
+
+
+class _Head(NamedTuple):
+    """The most used ``families``, sorted, and all of their ``entries``; some may have none."""
+
+    families: np.ndarray
+    entries: SortedEntries
+
 
 class Lookup(NamedTuple):
     """A table, and the function that names the keys which some rows need from it."""
@@ -97,7 +120,6 @@ def map_with_lookups(
     """Like ``map_chunks``, with one more argument of ``SortedEntries`` for each lookup."""
     shared = [lookup.table.shared for lookup in lookups]
     large = {at: lookup for at, lookup in enumerate(lookups) if shared[at] is None}
-    bits = [lookup.table.low_bits for lookup in lookups]
     if not large:
 
         def with_shared(chunk: pa.Table) -> Columns:
@@ -109,7 +131,7 @@ def map_with_lookups(
         entries = [
             arrays.value
             if arrays
-            else SortedEntries.of(answers.filter(pc.field("table") == at).sort_by("key"), bits[at])
+            else heads[at].value.entries.merged(answers.filter(pc.field("table") == at))
             for at, arrays in enumerate(shared)
         ]
         parts = [pa.table(function(chunk, *entries)) for chunk in chunks(block, chunk_bytes)]
@@ -118,22 +140,49 @@ def map_with_lookups(
 
     count = (rows.agg(F.expr(f"sum({row_bytes})")).first()[0] or 0) // BLOCK_BYTES + 1
     blocks = rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(count)))
-    answers = [_answers(blocks, at, lookup, chunk_bytes) for at, lookup in large.items()]
+    probed = blocks.where(F.col("block") < PROBED_BLOCKS)
+    heads = {at: _head(probed, lookup, chunk_bytes) for at, lookup in large.items()}
+    answers = [_answers(blocks, at, each, heads[at], chunk_bytes) for at, each in large.items()]
     return map_cogroups(blocks, reduce(DataFrame.union, answers), ["block"], with_answers, schema)
 
 
-def _answers(blocks: DataFrame, number: int, lookup: Lookup, chunk_bytes: int) -> DataFrame:
-    """For each block, the entries that it needs from the table with this ``number``."""
+def _head(rows: DataFrame, lookup: Lookup, chunk_bytes: int) -> Broadcast[_Head]:
+    """As many whole families as fit ``HEAD_ENTRIES``, from those that most chunks ask for."""
+    wanted, low_bits = lookup.wanted, lookup.table.low_bits
+
+    def ask(chunk: pa.Table) -> Columns:
+        families, codes = distinct(wanted(chunk) >> low_bits)
+        return {"family": families, "uses": np.bincount(codes)}
+
+    first = (
+        map_chunks(rows, ask, "family long, uses long", chunk_bytes)
+        .groupBy("family")
+        .agg(F.expr("count(*) AS chunks"), F.expr("sum(uses) AS uses"))
+        .join(lookup.table.by_family(), "family", "left")
+        .orderBy(F.desc("chunks"), F.desc("uses"), "family")
+        .limit(HEAD_ENTRIES + 1)
+        .select("family", "key", "value")
+        .toArrow()
+    )
+    if len(first) > HEAD_ENTRIES:
+        first = first.filter(pc.field("family") != first["family"][-1])
+    entries = SortedEntries.of(first.filter(pc.field("key").is_valid()).sort_by("key"), low_bits)
+    return rows.sparkSession.sparkContext.broadcast(_Head(np.unique(first["family"]), entries))
+
+
+def _answers(
+    blocks: DataFrame, number: int, lookup: Lookup, head: Broadcast[_Head], chunk_bytes: int
+) -> DataFrame:
+    """For each block, what it needs beyond the ``head`` of the table with this ``number``."""
     wanted, low_bits = lookup.wanted, lookup.table.low_bits
 
     def ask(block: pa.Table) -> Columns:
         keys = np.concatenate([wanted(chunk) for chunk in chunks(block, chunk_bytes)])
-        families, _ = distinct(keys >> low_bits)
+        families = np.setdiff1d(distinct(keys >> low_bits)[0], head.value.families, True)
         return {"block": pa.repeat(block["block"][0], len(families)), "family": families}
 
-    entries = lookup.table.entries.withColumn("family", F.shiftright("key", low_bits))
     return (
         map_groups(blocks, ["block"], ask, "block long, family long")
-        .join(entries, "family")
+        .join(lookup.table.by_family(), "family")
         .select("block", F.lit(number).alias("table"), "key", F.col("value").cast("double"))
     )
