@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from daybrief.llm.tasks import Columns
 from daybrief.llm.tiles import MAX_PRODUCT, Tiling, as_matrix, each_query, highest, whole_vectors
-from daybrief.operators.ranking import top_rows
 
 # Into how many steps an anchor's columns are divided. Candidates are pruned after each.
 STEPS = 8
@@ -120,8 +119,8 @@ def _first_in_windows(
                 parts.append(np.array(found))
         return dict(zip(_FOUND, np.hstack(parts)))
 
-    by_shard = tiling.meet(anchors, scan, ", ".join(f"{name} long" for name in _FOUND))
-    return top_rows(by_shard, _FOUND[:2], [F.desc("score"), F.asc("vec_id")], count)
+    schema = ", ".join(f"{name} long" for name in _FOUND)
+    return tiling.best(anchors, scan, schema, _FOUND[:2], count)
 
 
 class Survivors(NamedTuple):

@@ -1,13 +1,15 @@
 """Bringing a set of queries together with all vectors, in tiles of bounded size.
 
 The vectors are dealt into shards and the queries into blocks, both by the hash of their id, so no
-label or group of copies can crowd one. A task sees one shard and one block at a time.
+label or group of copies can crowd one. A search sees one shard and one block at a time, which keeps
+its arrays in the cache. Every row is copied to each tile that needs it, so on large inputs a tile
+holds several shards and blocks, and passes on only the best of what they find.
 
 Scores are inner products of whole numbers. They are exact, and so do not depend on the tiling.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,10 +20,15 @@ from pyspark.sql import functions as F
 
 from daybrief.llm import arrays
 from daybrief.llm.tasks import Columns, map_cogroups
+from daybrief.operators.ranking import top_rows
 
 # About how many components a shard and a block hold.
 SHARD_VALUES = 1 << 19
 BLOCK_VALUES = 1 << 20
+# The most shards and blocks in a tile, where that leaves each core of the cluster its tiles.
+TILE_SHARDS = 8
+TILE_BLOCKS = 4
+TILES_PER_CORE = 4
 # Below this, inner products and the bounds on them fit 64 bits.
 MAX_PRODUCT = 2.0**62
 
@@ -29,6 +36,8 @@ MAX_PRODUCT = 2.0**62
 _ROW_VALUES = 16
 _SIZE_CLASS = f"int(ceil(log2(greatest(size(vector), {_ROW_VALUES}))))"
 
+Search = Callable[[pa.Table, pa.Table], Columns]
+
 
 def whole_vectors(rows: DataFrame, scale: int, *required: str) -> DataFrame:
     """``vec_id``, the ``required`` columns, and ``vector``: ``floor(scale * x)`` of ``embedding``.
@@ -77,20 +86,61 @@ class Tiling:
         return cls(vectors.withColumn("shard", shard.cast("int")), max(shards, 1), blocks)
 
     def meet(
-        self, queries: DataFrame, search: Callable[[pa.Table, pa.Table], Columns], schema: str
+        self,
+        queries: DataFrame,
+        search: Search,
+        schema: str,
+        prune: Callable[[pa.Table], pa.Table] = lambda found: found,
     ) -> DataFrame:
-        """Apply ``search`` to each shard, sorted by id, and each block of ``queries``."""
+        """Apply ``search`` to each shard, sorted by id, and each block of ``queries``.
+
+        What a block has found so far in a tile goes through ``prune`` after each further shard.
+        """
         names = [column.split()[0] for column in schema.split(",")]
 
-        def in_tile(shard: pa.Table, block: pa.Table) -> Columns:
-            if not len(shard) or not len(block):
+        def in_tile(held: pa.Table, asking: pa.Table) -> Columns:
+            if not len(held) or not len(asking):
                 return dict.fromkeys(names, [])
-            return search(shard.sort_by("vec_id"), block)
+            (first, *others), parts = _divided(held, "shard"), []
+            for block in _divided(asking, "block"):
+                found = pa.table(search(first, block))
+                for shard in others:
+                    found = prune(pa.concat_tables([found, pa.table(search(shard, block))]))
+                parts.append(found)
+            return dict(zip(names, pa.concat_tables(parts).select(names).columns))
+
+        high, wide = self.tile_shape()
+        held = self.vectors.withColumns(
+            {"band": _band("shard", high), "strip": _each_of(math.ceil(self.blocks / wide))}
+        )
+        asking = queries.withColumn("block", _dealt(self.blocks)).withColumns(
+            {"band": _each_of(math.ceil(self.shards / high)), "strip": _band("block", wide)}
+        )
+        return map_cogroups(held, asking, ["band", "strip"], in_tile, schema)
+
+    def best(
+        self, queries: DataFrame, search: Search, schema: str, by: Sequence[str], count: int
+    ) -> DataFrame:
+        """The first ``count`` rows of each group that ``search`` finds, with their ``place``.
 
-        held = self.vectors.withColumn("block", _each_of(self.blocks))
-        asking = queries.withColumn("block", _dealt(self.blocks))
-        asking = asking.withColumn("shard", _each_of(self.shards))
-        return map_cogroups(held, asking, ["shard", "block"], in_tile, schema)
+        A higher ``score`` comes first, and on a tie the smaller ``vec_id``.
+        """
+
+        def prune(found: pa.Table) -> pa.Table:
+            groups = [(name, "ascending") for name in by]
+            found = found.sort_by([*groups, ("score", "descending"), ("vec_id", "ascending")])
+            runs = arrays.run_offsets(*(found[name].to_numpy() for name in by))
+            return found.filter(arrays.ranges(0, np.diff(runs)) < count)
+
+        by_tile = self.meet(queries, search, schema, prune)
+        return top_rows(by_tile, by, [F.desc("score"), F.asc("vec_id")], count)
+
+    def tile_shape(self) -> tuple[int, int]:
+        """How many shards and how many blocks a tile holds."""
+        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
+        room = max(self.shards * self.blocks // (TILES_PER_CORE * cores), 1)
+        wide = min(TILE_BLOCKS, self.blocks, math.isqrt(room))
+        return min(TILE_SHARDS, self.shards, room // wide), wide
 
 
 def as_matrix(shard: pa.Table) -> np.ndarray:
@@ -122,6 +172,17 @@ def highest(scores: np.ndarray, count: int) -> np.ndarray:
     return places[np.argsort(-scores[places], kind="stable")[:count]]
 
 
+def _divided(rows: pa.Table, column: str) -> list[pa.Table]:
+    """The rows of each value of ``column``, in the order of their ids."""
+    rows = rows.sort_by([(column, "ascending"), ("vec_id", "ascending")])
+    offsets = arrays.run_offsets(rows[column].to_numpy()).tolist()
+    return [rows[start:end] for start, end in pairwise(offsets)]
+
+
+def _band(column: str, size: int) -> Column:
+    return F.expr(f"int({column} DIV {size})")
+
+
 def _dealt(count: int) -> Column:
     return F.expr(f"int(pmod(xxhash64(vec_id), {count}))")
 

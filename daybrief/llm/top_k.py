@@ -20,12 +20,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybrief.llm import arrays
 from daybrief.llm.tasks import Columns
 from daybrief.llm.tiles import Tiling, as_matrix, each_query, highest, whole_vectors
-from daybrief.operators.ranking import top_rows
 
 IMPACT_LEVELS = 64
 # After which shares of a query's postings a proof is attempted.
@@ -69,8 +67,8 @@ def top_matches(
 
     asking = whole_vectors(queries, scale)
     tiling = Tiling.plan(whole_vectors(vectors, scale), asking)
-    by_shard = tiling.meet(asking, search, "query_id long, vec_id long, score long")
-    best = top_rows(by_shard, ["query_id"], [F.desc("score"), F.asc("vec_id")], count)
+    schema = "query_id long, vec_id long, score long"
+    best = tiling.best(asking, search, schema, ["query_id"], count)
     return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 

@@ -66,6 +66,15 @@ def test_odd_rows_give_the_same_as_every_pair_in_any_tiling(spark, monkeypatch,
     assert rows_of(mine_hard_negatives(table, table)) == every_pair(rows)
 
 
+def test_pruning_between_the_shards_of_a_tile_loses_no_tie(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SHARD_VALUES", 200)
+    monkeypatch.setattr(tiles, "BLOCK_VALUES", 2000)
+    monkeypatch.setattr(tiles.Tiling, "tile_shape", lambda _: (5, 2))
+    rows = awkward_embeddings()
+    table = embeddings(spark, rows)
+    assert rows_of(mine_hard_negatives(table, table)) == every_pair(rows)
+
+
 def test_other_settings_and_labels_of_text(spark):
     rows, mining = random_embeddings(2, 150), Mining(2, 3, 55, 100)
     table = embeddings(spark, rows).selectExpr("vec_id", "embedding", "'kind ' || label AS label")

@@ -11,7 +11,7 @@ from daybrief.llm import queries, tiles
 from daybrief.llm.top_k import ImpactIndex, top_matches
 from tests.llm import plain
 from tests.llm.samples import awkward_embeddings, embeddings, random_embeddings
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, shuffle_sizes
 
 
 def every_pair(rows: list[tuple], asking: list[tuple], count: int) -> list[tuple]:
@@ -82,6 +82,27 @@ def test_copies_and_one_long_vector_do_not_crowd_a_tile(spark, monkeypatch):
     assert max(rows_of(sizes))[0] < 4000
 
 
+def test_tiles_of_several_shards_give_the_same_with_far_less_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SHARD_VALUES", 160)
+    monkeypatch.setattr(tiles, "BLOCK_VALUES", 2000)
+    rows, shuffled = random_embeddings(3, 240), []
+    table, expected = embeddings(spark, rows), every_pair(rows, rows, 5)
+    for shape in ((1, 1), (tiles.TILE_SHARDS, tiles.TILE_BLOCKS)):
+        monkeypatch.setattr(tiles.Tiling, "tile_shape", lambda _, shape=shape: shape)
+        found = top_matches(table, table)
+        shuffled.append(sum(map(sum, shuffle_sizes(found))))
+        assert rows_of(found) == expected
+    assert shuffled[1] < shuffled[0] / 2
+
+
+@given(st.integers(1, 10**5), st.integers(1, 10**3))
+def test_a_tile_is_bounded_and_grows_only_while_every_core_has_work(spark, shards, blocks):
+    high, wide = tiles.Tiling(spark.range(0), shards, blocks).tile_shape()
+    wanted = tiles.TILES_PER_CORE * spark.sparkContext.defaultParallelism
+    assert 1 <= high <= tiles.TILE_SHARDS and 1 <= wide <= tiles.TILE_BLOCKS
+    assert shards * blocks / (high * wide) >= min(shards * blocks, wanted)
+
+
 def test_the_sample_table_matches_its_definition(spark, large_tables):
     view = f"WITH embeddings AS (FROM '{large_tables}/embeddings.parquet')"
     sql = f"{view} FROM ({definition_sql(queries.best_matches)})"
