@@ -2,9 +2,9 @@
 
 A table that a count proves small is broadcast. A larger one stays distributed: the rows are dealt
 into blocks, each block asks for its distinct keys through a join, and receives just those entries.
-The keys that most blocks need would be hot in that join. So the first few blocks, which are a random
-share of the rows, name the most used ones, and that head of the table is broadcast instead. Which
-keys make the head affects only the plan.
+The keys that most blocks need would be hot in that join. So the first few blocks, a random share of
+the rows, name the most used ones, and that head of the table is broadcast instead. Which keys make
+the head affects only the plan.
 """
 
 from collections.abc import Callable, Sequence
