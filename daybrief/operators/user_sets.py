@@ -127,7 +127,7 @@ def count_spans(sets: DataFrame, dates: Sequence[date], spans: DataFrame) -> Dat
     placed = spans.withColumns(
         {
             "first_place": _place(listed, first),
-            "last_place": F.size(F.filter(listed, lambda day: day <= last)) - 1,
+            "last_place": F.when(last.isNull(), 0).otherwise(_place(listed, last + 1)) - 1,
         }
     )
     asked = placed.select(_PLACES).where("first_place <= last_place").distinct()
@@ -218,5 +218,9 @@ def _each_bit(words: DataFrame, bits: str) -> DataFrame:
 
 
 def _place(listed: Column, day: Column) -> Column:
-    """Where the first ``listed`` date from ``day`` on is; for null, that is past the end."""
-    return F.size(listed) - F.size(F.filter(listed, lambda each: each >= day))
+    """Where the first ``listed`` date from ``day`` on is; for null, that is past the end.
+
+    Counting with a lambda would take every filter on the result out of generated code.
+    """
+    position = F.array_position(F.sort_array(F.concat(listed, F.array(day))), day)
+    return F.coalesce(position.cast("int") - 1, F.size(listed))

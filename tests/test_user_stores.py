@@ -87,7 +87,9 @@ def test_every_span_equals_a_recount_either_way(spark, sets, monkeypatch, max_ov
     ends = [None, date(1970, 1, 1), *(date(2023, 12, 31) + timedelta(n) for n in range(12))]
     spans = [(first, last) for first in ends for last in ends] + [(DAYS[0], DAYS[1])]
     expected = [(number, *span, *counts(*span)) for number, span in enumerate(spans)]
-    assert rows_of(audiences.count_users(spans_of(spark, spans), sets)) == expected
+    found = audiences.count_users(spans_of(spark, spans), sets)
+    assert rows_of(found) == expected
+    assert "lambdafunction" not in plan_of(found)
 
 
 def test_a_span_lists_its_users_and_other_dates_stay_unread(spark, sets):
