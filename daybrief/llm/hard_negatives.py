@@ -7,7 +7,8 @@ from a bitmap (de Vries, Mamoulis, Nes and Kersten, "Efficient k-NN search on ve
 data", 2002). The scores of those that are left at the end are exact.
 
 The scan runs twice over the same shards: for each anchor's positives, and then for the negatives in
-the windows that their scores set.
+the windows that their scores set. A window that earlier shards have filled starts at the score of
+its last row, so later shards clear their candidates sooner.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.llm.tasks import Columns
-from daybrief.llm.tiles import MAX_PRODUCT, Tiling, as_matrix, each_query, highest, whole_vectors
+from daybrief.llm.tiles import (
+    MAX_PRODUCT,
+    Bars,
+    Tiling,
+    as_matrix,
+    each_query,
+    highest,
+    whole_vectors,
+)
 
 # Into how many steps an anchor's columns are divided. Candidates are pruned after each.
 STEPS = 8
@@ -101,7 +110,7 @@ def _first_in_windows(
 ) -> DataFrame:
     """The first ``count`` rows, by ``place``, in each of the ``windows`` of each anchor."""
 
-    def scan(shard: pa.Table, block: pa.Table) -> Columns:
+    def scan(shard: pa.Table, block: pa.Table, bars: Bars) -> Columns:
         ids, matrix = shard["vec_id"].to_numpy(), as_matrix(shard)
         store, known = ColumnStore.of(matrix), shard["label"].unique()
         labels, own_labels = (
@@ -112,6 +121,7 @@ def _first_in_windows(
             each_query(block, matrix), block["vec_id"].to_numpy(), own_labels, block["windows"]
         ):
             *names, lows, highs = (np.array(field) for field in windows.values.flatten())
+            lows = np.array([bars.get((own, name), low) for name, low in zip(names[0], lows)])
             is_candidate = ((labels == label) == same_label) & (ids != own)
             left = store.scan(anchor, is_candidate, lows, highs, count)
             for *name, best in zip(*names, left.firsts(lows, highs, count)):

@@ -3,7 +3,8 @@
 The vectors are dealt into shards and the queries into blocks, both by the hash of their id, so no
 label or group of copies can crowd one. A search sees one shard and one block at a time, which keeps
 its arrays in the cache. Every row is copied to each tile that needs it, so on large inputs a tile
-holds several shards and blocks, and passes on only the best of what they find.
+holds several shards and blocks, and passes on only the best of what they find. What a query has
+found in a tile's first shards sets the bar for the next, whose search can then stop sooner.
 
 Scores are inner products of whole numbers. They are exact, and so do not depend on the tiling.
 """
@@ -35,8 +36,11 @@ MAX_PRODUCT = 2.0**62
 # What a row costs apart from its components, in the same unit.
 _ROW_VALUES = 16
 _SIZE_CLASS = f"int(ceil(log2(greatest(size(vector), {_ROW_VALUES}))))"
+_BEST_FIRST = (("score", "descending"), ("vec_id", "ascending"))
 
-Search = Callable[[pa.Table, pa.Table], Columns]
+# For each group of results that is already full, the score of its last row.
+Bars = dict[tuple[int, ...], int]
+Search = Callable[[pa.Table, pa.Table, Bars], Columns]
 
 
 def whole_vectors(rows: DataFrame, scale: int, *required: str) -> DataFrame:
@@ -86,28 +90,17 @@ class Tiling:
         return cls(vectors.withColumn("shard", shard.cast("int")), max(shards, 1), blocks)
 
     def meet(
-        self,
-        queries: DataFrame,
-        search: Search,
-        schema: str,
-        prune: Callable[[pa.Table], pa.Table] = lambda found: found,
+        self, queries: DataFrame, visit: Callable[[list[pa.Table], pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """Apply ``search`` to each shard, sorted by id, and each block of ``queries``.
-
-        What a block has found so far in a tile goes through ``prune`` after each further shard.
-        """
+        """Apply ``visit`` to the shards of each tile, sorted by id, and each block of queries."""
         names = [column.split()[0] for column in schema.split(",")]
 
         def in_tile(held: pa.Table, asking: pa.Table) -> Columns:
             if not len(held) or not len(asking):
                 return dict.fromkeys(names, [])
-            (first, *others), parts = _divided(held, "shard"), []
-            for block in _divided(asking, "block"):
-                found = pa.table(search(first, block))
-                for shard in others:
-                    found = prune(pa.concat_tables([found, pa.table(search(shard, block))]))
-                parts.append(found)
-            return dict(zip(names, pa.concat_tables(parts).select(names).columns))
+            shards = _divided(held, "shard")
+            found = pa.concat_tables(visit(shards, block) for block in _divided(asking, "block"))
+            return dict(zip(names, found.select(names).columns))
 
         high, wide = self.tile_shape()
         held = self.vectors.withColumns(
@@ -123,16 +116,24 @@ class Tiling:
     ) -> DataFrame:
         """The first ``count`` rows of each group that ``search`` finds, with their ``place``.
 
-        A higher ``score`` comes first, and on a tie the smaller ``vec_id``.
+        A higher ``score`` comes first, and on a tie the smaller ``vec_id``. A search may leave out
+        the rows below their group's bar. One that equals the bar can still win by its id.
         """
-
-        def prune(found: pa.Table) -> pa.Table:
-            groups = [(name, "ascending") for name in by]
-            found = found.sort_by([*groups, ("score", "descending"), ("vec_id", "ascending")])
-            runs = arrays.run_offsets(*(found[name].to_numpy() for name in by))
-            return found.filter(arrays.ranges(0, np.diff(runs)) < count)
-
-        by_tile = self.meet(queries, search, schema, prune)
+        order = [*((key, "ascending") for key in by), *_BEST_FIRST]
+
+        def in_turn(shards: list[pa.Table], block: pa.Table) -> pa.Table:
+            kept, bars = [], {}
+            for shard in shards:
+                found = pa.table(search(shard, block, bars))
+                rows = pa.concat_tables([*kept, found]).sort_by(order)
+                runs = arrays.run_offsets(*(rows[key].to_numpy() for key in by))
+                places = arrays.ranges(1, np.diff(runs))
+                kept, last = [rows.filter(places <= count)], rows.filter(places == count)
+                *keys, scores = (last[name].to_numpy().tolist() for name in (*by, "score"))
+                bars = dict(zip(zip(*keys), scores))
+            return kept[0]
+
+        by_tile = self.meet(queries, in_turn, schema)
         return top_rows(by_tile, by, [F.desc("score"), F.asc("vec_id")], count)
 
     def tile_shape(self) -> tuple[int, int]:

@@ -7,8 +7,8 @@ Moffat, "Vector-space ranking with effective early termination", 2001).
 
 Terms of the opposite sign can only lower a score, so a vector's accumulator plus the best unread
 segment of every term bounds its score from above. The exact scores of the leaders bound the k-th
-best from below. Reading stops only once the two prove that no untouched vector can get in, and all
-vectors that still could are rescored exactly.
+best from below, as do those from earlier shards. Reading stops only once the two bounds prove that
+no untouched vector can get in, and all vectors that still could are rescored exactly.
 
 A shard's postings are built in the task that reads them: that takes as long as a few dozen queries,
 and less than shuffling them would.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from daybrief.llm import arrays
 from daybrief.llm.tasks import Columns
-from daybrief.llm.tiles import Tiling, as_matrix, each_query, highest, whole_vectors
+from daybrief.llm.tiles import Bars, Tiling, as_matrix, each_query, highest, whole_vectors
 
 IMPACT_LEVELS = 64
 # After which shares of a query's postings a proof is attempted.
@@ -33,6 +33,7 @@ LEADERS_PER_PLACE = 4
 
 # Accumulators are floating-point numbers. Bounds are widened by far more than they can be off.
 _ROUNDING = 1 + 1e-6
+_NO_BAR = np.iinfo(np.int64).min
 
 
 def top_matches(
@@ -52,11 +53,11 @@ def top_matches(
     if count < 1:
         raise ValueError("count must be at least 1")
 
-    def search(shard: pa.Table, block: pa.Table) -> Columns:
+    def search(shard: pa.Table, block: pa.Table, bars: Bars) -> Columns:
         ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
         index = ImpactIndex.of(as_matrix(shard))
         found = [
-            index.search(query, count, ids != own)
+            index.search(query, count, ids != own, bars.get((own,), _NO_BAR))
             for own, query in zip(query_ids, each_query(block, index.vectors))
         ]
         return {
@@ -109,8 +110,10 @@ class ImpactIndex:
         by_term = np.searchsorted(terms, np.arange(2 * vectors.shape[1] + 1))
         return cls(vectors, rows[order], by_segment, impacts, by_term)
 
-    def search(self, query: np.ndarray, count: int, is_candidate: np.ndarray) -> Matches:
-        """The ``count`` candidates of the highest score; the earlier row wins a tie."""
+    def search(
+        self, query: np.ndarray, count: int, is_candidate: np.ndarray, bar: int = _NO_BAR
+    ) -> Matches:
+        """The ``count`` best candidates that score ``bar`` or more; the earlier row wins a tie."""
         reader = _Reader(self, query)
         totals = np.where(is_candidate, 0.0, -np.inf)
         wanted = min(count, np.count_nonzero(is_candidate))
@@ -118,7 +121,8 @@ class ImpactIndex:
         for share in PROOF_POINTS if wanted else ():
             totals += reader.read_up_to(share)
             leaders = highest(totals, LEADERS_PER_PLACE * wanted)
-            to_beat = np.sort(self.vectors[leaders[is_candidate[leaders]]] @ query)[-wanted]
+            exact = np.sort(self.vectors[leaders[is_candidate[leaders]]] @ query)
+            to_beat = max(exact[-wanted], bar)
             unread = reader.most_left_to_add()
             possible = np.flatnonzero((totals + unread) * _ROUNDING >= to_beat)
             # With the proof in hand, reading on still pays while it is cheaper than rescoring.
@@ -126,6 +130,7 @@ class ImpactIndex:
                 break
         scores = self.vectors[possible] @ query
         best = highest(scores, count)
+        best = best[scores[best] >= bar]
         return Matches(possible[best], scores[best], reader.postings_read, len(possible))
 
 

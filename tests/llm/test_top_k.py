@@ -1,6 +1,7 @@
 """The exact search by inner product, against scoring every pair."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -33,6 +34,10 @@ def test_a_shard_gives_the_true_best_whatever_the_signs_and_ties(data, rows, wid
     expected = sorted((-int(matrix[row] @ query), row) for row in np.flatnonzero(is_candidate))
     assert list(zip(-found.scores, found.rows)) == expected[:count]
 
+    bar = data.draw(st.sampled_from((matrix @ query).tolist())) + data.draw(st.integers(-1, 1))
+    found = ImpactIndex.of(matrix).search(query, count, is_candidate, bar)
+    assert found.rows.tolist() == [row for lower, row in expected[:count] if -lower >= bar]
+
 
 def test_skewed_impacts_are_proved_early_and_few_vectors_are_rescored():
     matrix = (np.random.default_rng(1).pareto(1.5, (5000, 40)) * 4).clip(0, 600).astype(np.int64)
@@ -54,6 +59,23 @@ def test_odd_rows_give_the_same_as_every_pair_in_any_tiling(spark, monkeypatch,
     assert rows_of(top_matches(table, table)) == every_pair(rows, rows, 5)
 
 
+def test_the_bar_from_earlier_shards_saves_postings_and_rescoring():
+    matrix = (np.random.default_rng(1).pareto(1.5, (8000, 40)) * 4).clip(0, 600).astype(np.int64)
+    index, earlier, everyone = ImpactIndex.of(matrix[:1000]), matrix[1000:-50], np.ones(1000, bool)
+    alone = [index.search(query, 5, everyone) for query in matrix[-50:]]
+    barred = [index.search(q, 5, everyone, np.sort(earlier @ q)[-5]) for q in matrix[-50:]]
+    assert sum(each.postings_read for each in barred) < sum(each.postings_read for each in alone)
+    assert sum(each.rescored for each in barred) < sum(each.rescored for each in alone)
+
+
+def test_a_later_shard_wins_a_tie_with_the_bar_by_its_id(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SHARD_VALUES", 200)
+    monkeypatch.setattr(tiles.Tiling, "tile_shape", lambda _: (8, 1))
+    rows = awkward_embeddings()
+    table = embeddings(spark, rows)
+    assert rows_of(top_matches(table, table)) == every_pair(rows, rows, 5)
+
+
 def test_too_few_candidates_are_all_returned_even_below_zero(spark):
     table = embeddings(spark, [(1, [1.0, 0.0], 0), (2, [-1.0, 0.0], 0), (3, [0.0, 1.0], 0)])
     found = top_matches(table, table.where("vec_id = 1"))
@@ -76,9 +98,11 @@ def test_copies_and_one_long_vector_do_not_crowd_a_tile(spark, monkeypatch):
     monkeypatch.setattr(tiles, "SHARD_VALUES", 3200)
     rows = [(number, [0.5] * 16, 0) for number in range(2000)] + [(-1, [0.5] * 3000, 0)]
     vectors = tiles.whole_vectors(embeddings(spark, rows), 256)
-    sizes = tiles.Tiling.plan(vectors, vectors).meet(
-        vectors, lambda shard, block: {"size": [tiles.as_matrix(shard).size]}, "size long"
-    )
+
+    def measure(shards: list[pa.Table], _: pa.Table) -> pa.Table:
+        return pa.table({"size": [tiles.as_matrix(shard).size for shard in shards]})
+
+    sizes = tiles.Tiling.plan(vectors, vectors).meet(vectors, measure, "size long")
     assert max(rows_of(sizes))[0] < 4000
 
 
