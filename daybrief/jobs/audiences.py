@@ -4,24 +4,30 @@ A batch appends only the users that a date does not have yet, and readers take t
 files. A batch rewrites nothing, so batches may come in any order, overlap, repeat or stop halfway.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybrief.functions.dates import on_dates
+from daybrief.functions.dates import LOOKBACK_DAYS, WINDOW_DAYS, on_dates
 from daybrief.jobs.arrivals import take_arrivals
 from daybrief.jobs.upkeep import UserStore
-from daybrief.operators import user_sets
+from daybrief.operators import set_algebra, user_sets
+from daybrief.operators.set_algebra import Active, Audience
 from daybrief.sources import files
 from daybrief.sources.revisions import DatedTable
+from daybrief.sources.scope import Scope
 from daybrief.sources.scratch import Scratch
 from daybrief.sources.sinks import partitioned_writer
 from daybrief.sources.tables import Source
 
 USER_SETS = DatedTable("user_sets", "word bigint, feed bigint, message bigint, date date")
 
+# On how many days of a span somebody must come for it to be a habit.
+HABIT_DAYS = 4
+MONTH_DAYS = 28
+
 
 class StoredSets(UserStore):
     """The sets under a folder, to erase users from and to compact."""
@@ -80,6 +86,46 @@ def explain_changes(
     return user_sets.turnover(_stored(spark, output), first, last, days_back)
 
 
+def lifecycle(run_date: date) -> dict[str, Audience]:
+    """The usual audiences of a run: its window against the month and the lookback before that."""
+    window = Scope.of_run(run_date, WINDOW_DAYS).dates
+    month = Scope.of_run(window[0], MONTH_DAYS).dates
+    earlier = Scope.of_run(window[0], LOOKBACK_DAYS - WINDOW_DAYS).dates
+    present, known = Active(*window), Active(*earlier)
+    readers, writers = Active(*window, "feed"), Active(*window, "message")
+    return {
+        "new": present - known,
+        "returned": (present & known) - Active(*month),
+        "regular": Active(*window, min_days=HABIT_DAYS),
+        "lapsed": Active(*month, min_days=HABIT_DAYS) - present,
+        "feed_only": readers - writers,
+        "messenger_only": writers - readers,
+        "took_up_messenger": (writers & known) - Active(*earlier, "message"),
+    }
+
+
+def list_members(spark: SparkSession, audiences: Mapping[str, Audience], output: str) -> DataFrame:
+    """The users of each named audience."""
+    return set_algebra.members(_stored(spark, output), audiences)
+
+
+def count_overlaps(
+    spark: SparkSession, audiences: Mapping[str, Audience], output: str
+) -> DataFrame:
+    """The size of each named audience, and how many users it shares with each other."""
+    return set_algebra.overlaps(_stored(spark, output), audiences)
+
+
+def count_frequency(spark: SparkSession, first: date, last: date, output: str) -> DataFrame:
+    """How many users came on one day of a span, how many on two, and so on."""
+    return set_algebra.frequency(_stored(spark, output), first, last)
+
+
+def follow_cohorts(spark: SparkSession, first: date, last: date, output: str) -> DataFrame:
+    """The users first seen on each date of a span, and how many of them came on each later one."""
+    return set_algebra.cohorts(_stored(spark, output), first, last)
+
+
 def _stored(spark: SparkSession, output: str) -> DataFrame:
     if not files.exists(spark, _path(output)):
         raise FileNotFoundError(f"{output} holds no sets of users yet")

@@ -262,6 +262,34 @@ def audience_turnover(
     return audiences.explain_changes(spark, *Scope.of_run(run_date, LOOKBACK_DAYS).dates, output)
 
 
+def lifecycle_audiences(
+    spark: SparkSession, location: Source, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Who is new, has returned, is regular or has lapsed, and in which service, from daily sets."""
+    output = _stored_in_two_batches(spark, location, run_date, audiences.add_activity)
+    return audiences.list_members(spark, audiences.lifecycle(run_date), output)
+
+
+def audience_overlaps(
+    spark: SparkSession, location: Source, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The exact size of each lifecycle audience, and the users that any two of them share."""
+    output = _stored_in_two_batches(spark, location, run_date, audiences.add_activity)
+    return audiences.count_overlaps(spark, audiences.lifecycle(run_date), output)
+
+
+def visit_frequency(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """The users of a run's lookback by their number of active days, from stored daily sets."""
+    output = _stored_in_two_batches(spark, location, run_date, audiences.add_activity)
+    return audiences.count_frequency(spark, *Scope.of_run(run_date, LOOKBACK_DAYS).dates, output)
+
+
+def lookback_cohorts(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
+    """The users first seen on each date of a lookback and their return, from stored daily sets."""
+    output = _stored_in_two_batches(spark, location, run_date, audiences.add_activity)
+    return audiences.follow_cohorts(spark, *Scope.of_run(run_date, LOOKBACK_DAYS).dates, output)
+
+
 def audience_erasure(spark: SparkSession, location: Source, run_date: date = RUN_DATE) -> DataFrame:
     """Daily active and first-seen users, from sets and a calendar that accounts were erased from.
 

@@ -55,6 +55,12 @@ def united(sets: DataFrame) -> DataFrame:
     return sets.groupBy("word", "date").agg(*either)
 
 
+def each_bit(words: DataFrame, bits: str) -> DataFrame:
+    """One row for each ``bit`` that is set in the SQL expression ``bits``."""
+    all_bits = words.withColumn("bit", F.expr("explode(sequence(0, 63))"))
+    return all_bits.where(f"getbit({bits}, bit) = 1")
+
+
 def difference(sets: DataFrame, known: DataFrame) -> DataFrame:
     """The users in ``sets`` that are not ``known`` for the same date and log."""
     known = united(known).toDF("word", "date", "known_feed", "known_message")
@@ -108,7 +114,7 @@ def members(sets: DataFrame, first: date, last: date) -> DataFrame:
     """Each ``user_id`` of one span, with whether they were in either log and came every day."""
     in_span = united(sets.where(in_dates(first, last)).repartition("word"))
     words = in_span.groupBy("word").agg(*_combined(str((last - first).days + 1)))
-    return _each_bit(words, "users").selectExpr(
+    return each_bit(words, "users").selectExpr(
         "shiftleft(word, 6) | bit AS user_id",
         "getbit(users_feed, bit) = 1 AS in_feed",
         "getbit(users_message, bit) = 1 AS in_messages",
@@ -179,7 +185,7 @@ def _in_one_sweep(by_word: DataFrame, listed: Column, starts: DataFrame) -> Data
 
     streak = F.max(F.expr("if(users < date, date, NULL)")).over(own_days)
     tallies = (
-        _each_bit(by_word, "feed | message")
+        each_bit(by_word, "feed | message")
         .withColumns(dict(zip(COUNTS, map(day_after_last, ("feed", "message", "feed | message")))))
         .withColumn("every_day_users", streak)
         .unpivot("date", list(COUNTS), "measure", "since")
@@ -212,11 +218,6 @@ def _combined(days: str) -> list[Column]:
     ]
 
 
-def _each_bit(words: DataFrame, bits: str) -> DataFrame:
-    all_bits = words.withColumn("bit", F.expr("explode(sequence(0, 63))"))
-    return all_bits.where(f"getbit({bits}, bit) = 1")
-
-
 def _place(listed: Column, day: Column) -> Column:
     """Where the first ``listed`` date from ``day`` on is; for null, that is past the end.
 
