@@ -6,6 +6,7 @@ kilobytes each, so it is known what has been published, and a bad one can be tak
 """
 
 import hashlib
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import reduce
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybrief import __version__
-from daybrief.jobs.report import prepare_both_reports
+from daybrief.jobs.report import ReportRun, prepare_both_reports
 from daybrief.plans.catalog import REPORTS
 from daybrief.sources import files
 from daybrief.sources.editions import Edition, Editions
@@ -36,9 +37,16 @@ def refresh_reports(
     nothing is written. The options are those of ``jobs.report.prepare_report``.
     """
     runs = prepare_both_reports(spark, run_date, location, strict, loaded_before, calendar)
+    return publish_runs(runs, output, loaded_before)
+
+
+def publish_runs(
+    runs: Sequence[ReportRun], output: str, loaded_before: datetime | None = None
+) -> Edition:
+    """The edition that holds these ``runs`` of one date: the current one, or else a new one."""
     figures = repr([__version__, *(run.days for run in runs)])
     digest = hashlib.sha256(figures.encode()).hexdigest()
-    editions = editions_of(spark, output, run_date)
+    editions = editions_of(runs[0].metrics.sparkSession, output, runs[0].run_date)
     current = editions.current()
     if current and current.facts["digest"] == digest:
         return current

@@ -5,6 +5,7 @@ outbox is emptied first and written last, so a sender that finds items in it can
 behind them.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -118,8 +119,21 @@ def prepare_both_reports(
 ) -> tuple[ReportRun, ReportRun]:
     """The runs of the feed and the app report, the first derived from the second's daily table."""
     counted = _daily_table(spark, APP, run_date, location, strict, loaded_before, calendar)
-    feed_days = series.feed_daily_from(counted, *audit.row_counts(FEED))
-    return _run_of(feed_days, FEED, run_date, strict), _run_of(counted, APP, run_date, strict)
+    return _both_runs_of(counted, run_date, strict)
+
+
+def prepare_many_runs(
+    spark: SparkSession, run_dates: Collection[date], location: Source
+) -> dict[date, tuple[ReportRun, ReportRun]]:
+    """Both reports for each of ``run_dates``, computed together. Gaps are left to the caller."""
+    if not run_dates:
+        return {}
+    daily = inputs.app_days_by_run(spark, location, run_dates, audit.row_counts(APP))
+    counted = spark.createDataFrame(daily.toArrow(), daily.schema)
+    return {
+        day: _both_runs_of(counted.where(counted.run_date == day).drop("run_date"), day, False)
+        for day in sorted(run_dates)
+    }
 
 
 def prepare_report(
@@ -171,6 +185,11 @@ def _daily_table(
     return spark.createDataFrame(daily.toArrow(), daily.schema)
 
 
+def _both_runs_of(counted: DataFrame, run_date: date, strict: bool) -> tuple[ReportRun, ReportRun]:
+    feed_days = series.feed_daily_from(counted, *audit.row_counts(FEED))
+    return _run_of(feed_days, FEED, run_date, strict), _run_of(counted, APP, run_date, strict)
+
+
 def _run_of(counted: DataFrame, report: Report, run_date: date, strict: bool) -> ReportRun:
     daily = counted.drop(*audit.row_counts(report)).coalesce(1)
     metrics = series.complete_days(daily, report)

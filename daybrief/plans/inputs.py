@@ -52,6 +52,21 @@ def app_days(
     return series.app_daily(activity, run_date, only=only, row_counts=row_counts, history=history)
 
 
+def app_days_by_run(
+    spark: SparkSession,
+    location: Source,
+    run_dates: Collection[date],
+    row_counts: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The app report's daily tables of several runs, with no more scans than one of them takes."""
+    last_run, apart = max(run_dates), (max(run_dates) - min(run_dates)).days
+    windows, lookbacks = (
+        read_counted_activity(spark, for_run(location, last_run, apart + days))
+        for days in (WINDOW_DAYS, LOOKBACK_DAYS)
+    )
+    return series.app_daily_by_run(windows, lookbacks, run_dates, row_counts)
+
+
 def _window(
     spark: SparkSession, location: Source, run_date: date, loaded_before: datetime | None
 ) -> Location:

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.functions import measures as m
-from daybrief.functions.dates import LOOKBACK_DAYS, WINDOW_DAYS, on_dates
+from daybrief.functions.dates import LOOKBACK_DAYS, WINDOW_DAYS, days_before, on_dates
 from daybrief.operators.activity import dated, last_days
-from daybrief.operators.newcomers import first_seen
+from daybrief.operators.newcomers import first_seen, new_users_by_run
 from daybrief.operators.totals import count_tallies, tally_ids
 from daybrief.plans.catalog import Report
 
 FEED_COLUMNS = ("users_feed", "views", "likes", "ctr", "events", "posts", "lpu")
 MESSAGE_COLUMNS = ("users_message", "messages", "mpu")
+APP_COLUMNS = (*FEED_COLUMNS, *MESSAGE_COLUMNS, "new_users", "users", "events_app")
 
 _STAND_INS = "stand_ins"
 
@@ -110,11 +111,30 @@ def app_daily(
     """
     window = last_days(activity, run_date, window_days)
     lookback = activity if history is None else history
-    metrics = (*FEED_COLUMNS, *MESSAGE_COLUMNS, "new_users", "users", "events_app")
     return (
         app_totals(window if only is None else window.where(on_dates(only)), row_counts)
         .join(new_users(lookback, run_date, window_days, lookback_days), "date", "left")
-        .select("date", *metrics, *(row_counts or ()))
+        .select("date", *APP_COLUMNS, *(row_counts or ()))
+    )
+
+
+def app_daily_by_run(
+    activity: DataFrame,
+    history: DataFrame,
+    run_dates: Collection[date],
+    row_counts: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Per ``run_date``, its ``app_daily``. A date that several runs show is counted only once."""
+    ages = range(1, WINDOW_DAYS + 1)
+    shown = {days_before(run_date, age) for run_date in run_dates for age in ages}
+    newcomers = new_users_by_run(history, min(run_dates), max(run_dates))
+    return (
+        app_totals(dated(activity).where(on_dates(shown)), row_counts)
+        .withColumn("age", F.explode(F.lit(list(ages))))
+        .withColumn("run_date", F.date_add("date", "age"))
+        .where(F.col("run_date").isin(list(run_dates)))
+        .join(newcomers, ["run_date", "date"], "left")
+        .select("run_date", "date", *APP_COLUMNS, *(row_counts or ()))
     )
 
 

@@ -6,12 +6,14 @@ that is new or has changed since the last update is always read, so a stale inde
 """
 
 from collections.abc import Callable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.functions.clock import wall_clock
+from daybrief.functions.dates import in_dates
 from daybrief.sources.inventory import IDENTITY, IDENTITY_SCHEMA, IDENTITY_SQL, list_files, paths_of
 from daybrief.sources.schemas import Table, conform
 from daybrief.sources.scope import Scope
@@ -86,6 +88,20 @@ class FileIndex:
         (columns,) = entries.selectExpr("max_by(columns, modified)").first()
         return no_rows(self._spark, columns or self._table.ddl)
 
+    def date_digests(self, first: date, last: date) -> dict[date, int]:
+        """For each date of a span that has rows, a hash of which indexed files hold them.
+
+        It changes when an update finds such a file added, changed or removed.
+        """
+        digests = (
+            self.entries()
+            .select(F.explode("dates").alias("date"), F.xxhash64(*IDENTITY).alias("identity"))
+            .where(in_dates(first, last))
+            .groupBy("date")
+            .agg(F.bit_xor("identity"))
+        )
+        return dict(digests.collect())
+
     def _describe(self, listed: DataFrame, stored: DataFrame) -> DataFrame:
         """An entry for each ``listed`` file, from the times of its ``stored`` rows."""
         kinds = {name.lower(): kind for name, kind in stored.dtypes}
