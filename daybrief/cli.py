@@ -20,6 +20,7 @@ from daybrief.jobs import (
     layout,
     refresh,
     repair,
+    restate,
     user_calendar,
     user_totals,
 )
@@ -117,6 +118,12 @@ def _editions(spark: SparkSession, location: Location, given: Arguments) -> None
     _show_or_write(changes.orderBy("edition", "report", "metric"), None)
 
 
+def _restate(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Correct the editions whose log files have changed since, as the --index tells."""
+    done = restate.restate_runs(spark, location, given.output, given.first, not given.allow_gaps)
+    print(f"{len(done.recomputed)} runs recomputed, {len(done.corrected)} corrected")
+
+
 def _deliver(spark: SparkSession, location: Location, given: Arguments) -> None:
     """Hand the pending outboxes in --input over to the destination folder --output."""
     courier = delivery.Courier(spark, location.root, given.output)
@@ -221,6 +228,24 @@ def _audience(spark: SparkSession, location: Location, given: Arguments) -> None
     _show_or_write(users, given.output)
 
 
+def _lifecycle(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """List a run's new, returned, regular and lapsed users from the sets in --input."""
+    answer = audiences.count_overlaps if given.counts else audiences.list_members
+    _show_or_write(answer(spark, audiences.lifecycle(given.run_date), location.root), given.output)
+
+
+def _frequency(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Count the users of a span by their number of active days, from the sets in --input."""
+    counts = audiences.count_frequency(spark, given.first, given.last, location.root)
+    _show_or_write(counts, given.output)
+
+
+def _cohorts(spark: SparkSession, location: Location, given: Arguments) -> None:
+    """Follow the users first seen on each date of a span, from the sets in --input."""
+    cohorts = audiences.follow_cohorts(spark, given.first, given.last, location.root)
+    _show_or_write(cohorts, given.output)
+
+
 def _calendar(spark: SparkSession, location: Location, given: Arguments) -> None:
     """Add the newly loaded rows to the users' active days, which are stored in buckets by user."""
     user_calendar.catch_up(spark, location, given.output, given.buckets)
@@ -271,8 +296,8 @@ def _show_or_write(result: DataFrame, output: str | None) -> None:
 
 
 def _usage_problem(given: Arguments) -> str | None:
-    if given.command == "index" and given.index is None:
-        return "index needs --index"
+    if given.command in ("index", "restate") and given.index is None:
+        return f"{given.command} needs --index"
     if given.command == "stream" and given.job == "new-users" and given.run_date is None:
         return "new-users needs --run-date"
     if given.command == "query" and given.run_date is not None:
@@ -315,17 +340,24 @@ def _parser() -> argparse.ArgumentParser:
     editions = command(_editions, in_place=True)
     editions.add_argument("--run-date", required=True, **a_date)
     editions.add_argument("--restore", type=int, metavar="EDITION")
+    correct = command(_restate)
+    correct.add_argument("--first", required=True, help="earliest run date to correct", **a_date)
+    correct.add_argument("--allow-gaps", action="store_true", help="print n/a for missing days")
     command(_deliver).add_argument("--pause", type=float, default=300, help="seconds until a retry")
 
     rebuild = command(_backfill)
     rebuild.add_argument("report", choices=REPORTS)
-    for each in (rebuild, command(_audience, stores=False)):
+    over_a_span = [command(run, stores=False) for run in (_audience, _frequency, _cohorts)]
+    for each in (rebuild, *over_a_span):
         each.add_argument("--first", required=True, **a_date)
         each.add_argument("--last", required=True, **a_date)
 
     command(_user_sets)
     spans = command(_spans, stores=False)
     spans.add_argument("--spans", required=True, help="Parquet table of first_date and last_date")
+    stages = command(_lifecycle, stores=False)
+    stages.add_argument("--run-date", required=True, **a_date)
+    stages.add_argument("--counts", action="store_true", help="give sizes and overlaps, not users")
     command(_calendar).add_argument("--buckets", type=int, help="fixed by the first run")
 
     command(_index, in_place=True)
