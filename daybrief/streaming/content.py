@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from daybrief.functions import measures as m
 from daybrief.functions.clock import HOUR, MINUTE, floor_to, from_micros, to_micros
 from daybrief.operators.activity import identified
+from daybrief.operators.portions import aggregate_in_portions, in_portions
 from daybrief.operators.ranking import top_rows
-from daybrief.operators.skew import broadcast_if_small
+from daybrief.operators.skew import Salting, broadcast_if_small
 from daybrief.operators.user_sets import BIT, WORD, require_whole_ids
 from daybrief.sources.scratch import cached
 from daybrief.sources.sinks import Snapshots, no_rows
@@ -24,6 +25,7 @@ _CELL = ["user_id", "post_id", "slot"]
 _VIEWER_WORD = ["post_id", "word", "slot", "date"]
 # How far apart two quarter hours of one window can start.
 _TRENDING_REACH = TRENDING_WINDOW - TRENDING_STEP
+_WINDOWS_PER_SLOT = TRENDING_WINDOW // TRENDING_STEP
 
 
 def keep_trending_posts(feed: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -51,7 +53,7 @@ def keep_trending_posts(feed: DataFrame, folder: str, every: str | None = None)
     def handle(batch: DataFrame, number: int) -> None:
         with cached(_united(batch)) as arrived:
             known = _next_to(arrived, journal, number, ["post_id"], _TRENDING_REACH, TRENDING_STEP)
-            with cached(_new_viewers(arrived, known) if number else arrived) as new:
+            with cached(known), cached(_new_viewers(arrived, known) if number else arrived) as new:
                 # The leaders come first, while no date of the journal can be half rewritten.
                 table.add(_leaders(_recounted(new, known)), number)
                 journal.add(new, number)
@@ -98,7 +100,7 @@ def keep_view_conversion(feed: DataFrame, folder: str, every: str | None = None)
 
 
 def _united(viewers: DataFrame, name: str = "bits") -> DataFrame:
-    return viewers.groupBy(_VIEWER_WORD).agg(F.bit_or("bits").alias(name))
+    return aggregate_in_portions(viewers, _VIEWER_WORD, F.bit_or("bits").alias(name))
 
 
 def _new_viewers(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -112,13 +114,24 @@ def _new_viewers(arrived: DataFrame, known: DataFrame) -> DataFrame:
 def _recounted(new: DataFrame, known: DataFrame) -> DataFrame:
     """All viewers of each post in the windows in which it has ``new`` ones.
 
-    Words are shuffled before they are copied to their windows, and divide a busy post among tasks.
+    Words are shuffled before they are copied to their windows, into as many tasks as the copies
+    need. An ordinary post is counted within one task; a busy one is divided by its words.
     """
+    words = new.withColumn("is_new", F.lit(True)).unionByName(
+        known.withColumn("is_new", F.lit(False))
+    )
+    salting = Salting.measure(words, "post_id")
+    busy, ordinary = salting.split(words)
+    counts = _window_viewers(ordinary, ["post_id"], salting.rows)
+    if salting.hot:
+        counts = counts.unionByName(_window_viewers(busy, ["post_id", "word"], busy.count()))
+    return counts
+
+
+def _window_viewers(words: DataFrame, divided_by: list[str], size: int) -> DataFrame:
     starts = f"explode(sequence(slot - {_TRENDING_REACH}, slot, {TRENDING_STEP}))"
     return (
-        new.withColumn("is_new", F.lit(True))
-        .unionByName(known.withColumn("is_new", F.lit(False)))
-        .repartition("post_id", "word")
+        in_portions(words, divided_by, _WINDOWS_PER_SLOT * size)
         .withColumn("start", F.expr(starts))
         .groupBy("post_id", "word", "start")
         .agg(F.expr("bit_or(bits) AS bits"), F.expr("bool_or(is_new) AS is_new"))
