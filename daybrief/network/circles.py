@@ -3,6 +3,9 @@
 Every user repeatedly joins the circle to which their conversations tie them most strongly
 (Raghavan, Albert and Kumara, 2007). Weights are whole numbers and all choices follow hashes, so the
 circles are the same on every run and any cluster.
+
+Tables with a row per user are joined by shuffle. Only the short lists of users who are still on the
+move are broadcast, which saves the late steps from shuffling all ties.
 """
 
 from dataclasses import replace
@@ -16,7 +19,7 @@ from daybrief.functions.dates import days_before, in_days_before
 from daybrief.network.edges import conversations
 from daybrief.operators.activity import identified, last_days
 from daybrief.operators.components import both_directions
-from daybrief.operators.skew import Salting
+from daybrief.operators.skew import Salting, broadcast_or_shuffle, shuffled
 from daybrief.sources.scratch import Scratch
 
 # An account with more contacts than a person can keep up has its pull on each divided accordingly,
@@ -38,20 +41,20 @@ def circle_members(messages: DataFrame) -> DataFrame:
     strength = "ceil(1000 * if(is_mutual, 2, 1) * log1p(messages))"
     standing = f"ceil(100000 * least(1, {PERSONAL_CONTACTS} / contacts))"
     ties = scratch.save(
-        salting.join(edges, contacts).selectExpr(
+        salting.join(edges, shuffled(contacts)).selectExpr(
             "node", "neighbour", "messages", f"{strength} * {standing} AS pull"
         )
     )
     labels = _propagate(ties, salting, scratch)
     by_circle = (
-        salting.join(ties, labels.selectExpr("node AS neighbour", "label AS their_label"))
+        salting.join(ties, shuffled(labels).selectExpr("node AS neighbour", "label AS their_label"))
         .groupBy("node", F.expr("their_label AS label"))
         .agg(F.expr("count(*) AS contacts_inside"), F.expr("sum(messages) AS messages_inside"))
     )
     overall = ties.groupBy("node").agg(F.expr("count(*) AS contacts"), *m.sums("messages"))
     return (
-        labels.join(overall, "node")
-        .join(by_circle, ["node", "label"], "left")
+        labels.join(shuffled(overall), "node")
+        .join(shuffled(by_circle), ["node", "label"], "left")
         .fillna(0, ["contacts_inside", "messages_inside"])
         .withColumnsRenamed({"node": "user_id", "label": "circle_id"})
     )
@@ -73,7 +76,7 @@ def circle_report(messages: DataFrame, run_date: date) -> DataFrame:
     )
     return (
         circle_members(messages)
-        .join(recent, "user_id", "left")
+        .join(shuffled(recent), "user_id", "left")
         .groupBy("circle_id")
         .agg(
             F.expr("count(*) AS members"),
@@ -97,15 +100,16 @@ def _propagate(ties: DataFrame, salting: Salting, scratch: Scratch) -> DataFrame
     step, as two friends would otherwise swap labels for ever.
     """
     closest = F.least("node", F.expr("max_by(neighbour, struct(pull, neighbour))")).alias("label")
-    labels = scratch.save(ties.groupBy("node").agg(closest))
+    labels = scratch.save(ties.groupBy("node").agg(closest, F.expr("count(*) AS contacts")))
     open_ties = ties
     for step in range(SAFETY_STEPS):
+        current = shuffled(labels.select("node", "label", "contacts"))
         drawn = (
-            salting.join(open_ties, labels.selectExpr("node AS neighbour", "label AS theirs"))
+            salting.join(open_ties, current.selectExpr("node AS neighbour", "label AS theirs"))
             .groupBy("node", "theirs")
             .agg(*m.sums("pull"))
-            .join(labels.select("node", "label"), "node", "right")
-            .groupBy("node", "label")
+            .join(current, "node", "right")
+            .groupBy("node", "label", "contacts")
             .agg(F.expr("max_by(theirs, struct(pull, theirs = label, xxhash64(theirs))) AS best"))
         )
         moves = f"best <> label AND pmod(xxhash64({step}, node), 3) > 0"
@@ -113,16 +117,22 @@ def _propagate(ties: DataFrame, salting: Salting, scratch: Scratch) -> DataFrame
             labels,
             drawn.selectExpr(
                 "node",
+                "contacts",
                 f"if({moves}, best, label) AS label",
                 "best <> label AS was_unsettled",
                 f"{moves} AS has_moved",
             ),
         )
         unsettled = labels.where("was_unsettled")
-        if unsettled.isEmpty():
+        waiting, reached = unsettled.selectExpr(
+            "count(*)", "sum(if(has_moved, contacts, 0))"
+        ).first()
+        if not waiting:
             return labels.select("node", "label")
         movers = unsettled.where("has_moved").selectExpr("node AS neighbour")
-        disturbed = salting.join(ties, movers, "left_semi").select("node")
-        frontier = disturbed.union(unsettled.select("node")).distinct()
+        disturbed = salting.join(ties, broadcast_or_shuffle(movers, waiting), "left_semi")
+        frontier = broadcast_or_shuffle(
+            disturbed.select("node").union(unsettled.select("node")).distinct(), waiting + reached
+        )
         open_ties = replace(salting, key="node").join(ties, frontier, "left_semi")
     raise RuntimeError(f"the circles have not settled after {SAFETY_STEPS} steps")

@@ -141,5 +141,18 @@ def broadcast_if_small(rows: DataFrame, derived_from: DataFrame | None = None) -
     return F.broadcast(rows) if _is_small(rows if derived_from is None else derived_from) else rows
 
 
+def broadcast_or_shuffle(rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark ``at_most`` so many narrow ``rows`` for broadcast if few, and as ``shuffled`` if not."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else shuffled(rows)
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep both sides of the next join of ``rows`` away from the driver.
+
+    Spark would broadcast by compressed size, by which millions of ids can pass for a small table.
+    """
+    return rows.hint("merge")
+
+
 def _is_small(rows: DataFrame) -> bool:
     return rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS

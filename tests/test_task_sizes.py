@@ -104,3 +104,22 @@ def test_a_mass_of_copies_is_folded_before_the_shuffle_even_under_a_null_key(spa
 
 def test_trending_posts_are_counted_in_small_tasks(spark, tmp_path):
     assert_right_in_small_tasks(spark, tmp_path, "stream_trending_posts")
+
+
+@pytest.fixture
+def chains_of_friends(tmp_path) -> str:
+    """A hundred chains of four users, who write more the further along the chain they are."""
+    rows = [
+        support.message_row(user, moment(user), user + 1)
+        for user in range(400)
+        for _ in range((user + 1) % 4)
+    ]
+    return write_tables(tmp_path, message_actions=rows)
+
+
+def test_the_circle_report_broadcasts_no_table_of_all_users(spark, tmp_path, chains_of_friends):
+    with most_rows_at_once(spark, tmp_path / "log") as most:
+        circles = named_queries()["messenger_communities"](spark, chains_of_friends).collect()
+    assert sum(circle.members for circle in circles) == 400
+    assert sum(circle.messages_last_week for circle in circles) == 600
+    assert most["BroadcastExchange"] <= skew.MAX_BROADCAST_ROWS
