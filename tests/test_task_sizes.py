@@ -123,3 +123,14 @@ def test_the_circle_report_broadcasts_no_table_of_all_users(spark, tmp_path, cha
     assert sum(circle.members for circle in circles) == 400
     assert sum(circle.messages_last_week for circle in circles) == 600
     assert most["BroadcastExchange"] <= skew.MAX_BROADCAST_ROWS
+
+
+def test_circle_members_are_the_same_without_long_broadcasts(
+    spark, tmp_path, chains_of_friends, monkeypatch
+):
+    query = named_queries()["messenger_community_members"]
+    with most_rows_at_once(spark, tmp_path / "log") as most:
+        members = rows_of(query(spark, chains_of_friends))
+    assert 0 < most["BroadcastExchange"] <= skew.MAX_BROADCAST_ROWS
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", ROWS)
+    assert len(members) == 400 and members == rows_of(query(spark, chains_of_friends))
