@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions.clock import MINUTE, floor_to
+from daybrief.operators.portions import in_portions
 from daybrief.operators.skew import Salting
 
 SLOT = 10 * MINUTE
@@ -62,7 +63,8 @@ def latest_mark(rows: DataFrame, keys: Sequence[str], marks: str, asks: str) ->
     flagged = rows.selectExpr(*keys, "at", f"{marks} AS marks", f"{asks} AS asks")
     salting = Salting.measure(flagged, keys[0])
     hot, ordinary = salting.split(flagged)
-    matched = _marked_so_far(instants(ordinary.repartition(*keys)), keys).where("copies > 0")
+    by_key = in_portions(ordinary, keys, salting.rows)
+    matched = _marked_so_far(instants(by_key), keys).where("copies > 0")
     if salting.hot:
         matched = matched.unionByName(_marked_in_slots(instants(hot), keys))
     return matched

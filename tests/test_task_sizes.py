@@ -134,3 +134,7 @@ def test_circle_members_are_the_same_without_long_broadcasts(
     assert 0 < most["BroadcastExchange"] <= skew.MAX_BROADCAST_ROWS
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", ROWS)
     assert len(members) == 400 and members == rows_of(query(spark, chains_of_friends))
+
+
+def test_likes_are_attributed_in_small_tasks(spark, tmp_path):
+    assert_right_in_small_tasks(spark, tmp_path, "like_view_attribution")
