@@ -8,6 +8,7 @@ from daybrief.functions.clock import MINUTE, floor_to, from_micros, to_micros
 from daybrief.functions.dates import RUN_HOUR
 from daybrief.functions.spelling import as_meant
 from daybrief.operators.activity import identified
+from daybrief.operators.portions import aggregate_in_portions
 from daybrief.operators.skew import Salting, broadcast_if_small
 from daybrief.sources.scratch import materialize
 
@@ -59,10 +60,11 @@ def cleaned_feed_summary(feed: DataFrame) -> DataFrame:
     different actions.
     """
     meant = F.when(F.expr(m.IS_VIEW_OR_LIKE), F.col("action")).otherwise(as_meant("action"))
-    actions = (
-        identified(feed)
-        .groupBy("date", "user_id", "post_id", "time", "os", meant.alias("meant"))
-        .agg(m.views(), m.likes())
+    actions = aggregate_in_portions(
+        identified(feed).withColumn("meant", meant),
+        ["date", "user_id", "post_id", "time", "os", "meant"],
+        m.views(),
+        m.likes(),
     )
     daily = actions.groupBy("date").agg(
         *m.sums("views", "likes"),

@@ -138,3 +138,7 @@ def test_circle_members_are_the_same_without_long_broadcasts(
 
 def test_likes_are_attributed_in_small_tasks(spark, tmp_path):
     assert_right_in_small_tasks(spark, tmp_path, "like_view_attribution")
+
+
+def test_the_feed_is_cleaned_in_small_tasks(spark, tmp_path):
+    assert_right_in_small_tasks(spark, tmp_path, "feed_summary_cleaned")
