@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybrief.functions import measures as m
 from daybrief.functions.clock import wall_clock
 from daybrief.functions.dates import in_days_before
+from daybrief.operators.portions import aggregate_in_portions
 
 
 def dated(log: DataFrame) -> DataFrame:
@@ -74,15 +75,13 @@ def user_days(activity: DataFrame) -> DataFrame:
 
 
 def user_days_with_posts(activity: DataFrame) -> DataFrame:
-    """As ``user_days``, with the number of distinct posts acted on. This costs one more shuffle."""
-    return (
-        identified(activity)
-        .groupBy("user_id", "date")
-        .agg(
-            m.rows_where(m.IS_FEED, "feed_rows"),
-            m.views(),
-            m.likes(),
-            F.expr("count(DISTINCT post_id) AS posts"),
-            m.messages(),
-        )
+    """As ``user_days``, with the number of distinct posts acted on. This costs one more pass."""
+    return aggregate_in_portions(
+        identified(activity),
+        ["user_id", "date"],
+        m.rows_where(m.IS_FEED, "feed_rows"),
+        m.views(),
+        m.likes(),
+        F.expr("count(DISTINCT post_id) AS posts"),
+        m.messages(),
     )

@@ -142,3 +142,8 @@ def test_likes_are_attributed_in_small_tasks(spark, tmp_path):
 
 def test_the_feed_is_cleaned_in_small_tasks(spark, tmp_path):
     assert_right_in_small_tasks(spark, tmp_path, "feed_summary_cleaned")
+
+
+def test_user_days_are_counted_in_small_tasks(spark, tmp_path):
+    messages = [support.message_row(32 * n or None, moment(9 * n)) for n in range(1000)]
+    assert_right_in_small_tasks(spark, tmp_path, "distinct_user_days", message_actions=messages)
