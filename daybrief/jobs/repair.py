@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from daybrief.functions import measures as m
 from daybrief.jobs.ingest import FEED_LINES, checked_lines, quarantine
 from daybrief.operators.activity import dated
+from daybrief.operators.portions import aggregate_in_portions
 from daybrief.sources.exports import FEED_FIELDS
 from daybrief.sources.scratch import cached
 from daybrief.sources.sinks import is_complete, partitioned_writer, read_stored, replace_table
@@ -33,13 +34,12 @@ def merge_export(lines: DataFrame, output: str, delivery: str = "all") -> None:
         # One value per calendar day; only those partitions of the log are read.
         days = [day for (day,) in offered.selectExpr("string(date)").distinct().collect()]
         stored = read_log(lines.sparkSession, output).where(F.col("date").cast("string").isin(days))
-        # Grouping, unlike an anti join, matches nulls and folds copies before the shuffle.
-        missing = (
-            offered.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*FEED_FIELDS, "date")
-            .agg(F.expr("count(added) = 0 AS added"))
-            .where("added")
-        )
+        # Grouping, unlike an anti join, matches nulls and folds masses of copies before a shuffle.
+        missing = aggregate_in_portions(
+            offered.unionByName(stored, allowMissingColumns=True),
+            [*FEED_FIELDS, "date"],
+            F.expr("count(added) = 0 AS added"),
+        ).where("added")
         partitioned_writer(missing, "date").mode("append").parquet(_log_path(output))
 
 
@@ -50,16 +50,18 @@ def read_log(spark: SparkSession, output: str) -> DataFrame:
 
 def restated_days(log: DataFrame) -> DataFrame:
     """Per date of the repaired log: where its rows came from, and its feed metrics now."""
-    return (
-        log.where("date IS NOT NULL")
-        .groupBy("date")
-        .agg(
-            m.rows_where("NOT added", "rows_before"),
-            m.rows_where("added", "rows_added"),
-            m.users(),
-            m.views(),
-            m.likes(),
-        )
+    per_user = aggregate_in_portions(
+        log.where("date IS NOT NULL"),
+        ["date", "user_id"],
+        m.rows_where("NOT added", "rows_before"),
+        m.rows_where("added", "rows_added"),
+        m.views(),
+        m.likes(),
+    )
+    return per_user.groupBy("date").agg(
+        *m.sums("rows_before", "rows_added"),
+        m.rows_where("user_id IS NOT NULL", "users"),
+        *m.sums("views", "likes"),
     )
 
 

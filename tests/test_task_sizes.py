@@ -147,3 +147,13 @@ def test_the_feed_is_cleaned_in_small_tasks(spark, tmp_path):
 def test_user_days_are_counted_in_small_tasks(spark, tmp_path):
     messages = [support.message_row(32 * n or None, moment(9 * n)) for n in range(1000)]
     assert_right_in_small_tasks(spark, tmp_path, "distinct_user_days", message_actions=messages)
+
+
+def test_an_export_is_merged_in_small_tasks(spark, tmp_path):
+    unseen = [feed_row(n or None, 3, "view", moment(60 * n)) for n in range(200)]
+    records = [
+        {"user_id": user, "post_id": post, "action": action, "time": str(time)}
+        for user, post, action, time, *_ in busy_feed()[::100] + 2 * unseen
+    ]
+    lines = [(n, "feed.jsonl", json.dumps(record)) for n, record in enumerate(records)]
+    assert_right_in_small_tasks(spark, tmp_path, "feed_export_merge", feed_export=lines)
