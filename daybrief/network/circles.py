@@ -19,7 +19,7 @@ from daybrief.functions.dates import days_before, in_days_before
 from daybrief.network.edges import conversations
 from daybrief.operators.activity import identified, last_days
 from daybrief.operators.components import both_directions
-from daybrief.operators.skew import Salting, broadcast_or_shuffle, shuffled
+from daybrief.operators.skew import Salting, shuffled
 from daybrief.sources.scratch import Scratch
 
 # An account with more contacts than a person can keep up has its pull on each divided accordingly,
@@ -130,9 +130,7 @@ def _propagate(ties: DataFrame, salting: Salting, scratch: Scratch) -> DataFrame
         if not waiting:
             return labels.select("node", "label")
         movers = unsettled.where("has_moved").selectExpr("node AS neighbour")
-        disturbed = salting.join(ties, broadcast_or_shuffle(movers, waiting), "left_semi")
-        frontier = broadcast_or_shuffle(
-            disturbed.select("node").union(unsettled.select("node")).distinct(), waiting + reached
-        )
-        open_ties = replace(salting, key="node").join(ties, frontier, "left_semi")
+        disturbed = salting.keep_listed(ties, movers, waiting)
+        frontier = disturbed.select("node").union(unsettled.select("node")).distinct()
+        open_ties = replace(salting, key="node").keep_listed(ties, frontier, waiting + reached)
     raise RuntimeError(f"the circles have not settled after {SAFETY_STEPS} steps")

@@ -96,6 +96,17 @@ class Salting:
             return facts.join(dimension, on, how)
         return self.spread(facts).join(self.replicate(dimension), [*on, SALT], how).drop(SALT)
 
+    def keep_listed(self, facts: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+        """The facts whose key is among ``keys``, of which there are ``at_most`` so many.
+
+        A long list is shuffled and salted. A short one is broadcast without salt: the facts stay
+        where they are, and a second key column would make Spark reserve a whole memory page on the
+        driver, up to 64 MB, however few the keys.
+        """
+        if at_most <= MAX_BROADCAST_ROWS:
+            return facts.join(F.broadcast(keys), self.key, "left_semi")
+        return self.join(facts, shuffled(keys), "left_semi")
+
     def _is_hot(self) -> Column:
         return F.col(self.key).isin(list(self.hot))
 
@@ -141,11 +152,6 @@ def broadcast_if_small(rows: DataFrame, derived_from: DataFrame | None = None) -
     return F.broadcast(rows) if _is_small(rows if derived_from is None else derived_from) else rows
 
 
-def broadcast_or_shuffle(rows: DataFrame, at_most: int) -> DataFrame:
-    """Mark ``at_most`` so many narrow ``rows`` for broadcast if few, and as ``shuffled`` if not."""
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else shuffled(rows)
-
-
 def shuffled(rows: DataFrame) -> DataFrame:
     """Keep both sides of the next join of ``rows`` away from the driver.
 

@@ -28,7 +28,9 @@ def small_limits(monkeypatch):
 
 
 @contextmanager
-def most_rows_at_once(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+def most_rows_at_once(
+    spark: SparkSession, folder: Path, measured_as: str = "number of output rows"
+) -> Iterator[Counter]:
     """After the block: per kind of plan node, the most rows it gave in one task or broadcast."""
     folder.mkdir()
     jvm, context, most = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
@@ -52,7 +54,7 @@ def most_rows_at_once(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         node = nodes.pop()
         nodes.extend(node["children"])
         for metric in node["metrics"]:
-            if metric["name"] == "number of output rows":
+            if metric["name"] == measured_as:
                 kinds[metric["accumulatorId"]] = node["nodeName"]
     for event in events:
         of_task = event.get("Task Info", {}).get("Accumulables", [])
@@ -136,6 +138,21 @@ def test_circle_members_are_the_same_without_long_broadcasts(
     assert len(members) == 400 and members == rows_of(query(spark, chains_of_friends))
 
 
+def test_a_busy_account_does_not_inflate_the_broadcasts_of_circles(spark, tmp_path, monkeypatch):
+    friends = [(user, user + 1) for user in range(400) for _ in range((user + 1) % 4)]
+    desk = [(user, -1) for user in range(400)]
+    rows = [support.message_row(user, moment(user), other) for user, other in friends + desk]
+    location = write_tables(tmp_path, message_actions=rows)
+    query = named_queries()["messenger_community_members"]
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", ROWS)
+    with most_rows_at_once(spark, tmp_path / "log", measured_as="data size") as most:
+        members = rows_of(query(spark, location))
+    # Spark's smallest table of ids takes 1 MiB.
+    assert 0 < most["BroadcastExchange"] < 2 * 2**20
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert len(members) == 401 and members == rows_of(query(spark, location))
+
+
 def test_likes_are_attributed_in_small_tasks(spark, tmp_path):
     assert_right_in_small_tasks(spark, tmp_path, "like_view_attribution")
 
